@@ -4,90 +4,120 @@ Spark's JSON functions forgive too much for a lake that must tell good records f
 ignore whatever follows the first value, and they report the number 7 and the string "7" alike.
 """
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from curblake.functions.numbers import finite
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 _END_MARK = "_end_of_document"
 
-# An object of scalars without escapes, which is what nearly every payload looks like.
-_SPACE = r"[ \t\r\n]*+"
-_STRING = r'"[^"\\\x00-\x1f]*+"'
-_FRACTION = r"(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_SCALAR = rf"(?:{_STRING}|-?(?:0|[1-9]\d*+){_FRACTION}|true|false|null)"
-_PAIR = f"{_SPACE}{_STRING}{_SPACE}:{_SPACE}{_SCALAR}{_SPACE}"
-_FLAT_OBJECT = rf"\A{_SPACE}\{{{_PAIR}(?:,{_PAIR})*+\}}{_SPACE}\z"
+_PLAIN_PAIR = r'"\w+": ?(?:-?(?:0|[1-9]\d*)(?:\.\d+)?|"[\w.-]*")'
+_PLAIN_OBJECT = rf"\A\{{(?:{_PLAIN_PAIR}(?:, ?{_PLAIN_PAIR})*+)?\}}\z"
 
 
-def with_object(
-    rows: DataFrame, name: str, document: Column, fields: Mapping[str, str]
-) -> DataFrame:
-    """Add the struct ``name`` of ``fields``; null unless ``document`` is exactly one JSON object.
+def parse_object(document: Column, keys: Sequence[str]) -> Column:
+    """A struct of ``keys`` as text; null unless ``document`` is exactly one JSON object."""
 
-    The document is parsed as the first item of an array that ends in a mark. The mark is found
-    in second place only if nothing but white space followed the object.
+    def first_if_whole(parsed: Column) -> Column:
+        items = parsed["items"]
+        ends_in_mark = (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull()
+        return F.when(parsed["corrupt"].isNull() & ends_in_mark, items[0])
+
+    return _using(_parse_marked(document, keys, "string"), first_if_whole)
+
+
+def is_plain(document: Column) -> Column:
+    """Whether a document is a flat, compact object of numbers and simple words.
+
+    Nearly all payloads are. They can be cut up as text, several times faster than by a parser.
     """
-    declared = ", ".join(f"`{field}` {kind}" for field, kind in fields.items())
-    marked = F.concat(F.lit("["), document, F.lit(f',{{"{_END_MARK}": 1}}]'))
-    layout = f"array<struct<{_END_MARK} string{', ' if fields else ''}{declared}>>"
-    items = F.col(name)
-    is_whole = (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull()
-    parsed = rows.withColumn(name, F.from_json(marked, layout, _STANDARD_JSON))
-    return parsed.withColumn(name, F.when(is_whole, F.get(items, 0)))
+    return document.rlike(_PLAIN_OBJECT)
+
 
+def is_object(document: Column) -> Column:
+    """Whether a document is exactly one JSON object; null for a null document."""
+    return is_plain(document) | parse_object(document, []).isNotNull()
 
-def with_members(rows: DataFrame, document: Column, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``is_object`` and, for each key, ``<key>_json``: the JSON text of its top-level value.
 
-    The text is null if the key is absent, holds null, or the document is not one JSON object.
-    Flat objects are read by pattern, which is several times cheaper than starting a parser for
-    each row; all other documents are parsed.
+def members(document: Column, keys: Sequence[str]) -> Column:
+    """A struct with the JSON text of each top-level key; null unless ``document`` is one object.
+
+    A key that is absent or holds null gives null. Of a repeated key, the last value counts.
     """
-    text, flat = F.col("_document"), F.col("_flat")
-    rows = rows.withColumn("_document", document).withColumn("_flat", text.rlike(_FLAT_OBJECT))
-    rows = with_object(rows, "_texts", F.when(~flat, text), dict.fromkeys(keys, "string"))
-    rows = with_object(rows, "_values", F.when(~flat, text), dict.fromkeys(keys, "variant"))
-
-    def member(key: str) -> Column:
-        pattern = rf'"{re.escape(key)}"\s*+:\s*+(?!null)("[^"]*+"|[^\s,}}]++)'
-        matched = F.try_element_at(F.regexp_extract_all(text, F.lit(pattern)), F.lit(-1))
-        parsed = json_text(F.col("_texts")[key], F.col("_values")[key])
-        return F.when(flat, matched).otherwise(parsed)
-
-    is_object = F.coalesce(flat, F.lit(False)) | F.col("_texts").isNotNull()
-    members = {f"{key}_json": member(key) for key in keys}
-    return rows.withColumns({"is_object": is_object, **members}).drop(
-        "_document", "_flat", "_texts", "_values"
+
+    def cut_out(key: str) -> Column:
+        rest = F.substring_index(document, f'"{key}":', -1)
+        value = F.substring_index(F.substring_index(rest, ",", 1), "}", 1)
+        return F.when(document.contains(f'"{key}":'), F.ltrim(value)).alias(key)
+
+    plain = F.struct(*map(cut_out, keys))
+    return F.when(is_plain(document), plain).when(
+        document.isNotNull(), parsed_members(document, keys)
     )
 
 
-def is_string(value: Column) -> Column:
-    """Whether a field that was parsed as a variant holds a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
+def parsed_members(document: Column, keys: Sequence[str]) -> Column:
+    """Like :func:`members`, but always by the parser."""
+
+    def with_quotes(read: Column) -> Column:
+        # Read as text, a string has lost its quotes; read as a variant, 7.0 has lost its point.
+        def member(key: str) -> Column:
+            text, value = read["texts"][key], read["values"][key]
+            is_string = F.schema_of_variant(value) == "STRING"
+            return F.when(is_string, F.to_json(value)).otherwise(text).alias(key)
+
+        return F.when(read["texts"].isNotNull(), F.struct(*map(member, keys)))
 
+    texts = parse_object(document, keys)
+    values = F.get(_parse_marked(document, keys, "variant")["items"], 0)
+    return _using(F.struct(texts.alias("texts"), values.alias("values")), with_quotes)
 
-def json_text(text: Column, value: Column) -> Column:
-    """The JSON text of a field parsed both as text and as a variant: strings get their quotes."""
-    return F.when(is_string(value), F.to_json(value)).otherwise(text)
+
+def may_be_no_string(text: Column) -> Column:
+    """Whether text from :func:`parse_object` might stand for another value than a string."""
+    return text.rlike(r'\A(?:[{\["]|(?:true|false|[-+.\deE]+)\z)')
 
 
 def as_integer(json: Column) -> Column:
-    """A 64-bit integer without point or exponent, bare or in quotes; else null."""
-    return F.regexp_extract(json, r'\A"?(-?\d++)"?\z', 1).try_cast("long")
+    """A member that is a 64-bit integer without point or exponent, bare or quoted; else null."""
+    return _unquoted(json, r"-?\d+").try_cast("long")
 
 
 def as_number(json: Column) -> Column:
-    """A finite number, bare or in quotes; else null."""
-    return finite(F.regexp_extract(json, rf'\A"?(-?\d++{_FRACTION})"?\z', 1).try_cast("double"))
+    """A member that is a finite number, bare or quoted; else null."""
+    return finite(_unquoted(json, r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?").try_cast("double"))
 
 
 def as_string(json: Column) -> Column:
-    """A non-empty string; else null."""
+    """A member that is a non-empty string; else null."""
     plain = json.substr(F.lit(2), F.length(json) - 2)
     content = F.when(json.contains("\\"), F.get_json_object(json, "$")).otherwise(plain)
     return F.when(json.startswith('"') & (json != '""'), content)
+
+
+def _parse_marked(document: Column, keys: Sequence[str], kind: str) -> Column:
+    """Parse a document as the first of the ``items`` of an array that ends in a mark.
+
+    The mark is found in second place only if nothing but white space followed the document.
+    """
+    fields = ", ".join([f"{_END_MARK} string", *(f"`{key}` {kind}" for key in keys)])
+    marked = F.concat(F.lit('{"items":['), document, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    return F.from_json(marked, f"items array<struct<{fields}>>, corrupt string", _STANDARD_JSON)
+
+
+def _unquoted(json: Column, pattern: str) -> Column:
+    """Casts would take strings such as ``1f`` or ``0x1p3`` for numbers, hence the pattern."""
+    inside = F.regexp_extract(json, rf'\A"({pattern})"\z', 1)
+    return F.when(json.startswith('"'), inside).otherwise(json)
+
+
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body refers to it."""
+    return F.transform(F.array(value), body)[0]

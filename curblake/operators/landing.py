@@ -1,17 +1,26 @@
 """From raw queue lines to bronze deliveries, with a reason for every line that is turned away."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curblake import schemas
 from curblake.functions.columns import computed_once
-from curblake.functions.documents import is_string, json_text, with_object
+from curblake.functions.documents import (
+    as_string,
+    is_plain,
+    may_be_no_string,
+    parse_object,
+    parsed_members,
+)
 from curblake.functions.times import day_of, parse_iso_time
 
 _IDENTIFIERS = ("event_id", "trip_id", "event_type")
 
-# Identifiers are read as variants, which tell a string from a number; the payload stays text.
-ENVELOPE = {**dict.fromkeys(_IDENTIFIERS, "variant"), "timestamp": "string", "payload": "string"}
+# The declared keys of a line besides its payload, all read as text.
+ENVELOPE = (*_IDENTIFIERS, "timestamp")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -19,33 +28,31 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The reason is the first of ``not_json_object``, ``missing_field`` (an identifier is not a
     non-empty string) and ``bad_timestamp``. Unknown types and odd payloads are no fault, and
-    nothing is trimmed or recased.
+    nothing is trimmed or recased. The payload stays JSON text.
     """
-    line, envelope = F.col("raw_line"), F.col("_envelope")
-    parsed = with_object(lines, "_envelope", line, ENVELOPE)
-
-    # As text, a payload that is a JSON string has lost its quotes. Text with a quote in it cannot
-    # come from a string unless the line has an escape, so few lines need a second look.
-    surely_object = envelope["payload"].startswith('{"') & ~line.contains("\\")
-    parsed = with_object(parsed, "_typed", F.when(~surely_object, line), {"payload": "variant"})
-
-    parsed = parsed.withColumns(
-        {
-            **{
-                name: F.when(is_string(envelope[name]), envelope[name].try_cast("string"))
-                for name in _IDENTIFIERS
-            },
-            "event_timestamp": parse_iso_time(envelope["timestamp"]),
-            "payload": json_text(envelope["payload"], F.col("_typed")["payload"]),
-        }
-    )
-    identified = (F.col("event_id") != "") & (F.col("trip_id") != "") & (F.col("event_type") != "")
+    line, envelope, exact = F.col("raw_line"), F.col("_envelope"), F.col("_exact")
+    first_look = {"_envelope": parse_object(line, ENVELOPE), "payload": _closing_payload(line)}
+
+    # Few lines need the slower reading that tells strings from other values.
+    doubts = [may_be_no_string(envelope[name]) for name in _IDENTIFIERS]
+    unusual = reduce(or_, doubts, F.col("payload").isNull())
+    second_look = F.when(unusual, parsed_members(line, [*_IDENTIFIERS, "payload"]))
+
+    event = {
+        name: F.when(exact.isNull(), envelope[name]).otherwise(as_string(exact[name]))
+        for name in _IDENTIFIERS
+    }
+    event["event_timestamp"] = parse_iso_time(envelope["timestamp"])
+    event["payload"] = F.coalesce("payload", exact["payload"])
+
+    identified = reduce(and_, (F.col(name) != "" for name in _IDENTIFIERS))
     reason = (
         F.when(envelope.isNull(), "not_json_object")
         .when(~F.coalesce(identified, F.lit(False)), "missing_field")
         .when(F.col("event_timestamp").isNull(), "bad_timestamp")
     )
-    return computed_once(parsed.withColumn("reason", reason).drop("_envelope", "_typed"), "reason")
+    parsed = lines.withColumns(first_look).withColumn("_exact", second_look).withColumns(event)
+    return computed_once(parsed.withColumn("reason", reason).drop("_envelope", "_exact"), "reason")
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:
@@ -65,6 +72,15 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return invalid.withColumn("ingest_date", day_of("received_at")).select(schemas.QUARANTINE.names)
 
 
+def require_events(lines: DataFrame) -> DataFrame:
+    """The events of lines that must all be valid or blank; any other line stops the job."""
+    reason = F.col("reason")
+    complaint = F.concat_ws(": ", "source_file", reason, "raw_line")
+    checked = F.when(reason.isNull(), F.col("event_id")).otherwise(F.raise_error(complaint))
+    parsed = parse_lines(lines.where(F.trim("raw_line") != ""))
+    return parsed.withColumn("event_id", checked).select(*schemas.EVENTS.names, "source_file")
+
+
 def summarize_queue(lines: DataFrame) -> DataFrame:
     """What waits in the queue: its valid lines by event day and type."""
     return (
@@ -78,3 +94,10 @@ def summarize_queue(lines: DataFrame) -> DataFrame:
             F.max("event_timestamp").alias("last_event"),
         )
     )
+
+
+def _closing_payload(line: Column) -> Column:
+    """The payload of a valid line as it was sent, if it is plain and comes last; else null."""
+    rest = F.ltrim(F.substring_index(line, '"payload":', -1))
+    payload = rest.substr(F.lit(1), F.length(rest) - 1)
+    return F.when(is_plain(payload) & line.endswith("}}") & ~line.contains("\\"), payload)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from curblake import schemas
 from curblake.event_types import COMPLETED, PAID, STARTED
 from curblake.functions.columns import verdict
-from curblake.functions.documents import as_integer, as_number, as_string, with_members
+from curblake.functions.documents import as_integer, as_number, as_string, members
 
 # The payload fields that gold needs, each with the event type that it is taken from.
 GOLD_FIELDS = {
@@ -44,8 +44,7 @@ def with_payload(
             malformed = _condition(field).isin(*_MALFORMED)
             value = F.when(malformed, F.raise_error(complaint)).otherwise(value)
         values[field] = F.when(F.col("event_type") == event_type, value) if event_type else value
-    parsed = _with_field_texts(events, fields).withColumns(values)
-    return parsed.drop("is_object", *(f"{field}_json" for field in fields))
+    return _with_members(events, fields).withColumns(values).drop("_members")
 
 
 def with_amounts(events: DataFrame, strict: bool = False) -> DataFrame:
@@ -65,7 +64,7 @@ def validate_payloads(events: DataFrame) -> DataFrame:
     The status is FAIL exactly when a strict build would stop on that field.
     """
     relevant = events.where(F.col("event_type").isin(*GOLD_FIELDS.values()))
-    conditions = _with_field_texts(relevant, GOLD_FIELDS).select(
+    conditions = _with_members(relevant, GOLD_FIELDS).select(
         *(
             F.when(F.col("event_type") == event_type, _condition(field)).alias(field)
             for field, event_type in GOLD_FIELDS.items()
@@ -84,21 +83,21 @@ def validate_payloads(events: DataFrame) -> DataFrame:
     return conditions.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
 
-def _with_field_texts(events: DataFrame, fields: Mapping[str, str | None]) -> DataFrame:
-    payload = F.col("payload")
+def _with_members(events: DataFrame, fields: Mapping[str, str | None]) -> DataFrame:
+    found = members(F.col("payload"), list(fields))
     if all(fields.values()):
-        payload = F.when(F.col("event_type").isin(*fields.values()), payload)
-    return with_members(events, payload, list(fields))
+        found = F.when(F.col("event_type").isin(*fields.values()), found)
+    return events.withColumn("_members", found)
 
 
 def _value(field: str) -> Column:
-    return _READERS[schemas.PAYLOAD[field].dataType](F.col(f"{field}_json"))
+    return _READERS[schemas.PAYLOAD[field].dataType](F.col("_members")[field])
 
 
 def _condition(field: str) -> Column:
     return (
-        F.when(F.col("payload").isNotNull() & ~F.col("is_object"), "broken")
-        .when(F.col(f"{field}_json").isNull(), "missing")
+        F.when(F.col("payload").isNotNull() & F.col("_members").isNull(), "broken")
+        .when(F.col("_members")[field].isNull(), "missing")
         .when(_value(field).isNull(), "bad_value")
         .otherwise("readable")
     )

@@ -34,8 +34,8 @@ def event_totals(events: DataFrame) -> DataFrame:
 
 
 def daily_totals(daily: DataFrame) -> DataFrame:
-    """The control totals of the gold daily table."""
-    return daily.agg(
+    """The control totals of the gold daily table, whose sums are first freed of float noise."""
+    return daily.withColumn("total_revenue", F.round("total_revenue", 6)).agg(
         sum_or_zero("total_trips").alias("total_trips"),
         _revenue("total_revenue").alias("total_revenue"),
     )

@@ -1,5 +1,6 @@
 """Landing events in bronze, in folders by the day on which they arrived."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,13 +20,20 @@ class Landing(NamedTuple):
     rejected_lines: int
 
 
-def land_lines(lake: Lake, lines: DataFrame) -> Landing:
-    """Add valid queue lines to bronze and the others to the quarantine, each ``line_id`` once."""
+def land_lines(
+    lake: Lake, lines: DataFrame, then: Callable[[DataFrame], None] | None = None
+) -> Landing:
+    """Add valid queue lines to bronze and the others to the quarantine, each ``line_id`` once.
+
+    ``then`` is handed the batch's deliveries once they are landed, without parsing them again.
+    """
     only_if_rejected = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
     with temporary_scratch(lake.spark) as scratch:
         parsed = scratch.materialize(parse_lines(lines).withColumn("raw_line", only_if_rejected))
         append_new_lines(lake.bronze, deliveries(parsed))
         append_new_lines(lake.quarantine, rejects(parsed))
+        if then:
+            then(deliveries(parsed))
         return Landing(*parsed.agg(F.count_if(F.isnull("reason")), F.count("reason")).first())
 
 

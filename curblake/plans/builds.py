@@ -5,6 +5,8 @@ stopped anywhere is therefore simply started again, and nothing is doubled.
 """
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +14,12 @@ from pyspark.sql import functions as F
 from curblake.operators.expansion import event_log
 from curblake.operators.reconciliation import trip_totals
 from curblake.operators.trips import DROPOFF, PICKUP
-from curblake.plans.bronze import land_disturbed, land_lines
+from curblake.plans.bronze import Landing, land_disturbed, land_lines
 from curblake.plans.checks import reconcile_lake
 from curblake.plans.compaction import compact
-from curblake.plans.gold import build_gold
+from curblake.plans.gold import build_gold, gold_followers
 from curblake.plans.lake import Lake
-from curblake.plans.silver import build_silver
+from curblake.plans.silver import Follower, apply_deliveries, build_silver
 from curblake.sources.manifest import write_manifest
 from curblake.sources.queue import export_queue, read_exported_queue
 
@@ -47,14 +49,23 @@ def catch_up(lake: Lake, lines: DataFrame, trips: DataFrame) -> DataFrame:
         F.lit(landing.valid_lines).cast("long").alias("landed_lines"),
         F.lit(landing.rejected_lines).cast("long").alias("rejected_lines"),
         *(table.read().agg(F.count("*")).scalar().alias(name) for name, table in tables.items()),
-        F.col("silver_trips").alias("total_trips"),
-        F.col("silver_revenue").alias("total_revenue"),
+        F.col("lake_trips").alias("total_trips"),
+        F.col("lake_revenue").alias("total_revenue"),
         "trip_drift",
         "revenue_drift",
         "status",
     )
 
 
+def advance(lake: Lake, lines: DataFrame, followers: Sequence[Follower] = ()) -> Landing:
+    """Take a batch of queue lines through all layers, touching only the days and trips it concerns.
+
+    The tables end up as after a rebuild. ``followers`` keep further views current besides gold.
+    """
+    merge = partial(apply_deliveries, lake.silver, followers=[*gold_followers(lake), *followers])
+    return land_lines(lake, lines, then=merge)
+
+
 def refine(lake: Lake) -> DataFrame:
     """Rebuild silver and gold from bronze; store, log and return the reconciliation."""
     build_silver(lake.silver, lake.bronze.read())

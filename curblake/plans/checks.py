@@ -1,6 +1,8 @@
 """Checks of a stored lake: its layout, its totals and its indifference to how events arrive."""
 
+from collections.abc import Iterable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,11 +50,16 @@ def audit_silver(spark: SparkSession, root: str, test_date: date = TEST_DATE) ->
     )
 
 
-def reconcile_lake(lake: Lake, layer: str = "silver") -> DataFrame:
-    """The drift of one stored layer from the lake's manifest. A missing manifest is an error."""
+def reconcile_lake(lake: Lake, layers: Iterable[str] = ("silver",)) -> DataFrame:
+    """The drift of each of ``layers`` from the lake's manifest. A missing manifest is an error."""
     manifest = read_manifest(lake.spark, lake.manifest)
-    totals = LAYER_TOTALS[layer](lake.layers()[layer].read())
-    return reconciliation.reconcile(manifest, totals, layer)
+
+    def drift(layer: str) -> DataFrame:
+        totals = LAYER_TOTALS[layer](lake.layers()[layer].read())
+        compared = reconciliation.reconcile(manifest, totals, "lake")
+        return compared.select(F.lit(layer).alias("layer"), "*")
+
+    return reduce(DataFrame.unionByName, map(drift, layers))
 
 
 def check_invariance(bronze: DataFrame) -> DataFrame:

@@ -37,10 +37,9 @@ def compact_while_landing(silver: Table, batches: Iterable[DataFrame]) -> DataFr
         compaction = background.submit(_compact_from, start)
         for batch in batches:
             with temporary_scratch(silver.spark) as scratch:
-                winners = merge_deliveries(silver, batch, scratch).winners
-                beaten = winners.where(F.col("displaced").isNotNull()).select("displaced.*")
-                rows_landed.update(_per_day(winners))
-                rows_landed.subtract(_per_day(beaten))
+                change = merge_deliveries(silver, batch, scratch)
+                rows_landed.update(_per_day(change.winners))
+                rows_landed.subtract(_per_day(change.beaten))
             read_report()
         compaction.result()
 

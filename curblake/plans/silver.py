@@ -20,19 +20,20 @@ from curblake.sources.table import (
     retry_on_conflict,
 )
 
-_RIVAL = ("trip_id", "event_type", "event_date", *ARRIVAL_ORDER)
+_PLACE = ("event_id", "trip_id", "event_type", "event_date")
 
 
 @dataclass(frozen=True)
 class SilverChange:
     """What one batch of deliveries does to silver.
 
-    ``winners`` are the rows that enter it. Their struct ``displaced`` describes the stored row
-    that they beat, and is null for new events. ``days`` gain or lose rows, and ``after`` is the
-    table with the change applied.
+    ``winners`` are the rows that enter it. ``beaten`` are the stored rows that leave it because a
+    winner arrived before them, by id, trip, type and day. ``days`` gain or lose rows, and ``after``
+    is the table with the change applied.
     """
 
     winners: DataFrame
+    beaten: DataFrame
     days: frozenset[Day]
     after: Snapshot
     edition: str
@@ -40,12 +41,9 @@ class SilverChange:
 
     def trips(self, types: Collection[str]) -> DataFrame:
         """The ids of the trips that gain or lose an event of one of ``types``."""
-        sides = [
-            F.when(F.col(f"{side}event_type").isin(*types), F.col(f"{side}trip_id"))
-            for side in ("", "displaced.")
-        ]
-        ids = self.winners.select(F.explode(F.array(*sides)).alias("trip_id"))
-        return self.scratch.materialize(ids.dropna().distinct())
+        moved = self.winners.select(*_PLACE).unionByName(self.beaten)
+        typed = moved.where(F.col("event_type").isin(*types))
+        return self.scratch.materialize(typed.select("trip_id").distinct())
 
     def events_of(self, trips: DataFrame, types: Collection[str]) -> DataFrame:
         """All events of ``types`` that ``trips`` have after the change, on whatever day."""
@@ -130,33 +128,31 @@ def repair_silver(fragments: DataFrame, root: str) -> Table:
 
 
 def _draft_change(stored: Snapshot, candidates: DataFrame, scratch: Scratch) -> SilverChange:
-    winners = _winners(stored.read(), candidates)
+    table = stored.table
     if stored.folders:
-        winners = scratch.materialize(winners)
-    displaced = F.col("displaced")
-    moves = winners.select("event_date", displaced.isNotNull(), displaced["event_date"]).distinct()
-    moves = moves.collect()
-    gaining = {day for day, _, _ in moves}
-    losing = {old_day for _, displaces, old_day in moves if displaces}
+        winners, beaten = _contest(stored.read(), candidates, scratch)
+    else:
+        winners, beaten = candidates, candidates.select(*_PLACE).limit(0)
+    losing = table.days_of(beaten)
+    kept = stored.read(losing).join(beaten, "event_id", "left_anti")
+    after = stored.overwrite(table.arrange(kept.unionByName(winners)), losing)
+    return SilverChange(winners, beaten, after.changed_days(), after, new_edition(), scratch)
 
-    after = stored
-    if gaining:
-        beaten = winners.where(displaced.isNotNull()).select("event_id")
-        kept = stored.read(losing).join(beaten, "event_id", "left_anti")
-        rows = kept.unionByName(winners.drop("displaced"))
-        after = stored.overwrite(stored.table.arrange(rows), losing)
-    return SilverChange(winners, frozenset(gaining | losing), after, new_edition(), scratch)
 
-
-def _winners(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The candidates that are new or arrived before the stored row of their id.
+def _contest(
+    stored: DataFrame, candidates: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The candidates that are new or arrived before all stored rows of their id, and those rows.
 
     A retry may carry another event time, so every day is searched, but only in a few narrow
     columns. The semi-join lets a small batch be broadcast instead of silver being shuffled.
     """
-    rivals = stored.join(candidates.select("event_id"), "event_id", "left_semi").select(
-        "event_id", F.struct(*_RIVAL).alias("displaced")
+    arrival, to_beat = F.struct(*ARRIVAL_ORDER), F.col("to_beat")
+    narrow = stored.select(*_PLACE, *ARRIVAL_ORDER)
+    rivals = scratch.materialize(narrow.join(candidates, "event_id", "left_semi"))
+    earliest = rivals.groupBy("event_id").agg(F.min(arrival).alias("to_beat"))
+    winners = candidates.join(earliest, "event_id", "left").where(
+        to_beat.isNull() | (arrival < to_beat)
     )
-    stored_arrival = F.struct(*(f"displaced.{name}" for name in ARRIVAL_ORDER))
-    wins = F.col("displaced").isNull() | (F.struct(*ARRIVAL_ORDER) < stored_arrival)
-    return candidates.join(rivals, "event_id", "left").where(wins)
+    beaten = rivals.join(winners.where(to_beat.isNotNull()), "event_id", "left_semi")
+    return winners.drop("to_beat"), beaten.select(*_PLACE)

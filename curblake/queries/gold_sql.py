@@ -13,7 +13,7 @@ from curblake.queries.common_sql import (
     seconds,
 )
 
-GOLD_DAILY_METRICS = f"WITH {DAILY} SELECT * FROM daily"
+GOLD_DAILY_METRICS = f"WITH {DAILY} SELECT * FROM daily ORDER BY event_date NULLS FIRST"
 
 GOLD_FACT_TRIPS = f"WITH {FACTS} SELECT * FROM facts"
 

@@ -42,13 +42,12 @@ def silver_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting queue into stored silver, and tell what became of each event."""
     silver = lake_with_silver(spark, data_dir).silver
     change = merge_deliveries(silver, waiting(spark, data_dir), lasting_scratch(spark))
-    outcome = F.when(F.col("displaced").isNull(), "inserted").otherwise("replaced")
-    return (
-        silver.read()
-        .join(change.winners.select("event_id", outcome.alias("outcome")), "event_id", "left")
-        .select(*_EVENT, "ingest_timestamp", "event_date", "outcome")
-        .fillna({"outcome": "unchanged"})
-    )
+    merged = silver.read()
+    for outcome, rows in (("replaced", change.beaten), ("inserted", change.winners)):
+        marks = rows.select("event_id", F.lit(outcome).alias(outcome))
+        merged = merged.join(marks, "event_id", "left")
+    outcome = F.coalesce("replaced", "inserted", F.lit("unchanged")).alias("outcome")
+    return merged.select(*_EVENT, "ingest_timestamp", "event_date", outcome)
 
 
 def silver_backfill_after_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curblake.plans.gold import read_facts, refresh_daily_metrics, refresh_fact_trips
+from curblake.operators.reconciliation import trip_totals
+from curblake.plans.checks import LAYER_TOTALS, reconcile_lake
+from curblake.plans.gold import build_gold, read_facts, refresh_daily_metrics, refresh_fact_trips
 from curblake.plans.lake import Lake
-from curblake.plans.silver import SilverChange
-from curblake.queries.common import zones
+from curblake.plans.silver import SilverChange, build_silver
+from curblake.queries.common import bronze, trips_of_year, zones
 from curblake.sources.inputs import stream_input
+from curblake.sources.manifest import write_manifest
 from curblake.streaming.contact import read_ping_sessions, track_ping_sessions
 from curblake.streaming.demand import read_zone_demand, track_zone_demand
 from curblake.streaming.lateness import monitor_lateness, read_lateness
-from curblake.streaming.layers import stream_into_bronze, stream_into_silver
+from curblake.streaming.layers import stream_into_bronze, stream_into_silver, stream_through_layers
 from curblake.streaming.unpaid import read_unpaid_alerts, refresh_unpaid_alerts
 
 _DELIVERY = ["event_id", "trip_id", "event_type", "event_timestamp", "ingest_timestamp"]
@@ -71,6 +74,17 @@ def stream_lateness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lateness(lake)
 
 
+def stream_lakehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the queue through every layer of a built lake, then reconcile each with the source."""
+    lake = Lake.in_scratch(spark)
+    write_manifest(trip_totals(trips_of_year(spark, data_dir)), lake.manifest)
+    lake.bronze.overwrite(bronze(spark, data_dir))
+    build_silver(lake.silver, lake.bronze.read())
+    build_gold(lake, lake.silver.read())
+    stream_through_layers(lake, stream_input(spark, data_dir, "queue_lines"))
+    return reconcile_lake(lake, LAYER_TOTALS)
+
+
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_input(spark, data_dir, "bronze_events")
 

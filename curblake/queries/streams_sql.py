@@ -1,6 +1,16 @@
 """The final results of the streams, in DuckDB SQL."""
 
-from curblake.queries.common_sql import DELAY_HOURS, LINES, SILVER, typed
+from curblake.queries.common_sql import (
+    DELAY_HOURS,
+    LINES,
+    MERGED,
+    SILVER,
+    TRIPS,
+    cents,
+    daily_of,
+    facts_of,
+    typed,
+)
 from curblake.queries.gold_sql import GOLD_DAILY_METRICS, GOLD_FACT_TRIPS
 
 STREAM_BRONZE_INGEST = f"WITH {LINES} SELECT * EXCLUDE (payload) FROM landed"
@@ -53,3 +63,24 @@ SELECT date_trunc('hour', ingest_timestamp) AS ingest_hour, count(*) AS delivery
        delivery_count - instant_count - late_count - very_late_count AS unexpected_count,
        max(delay) AS max_delay_hours
 FROM (SELECT *, {DELAY_HOURS} AS delay FROM bronze_events) GROUP BY ingest_hour"""
+
+STREAM_LAKEHOUSE_UPDATE = f"""
+WITH {TRIPS}, {MERGED},
+layers(layer, lake_trips, revenue) AS (
+    SELECT 'silver', count(*) FILTER (completed = 1), sum({cents("paid")}) FROM merged
+    UNION ALL
+    SELECT 'daily_metrics', coalesce(sum(total_trips), 0)::BIGINT,
+           sum({cents("round(total_revenue, 6)")})
+    FROM {daily_of("merged")}
+    UNION ALL
+    SELECT 'fact_trips', count(*), sum({cents("total_amount")}) FROM {facts_of("merged")}),
+sides AS (
+    SELECT layer, (SELECT count(*) FROM trips) AS source_trips, lake_trips,
+           (SELECT coalesce(sum({cents("total_amount")}), 0) FROM trips) AS due,
+           coalesce(revenue, 0) AS paid
+    FROM layers)
+SELECT layer, source_trips, lake_trips, source_trips - lake_trips AS trip_drift,
+       due::DOUBLE AS source_revenue, paid::DOUBLE AS lake_revenue,
+       (due - paid)::DOUBLE AS revenue_drift,
+       if(trip_drift = 0 AND due = paid, 'PASS', 'FAIL') AS status
+FROM sides"""

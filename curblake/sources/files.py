@@ -25,6 +25,10 @@ class Folder:
         """Whether the folder, or the entry ``name`` in it, exists."""
         return self._store.exists(self._at(name))
 
+    def is_folder(self, name: str) -> bool:
+        """Whether the entry ``name`` is a folder."""
+        return self._store.getFileStatus(self._at(name)).isDirectory()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in a folder, without hidden ones; none if it is missing."""
         if not self.exists(subfolder):

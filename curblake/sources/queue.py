@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curblake import schemas
-from curblake.functions.documents import with_members
+from curblake.functions.documents import is_object
 from curblake.functions.times import ISO_FORMAT
 from curblake.sources.scratch import temporary_scratch
 from curblake.sources.table import Table
@@ -48,7 +48,7 @@ def export_queue(
     """
     files = _files_needed(events if trip_ids is None else trip_ids, trips_per_file)
     # Lines are made before the shuffle, so the file of a huge trip only has to copy them.
-    lines = _encode(events).select(_file_number(files).alias("file"), "value")
+    lines = events.select(_file_number(files).alias("file"), _line().alias("value"))
     table = Table(events.sparkSession, root, _LINES, file_format="text")
     table.snapshot().overwrite(lines.repartitionById(files, "file")).publish()
 
@@ -83,18 +83,14 @@ def _files_needed(rows: DataFrame, trips_per_file: int) -> int:
         return files
 
 
-def _encode(events: DataFrame) -> DataFrame:
-    """Add ``value``, the line of each event. The payload's own text is set in as an object."""
+def _line() -> Column:
+    """The line of an event. The payload's own text is set in as an object."""
     envelope = F.to_json(
         F.struct("event_id", "trip_id", "event_type", F.col("event_timestamp").alias("timestamp")),
         {"timestampNTZFormat": ISO_FORMAT, "ignoreNullFields": "false"},
     )
     # In valid JSON a line break can only be white space between tokens.
-    payload = F.when(F.col("is_object"), F.regexp_replace("payload", "[\r\n]", " "))
-    line = F.concat(
-        F.rtrim(envelope, F.lit("}")),
-        F.lit(',"payload":'),
-        F.coalesce(payload, F.lit("null")),
-        F.lit("}"),
-    )
-    return with_members(events, F.col("payload")).withColumn("value", line)
+    one_line = F.replace(F.replace("payload", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    payload = F.when(is_object(F.col("payload")), one_line).otherwise("null")
+    unclosed = envelope.substr(F.lit(1), F.length(envelope) - 1)
+    return F.concat(unclosed, F.lit(',"payload":'), payload, F.lit("}"))

@@ -20,7 +20,7 @@ import json
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import date
@@ -124,7 +124,7 @@ class Table:
         """Remove the folders that this object wrote and, ``grace_seconds`` ago or more, replaced.
 
         The grace lets readers of older snapshots finish. Folders from other runs are never
-        removed; :meth:`leftovers` lists them.
+        removed; :func:`leftovers` lists them.
         """
         with _switch:
             now = time.monotonic()
@@ -137,14 +137,6 @@ class Table:
             if not self.root.names(batch):
                 self._own_batches.pop(batch).remove()
 
-    def leftovers(self) -> list[str]:
-        """The data folders that the current version does not use, drafts in progress included."""
-        stored = set(self.snapshot(0).folders)
-        for name in self.root.names():
-            if name.startswith(_BATCH):
-                stored |= self._folders_of(name)
-        return [f"{self.root.path}/{name}" for name in sorted(stored - self.snapshot().folders)]
-
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one however many there are."""
         found, step = 0, 1
@@ -224,6 +216,11 @@ class Snapshot:
         kept = self.folders - self._folders_for(days)
         return replace(self, folders=kept | self.table._write(rows))
 
+    def changed_days(self) -> frozenset[Day]:
+        """The days whose folders this draft adds or drops."""
+        names = {folder.rpartition("=")[2] for folder in self.folders ^ self.base}
+        return frozenset(None if name == _NULL_DAY else date.fromisoformat(name) for name in names)
+
     def publish(self, edition: str | None = None) -> None:
         """Make this draft the current version, unless the table's rows changed meanwhile."""
         self.table._switch_to(self, edition or new_edition())
@@ -256,6 +253,25 @@ class Snapshot:
         return reduce(DataFrame.unionByName, scans)
 
 
+def leftovers(spark: SparkSession, root: str) -> Iterator[str]:
+    """The data folders that no table at or below ``root`` uses any more, or not yet.
+
+    They may be deleted while no job is running on the lake.
+    """
+    table = Table(spark, root, StructType())
+    used = table.snapshot()
+    for name in table.root.names():
+        path = f"{table.root.path}/{name}"
+        if not used.version and not name.startswith(_BATCH):
+            if "=" not in name and table.root.is_folder(name):
+                yield from leftovers(spark, path)
+        elif any(folder.startswith(f"{name}/") for folder in used.folders):
+            days = (day for day in table.root.names(name) if f"{name}/{day}" not in used.folders)
+            yield from (f"{path}/{day}" for day in days)
+        elif "=" in name and name not in used.folders:
+            yield path
+
+
 def retry_on_conflict(change: Callable[[], T], attempts: int = 5) -> T:
     """Run a change that takes its own snapshot, again whenever another writer gets in first."""
     for _ in range(attempts - 1):

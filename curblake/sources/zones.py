@@ -19,6 +19,8 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     Only an empty field means null: ``NA`` and ``null`` are names like any other. Commas, doubled
     quotes, line breaks and outer spaces inside a quoted field are kept.
     """
+    # Unless it is told the file's line end, Spark rewrites the line breaks inside fields.
+    header = spark.read.text(path, lineSep="\n").first()
     stored = spark.read.csv(
         path,
         _CSV_SCHEMA,
@@ -27,6 +29,7 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
         encoding="UTF-8",
         escape='"',
         multiLine=True,
+        lineSep="\r\n" if header and header.value.endswith("\r") else "\n",
         mode="FAILFAST",
     )
     key, *texts = CSV_COLUMNS

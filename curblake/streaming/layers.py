@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from curblake.plans.bronze import land_lines
+from curblake.plans.builds import advance
 from curblake.plans.lake import Lake
 from curblake.plans.silver import Follower, apply_deliveries
 from curblake.streaming.runner import batch_writer, start
@@ -32,3 +33,11 @@ def stream_into_silver(
     """
     merge = partial(apply_deliveries, lake.silver, followers=followers)
     return start(batch_writer(deliveries, merge, lake), lake.checkpoint("silver"), every)
+
+
+def stream_through_layers(
+    lake: Lake, lines: DataFrame, followers: Sequence[Follower] = (), every: str | None = None
+) -> StreamingQuery:
+    """Take a stream of queue lines all the way: bronze, silver, both gold tables and ``followers``."""
+    writer = batch_writer(lines, partial(advance, lake, followers=followers), lake)
+    return start(writer, lake.checkpoint("layers"), every)
