@@ -10,7 +10,6 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,17 +21,18 @@ from curblake.operators.storage import TEST_DATE
 from curblake.operators.trips import SOURCE_YEAR, assign_drivers, picked_up_in, sample_per_source
 from curblake.plans import builds, checks, compaction
 from curblake.plans.bronze import land_disturbed
-from curblake.plans.gold import build_gold, gold_followers, read_dashboard
+from curblake.plans.gold import build_gold, gold_views, read_dashboard
 from curblake.plans.lake import SILVER_ORDER, Lake
 from curblake.plans.silver import build_silver, load_ingest_days
 from curblake.queries.catalog import all_queries
 from curblake.session import build_session, local_session
 from curblake.sources import table
+from curblake.sources.inputs import stream_files
 from curblake.sources.queue import scan_queue_files
 from curblake.sources.trips import read_trip_sources
 from curblake.sources.zones import read_zone_csv
 from curblake.streaming.layers import stream_through_layers
-from curblake.streaming.unpaid import refresh_unpaid_alerts
+from curblake.streaming.unpaid import unpaid_view
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -82,7 +82,7 @@ def silver(spark: SparkSession, args: Namespace) -> None:
 def gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild both gold tables from silver."""
     lake = Lake(spark, args.lake)
-    build_gold(lake, lake.silver.read(), args.strict)
+    build_gold(lake, args.strict)
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -94,15 +94,14 @@ def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Take new files of queue lines through every layer, updating only what they touch."""
     lake = Lake(spark, args.lake)
-    lines = spark.readStream.schema(schemas.QUEUE_LINES).parquet(args.lines)
-    alerts = partial(refresh_unpaid_alerts, lake)
-    stream_through_layers(lake, lines, [alerts], args.every).awaitTermination()
+    lines = stream_files(spark, args.lines, schemas.QUEUE_LINES)
+    stream_through_layers(lake, lines, [unpaid_view(lake)], args.every).awaitTermination()
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Merge a range of bronze's arrival days into silver and gold."""
     lake = Lake(spark, args.lake)
-    load_ingest_days(lake.silver, lake.bronze.read(), args.first, args.last, gold_followers(lake))
+    load_ingest_days(lake.silver, lake.bronze.read(), args.first, args.last, gold_views(lake))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -138,7 +137,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL statement on the lake's tables."""
-    Lake(spark, args.lake).register_views()
+    Lake(spark, args.lake).register_tables()
     return spark.sql(args.statement)
 
 

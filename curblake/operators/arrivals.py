@@ -10,7 +10,7 @@ from curblake.event_types import COMPLETED
 from curblake.functions.numbers import money_total, rounded_ratio
 from curblake.functions.times import HOUR, day_of, hour_boundaries_between, seconds_between
 from curblake.operators.dedup import repeated_ids
-from curblake.operators.ordered import running_max
+from curblake.operators.ordered import Ordered
 from curblake.operators.payloads import with_amounts
 from curblake.sources.scratch import materialize
 
@@ -164,7 +164,10 @@ def _with_setbacks(events: DataFrame, group: Sequence[str], carried: Sequence[st
 
     Events that arrive together are put in time order, so they set each other back by nothing.
     """
-    times = ["ingest_timestamp", "event_timestamp"]
-    narrow = events.select(*group, *carried, *times, F.hash("event_id").alias("spread"))
-    marked = running_max(narrow, group, [*times, "spread"], "event_timestamp", "high_mark")
+    kept, times = [*group, *carried], ["ingest_timestamp", "event_timestamp"]
+    narrow = events.select(*kept, *times, F.hash("event_id").alias("spread"))
+    by_arrival = Ordered(
+        narrow, group, [*times, "spread"], lambda rows: rows.select(*kept, "event_timestamp")
+    )
+    marked = by_arrival.running_max("event_timestamp", "high_mark")
     return marked.withColumn("setback_seconds", seconds_between("event_timestamp", "high_mark"))

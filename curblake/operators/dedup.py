@@ -36,17 +36,18 @@ def to_silver(
     """
     order = [name for name in ARRIVAL_ORDER if name in deliveries.columns]
     if payload_types is not None:
-        deliveries = _blank_other_types(deliveries, payload_types, ["payload"])
+        deliveries = blank_other_types(deliveries, payload_types, ["payload"])
     if types is not None:
         values = [name for name in deliveries.columns if name not in ("event_id", *order)]
-        deliveries = _blank_other_types(deliveries, types, values)
+        deliveries = blank_other_types(deliveries, types, values)
     events = first_per_key(deliveries, "event_id", order)
     if types is not None:
         events = events.where(F.col("event_type").isNotNull())
     return events.withColumn("event_date", day_of("event_timestamp"))
 
 
-def _blank_other_types(rows: DataFrame, types: Collection[str], names: Sequence[str]) -> DataFrame:
+def blank_other_types(rows: DataFrame, types: Collection[str], names: Sequence[str]) -> DataFrame:
+    """Make the columns ``names`` null in all events but those of ``types``."""
     wanted = F.col("event_type").isin(*types)
     return rows.withColumns({name: F.when(wanted, F.col(name)) for name in names})
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curblake.functions.hashing import DRAW_SEED, REPLAY_SEED, hash_slot
 from curblake.functions.times import MICROS_PER_SECOND, day_of, plus_microseconds
-from curblake.operators.ordered import numbered
+from curblake.operators.ordered import Ordered
 
 
 class DelayTier(NamedTuple):
@@ -79,7 +79,8 @@ def with_delivery_positions(copies: DataFrame, seed: int = DRAW_SEED) -> DataFra
     """Add ``delivery_position``: a scrambled order of each arrival day's replayed events."""
     identity = ["event_id", "copy_number"]
     keyed = copies.withColumn("_key", scramble_key(*identity, seed=seed))
-    return numbered(keyed, ["ingest_date"], ["_key", *identity], "delivery_position").drop("_key")
+    scrambled = Ordered(keyed, ["ingest_date"], ["_key", *identity], lambda rows: rows.drop("_key"))
+    return scrambled.numbered("delivery_position")
 
 
 def disturb(events: DataFrame, seed: int = DRAW_SEED) -> DataFrame:

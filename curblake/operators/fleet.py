@@ -8,7 +8,7 @@ from curblake.functions.columns import computed_once
 from curblake.functions.numbers import money_total, sum_or_zero
 from curblake.functions.times import HOUR, day_of
 from curblake.operators.dedup import first_per_key
-from curblake.operators.ordered import running_sum
+from curblake.operators.ordered import Ordered
 from curblake.operators.payloads import with_payload
 from curblake.operators.sessions import merge_spans, number_sessions, slot_spans
 from curblake.operators.trips import DROPOFF, PICKUP
@@ -81,7 +81,8 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
     )
     fullest_then_earliest = F.struct(-F.col("under_way"), "instant")
     return (
-        running_sum(instants, [], ["instant"], "change", "under_way")
+        Ordered(instants, [], ["instant"])
+        .running_sum("change", "under_way")
         .where(F.col("pickups") > 0)
         .groupBy(day_of("instant").alias("pickup_date"))
         .agg(

@@ -11,11 +11,20 @@ from curblake import schemas
 from curblake.event_types import COMPLETED, FACT_TYPES, REQUESTED, STARTED
 from curblake.functions.numbers import money_total
 from curblake.functions.times import MINUTE, seconds_between
+from curblake.operators.dedup import blank_other_types, to_silver
 from curblake.operators.payloads import GOLD_FIELDS, with_amounts, with_payload
 from curblake.operators.zones import with_zone
 
-# The silver columns that gold is made from. Strict builds also name the event_id of a fault.
-GOLD_INPUTS = ("trip_id", "event_type", "event_timestamp", "payload", "event_date")
+
+def gold_inputs(deliveries: DataFrame, *extra: str) -> DataFrame:
+    """Silver's rows cut down to what both gold tables are made from, plus the columns ``extra``.
+
+    Of a ping or an assignment, which is most rows, gold needs only the day. Their trips and
+    payloads are dropped before the shuffle.
+    """
+    needed = blank_other_types(deliveries, FACT_TYPES, ["trip_id", "payload"])
+    columns = ["trip_id", "event_type", "event_timestamp", "payload", "event_date"]
+    return to_silver(needed).select(*columns, *extra)
 
 
 def daily_metrics(silver: DataFrame, strict: bool = False) -> DataFrame:

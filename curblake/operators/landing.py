@@ -1,6 +1,6 @@
 """From raw queue lines to bronze deliveries, with a reason for every line that is turned away."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -30,29 +30,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     non-empty string) and ``bad_timestamp``. Unknown types and odd payloads are no fault, and
     nothing is trimmed or recased. The payload stays JSON text.
     """
-    line, envelope, exact = F.col("raw_line"), F.col("_envelope"), F.col("_exact")
-    first_look = {"_envelope": parse_object(line, ENVELOPE), "payload": _closing_payload(line)}
-
-    # Few lines need the slower reading that tells strings from other values.
-    doubts = [may_be_no_string(envelope[name]) for name in _IDENTIFIERS]
-    unusual = reduce(or_, doubts, F.col("payload").isNull())
-    second_look = F.when(unusual, parsed_members(line, [*_IDENTIFIERS, "payload"]))
-
-    event = {
-        name: F.when(exact.isNull(), envelope[name]).otherwise(as_string(exact[name]))
-        for name in _IDENTIFIERS
-    }
-    event["event_timestamp"] = parse_iso_time(envelope["timestamp"])
-    event["payload"] = F.coalesce("payload", exact["payload"])
-
-    identified = reduce(and_, (F.col(name) != "" for name in _IDENTIFIERS))
-    reason = (
-        F.when(envelope.isNull(), "not_json_object")
-        .when(~F.coalesce(identified, F.lit(False)), "missing_field")
-        .when(F.col("event_timestamp").isNull(), "bad_timestamp")
-    )
-    parsed = lines.withColumns(first_look).withColumn("_exact", second_look).withColumns(event)
-    return computed_once(parsed.withColumn("reason", reason).drop("_envelope", "_exact"), "reason")
+    for columns in _parsing_steps():
+        lines = lines.withColumns(columns)
+    return computed_once(lines.drop("_envelope", "_exact"), "reason")
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:
@@ -96,6 +76,33 @@ def summarize_queue(lines: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _parsing_steps() -> tuple[dict[str, Column], ...]:
+    """The columns to add in turn. They are slow to build, and streams need them every batch."""
+    line, envelope, exact = F.col("raw_line"), F.col("_envelope"), F.col("_exact")
+    first_look = {"_envelope": parse_object(line, ENVELOPE), "payload": _closing_payload(line)}
+
+    # Few lines need the slower reading that tells strings from other values.
+    doubts = [may_be_no_string(envelope[name]) for name in _IDENTIFIERS]
+    unusual = reduce(or_, doubts, F.col("payload").isNull())
+    second_look = {"_exact": F.when(unusual, parsed_members(line, [*_IDENTIFIERS, "payload"]))}
+
+    event = {
+        name: F.when(exact.isNull(), envelope[name]).otherwise(as_string(exact[name]))
+        for name in _IDENTIFIERS
+    }
+    event["event_timestamp"] = parse_iso_time(envelope["timestamp"])
+    event["payload"] = F.coalesce("payload", exact["payload"])
+
+    identified = reduce(and_, (F.col(name) != "" for name in _IDENTIFIERS))
+    reason = (
+        F.when(envelope.isNull(), "not_json_object")
+        .when(~F.coalesce(identified, F.lit(False)), "missing_field")
+        .when(F.col("event_timestamp").isNull(), "bad_timestamp")
+    )
+    return first_look, second_look, event, {"reason": reason}
+
+
 def _closing_payload(line: Column) -> Column:
     """The payload of a valid line as it was sent, if it is plain and comes last; else null."""
     rest = F.ltrim(F.substring_index(line, '"payload":', -1))

@@ -4,105 +4,117 @@ A plain window sorts each group in one task, which fails for a stuck terminal, a
 whole table. Here the rows are cut into consecutive chunks of about equal size, wherever their
 groups begin and end. Each chunk is scanned by itself, and a group that crosses chunks is handed a
 summary of its earlier ones.
-
-Rows that are equal in ``group`` and ``order`` stay in one chunk, so ``order`` should end in a
-column that tells rows apart. The input is computed when the function is called.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curblake.functions.columns import join_null_safe
 from curblake.session import shuffle_partitions
 from curblake.sources.scratch import materialize
 
-Names = Sequence[str]
-
-
-def running_sum(rows: DataFrame, group: Names, order: Names, value: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of the non-null column ``value`` up to and including each row."""
-    scanned = _scan(
-        rows, group, order, lambda chunk: F.sum(value).over(_so_far(chunk)), F.sum(value), F.sum
-    )
-    return _finish(scanned, name, F.col("_within") + F.coalesce("_earlier", F.lit(0)))
-
-
-def running_max(rows: DataFrame, group: Names, order: Names, value: str, name: str) -> DataFrame:
-    """Add ``name``: the greatest ``value`` up to and including each row."""
-    scanned = _scan(
-        rows, group, order, lambda chunk: F.max(value).over(_so_far(chunk)), F.max(value), F.max
-    )
-    return _finish(scanned, name, F.greatest("_within", "_earlier"))
-
 
-def numbered(rows: DataFrame, group: Names, order: Names, name: str) -> DataFrame:
-    """Add ``name``: each row's position in its group, from 1 and without gaps."""
-    scanned = _scan(rows, group, order, F.row_number().over, F.count("*"), F.sum)
-    return _finish(scanned, name, F.col("_within") + F.coalesce("_earlier", F.lit(0)))
+class Ordered:
+    """The rows of each ``group`` in ``order``, sorted and stored in chunks when this is made.
 
+    Rows that are equal in ``group`` and ``order`` stay in one chunk, so ``order`` should end in
+    something that tells rows apart. ``keep`` picks or computes, row by row, the columns that are
+    still needed once the order is fixed.
+    """
 
-def with_previous(rows: DataFrame, group: Names, order: Names, value: str, name: str) -> DataFrame:
-    """Add ``name``: the non-null column ``value`` of the row before; null in a group's first."""
-    last = F.max_by(value, F.struct(*order))
-    scanned = _scan(rows, group, order, F.lag(value).over, last, F.last)
-    return _finish(scanned, name, F.coalesce("_within", "_earlier"))
+    def __init__(
+        self,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[Column | str],
+        keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+        place = {"_chunk": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+        # Range bounds come from a sample, so the chunks are stored before they are used twice.
+        self._chunks = materialize(keep(in_order).withColumns(place))
+        self._group = list(group)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The stored rows, which are cheap to read again."""
+        return self._chunks.drop("_chunk", "_row")
+
+    def numbered(self, name: str) -> DataFrame:
+        """Add ``name``: each row's position in its group, from 1 and without gaps."""
+        return self.running_sum(F.lit(1), name)
+
+    def running_sum(self, value: Column | str, name: str) -> DataFrame:
+        """Add ``name``: the sum of ``value``, which is never null, up to and including each row."""
+        total = F.col("_within") + F.coalesce("_earlier", F.lit(0))
+        return self._scan(F.sum, value, F.sum(value), total.alias(name))
+
+    def running_max(self, value: str, name: str) -> DataFrame:
+        """Add ``name``: the greatest ``value`` up to and including each row."""
+        return self._scan(F.max, value, F.max(value), F.greatest("_within", "_earlier").alias(name))
+
+    def with_previous(self, value: str, name: str) -> DataFrame:
+        """Add ``name``: the last ``value`` before each row that is not null, if there is one."""
+        last_known = partial(F.last, ignorenulls=True)
+        last_of_chunk = F.max_by(value, F.when(F.isnotnull(value), F.col("_row")))
+        previous = F.coalesce("_within", "_earlier").alias(name)
+        return self._scan(last_known, value, last_of_chunk, previous, up_to=-1)
+
+    def _scan(
+        self,
+        combine: Callable[[Column | str], Column],
+        value: Column | str,
+        summary: Column,
+        result: Column,
+        up_to: int = Window.currentRow,
+    ) -> DataFrame:
+        """Add ``result``, which is made of two columns.
+
+        ``_within`` combines the group's values in the row's own chunk, and ``_earlier`` combines
+        the group's ``summary`` of each chunk before it.
+        """
+        piece, start = [*self._group, "_chunk"], Window.unboundedPreceding
+        earlier_chunks = Window.partitionBy(self._group).orderBy("_chunk").rowsBetween(start, -1)
+        handed_on = (
+            self._chunks.groupBy(piece)
+            .agg(summary.alias("_summary"))
+            .select(*piece, combine("_summary").over(earlier_chunks).alias("_earlier"))
+            .where(F.isnotnull("_earlier"))
+        )
+        own_chunk = Window.partitionBy(piece).orderBy("_row").rowsBetween(start, up_to)
+        tasks = shuffle_partitions(self._chunks.sparkSession)
+        scanned = self._chunks.repartitionById(tasks, "_chunk").withColumn(
+            "_within", combine(value).over(own_chunk)
+        )
+        # Only the first group of a chunk can have begun earlier: at most one row per chunk is sent.
+        joined = join_null_safe(scanned, F.broadcast(handed_on), piece, "left")
+        return joined.select(*self.rows.columns, result)
 
 
 def exact_percentiles(
-    rows: DataFrame, group: Names, value: str, percents: Mapping[str, int]
+    rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
     """Per group, ``row_count`` and a column for each of ``percents``.
 
     Each holds the value at that percentage of the row count, rounded up, in ascending order.
     Nothing is interpolated, and no task holds a group's values in memory.
     """
-    histogram = rows.groupBy(*group, value).agg(F.count("*").alias("_rows"))
-    ranked = materialize(running_sum(histogram, group, [value], "_rows", "_position"))
-    sizes = materialize(ranked.groupBy(*group).agg(F.sum("_rows").alias("row_count")))
+    histogram = Ordered(rows.groupBy(*group, value).count(), group, [value])
+    sizes = materialize(histogram.rows.groupBy(*group).agg(F.sum("count").alias("row_count")))
 
     def percentile(percent: int) -> Column:
         reached = F.col("_position") * 100 >= F.col("row_count") * percent
         return F.min(F.when(reached, F.col(value)))
 
     return (
-        join_null_safe(ranked, sizes, group, "inner")
+        join_null_safe(histogram.running_sum("count", "_position"), sizes, group, "inner")
         .groupBy(*group, "row_count")
         .agg(*(percentile(percent).alias(name) for name, percent in percents.items()))
     )
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _scan(
-    rows: DataFrame,
-    group: Names,
-    order: Names,
-    within: Callable[[WindowSpec], Column],
-    summary: Column,
-    combine: Callable[[str], Column],
-) -> DataFrame:
-    """Add ``_within``, a window over the row's chunk, and ``_earlier``, from the chunks before."""
-    # Range bounds come from a sample, so the chunk numbers are stored before they are used twice.
-    ranged = rows.repartitionByRange(*group, *order)
-    chunked = materialize(ranged.withColumn("_chunk", F.spark_partition_id()))
-
-    before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = (
-        chunked.groupBy("_chunk", *group)
-        .agg(summary.alias("_summary"))
-        .select("_chunk", *group, combine("_summary").over(before).alias("_earlier"))
-        .where(F.col("_earlier").isNotNull())
-    )
-    scanned = chunked.repartitionById(shuffle_partitions(rows.sparkSession), "_chunk").withColumn(
-        "_within", within(Window.partitionBy(*group, "_chunk").orderBy(*order))
-    )
-    # Only the first group of a chunk can have begun earlier: at most one row per chunk is sent.
-    return join_null_safe(scanned, F.broadcast(handed_on), ["_chunk", *group], "left")
-
-
-def _finish(scanned: DataFrame, name: str, value: Column) -> DataFrame:
-    return scanned.withColumn(name, value).drop("_chunk", "_within", "_earlier")
+def _last_known(value: str) -> Column:
+    return F.last(value, ignorenulls=True)

@@ -5,6 +5,7 @@ name holds a value of the field's type. Numbers may stand in quotes.
 """
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,16 +85,24 @@ def validate_payloads(events: DataFrame) -> DataFrame:
 
 
 def _with_members(events: DataFrame, fields: Mapping[str, str | None]) -> DataFrame:
-    found = members(F.col("payload"), list(fields))
+    found = _members(*fields)
     if all(fields.values()):
         found = F.when(F.col("event_type").isin(*fields.values()), found)
     return events.withColumn("_members", found)
 
 
+# These expressions take hundreds of calls into the JVM to build, and streams need them every batch.
+@cache
+def _members(*fields: str) -> Column:
+    return members(F.col("payload"), fields)
+
+
+@cache
 def _value(field: str) -> Column:
     return _READERS[schemas.PAYLOAD[field].dataType](F.col("_members")[field])
 
 
+@cache
 def _condition(field: str) -> Column:
     return (
         F.when(F.col("payload").isNotNull() & F.col("_members").isNull(), "broken")

@@ -1,15 +1,12 @@
 """Estimates from small, mergeable summaries, for questions that do not need a full shuffle."""
 
-import math
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curblake import schemas
 from curblake.functions.times import seconds_between
 from curblake.operators.fleet import assignments
+from curblake.operators.membership import bloom_filter, mark_members
 
 # A HyperLogLog sketch of 2**14 registers takes 16 KiB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -19,30 +16,22 @@ _QUANTILE_ACCURACY = 10_000
 
 RUNAWAY_SHARE = 0.005
 
-# A blocked Bloom filter: every id sets two bits in each word of one block. At 16 bits per id about
-# one new id in 700 is mistaken for a known one.
-_FILTER_WORDS = ("word_0", "word_1", "word_2", "word_3")
-_IDS_PER_BLOCK = 16
-
 DRIVER_SKETCHES = schemas.schema(
     event_date=schemas.DATE, assignment_rows=schemas.LONG, drivers=schemas.BYTES
 )
-ID_FILTER = schemas.schema(
-    block_count=schemas.LONG, block=schemas.LONG, **dict.fromkeys(_FILTER_WORDS, schemas.LONG)
-)
 
 
 def estimate_daily_volumes(bronze: DataFrame) -> DataFrame:
     """Per arrival day, the exact deliveries and estimates of distinct events and trips."""
     return bronze.groupBy("ingest_date").agg(
         F.count("*").alias("delivery_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("event_id", _SKETCH_BITS)).alias("approx_events"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", _SKETCH_BITS)).alias("approx_trips"),
+        _estimate_distinct("event_id").alias("approx_events"),
+        _estimate_distinct("trip_id").alias("approx_trips"),
     )
 
 
 def sketch_daily_drivers(bronze: DataFrame) -> DataFrame:
-    """Per event day, its assignment rows and a sketch of their drivers. Retries change no sketch."""
+    """Per event day, its assignment rows and a sketch of their drivers, which no retry changes."""
     return (
         assignments(bronze)
         .groupBy(F.col("event_timestamp").cast("date").alias("event_date"))
@@ -68,17 +57,15 @@ def estimate_active_drivers(sketches: DataFrame, days: int = 7) -> DataFrame:
 def estimate_delay_quantiles(silver: DataFrame) -> DataFrame:
     """Per event type, the median and tail of arrival delay, each within 0.01% of its true rank."""
     delay = seconds_between("event_timestamp", "ingest_timestamp")
-    shares = [percent / 100 for percent in DELAY_PERCENTS]
+    shares = {f"p{percent}_seconds": percent / 100 for percent in DELAY_PERCENTS}
     return (
         silver.where(F.col("event_timestamp").isNotNull())
         .groupBy("event_type")
         .agg(
             F.count("*").alias("event_count"),
-            F.percentile_approx(delay, shares, _QUANTILE_ACCURACY).alias("quantiles"),
-        )
-        .withColumns(
-            {f"p{percent}_seconds": F.col("quantiles")[i] for i, percent in enumerate(DELAY_PERCENTS)}
+            F.percentile_approx(delay, [*shares.values()], _QUANTILE_ACCURACY).alias("quantiles"),
         )
+        .withColumns({name: F.col("quantiles")[i] for i, name in enumerate(shares)})
         .drop("quantiles")
     )
 
@@ -101,40 +88,15 @@ def find_runaway_trips(bronze: DataFrame, share: float = RUNAWAY_SHARE) -> DataF
 
 
 def summarize_event_ids(events: DataFrame) -> DataFrame:
-    """A Bloom filter of the event ids, of about two bytes per row.
-
-    It is a table with one row per block, built by an aggregation and probed by a join, so it may
-    outgrow the memory of any one machine.
-    """
-    blocks = max(1, math.ceil(events.count() / _IDS_PER_BLOCK))
-    return (
-        events.groupBy(_filter_block(blocks))
-        .agg(*(F.bit_or(bits).alias(word) for word, bits in _filter_bits().items()))
-        .withColumn("block_count", F.lit(blocks).cast("long"))
-    )
+    """A Bloom filter of the event ids, of about two bytes per id however often it is repeated."""
+    estimate, at_most = events.agg(_estimate_distinct("event_id"), F.count("*")).first()
+    return bloom_filter(events, "event_id", min(estimate, at_most))
 
 
 def screen_event_ids(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Add ``maybe_seen``: true for every id in the summary, and for very few others."""
-    blocks = summary.agg(F.max("block_count")).first()[0] or 1
-    all_set = [F.col(word).bitwiseAND(bits) == bits for word, bits in _filter_bits().items()]
-    return (
-        rows.select("*", _filter_block(blocks))
-        .join(summary, "block", "left")
-        .select(*rows.columns, F.coalesce(reduce(and_, all_set), F.lit(False)).alias("maybe_seen"))
-    )
-
-
-def _filter_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("event_id"), F.lit(blocks)).alias("block")
-
-
-def _filter_bits() -> dict[str, Column]:
-    """The bits of an id in each word, chosen by successive six-bit pieces of a second hash."""
-    second_hash = F.xxhash64(F.lit("bits"), "event_id")
+    return mark_members(rows, "event_id", summary, "maybe_seen")
 
-    def bit(piece: int) -> Column:
-        position = F.shiftright(second_hash, 6 * piece).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), position)
 
-    return {word: bit(2 * i).bitwiseOR(bit(2 * i + 1)) for i, word in enumerate(_FILTER_WORDS)}
+def _estimate_distinct(name: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(name, _SKETCH_BITS))

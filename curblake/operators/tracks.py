@@ -12,7 +12,7 @@ from curblake.functions.geo import great_circle_miles, is_position
 from curblake.functions.times import MINUTE, floor_time, whole_seconds_between
 from curblake.operators.expansion import tick_count
 from curblake.operators.graphs import connected_components
-from curblake.operators.ordered import with_previous
+from curblake.operators.ordered import Ordered
 from curblake.operators.payloads import with_payload
 from curblake.operators.trips import PICKUP
 from curblake.sources.scratch import materialize
@@ -30,35 +30,34 @@ _NEXT_CELLS = (1, _ROW_STRIDE - 1, _ROW_STRIDE, _ROW_STRIDE + 1)
 def positions(silver: DataFrame) -> DataFrame:
     """The pings that report a real position, as the struct ``position`` of ``lat`` and ``lon``."""
     pings = with_payload(silver.where(F.col("event_type") == PING), {"lat": None, "lon": None})
-    placed = pings.withColumn("position", F.struct("lat", "lon")).drop("lat", "lon")
-    real = is_position(F.col("position.lat"), F.col("position.lon"))
-    return computed_once(placed, "position").where(real)
+    placed = computed_once(pings.select("trip_id", _position()), "position")
+    return placed.where(F.isnotnull("position"))
 
 
 def track_lengths(silver: DataFrame) -> DataFrame:
-    """Per trip, the length of the line through its pings in time order, beside the metered miles."""
-    order = ["event_timestamp", "event_id"]
-    fixes = positions(silver.where(F.col("event_timestamp").isNotNull()))
-    legs = with_previous(
-        fixes.select("trip_id", *order, "position"), ["trip_id"], order, "position", "previous"
-    )
+    """Per trip, the length of the line through its pings in time order, and its metered miles."""
+
+    def readings(events: DataFrame) -> DataFrame:
+        read = with_payload(events, {"lat": PING, "lon": PING, "trip_distance": COMPLETED})
+        return read.select("trip_id", _position(), "trip_distance")
+
+    event_type = F.col("event_type")
+    dated_ping = (event_type == PING) & F.isnotnull("event_timestamp")
+    events = silver.where(dated_ping | (event_type == COMPLETED))
     ends = [F.col(f"{end}.{axis}") for end in ("previous", "position") for axis in ("lat", "lon")]
-    tracks = (
-        legs.withColumn("miles", F.coalesce(great_circle_miles(*ends), F.lit(0.0)))
+    return (
+        Ordered(events, ["trip_id"], ["event_timestamp", "event_id"], readings)
+        .with_previous("position", "previous")
+        .withColumn("miles", F.coalesce(great_circle_miles(*ends), F.lit(0.0)))
         .groupBy("trip_id")
         .agg(
-            F.count("*").alias("fix_count"),
+            F.count("position").alias("fix_count"),
             F.sum("miles").alias("track_miles"),
             F.max("miles").alias("longest_leg_miles"),
+            F.max("trip_distance").alias("metered_miles"),
         )
+        .where(F.col("fix_count") > 0)
     )
-    completions = silver.where(F.col("event_type") == COMPLETED)
-    metered = (
-        with_payload(completions, {"trip_distance": None})
-        .groupBy("trip_id")
-        .agg(F.max("trip_distance").alias("metered_miles"))
-    )
-    return tracks.join(metered, "trip_id", "left")
 
 
 def ping_coverage(trips: DataFrame, silver: DataFrame) -> DataFrame:
@@ -77,7 +76,8 @@ def ping_coverage(trips: DataFrame, silver: DataFrame) -> DataFrame:
     )
     rides = trips.select("trip_id", PICKUP, tick_count().alias("expected_minutes"))
     offset = F.floor(whole_seconds_between(PICKUP, time) / MINUTE)
-    previous = F.coalesce(F.lag(minute).over(Window.partitionBy("trip_id").orderBy(minute)), F.lit(-1))
+    in_order = Window.partitionBy("trip_id").orderBy(minute)
+    previous = F.coalesce(F.lag(minute).over(in_order), F.lit(-1))
     final_gap = expected - 1 - F.coalesce(F.max(minute), F.lit(-1))
     return (
         rides.where(expected > 0)
@@ -119,6 +119,10 @@ def hotspots(silver: DataFrame, busy_share: Fraction = BUSY_CELL_SHARE) -> DataF
     )
 
 
+def _position() -> Column:
+    return F.when(is_position(F.col("lat"), F.col("lon")), F.struct("lat", "lon")).alias("position")
+
+
 def _cell_coordinates(number: str, prefix: str) -> list[Column]:
     row = F.round(F.col(number) / _ROW_STRIDE).cast("long")
     column = F.col(number) - row * _ROW_STRIDE

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curblake.functions.hashing import DRAW_SEED, hash_slot, seeded_hash
 from curblake.functions.numbers import finite
 from curblake.functions.times import in_year
-from curblake.operators.ordered import numbered
+from curblake.operators.ordered import Ordered
 from curblake.operators.zones import with_zone
 from curblake.sources.scratch import materialize
 
@@ -56,9 +56,8 @@ def sample_per_source(
 
 def assign_drivers(trips: DataFrame, pool: DataFrame, seed: int = DRAW_SEED) -> DataFrame:
     """Add ``pool_slot`` and the pool's columns: an even draw that depends only on the trip's id."""
-    slots = numbered(pool, [], ["driver_id"], "pool_slot").withColumn(
-        "pool_slot", F.col("pool_slot") - 1
-    )
+    numbered = Ordered(pool, [], ["driver_id"]).numbered("pool_slot")
+    slots = numbered.withColumn("pool_slot", F.col("pool_slot") - 1)
     drawn = trips.withColumn("pool_slot", hash_slot(seed, "trip_id", pool.count()))
     return drawn.join(slots, "pool_slot", "left")
 

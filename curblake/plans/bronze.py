@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from curblake.operators.disturbance import disturb, scramble_key
 from curblake.operators.landing import deliveries, parse_lines, rejects
 from curblake.plans.lake import Lake
+from curblake.session import run_together
 from curblake.sources.scratch import temporary_scratch
 from curblake.sources.table import Table, retry_on_conflict
 
@@ -30,11 +31,15 @@ def land_lines(
     only_if_rejected = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
     with temporary_scratch(lake.spark) as scratch:
         parsed = scratch.materialize(parse_lines(lines).withColumn("raw_line", only_if_rejected))
-        append_new_lines(lake.bronze, deliveries(parsed))
-        append_new_lines(lake.quarantine, rejects(parsed))
+        counts, *_ = run_together(
+            lake.spark,
+            parsed.agg(F.count_if(F.isnull("reason")), F.count("reason")).first,
+            lambda: append_new_lines(lake.bronze, deliveries(parsed)),
+            lambda: append_new_lines(lake.quarantine, rejects(parsed)),
+        )
         if then:
             then(deliveries(parsed))
-        return Landing(*parsed.agg(F.count_if(F.isnull("reason")), F.count("reason")).first())
+        return Landing(*counts)
 
 
 def append_new_lines(table: Table, rows: DataFrame) -> None:
@@ -52,7 +57,7 @@ def append_new_lines(table: Table, rows: DataFrame) -> None:
             landed = stored.read(days).where(F.col("line_id").between(first, last))
             new = rows.join(landed, "line_id", "left_anti")
         draft = stored.append(table.arrange(new))
-        if draft.folders != stored.folders:
+        if draft.changed_days():
             draft.publish()
 
     retry_on_conflict(attempt)

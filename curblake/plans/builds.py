@@ -17,9 +17,11 @@ from curblake.operators.trips import DROPOFF, PICKUP
 from curblake.plans.bronze import Landing, land_disturbed, land_lines
 from curblake.plans.checks import reconcile_lake
 from curblake.plans.compaction import compact
-from curblake.plans.gold import build_gold, gold_followers
+from curblake.plans.gold import build_gold, gold_views
 from curblake.plans.lake import Lake
-from curblake.plans.silver import Follower, apply_deliveries, build_silver
+from curblake.plans.silver import apply_deliveries, build_silver
+from curblake.plans.views import View
+from curblake.session import run_together
 from curblake.sources.manifest import write_manifest
 from curblake.sources.queue import export_queue, read_exported_queue
 
@@ -33,16 +35,22 @@ def build_from_trips(lake: Lake, trips: DataFrame) -> DataFrame:
     and out of order. The verdict shows that silver and gold made up for all of that.
     """
     trips = trips.dropna(subset=[PICKUP, DROPOFF])
-    write_manifest(trip_totals(trips), lake.manifest)
-    export_queue(event_log(trips), lake.queue, trip_ids=trips)
+    run_together(
+        lake.spark,
+        lambda: write_manifest(trip_totals(trips), lake.manifest),
+        lambda: export_queue(event_log(trips), lake.queue, trip_ids=trips),
+    )
     land_disturbed(lake, read_exported_queue(lake.spark, lake.queue))
     return refine(lake)
 
 
 def catch_up(lake: Lake, lines: DataFrame, trips: DataFrame) -> DataFrame:
     """Land waiting queue lines beside the lake's bronze, rebuild the rest and report in one row."""
-    write_manifest(trip_totals(trips), lake.manifest)
-    landing = land_lines(lake, lines)
+    landing, _ = run_together(
+        lake.spark,
+        lambda: land_lines(lake, lines),
+        lambda: write_manifest(trip_totals(trips), lake.manifest),
+    )
     verdict = refine(lake)
     tables = {"bronze_rows": lake.bronze, "silver_rows": lake.silver, "fact_rows": lake.fact_trips}
     return verdict.select(
@@ -57,12 +65,12 @@ def catch_up(lake: Lake, lines: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def advance(lake: Lake, lines: DataFrame, followers: Sequence[Follower] = ()) -> Landing:
-    """Take a batch of queue lines through all layers, touching only the days and trips it concerns.
+def advance(lake: Lake, lines: DataFrame, views: Sequence[View] = ()) -> Landing:
+    """Take a batch of queue lines through all layers, changing only the days and trips it concerns.
 
-    The tables end up as after a rebuild. ``followers`` keep further views current besides gold.
+    The tables end up as after a rebuild. ``views`` are kept current besides gold.
     """
-    merge = partial(apply_deliveries, lake.silver, followers=[*gold_followers(lake), *followers])
+    merge = partial(apply_deliveries, lake.silver, views=[*gold_views(lake), *views])
     return land_lines(lake, lines, then=merge)
 
 
@@ -70,7 +78,7 @@ def refine(lake: Lake) -> DataFrame:
     """Rebuild silver and gold from bronze; store, log and return the reconciliation."""
     build_silver(lake.silver, lake.bronze.read())
     compact(lake.silver)
-    build_gold(lake, lake.silver.read())
+    build_gold(lake)
 
     verdict = reconcile_lake(lake)
     stored = lake.table("reconciliation", verdict.schema)

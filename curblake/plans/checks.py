@@ -7,14 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curblake.event_types import FACT_TYPES
 from curblake.functions.columns import join_null_safe, verdict
 from curblake.functions.numbers import in_cents
 from curblake.operators import reconciliation
 from curblake.operators.audits import is_misfiled
-from curblake.operators.dedup import to_silver
 from curblake.operators.disturbance import disturb, scramble_key
-from curblake.operators.gold import GOLD_INPUTS, daily_metrics, fact_trips
+from curblake.operators.gold import daily_metrics, fact_trips, gold_inputs
 from curblake.operators.storage import TEST_DATE, pruning_status, size_figures
 from curblake.plans.lake import Lake, silver_table
 from curblake.sources.manifest import read_manifest
@@ -68,9 +66,9 @@ def check_invariance(bronze: DataFrame) -> DataFrame:
     One row per event day gives the disturbed log's rows before and after deduplication, its gold
     figures, and whether that day's row and the two whole fact tables agree.
     """
-    original = materialize(to_silver(bronze, payload_types=FACT_TYPES).drop("source_file"))
+    original = materialize(gold_inputs(bronze, "event_id", "ingest_timestamp"))
     disturbed_log = materialize(disturb(original).sortWithinPartitions(scramble_key("event_id")))
-    rebuilt = materialize(to_silver(disturbed_log).select(*GOLD_INPUTS))
+    rebuilt = materialize(gold_inputs(disturbed_log))
 
     def row_counts(events: DataFrame, name: str) -> DataFrame:
         return events.groupBy("event_date").agg(F.count("*").alias(name))

@@ -6,7 +6,9 @@ run while others write and read: files that land meanwhile stay, and readers kee
 """
 
 import math
+from collections.abc import Iterable
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,48 +16,80 @@ from pyspark.sql import functions as F
 
 from curblake.functions.columns import join_null_safe
 from curblake.functions.numbers import sum_or_zero
+from curblake.functions.paths import folder_of
 from curblake.operators.storage import TARGET_FILE_BYTES
+from curblake.sources.scratch import materialize
 from curblake.sources.table import Day, Snapshot, Table, VerificationFailed, retry_on_conflict
 
 # Repeated rows compress to almost nothing, so bytes alone do not bound the work of one task.
 MAX_FILE_ROWS = 10_000_000
 
-# A day of several files is left alone while they average this share of the target size.
+# In a large day, a folder is left alone while its files average this share of the target size.
 _ACCEPTABLE_FILL = 0.25
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite each fragmented day as one file, or as several if it exceeds ``target_bytes``.
+class _Stock(NamedTuple):
+    """The data files in one folder."""
 
-    No row is changed, moved or removed, not even a repeated or misfiled one.
+    folder: str
+    files: int
+    size: int
+
+
+def compact(
+    table: Table, target_bytes: int = TARGET_FILE_BYTES, days: Iterable[Day] | None = None
+) -> None:
+    """Rewrite each fragmented day, of all or of ``days``, as one file.
+
+    A day of more than ``target_bytes`` only has its small files gathered, so a few late events do
+    not cause a terabyte to be copied. No row is changed, moved or removed, not even a repeated or
+    misfiled one.
     """
+    chosen = None if days is None else set(days)
 
     def attempt() -> None:
-        stored = table.snapshot()
-        draft = draft_compaction(stored, target_bytes)
-        if draft.folders != stored.folders:
+        draft = draft_compaction(table.snapshot(), target_bytes, chosen)
+        if draft.changed_days():
             draft.publish_same_rows()
 
     retry_on_conflict(attempt)
 
 
-def draft_compaction(stored: Snapshot, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
+def draft_compaction(
+    stored: Snapshot, target_bytes: int = TARGET_FILE_BYTES, days: Iterable[Day] | None = None
+) -> Snapshot:
     """Write and verify the compacted copy, without swapping it in."""
-    files_by_size = _fragmented_days(stored, target_bytes)
-    if not files_by_size:
+    fragments = {
+        day: small
+        for day, stocks in _take_stock(stored, days).items()
+        if (small := _worth_rewriting(stocks, target_bytes))
+    }
+    if not fragments:
         return stored
-    days = list(files_by_size)
-    expected = _fingerprints(stored, days)
+    old = stored.part(stock.folder for stocks in fragments.values() for stock in stocks)
+    expected = _fingerprints(old)
     files = {
-        day: max(files_by_size[day], math.ceil(rows / MAX_FILE_ROWS))
+        day: max(_files_for(fragments[day], target_bytes), math.ceil(rows / MAX_FILE_ROWS))
         for day, (rows, _) in expected.items()
     }
-    draft = stored.overwrite(_one_partition_per_file(stored, files), days)
-    if _fingerprints(draft, days) != expected:
+    draft = stored.exchange(old.folders, _one_partition_per_file(old, files))
+    if _fingerprints(draft.added()) != expected:
         raise VerificationFailed(f"The compacted copy of {stored.table.root.path} has other rows.")
     return draft
 
 
+def compact_and_report(silver: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact a silver table that nobody is reading, remove the old files and measure each day.
+
+    Only files that were written through ``silver`` are removed; see ``Table.remove_retired``.
+    """
+    before = silver.snapshot()
+    compact(silver, target_bytes)
+    report = materialize(compaction_report(before, silver.snapshot()))
+    silver.remove_retired()
+    return report
+
+
 def compaction_report(before: Snapshot, after: Snapshot) -> DataFrame:
     """Per day of a silver table: what it holds after compaction, and its files before and after."""
 
@@ -78,20 +112,35 @@ def compaction_report(before: Snapshot, after: Snapshot) -> DataFrame:
     return report
 
 
-def _fragmented_days(stored: Snapshot, target_bytes: int) -> dict[Day, int]:
-    """The days worth rewriting, each with the number of files that its size calls for."""
-    days = stored.files().groupBy(stored.table.day).agg(F.count("*"), F.sum("size_bytes"))
-    fragmented = {}
-    for day, files, size in days.collect():
-        wanted = math.ceil(size / target_bytes)
-        if files > wanted and (wanted == 1 or size / files < _ACCEPTABLE_FILL * target_bytes):
-            fragmented[day] = wanted
-    return fragmented
+def _take_stock(stored: Snapshot, days: Iterable[Day] | None) -> dict[Day, list[_Stock]]:
+    """Count the files of each folder. The table lists its folders, so they are few enough."""
+    by_day = stored.folders_by_day()
+    if days is not None:
+        by_day = {day: by_day[day] for day in days if day in by_day}
+    listed = stored.part(folder for folders in by_day.values() for folder in folders)
+    path_end = F.substring_index(folder_of(F.col("file_path")), "/", -2)
+    counted = listed.files().groupBy(path_end).agg(F.count("*"), F.sum("size_bytes"))
+    stocks = {}
+    for end, files, size in counted.collect():
+        # The folders of a table that was taken over lie directly below its root.
+        folder = end if end in listed.folders else end.partition("/")[2]
+        stocks[folder] = _Stock(folder, files, size)
+    return {day: [stocks[name] for name in by_day[day] if name in stocks] for day in by_day}
+
+
+def _worth_rewriting(day: list[_Stock], target_bytes: int) -> list[_Stock]:
+    if _files_for(day, target_bytes) > 1:
+        day = [stock for stock in day if stock.size / stock.files < _ACCEPTABLE_FILL * target_bytes]
+    return day if sum(stock.files for stock in day) > _files_for(day, target_bytes) else []
+
+
+def _files_for(stocks: list[_Stock], target_bytes: int) -> int:
+    return math.ceil(sum(stock.size for stock in stocks) / target_bytes)
 
 
-def _fingerprints(state: Snapshot, days: list[Day]) -> dict[Day, tuple[int, int]]:
+def _fingerprints(state: Snapshot) -> dict[Day, tuple[int, int]]:
     """Per day, the row count and a sum of row hashes, which ignores order but not repeats."""
-    rows = state.read(days)
+    rows = state.read()
     checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))
     totals = rows.groupBy(state.table.day).agg(F.count("*"), checksum)
     return {day: (count, int(hashes)) for day, count, hashes in totals.collect()}
@@ -108,7 +157,7 @@ def _one_partition_per_file(stored: Snapshot, files: dict[Day, int]) -> DataFram
             "_files": pa.array(files.values(), pa.int32()),
         }
     )
-    rows = stored.read(files, _place=F.hash("_metadata.file_name", "_metadata.row_index"))
+    rows = stored.read(_place=F.hash("_metadata.file_name", "_metadata.row_index"))
     # The layout has one row per calendar day.
     planned = F.broadcast(table.spark.createDataFrame(layout))
     return (

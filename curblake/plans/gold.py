@@ -11,53 +11,32 @@ from curblake.functions.times import day_of
 from curblake.operators.dashboard import panels
 from curblake.operators.gold import daily_metrics, fact_trips
 from curblake.plans.lake import Lake
-from curblake.plans.silver import Follower, SilverChange
-from curblake.plans.upsert import upsert
-from curblake.sources.table import Snapshot, new_edition
+from curblake.plans.views import DayView, TripView, View, sync_views
 
 
-def draft_daily_metrics(lake: Lake, silver: DataFrame, strict: bool = False) -> Snapshot:
-    """Write the daily table anew, in date order. It takes effect when the draft is published."""
-    table = lake.daily_metrics
-    return table.snapshot().overwrite(table.arrange(daily_metrics(silver, strict)))
+def daily_view(lake: Lake, strict: bool = False) -> View:
+    """The gold table of trips and revenue per day."""
+    return DayView(lake.daily_metrics, partial(daily_metrics, strict=strict))
 
 
-def draft_fact_trips(lake: Lake, silver: DataFrame, strict: bool = False) -> Snapshot:
-    """Write the fact table anew. It takes effect when the draft is published."""
-    table = lake.fact_trips
-    return table.snapshot().overwrite(table.arrange(_filed(fact_trips(silver, strict))))
+def fact_view(lake: Lake, strict: bool = False) -> View:
+    """The gold table of trips, each under the day on which it started or was requested."""
 
+    def filed_facts(silver: DataFrame) -> DataFrame:
+        trip_date = day_of(F.coalesce("start_time", "request_time"))
+        return fact_trips(silver, strict).withColumn("trip_date", trip_date)
 
-def build_gold(lake: Lake, silver: DataFrame, strict: bool = False) -> None:
-    """Replace both gold tables as one edition. If either build fails, neither table changes."""
-    drafts = [draft_daily_metrics(lake, silver, strict), draft_fact_trips(lake, silver, strict)]
-    edition = new_edition()
-    for draft in drafts:
-        draft.publish(edition)
+    return TripView(lake.fact_trips, filed_facts, FACT_TYPES)
 
 
-def refresh_daily_metrics(lake: Lake, change: SilverChange) -> None:
-    """Recompute the days that a change to silver touches, reading only their folders."""
-    table = lake.daily_metrics
-    day = F.col("event_date")
-    touched = F.when(day.isNull(), None in change.days).otherwise(day.isin(set(change.days) - {None}))
-    stale = table.read().where(touched).select(day)
-    upsert(table, stale, daily_metrics(change.after.read(change.days))).publish(change.edition)
+def gold_views(lake: Lake, strict: bool = False) -> list[View]:
+    """Both gold tables, in the order in which they are published."""
+    return [daily_view(lake, strict), fact_view(lake, strict)]
 
 
-def refresh_fact_trips(lake: Lake, change: SilverChange) -> None:
-    """Recompute the trips that a change to silver touches, from all of their milestones.
-
-    Merging new values into the stored row would not do: a beaten retry must take its values away.
-    """
-    trips = change.trips(FACT_TYPES)
-    facts = fact_trips(change.events_of(trips, FACT_TYPES))
-    upsert(lake.fact_trips, trips, _filed(facts)).publish(change.edition)
-
-
-def gold_followers(lake: Lake) -> list[Follower]:
-    """The steps that keep both gold tables in line with every merge into silver."""
-    return [partial(refresh_daily_metrics, lake), partial(refresh_fact_trips, lake)]
+def build_gold(lake: Lake, strict: bool = False) -> None:
+    """Rebuild both gold tables from the lake's silver. If either build fails, neither changes."""
+    sync_views(gold_views(lake, strict), lake.silver)
 
 
 def read_facts(lake: Lake) -> DataFrame:
@@ -81,7 +60,3 @@ def read_gold(lake: Lake) -> tuple[DataFrame, DataFrame]:
 def read_dashboard(lake: Lake, zones: DataFrame) -> DataFrame:
     """Every dashboard figure, from one consistent state of the stored gold tables."""
     return panels(*read_gold(lake), zones)
-
-
-def _filed(facts: DataFrame) -> DataFrame:
-    return facts.withColumn("trip_date", day_of(F.coalesce("start_time", "request_time")))

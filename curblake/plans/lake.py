@@ -1,8 +1,10 @@
 """The layout of a lake below one root folder."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curblake import schemas
@@ -52,20 +54,37 @@ class Lake:
             self._tables[name] = Table(self.spark, f"{self.root}/{name}", schema, day, order)
         return self._tables[name]
 
-    def remove_retired(self, grace_seconds: float = 0) -> None:
-        """Remove what this object both wrote and replaced; see :meth:`Table.remove_retired`."""
-        for table in list(self._tables.values()):
-            table.remove_retired(grace_seconds)
+    def tables(self) -> list[Table]:
+        """The layers, and every other table that was opened through this object."""
+        return list(self._tables.values())
 
     def layers(self) -> dict[str, Table]:
         """The tables of the three layers, by name."""
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
 
+    def listing(self) -> DataFrame:
+        """The data files that the layers use now, for the reports in ``operators.storage``.
+
+        Paths read ``silver/event_date=.../<file>``: they leave out the folder of the write.
+        """
+
+        def files_of(table: Table) -> DataFrame:
+            below = F.substring_index("file_path", "/", -2 if table.day else -1)
+            layer = F.lit(table.root.path.removeprefix(f"{self.root}/"))
+            files = table.snapshot().files()
+            return files.select(
+                F.concat_ws("/", layer, below).alias("file_path"),
+                "size_bytes",
+                F.col("modified_at").cast(schemas.TIME),
+            )
+
+        return reduce(DataFrame.unionByName, map(files_of, self.layers().values()))
+
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream records how far it has read."""
         return f"{self.root}/checkpoints/{stream}"
 
-    def register_views(self) -> None:
+    def register_tables(self) -> None:
         """Make the current state of each layer available to ``spark.sql`` under its name."""
         for name, table in self.layers().items():
             table.read().createOrReplaceTempView(name)

@@ -1,57 +1,21 @@
 """Keeping silver: one row per event, under the day on which it happened, however late it came."""
 
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curblake.functions.numbers import sum_or_zero
 from curblake.operators.audits import is_misfiled
 from curblake.operators.dedup import ARRIVAL_ORDER, refile_fragments, to_silver
+from curblake.operators.membership import KeySet
 from curblake.plans.lake import SILVER_ORDER
+from curblake.plans.views import SilverChange, View, publish_together
+from curblake.session import run_together
 from curblake.sources.scratch import Scratch, temporary_scratch
-from curblake.sources.table import (
-    Day,
-    Snapshot,
-    Table,
-    VerificationFailed,
-    new_edition,
-    retry_on_conflict,
-)
-
-_PLACE = ("event_id", "trip_id", "event_type", "event_date")
-
-
-@dataclass(frozen=True)
-class SilverChange:
-    """What one batch of deliveries does to silver.
-
-    ``winners`` are the rows that enter it. ``beaten`` are the stored rows that leave it because a
-    winner arrived before them, by id, trip, type and day. ``days`` gain or lose rows, and ``after``
-    is the table with the change applied.
-    """
-
-    winners: DataFrame
-    beaten: DataFrame
-    days: frozenset[Day]
-    after: Snapshot
-    edition: str
-    scratch: Scratch
-
-    def trips(self, types: Collection[str]) -> DataFrame:
-        """The ids of the trips that gain or lose an event of one of ``types``."""
-        moved = self.winners.select(*_PLACE).unionByName(self.beaten)
-        typed = moved.where(F.col("event_type").isin(*types))
-        return self.scratch.materialize(typed.select("trip_id").distinct())
-
-    def events_of(self, trips: DataFrame, types: Collection[str]) -> DataFrame:
-        """All events of ``types`` that ``trips`` have after the change, on whatever day."""
-        typed = self.after.read().where(F.col("event_type").isin(*types))
-        return typed.join(trips, "trip_id", "left_semi")
-
-
-Follower = Callable[[SilverChange], None]
+from curblake.sources.table import Snapshot, Table, VerificationFailed, retry_on_conflict
 
 
 def build_silver(silver: Table, bronze: DataFrame) -> None:
@@ -60,35 +24,31 @@ def build_silver(silver: Table, bronze: DataFrame) -> None:
 
 
 def merge_deliveries(
-    silver: Table, deliveries: DataFrame, scratch: Scratch, followers: Sequence[Follower] = ()
+    silver: Table, deliveries: DataFrame, scratch: Scratch, views: Sequence[View] = ()
 ) -> SilverChange:
     """Merge new, late and retried deliveries into silver; the rows equal those of a rebuild.
 
     New events are added to their days as new files. A day is rewritten only if one of its rows is
     beaten by a delivery that arrived earlier.
 
-    ``followers`` bring derived tables up to date. They run before silver is published: a merge that
-    stops in between finds the same change again when it is rerun, so no follower can miss one.
+    ``views`` are brought up to date too. Silver is published last: a merge that stops before finds
+    the same change again when it is rerun. The change stays readable as long as ``scratch``.
     """
-    candidates = scratch.materialize(to_silver(deliveries).select(silver.schema.names))
 
     def attempt() -> SilverChange:
-        change = _draft_change(silver.snapshot(), candidates, scratch)
-        if change.days:
-            for follow in followers:
-                follow(change)
-            change.after.publish(change.edition)
+        change = _draft_change(silver.snapshot(), to_silver(deliveries), scratch)
+        if change.draft.changed_days():
+            drafts = run_together(silver.spark, *(partial(view.follow, change) for view in views))
+            publish_together([*drafts, change.draft])
         return change
 
     return retry_on_conflict(attempt)
 
 
-def apply_deliveries(
-    silver: Table, deliveries: DataFrame, followers: Sequence[Follower] = ()
-) -> None:
+def apply_deliveries(silver: Table, deliveries: DataFrame, views: Sequence[View] = ()) -> None:
     """Like :func:`merge_deliveries`, but keep nothing about the change afterwards."""
     with temporary_scratch(silver.spark) as scratch:
-        merge_deliveries(silver, deliveries, scratch, followers)
+        merge_deliveries(silver, deliveries, scratch, views)
 
 
 def load_ingest_days(
@@ -96,14 +56,14 @@ def load_ingest_days(
     bronze: DataFrame,
     first: date | None = None,
     last: date | None = None,
-    followers: Sequence[Follower] = (),
+    views: Sequence[View] = (),
 ) -> None:
     """Merge the arrival days ``first`` to ``last`` of bronze. Loading a day twice is harmless."""
     if first:
         bronze = bronze.where(F.col("ingest_date") >= first)
     if last:
         bronze = bronze.where(F.col("ingest_date") <= last)
-    apply_deliveries(silver, bronze, followers)
+    apply_deliveries(silver, bronze, views)
 
 
 def repair_silver(fragments: DataFrame, root: str) -> Table:
@@ -118,7 +78,7 @@ def repair_silver(fragments: DataFrame, root: str) -> Table:
     faults = draft.read().agg(
         F.count_if(is_misfiled()).alias("misfiled"),
         (F.count("*") - F.count_distinct("event_id")).alias("repeated"),
-        (fragments.count() - F.coalesce(F.sum(F.col("copies_removed") + 1), F.lit(0))).alias("lost"),
+        (fragments.count() - sum_or_zero(F.col("copies_removed") + 1)).alias("lost"),
     )
     found = faults.first()
     if any(found):
@@ -127,16 +87,19 @@ def repair_silver(fragments: DataFrame, root: str) -> Table:
     return table
 
 
-def _draft_change(stored: Snapshot, candidates: DataFrame, scratch: Scratch) -> SilverChange:
+def _draft_change(stored: Snapshot, events: DataFrame, scratch: Scratch) -> SilverChange:
     table = stored.table
-    if stored.folders:
-        winners, beaten = _contest(stored.read(), candidates, scratch)
-    else:
-        winners, beaten = candidates, candidates.select(*_PLACE).limit(0)
-    losing = table.days_of(beaten)
-    kept = stored.read(losing).join(beaten, "event_id", "left_anti")
-    after = stored.overwrite(table.arrange(kept.unionByName(winners)), losing)
-    return SilverChange(winners, beaten, after.changed_days(), after, new_edition(), scratch)
+    if not stored.folders:
+        draft = stored.append(table.arrange(events))
+        return SilverChange(draft.read(), stored.read(), draft)
+
+    candidates = scratch.materialize(events.select(table.schema.names))
+    winners, losers = _contest(stored.read(), candidates, scratch)
+    losing_days = table.days_of(losers)
+    at_stake = stored.read(losing_days)
+    kept, beaten = (at_stake.join(losers, "event_id", how) for how in ("left_anti", "left_semi"))
+    draft = stored.overwrite(table.arrange(kept.unionByName(winners)), losing_days)
+    return SilverChange(winners, beaten, draft)
 
 
 def _contest(
@@ -144,15 +107,15 @@ def _contest(
 ) -> tuple[DataFrame, DataFrame]:
     """The candidates that are new or arrived before all stored rows of their id, and those rows.
 
-    A retry may carry another event time, so every day is searched, but only in a few narrow
-    columns. The semi-join lets a small batch be broadcast instead of silver being shuffled.
+    A retry may carry another event time, so every day is searched. That reads only ids and arrival
+    times, and shuffles little more than the rows that it finds.
     """
     arrival, to_beat = F.struct(*ARRIVAL_ORDER), F.col("to_beat")
-    narrow = stored.select(*_PLACE, *ARRIVAL_ORDER)
-    rivals = scratch.materialize(narrow.join(candidates, "event_id", "left_semi"))
+    narrow = stored.select("event_id", "event_date", *ARRIVAL_ORDER)
+    rivals = scratch.materialize(KeySet(candidates, "event_id").select_from(narrow))
     earliest = rivals.groupBy("event_id").agg(F.min(arrival).alias("to_beat"))
     winners = candidates.join(earliest, "event_id", "left").where(
         to_beat.isNull() | (arrival < to_beat)
     )
-    beaten = rivals.join(winners.where(to_beat.isNotNull()), "event_id", "left_semi")
-    return winners.drop("to_beat"), beaten.select(*_PLACE)
+    losers = rivals.join(winners.where(to_beat.isNotNull()), "event_id", "left_semi")
+    return winners.drop("to_beat"), losers

@@ -5,18 +5,18 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from curblake.functions.columns import join_null_safe
-from curblake.sources.table import Day, Snapshot, Table
+from curblake.sources.table import Day, Snapshot
 
 
 def upsert(
-    table: Table, keys: DataFrame, rows: DataFrame, days: Collection[Day] | None = None
+    stored: Snapshot, keys: DataFrame, rows: DataFrame, days: Collection[Day] | None = None
 ) -> Snapshot:
     """A draft in which ``rows`` take the place of the stored rows that match ``keys``.
 
     A key without a new row is deleted, and applying the same change twice is harmless. Only day
     folders that hold one of the keys are rewritten; pass ``days`` if they are already known.
     """
-    stored = table.snapshot()
+    table = stored.table
     if not stored.folders:
         return stored.append(table.arrange(rows))
     if table.day and days is None:

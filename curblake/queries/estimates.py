@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curblake.operators import sketches
+from curblake.operators.membership import BLOOM_FILTER
 from curblake.plans.lake import Lake
 from curblake.queries.common import bronze, events, waiting
 
@@ -31,7 +32,7 @@ def approx_runaway_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_retry_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a compact filter of bronze's ids, and mark the waiting lines that may be retries."""
-    stored = Lake.in_scratch(spark).table("sketches/event_ids", sketches.ID_FILTER)
+    stored = Lake.in_scratch(spark).table("sketches/event_ids", BLOOM_FILTER)
     stored.overwrite(sketches.summarize_event_ids(bronze(spark, data_dir)))
     lines = waiting(spark, data_dir).select("line_id", "event_id")
     return sketches.screen_event_ids(lines, stored.read())

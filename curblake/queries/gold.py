@@ -1,7 +1,5 @@
 """Queries that build and update the gold tables, alone or with the whole lake."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from curblake.plans import gold
 from curblake.plans.builds import build_from_trips, catch_up
 from curblake.plans.lake import Lake
 from curblake.plans.silver import apply_deliveries
+from curblake.plans.views import build_views, sync_views
 from curblake.queries.common import (
     bronze,
     events,
@@ -27,14 +26,14 @@ from curblake.sources.inputs import read_input
 def gold_daily_metrics(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Build the gold table of completed trips and revenue per event day."""
     lake = Lake.in_scratch(spark)
-    gold.draft_daily_metrics(lake, events(spark, data_dir, payload_types=[PAID]), strict).publish()
+    build_views([gold.daily_view(lake, strict)], events(spark, data_dir, payload_types=[PAID]))
     return lake.daily_metrics.read()
 
 
 def gold_fact_trips(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Flatten the event log into the gold fact table, one row per trip."""
     lake = Lake.in_scratch(spark)
-    gold.draft_fact_trips(lake, events(spark, data_dir, FACT_TYPES), strict).publish()
+    build_views([gold.fact_view(lake, strict)], events(spark, data_dir, FACT_TYPES))
     return gold.read_facts(lake)
 
 
@@ -48,10 +47,10 @@ def trip_star_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored daily table for the waiting queue, and show how each day was restated."""
     lake = lake_with_silver(spark, data_dir)
-    gold.draft_daily_metrics(lake, lake.silver.read()).publish()
+    views = [gold.daily_view(lake)]
+    sync_views(views, lake.silver)
     before = lake.daily_metrics.read().toDF("event_date", "trips_before", "revenue_before")
-    refresh = partial(gold.refresh_daily_metrics, lake)
-    apply_deliveries(lake.silver, waiting(spark, data_dir), [refresh])
+    apply_deliveries(lake.silver, waiting(spark, data_dir), views)
 
     both = before.unionByName(lake.daily_metrics.read(), allowMissingColumns=True)
     return both.groupBy("event_date").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
@@ -60,11 +59,11 @@ def gold_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored fact table for the waiting queue, and tell what became of each trip."""
     lake = lake_with_silver(spark, data_dir)
-    gold.draft_fact_trips(lake, lake.silver.read()).publish()
+    views = [gold.fact_view(lake)]
+    sync_views(views, lake.silver)
     row = F.struct(*schemas.FACT_TRIPS.names[1:])
     before = gold.read_facts(lake).select("trip_id", row.alias("stored"))
-    refresh = partial(gold.refresh_fact_trips, lake)
-    apply_deliveries(lake.silver, waiting(spark, data_dir), [refresh])
+    apply_deliveries(lake.silver, waiting(spark, data_dir), views)
 
     outcome = (
         F.when(F.col("stored").isNull(), "inserted")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curblake.event_types import COMPLETED, PAID
 from curblake.operators import audits, reconciliation
-from curblake.operators.gold import GOLD_INPUTS, fact_trips
+from curblake.operators.gold import fact_trips, gold_inputs
 from curblake.operators.payloads import GOLD_FIELDS, validate_payloads
 from curblake.plans.checks import check_invariance
 from curblake.queries.common import bronze, events, facts, trips_of_year, zones
@@ -34,8 +34,9 @@ def trip_level_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_layer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare rows, trips and revenue across bronze, silver and both gold tables."""
-    silver = materialize(events(spark, data_dir, payload_types=[PAID]).select(*GOLD_INPUTS))
-    return reconciliation.layer_totals(bronze(spark, data_dir), silver, fact_trips(silver))
+    landed = bronze(spark, data_dir)
+    silver = materialize(gold_inputs(landed))
+    return reconciliation.layer_totals(landed, silver, fact_trips(silver))
 
 
 def gold_invariance_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curblake.event_types import FACT_TYPES
 from curblake.operators import dashboard, demand
-from curblake.operators.gold import GOLD_INPUTS
-from curblake.plans.gold import build_gold, read_dashboard
+from curblake.operators.gold import gold_inputs
+from curblake.plans.gold import gold_views, read_dashboard
 from curblake.plans.lake import Lake
-from curblake.queries.common import daily, events, facts, zones
-from curblake.sources.scratch import materialize
+from curblake.plans.views import build_views
+from curblake.queries.common import bronze, daily, facts, zones
+from curblake.sources.scratch import temporary_scratch
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both gold tables, and serve every dashboard figure from that one state."""
     lake = Lake.in_scratch(spark)
-    silver = events(spark, data_dir, payload_types=FACT_TYPES)
-    build_gold(lake, materialize(silver.select(*GOLD_INPUTS)))
+    with temporary_scratch(spark) as scratch:
+        build_views(gold_views(lake), scratch.materialize(gold_inputs(bronze(spark, data_dir))))
     return read_dashboard(lake, zones(spark, data_dir))
 
 

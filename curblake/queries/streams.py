@@ -5,23 +5,24 @@ files or on where micro-batches end.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curblake.operators.reconciliation import trip_totals
 from curblake.plans.checks import LAYER_TOTALS, reconcile_lake
-from curblake.plans.gold import build_gold, read_facts, refresh_daily_metrics, refresh_fact_trips
+from curblake.plans.gold import build_gold, daily_view, fact_view, read_facts
 from curblake.plans.lake import Lake
-from curblake.plans.silver import SilverChange, build_silver
+from curblake.plans.silver import build_silver
+from curblake.plans.views import View
 from curblake.queries.common import bronze, trips_of_year, zones
+from curblake.session import run_together
 from curblake.sources.inputs import stream_input
 from curblake.sources.manifest import write_manifest
 from curblake.streaming.contact import read_ping_sessions, track_ping_sessions
 from curblake.streaming.demand import read_zone_demand, track_zone_demand
 from curblake.streaming.lateness import monitor_lateness, read_lateness
 from curblake.streaming.layers import stream_into_bronze, stream_into_silver, stream_through_layers
-from curblake.streaming.unpaid import read_unpaid_alerts, refresh_unpaid_alerts
+from curblake.streaming.unpaid import read_unpaid_alerts, unpaid_view
 
 _DELIVERY = ["event_id", "trip_id", "event_type", "event_timestamp", "ingest_timestamp"]
 
@@ -40,17 +41,17 @@ def stream_silver_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily trips and revenue current, revising past days as late events arrive."""
-    return _refined(spark, data_dir, refresh_daily_metrics).daily_metrics.read()
+    return _refined(spark, data_dir, daily_view).daily_metrics.read()
 
 
 def stream_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one fact row per trip current while its milestones arrive in any order."""
-    return read_facts(_refined(spark, data_dir, refresh_fact_trips))
+    return read_facts(_refined(spark, data_dir, fact_view))
 
 
 def stream_unpaid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a list of completed trips with no payment within ten minutes."""
-    return read_unpaid_alerts(_refined(spark, data_dir, refresh_unpaid_alerts))
+    return read_unpaid_alerts(_refined(spark, data_dir, unpaid_view))
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +77,14 @@ def stream_lateness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lakehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the queue through every layer of a built lake, then reconcile each with the source."""
-    lake = Lake.in_scratch(spark)
-    write_manifest(trip_totals(trips_of_year(spark, data_dir)), lake.manifest)
-    lake.bronze.overwrite(bronze(spark, data_dir))
-    build_silver(lake.silver, lake.bronze.read())
-    build_gold(lake, lake.silver.read())
+    lake, landed = Lake.in_scratch(spark), bronze(spark, data_dir)
+    run_together(
+        spark,
+        lambda: write_manifest(trip_totals(trips_of_year(spark, data_dir)), lake.manifest),
+        lambda: lake.bronze.overwrite(landed),
+        lambda: build_silver(lake.silver, landed),
+    )
+    build_gold(lake)
     stream_through_layers(lake, stream_input(spark, data_dir, "queue_lines"))
     return reconcile_lake(lake, LAYER_TOTALS)
 
@@ -89,10 +93,7 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_input(spark, data_dir, "bronze_events")
 
 
-def _refined(
-    spark: SparkSession, data_dir: str, *refreshes: Callable[[Lake, SilverChange], None]
-) -> Lake:
+def _refined(spark: SparkSession, data_dir: str, *views: Callable[[Lake], View]) -> Lake:
     lake = Lake.in_scratch(spark)
-    followers = [partial(refresh, lake) for refresh in refreshes]
-    stream_into_silver(lake, _deliveries(spark, data_dir), followers)
+    stream_into_silver(lake, _deliveries(spark, data_dir), [view(lake) for view in views])
     return lake

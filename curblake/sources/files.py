@@ -4,6 +4,7 @@ They go through Hadoop's file systems, so they reach every store that the sessio
 """
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -25,8 +26,8 @@ class Folder:
         """Whether the folder, or the entry ``name`` in it, exists."""
         return self._store.exists(self._at(name))
 
-    def is_folder(self, name: str) -> bool:
-        """Whether the entry ``name`` is a folder."""
+    def is_folder(self, name: str = "") -> bool:
+        """Whether this path, or the entry ``name`` in it, is a folder rather than a file."""
         return self._store.getFileStatus(self._at(name)).isDirectory()
 
     def names(self, subfolder: str = "") -> list[str]:
@@ -71,6 +72,14 @@ class OwnFolder:
         self.path = f"{parent.path}/{name}"
         self._parent = parent
 
+    def rename_files(self, new_name: Callable[[str], str]) -> None:
+        """Give each data file in the folder another name."""
+        parent = self._parent
+        for name in parent.names(self.name):
+            old, new = (parent._at(f"{self.name}/{file}") for file in (name, new_name(name)))
+            if not parent._store.rename(old, new):
+                raise OSError(f"Could not rename {old} to {new}.")
+
     def remove(self, subfolder: str = "") -> None:
         """Remove the folder, or one folder in it."""
         self._parent._store.delete(self._parent._at(f"{self.name}/{subfolder}"), True)

@@ -1,8 +1,10 @@
 """The input tables of the ready-made queries: ``<name>.parquet`` files or folders in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from curblake import schemas
+from curblake.sources.files import Folder
 
 INPUT_SCHEMAS = {
     "trip_records": schemas.TRIPS,
@@ -17,6 +19,9 @@ INPUT_SCHEMAS = {
 # A backlog is worked off in steps, so that a failure does not cost all of it.
 FILES_PER_BATCH = 10_000
 
+# By default Spark skips, without a word, a file that is a week older than the newest it has read.
+_ANY_AGE = "36500d"
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
@@ -26,8 +31,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """An input table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """An input table as a stream of its files."""
+    return stream_files(spark, f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name], files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A Parquet file, or a growing folder of them, as a stream that takes the oldest first."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"There is nothing to stream at {path}.")
+    reader = spark.readStream.schema(schema)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     # A file stream takes a plain path for a folder; as a pattern it may also be a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(path if Folder(spark, path).is_folder() else f"{parent}{slash}{{{name}}}")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from curblake import schemas
 from curblake.functions.documents import is_object
 from curblake.functions.times import ISO_FORMAT
-from curblake.sources.scratch import temporary_scratch
 from curblake.sources.table import Table
 
 TRIPS_PER_FILE = 50_000
@@ -27,8 +26,12 @@ _ENVELOPES = schemas.schema(
 
 
 def scan_queue_files(spark: SparkSession, root: str, pattern: str = "*.jsonl") -> DataFrame:
-    """Every line, as ``raw_line`` with its ``source_file``, of matching files at any depth."""
-    lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=pattern)
+    """Every line, as ``raw_line`` with its ``source_file``, of matching files at any depth.
+
+    Of a folder that :func:`export_queue` wrote, only the current export is read.
+    """
+    exported = [f"{root}/{folder}" for folder in _line_files(spark, root).snapshot().folders]
+    lines = spark.read.text(exported or root, recursiveFileLookup=True, pathGlobFilter=pattern)
     return lines.select(
         F.col("value").alias("raw_line"), F.col("_metadata.file_name").alias("source_file")
     )
@@ -40,7 +43,7 @@ def export_queue(
     trips_per_file: int = TRIPS_PER_FILE,
     trip_ids: DataFrame | None = None,
 ) -> None:
-    """Write events as numbered JSON-lines files, replacing an earlier export.
+    """Write events as ``events_00000.jsonl`` and so on, replacing an earlier export.
 
     All events of a trip share a file, so each file can be replayed by itself, and no file holds
     more than ``trips_per_file`` trips. ``trip_ids`` is any table that names at least the trips of
@@ -49,8 +52,8 @@ def export_queue(
     files = _files_needed(events if trip_ids is None else trip_ids, trips_per_file)
     # Lines are made before the shuffle, so the file of a huge trip only has to copy them.
     lines = events.select(_file_number(files).alias("file"), _line().alias("value"))
-    table = Table(events.sparkSession, root, _LINES, file_format="text")
-    table.snapshot().overwrite(lines.repartitionById(files, "file")).publish()
+    stored = _line_files(events.sparkSession, root).snapshot()
+    stored.overwrite(lines.repartitionById(files, "file")).publish()
 
 
 def read_exported_queue(spark: SparkSession, root: str) -> DataFrame:
@@ -63,24 +66,26 @@ def read_exported_queue(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _line_files(spark: SparkSession, root: str) -> Table:
+    def numbered(part_name: str) -> str:
+        return f"events_{part_name.split('-')[1]}.jsonl"
+
+    return Table(spark, root, _LINES, file_format="text", file_name=numbered)
+
+
 def _file_number(files: int) -> Column:
     return F.pmod(F.xxhash64("trip_id"), F.lit(files)).cast("int")
 
 
 def _files_needed(rows: DataFrame, trips_per_file: int) -> int:
-    """A number of files for which hashing is checked to overfill none."""
-    spark = rows.sparkSession
-    with temporary_scratch(spark) as scratch:
-        trips = scratch.materialize(rows.select("trip_id").distinct())
-        trip_count = trips.count()
-        planned = math.ceil(trip_count / (trips_per_file * _PLANNED_FILL))
-        files = max(planned, min(trip_count, spark.sparkContext.defaultParallelism), 1)
-        while trip_count > trips_per_file:
-            sizes = trips.groupBy(_file_number(files)).count()
-            if sizes.agg(F.max("count")).first()[0] <= trips_per_file:
-                break
-            files = math.ceil(files * 1.5)
-        return files
+    """A number of files that keeps all cores busy, and of which hashing overfills none."""
+    trips = rows.select("trip_id").distinct()
+    files = rows.sparkSession.sparkContext.defaultParallelism
+    while True:
+        fullest = trips.groupBy(_file_number(files)).count().agg(F.max("count")).first()[0] or 0
+        if fullest <= trips_per_file:
+            return files
+        files = math.ceil(files * fullest / (trips_per_file * _PLANNED_FILL))
 
 
 def _line() -> Column:

@@ -20,6 +20,7 @@ import json
 import threading
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
@@ -55,7 +56,8 @@ class VerificationFailed(RuntimeError):
 class Table:
     """A stored table, optionally in folders by the date column ``day``.
 
-    Rows are written in ``order`` within each file.
+    Rows are written in ``order`` within each file. ``file_name`` turns the names that Spark gives
+    the files of a table without day folders into the names that they should have.
     """
 
     def __init__(
@@ -66,6 +68,7 @@ class Table:
         day: str | None = None,
         order: Sequence[str] = (),
         file_format: str = "parquet",
+        file_name: Callable[[str], str] | None = None,
     ):
         self.spark = spark
         self.root = Folder(spark, root)
@@ -73,6 +76,7 @@ class Table:
         self.day = day
         self.order = order
         self.file_format = file_format
+        self.file_name = file_name
         self._own_batches: dict[str, OwnFolder] = {}
         self._retired_at: dict[str, float] = {}
 
@@ -147,17 +151,16 @@ class Table:
                 step //= 2
         return found
 
-    def _folders_of(self, batch: str) -> frozenset[str]:
-        names = [f"{batch}/{name}" for name in self.root.names(batch)] if self.day else [batch]
-        return frozenset(names)
-
     def _write(self, rows: DataFrame) -> frozenset[str]:
         batch = self.root.new_subfolder(_BATCH)
         self._own_batches[batch.name] = batch
-        rows.select(self.schema.names).write.save(
-            batch.path, self.file_format, partitionBy=self.day
-        )
-        return self._folders_of(batch.name)
+        writer = rows.select(self.schema.names).write
+        writer.save(batch.path, self.file_format, partitionBy=self.day)
+        if self.day:
+            return frozenset(f"{batch.name}/{name}" for name in self.root.names(batch.name))
+        if self.file_name:
+            batch.rename_files(self.file_name)
+        return frozenset([batch.name])
 
     def _switch_to(self, draft: "Snapshot", edition: str | None) -> None:
         dropped, added = draft.base - draft.folders, draft.folders - draft.base
@@ -201,25 +204,44 @@ class Snapshot:
         return self._scan(reader.option("mode", "FAILFAST"), self._folders_for(days), columns)
 
     def files(self) -> DataFrame:
-        """The day, path and size of each data file, from the listing alone."""
-        table = self.table
-        reader = table.spark.read.format("binaryFile").schema(f"{_LISTED}, {table.day} date")
-        columns = [table.day, F.col("path").alias("file_path"), F.col("length").alias("size_bytes")]
-        return self._scan(reader, self.folders, columns)
+        """The day, path, size and age of each data file, from the listing alone."""
+        day = [self.table.day] if self.table.day else []
+        listed = ", ".join([_LISTED, *(f"{name} date" for name in day)])
+        reader = self.table.spark.read.format("binaryFile").schema(listed)
+        found = self._scan(reader, self.folders, [*day, "path", "length", "modificationTime"])
+        return found.toDF(*day, *schemas.LISTING.names)
+
+    def folders_by_day(self) -> dict[Day, list[str]]:
+        """The folders that hold each day's rows: one for every write that is still in effect."""
+        grouped = defaultdict(list)
+        for folder in self.folders:
+            grouped[_day_of_folder(folder)].append(folder)
+        return dict(grouped)
+
+    def part(self, folders: Iterable[str]) -> "Snapshot":
+        """Some of the folders, to be read by themselves."""
+        chosen = frozenset(folders)
+        return replace(self, base=chosen, folders=chosen)
 
     def append(self, rows: DataFrame) -> "Snapshot":
-        """Write ``rows`` as they are laid out; the draft holds them and all earlier rows."""
-        return self.overwrite(rows, days=())
+        """A draft that holds ``rows`` and all earlier rows."""
+        return self.exchange((), rows)
 
     def overwrite(self, rows: DataFrame, days: Iterable[Day] | None = None) -> "Snapshot":
-        """Write ``rows`` as they are laid out; the draft holds them in place of ``days``, or all."""
-        kept = self.folders - self._folders_for(days)
-        return replace(self, folders=kept | self.table._write(rows))
+        """A draft that holds ``rows`` in place of ``days``, or of everything."""
+        return self.exchange(self._folders_for(days), rows)
+
+    def exchange(self, folders: Iterable[str], rows: DataFrame) -> "Snapshot":
+        """Write ``rows`` as they are laid out; the draft holds them in place of ``folders``."""
+        return replace(self, folders=self.folders.difference(folders) | self.table._write(rows))
+
+    def added(self) -> "Snapshot":
+        """The part of this draft that it wrote itself."""
+        return self.part(self.folders - self.base)
 
     def changed_days(self) -> frozenset[Day]:
         """The days whose folders this draft adds or drops."""
-        names = {folder.rpartition("=")[2] for folder in self.folders ^ self.base}
-        return frozenset(None if name == _NULL_DAY else date.fromisoformat(name) for name in names)
+        return frozenset(map(_day_of_folder, self.folders ^ self.base))
 
     def publish(self, edition: str | None = None) -> None:
         """Make this draft the current version, unless the table's rows changed meanwhile."""
@@ -232,8 +254,8 @@ class Snapshot:
     def _folders_for(self, days: Iterable[Day] | None) -> frozenset[str]:
         if days is None:
             return self.folders
-        wanted = {f"{self.table.day}={day or _NULL_DAY}" for day in days}
-        return frozenset(name for name in self.folders if name.rpartition("/")[2] in wanted)
+        wanted = set(days)
+        return frozenset(name for name in self.folders if _day_of_folder(name) in wanted)
 
     def _scan(
         self, reader: DataFrameReader, folders: frozenset[str], columns: list[Column | str]
@@ -285,5 +307,10 @@ def new_edition() -> str:
     return uuid.uuid4().hex
 
 
+def _day_of_folder(folder: str) -> Day:
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_DAY else date.fromisoformat(value)
+
+
 def _version_file(version: int) -> str:
     return f"_versions/{version:010d}.json"

@@ -9,6 +9,7 @@ from curblake.functions.times import day_of
 from curblake.operators.sessions import join_sessions, slot_spans
 from curblake.plans.lake import Lake
 from curblake.plans.upsert import upsert
+from curblake.plans.views import publish_together
 from curblake.schemas import DATE, LONG, TEXT, TIME, schema
 from curblake.sources.scratch import temporary_scratch
 from curblake.sources.table import Table
@@ -35,15 +36,17 @@ def track_ping_sessions(
 
     def revise(batch: DataFrame) -> None:
         dated = batch.where(F.col("event_type") == PING).dropna(subset="event_timestamp")
+        pings = remember(seen, dated.withColumn("event_date", day_of("event_timestamp")))
+        days = pings.changed_days()
+        if not days:
+            return
         with temporary_scratch(lake.spark) as scratch:
-            pings = dated.withColumn("event_date", day_of("event_timestamp"))
-            pings, days = remember(seen, pings, scratch)
-            if days:
-                touched = scratch.materialize(pings.select(_KEY).distinct())
-                known = seen.read(days).join(touched, _KEY, "left_semi")
-                spans = slot_spans(known, _KEY, CONTACT_GAP_SECONDS)
-                sessions = join_sessions(spans, _KEY, CONTACT_GAP_SECONDS)
-                upsert(_daily_sessions(lake), touched, sessions, days).publish()
+            touched = scratch.materialize(pings.added().read().select(_KEY).distinct())
+            spans = slot_spans(pings.read(days), _KEY, CONTACT_GAP_SECONDS)
+            spans = spans.join(touched, _KEY, "left_semi")
+            revised = join_sessions(spans, _KEY, CONTACT_GAP_SECONDS)
+            sessions = upsert(_daily_sessions(lake).snapshot(), touched, revised, days)
+        publish_together([sessions, pings])
 
     return start(batch_writer(deliveries, revise, lake), lake.checkpoint("ping_sessions"), every)
 

@@ -13,6 +13,7 @@ from curblake.operators.payloads import with_payload
 from curblake.operators.zones import with_zone
 from curblake.plans.lake import Lake
 from curblake.plans.upsert import upsert
+from curblake.plans.views import publish_together
 from curblake.schemas import DATE, LONG, TEXT, TIME, schema
 from curblake.sources.scratch import temporary_scratch
 from curblake.sources.table import Table
@@ -37,21 +38,24 @@ def track_zone_demand(
     demand = _demand(lake)
 
     def revise(batch: DataFrame) -> None:
+        requests = remember(seen, _requests(batch, zones))
+        if not requests.changed_days():
+            return
         with temporary_scratch(lake.spark) as scratch:
-            requests, _ = remember(seen, _requests(batch, zones), scratch)
-            touched = scratch.materialize(_in_windows(requests).select(_KEY).distinct())
+            windows = _in_windows(requests.added().read()).select(_KEY)
+            touched = scratch.materialize(windows.distinct())
             days = demand.days_of(_dated(touched))
             # A window that starts late in the day reaches into the next.
-            nearby = seen.read({*days, *(day + timedelta(days=1) for day in days)})
+            nearby = requests.read({*days, *(day + timedelta(days=1) for day in days)})
             counts = (
                 _in_windows(nearby)
-                .join(touched, _KEY, "left_semi")
                 .groupBy(_KEY)
                 .agg(F.count_distinct("event_id").alias("request_count"))
+                .join(touched, _KEY, "left_semi")
             )
             named = with_zone(counts, zones, "locationid", zone_name="zone_name")
-            if days:
-                upsert(demand, touched, _dated(named), days).publish()
+            revised = upsert(demand.snapshot(), touched, _dated(named), days)
+        publish_together([revised, requests])
 
     return start(batch_writer(deliveries, revise, lake), lake.checkpoint("zone_demand"), every)
 

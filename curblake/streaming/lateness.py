@@ -48,7 +48,7 @@ def monitor_lateness(lake: Lake, deliveries: DataFrame, every: str | None = None
     def publish(batch: DataFrame) -> None:
         with temporary_scratch(lake.spark) as scratch:
             revised = scratch.materialize(batch)
-            upsert(_hours(lake), revised.select("ingest_hour"), revised).publish()
+            upsert(_hours(lake).snapshot(), revised.select("ingest_hour"), revised).publish()
 
     writer = batch_writer(hourly_lateness(deliveries), publish, lake).outputMode("update")
     return start(writer, lake.checkpoint("lateness"), every)

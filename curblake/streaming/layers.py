@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from curblake.plans.bronze import land_lines
 from curblake.plans.builds import advance
 from curblake.plans.lake import Lake
-from curblake.plans.silver import Follower, apply_deliveries
+from curblake.plans.silver import apply_deliveries
+from curblake.plans.views import View
 from curblake.streaming.runner import batch_writer, start
 
 
@@ -25,19 +26,19 @@ def stream_into_bronze(lake: Lake, lines: DataFrame, every: str | None = None) -
 
 
 def stream_into_silver(
-    lake: Lake, deliveries: DataFrame, followers: Sequence[Follower] = (), every: str | None = None
+    lake: Lake, deliveries: DataFrame, views: Sequence[View] = (), every: str | None = None
 ) -> StreamingQuery:
     """Merge a stream of deliveries, in any order, into silver.
 
-    ``followers`` publish the revised rows of gold tables and live views after each batch.
+    The revised rows of ``views``, such as the gold tables, are published with each batch.
     """
-    merge = partial(apply_deliveries, lake.silver, followers=followers)
+    merge = partial(apply_deliveries, lake.silver, views=views)
     return start(batch_writer(deliveries, merge, lake), lake.checkpoint("silver"), every)
 
 
 def stream_through_layers(
-    lake: Lake, lines: DataFrame, followers: Sequence[Follower] = (), every: str | None = None
+    lake: Lake, lines: DataFrame, views: Sequence[View] = (), every: str | None = None
 ) -> StreamingQuery:
-    """Take a stream of queue lines all the way: bronze, silver, both gold tables and ``followers``."""
-    writer = batch_writer(lines, partial(advance, lake, followers=followers), lake)
+    """Take a stream of queue lines all the way: bronze, silver, both gold tables and ``views``."""
+    writer = batch_writer(lines, partial(advance, lake, views=views), lake)
     return start(writer, lake.checkpoint("layers"), every)

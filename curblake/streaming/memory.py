@@ -2,20 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from curblake.sources.scratch import Scratch
-from curblake.sources.table import Day, Table
+from curblake.sources.table import Snapshot, Table
 
 
-def remember(seen: Table, rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[Day]]:
-    """Add the rows, which hold no nulls, that ``seen`` lacks; only their own days are searched.
+def remember(seen: Table, rows: DataFrame) -> Snapshot:
+    """A draft that adds the rows, which hold no nulls, that ``seen`` lacks on their own days.
 
-    Returns the batch's distinct rows, new or not, and their days. A batch that is delivered again
-    after a stop thus leads to the same work as the first time.
+    Publish it after whatever is derived from it. A batch that is delivered again after a stop then
+    finds the same rows new as the first time.
     """
-    distinct = scratch.materialize(rows.select(seen.schema.names).distinct())
-    days = seen.days_of(distinct)
-    if days:
-        stored = seen.snapshot()
-        new = distinct.join(stored.read(days), distinct.columns, "left_anti")
-        stored.append(seen.arrange(new)).publish()
-    return distinct, days
+    stored, new = seen.snapshot(), rows.select(seen.schema.names).distinct()
+    if stored.folders:
+        new = new.join(stored.read(seen.days_of(rows)), new.columns, "left_anti")
+    return stored.append(seen.arrange(new))

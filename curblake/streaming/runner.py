@@ -10,11 +10,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from curblake.plans.compaction import compact
 from curblake.plans.lake import Lake
 
 # How long replaced files stay, so that readers of an older snapshot can finish.
 READER_GRACE_SECONDS = 6 * 3_600
 
+# A day is compacted once this many batches have added files to it.
+WRITES_PER_COMPACTION = 32
+
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start a stream that records its progress in ``checkpoint``."""
@@ -29,13 +33,23 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
 def batch_writer(
     stream: DataFrame, apply: Callable[[DataFrame], object], lake: Lake
 ) -> DataStreamWriter:
-    """A writer that calls ``apply`` on each micro-batch, then tidies what it replaced in ``lake``.
+    """A writer that calls ``apply`` on each micro-batch and then tidies ``lake``.
 
     Spark delivers a batch again if the stream stopped in it, so ``apply`` must be idempotent.
     """
 
     def handle(batch: DataFrame, _batch_number: int) -> None:
         apply(batch)
-        lake.remove_retired(READER_GRACE_SECONDS)
+        tidy(lake)
 
     return stream.writeStream.foreachBatch(handle)
+
+
+def tidy(lake: Lake) -> None:
+    """Keep a stream that runs for months from burying its tables under small and replaced files."""
+    for table in lake.tables():
+        writes = table.snapshot().folders_by_day() if table.day else {}
+        crowded = [day for day, folders in writes.items() if len(folders) >= WRITES_PER_COMPACTION]
+        if crowded:
+            compact(table, days=crowded)
+        table.remove_retired(READER_GRACE_SECONDS)

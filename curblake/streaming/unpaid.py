@@ -7,30 +7,27 @@ from curblake.event_types import COMPLETED, PAID
 from curblake.functions.times import day_of
 from curblake.operators.alerts import unpaid_completions
 from curblake.plans.lake import Lake
-from curblake.plans.silver import SilverChange
-from curblake.plans.upsert import upsert
-from curblake.sources.table import Table
+from curblake.plans.views import TripView, View
 
 _ALERTS = schemas.schema(
     event_id=schemas.TEXT, trip_id=schemas.TEXT, completed_at=schemas.TIME, event_date=schemas.DATE
 )
 
 
-def refresh_unpaid_alerts(lake: Lake, change: SilverChange) -> None:
-    """Judge anew the trips whose completions or payments changed; a follower of silver.
+def unpaid_view(lake: Lake) -> View:
+    """The open alerts, judged anew for every trip whose completions or payments change.
 
     An alert is raised as soon as the completion is known, and withdrawn whenever a fitting payment
     turns up, which a watermarked join of two streams could not do.
     """
-    trips = change.trips((COMPLETED, PAID))
-    alerts = unpaid_completions(change.events_of(trips, (COMPLETED, PAID)))
-    upsert(_alerts(lake), trips, alerts.withColumn("event_date", day_of("completed_at"))).publish()
 
+    def filed_alerts(silver: DataFrame) -> DataFrame:
+        return unpaid_completions(silver).withColumn("event_date", day_of("completed_at"))
 
-def read_unpaid_alerts(lake: Lake) -> DataFrame:
-    """The alerts that are open now."""
-    return _alerts(lake).read().drop("event_date")
+    table = lake.table("live/unpaid_trips", _ALERTS, "event_date")
+    return TripView(table, filed_alerts, (COMPLETED, PAID))
 
 
-def _alerts(lake: Lake) -> Table:
-    return lake.table("live/unpaid_trips", _ALERTS, "event_date")
+def read_unpaid_alerts(lake: Lake) -> DataFrame:
+    """The alerts that are open now."""
+    return unpaid_view(lake).table.read().drop("event_date")

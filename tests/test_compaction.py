@@ -5,13 +5,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from curblake import schemas
+from curblake.operators.gold import daily_metrics
+from curblake.operators.storage import plan_compaction
 from curblake.plans import compaction
 from curblake.plans.checks import audit_silver
 from curblake.plans.compaction import compact, draft_compaction
 from curblake.plans.lake import silver_table
 from curblake.plans.online_compaction import compact_while_landing
 from curblake.plans.silver import apply_deliveries
+from curblake.plans.views import DayView
 from curblake.sources.table import ConcurrentChange, VerificationFailed
+from curblake.streaming import runner
 from tests.support import Stop, bronze_of, delivery, files_under, frame, rows_of
 
 DAY, NEXT_DAY = date(2024, 1, 16), date(2024, 1, 17)
@@ -58,6 +62,42 @@ def test_a_day_of_copies_is_dealt_over_several_files(spark, silver, monkeypatch)
     assert [n for _, n in rows_of(files.groupBy("file").count())] == pytest.approx([1_000] * 3, 0.2)
 
 
+def test_of_a_large_day_only_the_small_files_are_rewritten(spark, silver):
+    events = spark.range(40_000, numPartitions=4).select(F.md5(F.hex("id")).alias("event_id"))
+    bulk = silver.read().limit(0).unionByName(events, allowMissingColumns=True)
+    draft = silver.snapshot().append(bulk.withColumn("event_date", F.lit(DAY)))
+    draft.publish()
+    rows, well_filled = rows_of(silver.read()), set(draft.added().read().inputFiles())
+    compact(silver, target_bytes=400_000)
+    assert well_filled < set(silver.read([DAY]).inputFiles())
+    assert files_per_day(silver)[DAY] == len(well_filled) + 1 and rows_of(silver.read()) == rows
+
+
+def test_streams_compact_only_the_days_that_many_batches_wrote_to(lake, silver, monkeypatch):
+    monkeypatch.setattr(runner, "WRITES_PER_COMPACTION", 3)
+    runner.tidy(lake)
+    assert files_per_day(silver) == {DAY: 1, NEXT_DAY: 1, None: 2}
+
+
+def test_the_lakes_own_listing_shows_which_days_need_compaction(lake, silver):
+    def due():
+        return rows_of(plan_compaction(lake.listing()).where("needs_compaction"), "file_count")
+
+    assert due() == [(2,), (3,)]
+    compact(silver, days=[DAY])
+    assert due() == [(2,)]
+
+
+def test_plain_day_folders_are_compacted_but_never_removed(spark, tmp_path):
+    for name in "ab":
+        rows = bronze_of(spark, delivery(name)).coalesce(1)
+        rows.write.parquet(f"{tmp_path}/event_date={DAY}", mode="append")
+    plain, table = files_under(tmp_path), silver_table(spark, str(tmp_path))
+    report = compaction.compact_and_report(table)
+    assert rows_of(report, "row_count", "files_before", "files_after") == [(2, 2, 1)]
+    assert plain.items() <= files_under(tmp_path).items()
+
+
 def test_a_copy_with_other_rows_is_never_swapped_in(silver, monkeypatch):
     arrange, before = compaction._one_partition_per_file, silver.snapshot()
     monkeypatch.setattr(
@@ -97,9 +137,13 @@ def test_compaction_cannot_bring_back_a_row_that_was_replaced_meanwhile(spark, s
         draft.publish_same_rows()
 
 
-def test_a_merge_starts_again_if_compaction_rewrote_its_day(spark, silver):
+def test_a_merge_starts_again_if_compaction_rewrote_its_day(spark, lake, silver):
+    def compact_meanwhile(events):
+        compact(silver)
+        return daily_metrics(events)
+
     earlier = bronze_of(spark, delivery("undated", "2024-01-15 10:00"))
-    apply_deliveries(silver, earlier, followers=[lambda _: compact(silver)])
+    apply_deliveries(silver, earlier, [DayView(lake.daily_metrics, compact_meanwhile)])
     found = silver.read().where("event_id = 'undated'")
     assert rows_of(found, "event_date") == [(date(2024, 1, 15),)] and silver.read().count() == 7
 

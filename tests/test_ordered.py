@@ -7,7 +7,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from curblake.operators import ordered
+from curblake.operators.ordered import Ordered, exact_percentiles
 from tests.support import frame, rows_of
 
 DRAW = random.Random(5)
@@ -33,18 +33,32 @@ def groups():
 @pytest.mark.parametrize(
     ("scan", "expected"),
     [
-        (ordered.running_sum, accumulate),
-        (ordered.running_max, lambda values: accumulate(values, max)),
-        (ordered.with_previous, lambda values: [None, *values[:-1]]),
+        (Ordered.running_sum, accumulate),
+        (Ordered.running_max, lambda values: accumulate(values, max)),
+        (Ordered.with_previous, lambda values: [None, *values[:-1]]),
     ],
 )
 def test_values_carry_over_from_chunk_to_chunk(rows, scan, expected):
-    scanned = rows_of(scan(rows, ["g"], ["n"], "x", "result"), "g", "n", "result")
+    scanned = rows_of(scan(Ordered(rows, ["g"], ["n"]), "x", "result"), "g", "n", "result")
     assert [row[2] for row in scanned] == [x for _, values in groups() for x in expected(values)]
 
 
+def test_the_previous_value_is_found_across_chunks_that_have_none(rows):
+    def thinned(rows):
+        return rows.select("n", F.when(F.col("n").isin(5, 2_000), F.col("n")).alias("x"))
+
+    scanned = Ordered(rows, [], ["n"], thinned).with_previous("x", "previous")
+    expected = [None] * 6 + [5] * 1_995 + [2_000] * 999
+    assert [row[1] for row in rows_of(scanned, "n", "previous")] == expected
+
+
+def test_every_group_is_numbered_from_one(rows):
+    numbered = rows_of(Ordered(rows, ["g"], ["n"]).numbered("position"), "g", "n", "position")
+    assert [row[2] for row in numbered] == [n + 1 for _, xs in groups() for n in range(len(xs))]
+
+
 def test_a_whole_table_is_numbered_without_passing_through_one_task(rows):
-    numbered = ordered.numbered(rows, [], ["n"], "position")
+    numbered = Ordered(rows, [], ["n"]).numbered("position")
     assert rows_of(numbered, "n", "position") == [(n, n + 1) for n in range(len(ROWS))]
     sizes = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("position"))
     assert max(row[1] for row in sizes.collect()) < len(ROWS) / 8
@@ -57,4 +71,4 @@ def test_percentiles_are_values_at_exact_positions(rows):
         return [sorted(values)[math.ceil(len(values) * p / 100) - 1] for p in percents.values()]
 
     expected = [(key, len(values), *at_positions(values)) for key, values in groups()]
-    assert rows_of(ordered.exact_percentiles(rows, ["g"], "x", percents)) == expected
+    assert rows_of(exact_percentiles(rows, ["g"], "x", percents)) == expected

@@ -54,6 +54,6 @@ def test_zones_are_broadcast_only_while_they_are_small(spark, sample_dir):
 
 def test_sql_on_one_day_prunes_the_other_folders(spark, lake, awkward_dir):
     build_silver(lake.silver, common.bronze(spark, awkward_dir))
-    lake.register_views()
+    lake.register_tables()
     plan = plan_of(spark.sql("SELECT * FROM silver WHERE event_date = DATE '2024-01-16'"))
     assert re.search(r"PartitionFilters: \[[^\]]*2024-01-16", plan)

@@ -1,4 +1,5 @@
 import json
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -147,6 +148,10 @@ def test_export_files_hold_whole_trips_up_to_the_limit_and_a_rerun_doubles_nothi
     assert exported.count() == 200
     assert sum(n for _, n in trips_per_file) == 40 and max(n for _, n in trips_per_file) <= 5
 
+    replayed = require_events(scan_queue_files(spark, str(tmp_path)))
+    assert rows_of(replayed.drop("payload")) == rows_of(exported.drop("payload"))
+    assert all(re.fullmatch(r"events_\d{5}\.jsonl", name) for name, _ in trips_per_file)
+
     text = max(Path(file.removeprefix("file:")).read_text() for file in exported.inputFiles())
     line = json.loads(text.splitlines()[0])
     assert list(line) == ["event_id", "trip_id", "event_type", "timestamp", "payload"]

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from curblake.plans.gold import gold_followers, read_gold
+from curblake.plans.gold import gold_views, read_gold
 from curblake.plans.lake import Lake
 from curblake.queries import common, silver_sql, streams_sql
 from curblake.queries.ingest_sql import QUEUE_QUARANTINE
@@ -19,7 +19,7 @@ from curblake.streaming.demand import read_zone_demand, track_zone_demand
 from curblake.streaming.lateness import monitor_lateness, read_lateness
 from curblake.streaming.layers import stream_into_bronze, stream_into_silver
 from curblake.streaming.timely import deduplicate_stream, read_route
-from curblake.streaming.unpaid import read_unpaid_alerts, refresh_unpaid_alerts
+from curblake.streaming.unpaid import read_unpaid_alerts, unpaid_view
 from tests.support import assert_same_table, at, bronze_of, delivery, duck, duck_rows, rows_of
 
 
@@ -77,8 +77,7 @@ def test_bronze_gets_each_line_once(lake, run_with_stop, assert_equals_sql):
 
 def test_silver_and_its_followers_equal_a_batch_build(lake, run_with_stop, assert_equals_sql):
     def job(lake, deliveries):
-        followers = [*gold_followers(lake), partial(refresh_unpaid_alerts, lake)]
-        return stream_into_silver(lake, deliveries, followers)
+        return stream_into_silver(lake, deliveries, [*gold_views(lake), unpaid_view(lake)])
 
     run_with_stop(job, "silver")
     daily, facts = read_gold(lake)
@@ -103,10 +102,24 @@ def test_the_lateness_monitor_counts_each_row_once(lake, run_with_stop, assert_e
     assert_equals_sql(read_lateness(lake), streams_sql.STREAM_LATENESS_MONITOR)
 
 
+def test_a_file_that_turns_up_months_after_it_was_written_is_read(spark, lake, tmp_path):
+    feed = Feed(spark, tmp_path)
+    feed.add(bronze_of(spark, delivery("recent")).toArrow())
+    stream_into_silver(lake, feed.stream())
+    feed.add(bronze_of(spark, delivery("skipped")).toArrow())
+    os.utime(feed.folder / "1.parquet", (0, 1_600_000_000))
+    stream_into_silver(lake, feed.stream())
+    assert rows_of(lake.silver.read(), "event_id") == [("recent",), ("skipped",)]
+
+
+def test_a_missing_input_is_not_taken_for_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="nothing to stream"):
+        stream_input(spark, str(tmp_path), "bronze_events")
+
+
 def test_a_running_stream_withdraws_an_alert_when_the_payment_comes(spark, lake, tmp_path):
     feed = Feed(spark, tmp_path)
-    alerts = [partial(refresh_unpaid_alerts, lake)]
-    query = stream_into_silver(lake, feed.stream(), alerts, every="100 milliseconds")
+    query = stream_into_silver(lake, feed.stream(), [unpaid_view(lake)], every="100 milliseconds")
     try:
         for kind, open_alerts in [("TRIP_COMPLETED", 1), ("PAYMENT_COMPLETED", 0)]:
             rows = bronze_of(spark, delivery(kind, arrived="2024-03-01 00:00", kind=kind))

@@ -100,7 +100,7 @@ def test_upsert_moves_and_deletes_rows_and_spares_other_days(spark, table):
     untouched = table.read([TUESDAY]).inputFiles()
     keys, rows = frame(spark, "n long", [(1,), (3,), (9,)]), [(1, None), (9, None)]
     for _ in range(2):
-        upsert(table, keys, frame(spark, ROWS, rows)).publish()
+        upsert(table.snapshot(), keys, frame(spark, ROWS, rows)).publish()
         assert rows_of(table.read()) == [(1, None), (2, TUESDAY), (9, None)]
     assert table.read([TUESDAY]).inputFiles() == untouched
 
