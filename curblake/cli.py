@@ -17,18 +17,19 @@ from pyspark.sql import functions as F
 from curblake import schemas
 from curblake.operators.arrivals import delay_histogram
 from curblake.operators.landing import require_events
-from curblake.operators.storage import TEST_DATE
+from curblake.operators.storage import TEST_DATE, audit_file_sizes
 from curblake.operators.trips import SOURCE_YEAR, assign_drivers, picked_up_in, sample_per_source
 from curblake.plans import builds, checks, compaction
 from curblake.plans.bronze import land_disturbed
 from curblake.plans.gold import build_gold, gold_views, read_dashboard
 from curblake.plans.lake import SILVER_ORDER, Lake
-from curblake.plans.silver import build_silver, load_ingest_days
+from curblake.plans.silver import build_silver, load_ingest_days, repair_silver
 from curblake.queries.catalog import all_queries
 from curblake.session import build_session, local_session
 from curblake.sources import table
 from curblake.sources.inputs import stream_files
-from curblake.sources.queue import scan_queue_files
+from curblake.sources.landed import read_landed_files
+from curblake.sources.queue import export_queue, scan_queue_files
 from curblake.sources.trips import read_trip_sources
 from curblake.sources.zones import read_zone_csv
 from curblake.streaming.layers import stream_through_layers
@@ -39,6 +40,7 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 ARGUMENTS = {
     "lake": {"help": "root folder of the lake"},
     "table": {"help": "folder of a silver table"},
+    "target": {"help": "folder to write to"},
     "statement": {"help": "Spark SQL over bronze, silver, daily_metrics, fact_trips and so on"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "data": {"help": "folder of the input tables"},
@@ -47,6 +49,8 @@ ARGUMENTS = {
     "--sample": {"type": int, "help": "take this many trips from each monthly file"},
     "--drivers": {"help": "Parquet table of the drivers to assign to the trips"},
     "--queue": {"required": True, "help": "folder with .jsonl files at any depth"},
+    "--bronze": {"required": True, "help": "folder of ingest_date=... folders of Parquet files"},
+    "--time-column": {"default": "event_timestamp", "help": "the files' name for the event time"},
     "--lines": {"required": True, "help": "Parquet table of received queue lines"},
     "--zones": {"required": True, "help": "CSV file of the zones"},
     "--first": {"type": date.fromisoformat, "help": "first arrival day"},
@@ -73,6 +77,11 @@ def rehearse(spark: SparkSession, args: Namespace) -> None:
     land_disturbed(Lake(spark, args.lake), require_events(scan_queue_files(spark, args.queue)))
 
 
+def adopt(spark: SparkSession, args: Namespace) -> None:
+    """Replace bronze by a copy of the deliveries that another tool landed."""
+    Lake(spark, args.lake).bronze.overwrite(read_landed_files(spark, args.bronze, args.time_column))
+
+
 def silver(spark: SparkSession, args: Namespace) -> None:
     """Rebuild silver from bronze."""
     lake = Lake(spark, args.lake)
@@ -106,7 +115,23 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the fragmented days of a silver table as few files."""
-    compaction.compact(table.Table.open(spark, args.table, "event_date", SILVER_ORDER))
+    compaction.compact(_silver_table(spark, args))
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Write a copy of a silver table in which each event lies once, under its own day."""
+    stored = _silver_table(spark, args).snapshot()
+    repair_silver(stored.read(file_name=F.col("_metadata.file_name")), args.target)
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write silver's events as JSON-lines files for replay, never splitting a trip."""
+    export_queue(Lake(spark, args.lake).silver.read(), args.target)
+
+
+def files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the number and size of the data files in each layer."""
+    return audit_file_sizes(Lake(spark, args.lake).listing())
 
 
 def leftovers(spark: SparkSession, args: Namespace) -> None:
@@ -117,7 +142,7 @@ def leftovers(spark: SparkSession, args: Namespace) -> None:
 
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check a silver table for misfiled rows, small files and one-day reads."""
-    return checks.audit_silver(spark, args.table, args.date)
+    return checks.audit_silver(spark, args.table, args.date, args.time_column)
 
 
 def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -149,14 +174,18 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 COMMANDS: dict[Command, Sequence[str]] = {
     build: ["lake", "--trips", "--year", "--sample", "--drivers"],
     rehearse: ["lake", "--queue"],
+    adopt: ["lake", "--bronze", "--time-column"],
     silver: ["lake"],
     gold: ["lake", "--strict"],
     catch_up: ["lake", "--lines", "--trips", "--year"],
     stream: ["lake", "--lines", "--every"],
     backfill: ["lake", "--first", "--last"],
     compact: ["table"],
+    repair: ["table", "target"],
+    export: ["lake", "target"],
+    files: ["lake"],
     leftovers: ["lake"],
-    audit: ["table", "--date"],
+    audit: ["table", "--date", "--time-column"],
     reconcile: ["lake", "--layers"],
     lateness: ["lake"],
     dashboard: ["lake", "--zones"],
@@ -186,12 +215,15 @@ def run(spark: SparkSession, args: Namespace) -> int:
     result = args.command(spark, args)
     if result is None:
         return 0
+    verdicts = [F.col(name) for name in result.columns if name.endswith("status")]
     if args.out:
         result.write.parquet(args.out)
         result = spark.read.parquet(args.out)
     else:
+        # A check is kept in the cache, so that its verdict does not cost a second pass.
+        result = result.cache() if verdicts else result
         result.show(args.show, truncate=False)
-    return int("status" in result.columns and not result.where(F.col("status") == "FAIL").isEmpty())
+    return int(not result.where(F.lit("FAIL").isin(verdicts)).isEmpty())
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -204,3 +236,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _trips(spark: SparkSession, args: Namespace) -> DataFrame:
     return picked_up_in(read_trip_sources(spark, args.trips), args.year)
+
+
+def _silver_table(spark: SparkSession, args: Namespace) -> table.Table:
+    return table.Table.open(spark, args.table, "event_date", SILVER_ORDER)

@@ -24,6 +24,12 @@ def is_data_file(path: Column) -> Column:
     return path.endswith(".parquet")
 
 
+def checked_file(path: Column) -> Column:
+    """The file that a checksum ``.<name>.crc`` belongs to; null for any other path."""
+    checksum = r"(\A|/)\.([^/]+)\.crc\z"
+    return F.when(path.rlike(checksum), F.regexp_replace(path, checksum, "$1$2"))
+
+
 def folder_date(path: Column, key: str) -> Column:
     """The day D if the second segment is exactly ``key=D`` with D a real date; else null."""
     pattern = rf"\A[^/]*/{key}=({ISO_DATE_PATTERN})/"

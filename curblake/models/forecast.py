@@ -28,11 +28,12 @@ def forecast_week(trips: DataFrame, zones: DataFrame, first_day: date, weeks: in
     """
     begin, cutoff, end = (wall_time(str(first_day + timedelta(weeks=n))) for n in (-weeks, 0, 1))
     pickup = F.col(PICKUP)
+    is_past = pickup < cutoff
     hour = F.pmod(hour_boundaries_between(cutoff, pickup), F.lit(HOURS_PER_WEEK))
     by_zone = (
         trips.where((pickup >= begin) & (pickup < end))
         .groupBy("pulocationid", hour.alias("hour"))
-        .agg(F.count_if(pickup < cutoff).alias("past"), F.count_if(pickup >= cutoff).alias("actual"))
+        .agg(F.count_if(is_past).alias("past"), F.count_if(~is_past).alias("actual"))
     )
     every_hour = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)))
     quiet = zones.select("borough").distinct().withColumn("hour", every_hour)

@@ -21,8 +21,11 @@ _BUCKETS = 1 << 14
 
 def lateness_examples(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """The dated events with ``is_late`` and their features; the borough is that of the pickup."""
-    starts = with_payload(silver.where(F.col("event_type") == STARTED), {"pickup_location_id": None})
-    pickups = starts.groupBy("trip_id").agg(F.max("pickup_location_id").alias("locationid"))
+    pickups = (
+        with_payload(silver.where(F.col("event_type") == STARTED), {"pickup_location_id": None})
+        .groupBy("trip_id")
+        .agg(F.max("pickup_location_id").alias("locationid"))
+    )
     boroughs = materialize(with_zone(pickups, zones, "locationid", borough="borough"))
     is_late = F.col("ingest_timestamp") >= plus_seconds("event_timestamp", LATE_SECONDS)
     return (

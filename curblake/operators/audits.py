@@ -14,9 +14,9 @@ from curblake.operators.gold import time_of
 from curblake.operators.zones import with_zone
 
 
-def is_misfiled() -> Column:
+def is_misfiled(time: str = "event_timestamp") -> Column:
     """Whether a silver row lies under another day than that of its event time."""
-    return ~F.col("event_date").eqNullSafe(day_of("event_timestamp"))
+    return ~F.col("event_date").eqNullSafe(day_of(time))
 
 
 def audit_lifecycles(silver: DataFrame) -> DataFrame:

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from curblake.functions import paths
 from curblake.functions.columns import verdict
 from curblake.functions.numbers import divide_up, rounded_ratio, sum_or_zero
+from curblake.functions.times import HOUR, plus_seconds
 
 MIB = 1_048_576
 SMALL_FILE_BYTES = MIB
 TARGET_FILE_BYTES = 128 * MIB
 
+# A file that is younger than this may belong to a job that is still running.
+STALE_AFTER_HOURS = 24
+
 # The day whose read is examined when no other is named.
 TEST_DATE = date(2024, 1, 16)
 
@@ -88,16 +92,43 @@ def trace_silver_files(listing: DataFrame) -> DataFrame:
     traced = _silver_files(listing).withColumns(
         {"ingest_date": paths.origin_date(path), "bronze_path": paths.origin_path(path)}
     )
-    bronze = listing.where(path.startswith("bronze/")).select(path.alias("found"))
-    # Files without lineage look up their own path, which matches nothing; a null key would send
-    # them all to one task.
-    looked_up = traced.join(bronze, F.coalesce("bronze_path", path) == F.col("found"), "left")
-    exists = F.when(F.col("bronze_path").isNotNull(), F.col("found").isNotNull())
-    return looked_up.select(
-        path, "event_date", "ingest_date", "bronze_path", exists.alias("bronze_exists")
+    bronze = listing.where(path.startswith("bronze/"))
+    return _with_existence(traced, "bronze_path", bronze, "bronze_exists").select(
+        path, "event_date", "ingest_date", "bronze_path", "bronze_exists"
+    )
+
+
+def stale_files(listing: DataFrame, hours: int = STALE_AFTER_HOURS) -> DataFrame:
+    """The files that no reader needs, each with the ``reason``; nothing is removed.
+
+    Only files at least ``hours`` older than the newest in the listing are named.
+    """
+    path = F.col("file_path")
+    newest = listing.agg(F.max("modified_at")).scalar()
+    old = listing.where(plus_seconds("modified_at", hours * HOUR) <= newest)
+    with_owner = old.withColumn("owner", paths.checked_file(path))
+    reason = (
+        F.when(paths.layer_of(path).endswith("_tmp"), "abandoned_copy")
+        .when(path.endswith(".inprogress"), "unfinished_write")
+        .when(paths.is_data_file(path) & (F.col("size_bytes") == 0), "empty_file")
+        .when(~F.col("owner_exists"), "orphan_checksum")
+    )
+    return (
+        _with_existence(with_owner, "owner", listing, "owner_exists")
+        .select(path, reason.alias("reason"), "size_bytes", "modified_at")
+        .where(F.isnotnull("reason"))
     )
 
 
+def _with_existence(files: DataFrame, wanted: str, listing: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether ``listing`` has the path in ``wanted``; null if that is null."""
+    found = listing.select(F.col("file_path").alias("_found"))
+    # Files that point nowhere look up their own path; a null key would send them all to one task.
+    looked_up = files.join(found, F.coalesce(wanted, "file_path") == F.col("_found"), "left")
+    exists = F.when(F.isnotnull(wanted), F.isnotnull("_found"))
+    return looked_up.withColumn(name, exists).drop("_found")
+
+
 def _silver_files(listing: DataFrame) -> DataFrame:
     path = F.col("file_path")
     files = listing.where(path.startswith("silver/") & paths.is_data_file(path))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curblake.functions.columns import join_null_safe
 from curblake.functions.hashing import DRAW_SEED, hash_slot, seeded_hash
 from curblake.functions.numbers import finite
 from curblake.functions.times import in_year
@@ -13,6 +14,9 @@ from curblake.sources.scratch import materialize
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 
+# Records that agree in these columns describe the same ride.
+RIDE = (PICKUP, DROPOFF, "pulocationid", "dolocationid", "trip_distance", "total_amount")
+
 SOURCE_YEAR = 2024
 SAMPLE_SIZE = 70_000
 
@@ -76,8 +80,7 @@ def profile_sources(trips: DataFrame, zones: DataFrame, year: int = SOURCE_YEAR)
         "bad_distance": fails(finite("trip_distance") > 0),
         "unknown_zone": F.col("known_pickup").isNull() | F.col("known_dropoff").isNull(),
     }
-    ride = [PICKUP, DROPOFF, "pulocationid", "dolocationid", "trip_distance", "total_amount"]
-    rides = trips.groupBy("source_file", *ride).agg(F.count("*").alias("records"))
+    rides = trips.groupBy("source_file", *RIDE).agg(F.count("*").alias("records"))
     rides = with_zone(rides, zones, "pulocationid", "left", known_pickup="locationid")
     rides = with_zone(rides, zones, "dolocationid", "left", known_dropoff="locationid")
     records = F.col("records")
@@ -86,3 +89,21 @@ def profile_sources(trips: DataFrame, zones: DataFrame, year: int = SOURCE_YEAR)
         *(F.sum(F.when(fault, records).otherwise(0)).alias(name) for name, fault in faults.items()),
         F.sum(records - 1).alias("repeated_records"),
     )
+
+
+def repeated_bookings(trips: DataFrame) -> DataFrame:
+    """The records that repeat a ride under another id, in any file, and so inflate the manifest.
+
+    The ride's least id counts as its ``original_trip_id``. Records without a pickup time say too
+    little to be matched.
+    """
+    dated = trips.dropna(subset=PICKUP)
+    rides = dated.groupBy(*RIDE).agg(
+        F.min("trip_id").alias("original_trip_id"), F.count("*").alias("booking_count")
+    )
+    repeated = materialize(rides.where(F.col("booking_count") > 1))
+    return (
+        join_null_safe(dated, repeated, RIDE, "inner")
+        .where(F.col("trip_id") != F.col("original_trip_id"))
+        .select("trip_id", "original_trip_id", "booking_count", "source_file", "total_amount")
+    )

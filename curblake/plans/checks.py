@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curblake import schemas
 from curblake.functions.columns import join_null_safe, verdict
 from curblake.functions.numbers import in_cents
 from curblake.operators import reconciliation
@@ -14,9 +15,10 @@ from curblake.operators.audits import is_misfiled
 from curblake.operators.disturbance import disturb, scramble_key
 from curblake.operators.gold import daily_metrics, fact_trips, gold_inputs
 from curblake.operators.storage import TEST_DATE, pruning_status, size_figures
-from curblake.plans.lake import Lake, silver_table
+from curblake.plans.lake import Lake
 from curblake.sources.manifest import read_manifest
 from curblake.sources.scratch import materialize
+from curblake.sources.table import Table
 
 # How each layer's control totals are taken.
 LAYER_TOTALS = {
@@ -26,20 +28,26 @@ LAYER_TOTALS = {
 }
 
 
-def audit_silver(spark: SparkSession, root: str, test_date: date = TEST_DATE) -> DataFrame:
+def audit_silver(
+    spark: SparkSession,
+    root: str,
+    test_date: date = TEST_DATE,
+    time_column: str = "event_timestamp",
+) -> DataFrame:
     """One row that judges the silver table at ``root``, which is only read.
 
     It counts the rows in the wrong folder, the files under 1 MiB, and the files that a read of
     ``test_date`` needs.
     """
-    stored = silver_table(spark, root).snapshot()
+    columns = schemas.schema(**{time_column: schemas.TIME}, event_date=schemas.DATE)
+    stored = Table(spark, root, columns, "event_date").snapshot()
     sizes = size_figures(F.col("size_bytes"))
     files = stored.files().agg(
         *(sizes[name].alias(name) for name in ("total_files", "avg_size_mb", "files_under_1mb")),
         sizes["status"].alias("size_status"),
         F.count_if(F.col("event_date") == test_date).alias("scanned_files"),
     )
-    misfiled = stored.read().agg(F.count_if(is_misfiled())).scalar()
+    misfiled = stored.read().agg(F.count_if(is_misfiled(time_column))).scalar()
     return files.withColumn("mismatched_rows", misfiled).select(
         "mismatched_rows",
         verdict(F.col("mismatched_rows") == 0).alias("consistency_status"),

@@ -52,7 +52,10 @@ def compact_while_landing(silver: Table, batches: Iterable[DataFrame]) -> DataFr
         "wrong_reads": wrong_reads,
     }
     days = list(wrong_reads)
-    columns = {name: pa.array([of[day] for day in days], pa.int64()) for name, of in figures.items()}
+    columns = {
+        name: pa.array([counts[day] for day in days], pa.int64())
+        for name, counts in figures.items()
+    }
     report = pa.table({"event_date": pa.array(days, pa.date32()), **columns})
     status = F.when(F.col("wrong_reads") == 0, "PASS").otherwise("FAIL")
     return silver.spark.createDataFrame(report).withColumn("status", status)

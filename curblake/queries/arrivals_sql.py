@@ -2,7 +2,9 @@
 
 from curblake.queries.common_sql import DELAY_HOURS, EVENTS, SILVER, seconds
 
-_ARRIVED_EARLIER = "ORDER BY epoch_us(ingest_timestamp) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ARRIVED_EARLIER = (
+    "ORDER BY epoch_us(ingest_timestamp) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+)
 
 LATENESS_HISTOGRAM = f"""
 WITH {SILVER},
@@ -30,7 +32,8 @@ lags AS (
     SELECT event_date, (ingest_timestamp::DATE - event_date)::INT AS lag_days,
            count(*) AS event_count
     FROM silver WHERE event_date IS NOT NULL GROUP BY ALL)
-SELECT *, sum(event_count) OVER (PARTITION BY event_date ORDER BY lag_days)::BIGINT AS arrived_so_far,
+SELECT *,
+       sum(event_count) OVER (PARTITION BY event_date ORDER BY lag_days)::BIGINT AS arrived_so_far,
        arrived_so_far / sum(event_count) OVER (PARTITION BY event_date) AS share_complete
 FROM lags"""
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curblake.queries import (
     arrivals,
+    backlog,
     estimates,
     fleet,
     gold,
@@ -26,6 +27,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 TOPICS = (
     source,
     ingest,
+    backlog,
     silver,
     gold,
     reports,

@@ -56,7 +56,8 @@ def typed(events: str) -> str:
 def daily_of(events: str) -> str:
     """The gold daily rows of typed ``events``."""
     return f"""(
-    SELECT event_date, sum(completed)::BIGINT AS total_trips, coalesce(sum(paid), 0) AS total_revenue
+    SELECT event_date, sum(completed)::BIGINT AS total_trips,
+           coalesce(sum(paid), 0) AS total_revenue
     FROM {events} GROUP BY event_date)"""
 
 

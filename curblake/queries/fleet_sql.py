@@ -4,11 +4,13 @@ from curblake.queries.common_sql import EVENTS, FACTS, SILVER, TRIP_MINUTES, TRI
 
 _POSITIONS = """positions AS (
     FROM events
-    WHERE event_type = 'GPS_PING' AND abs(lat) <= 90 AND abs(lon) <= 180 AND (lat <> 0 OR lon <> 0))"""
+    WHERE event_type = 'GPS_PING' AND abs(lat) <= 90 AND abs(lon) <= 180
+      AND (lat <> 0 OR lon <> 0))"""
 
 _ASSIGNMENTS = """assignments AS (
     SELECT event_id, trip_id, driver_id, event_timestamp FROM events
-    WHERE event_type = 'DRIVER_ASSIGNED' AND event_timestamp IS NOT NULL AND driver_id IS NOT NULL)"""
+    WHERE event_type = 'DRIVER_ASSIGNED' AND event_timestamp IS NOT NULL
+      AND driver_id IS NOT NULL)"""
 
 TRIP_TRACK_DISTANCE = f"""
 WITH {FACTS}, {_POSITIONS},
@@ -61,10 +63,12 @@ DRIVER_SHIFTS = f"""
 WITH {EVENTS}, {_ASSIGNMENTS},
 pauses AS (
     SELECT *, event_timestamp - INTERVAL 2 HOUR
-              > lag(event_timestamp) OVER (PARTITION BY driver_id ORDER BY event_timestamp) AS rested
+              > lag(event_timestamp) OVER (PARTITION BY driver_id ORDER BY event_timestamp)
+              AS rested
     FROM assignments),
 numbered AS (
-    SELECT *, 1 + count(*) FILTER (rested) OVER (PARTITION BY driver_id ORDER BY event_timestamp) AS n
+    SELECT *,
+           1 + count(*) FILTER (rested) OVER (PARTITION BY driver_id ORDER BY event_timestamp) AS n
     FROM pauses)
 SELECT driver_id, n::INT AS shift_number, min(event_timestamp) AS first_assignment,
        max(event_timestamp) AS last_assignment, count(*) AS assignment_count,

@@ -52,7 +52,6 @@ def arrival_tier_stamping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_and_scramble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat a fixed 1% of events and scramble the order of each arrival day."""
-    copies = replay(events(spark, data_dir)).select(
-        "event_id", "copy_number", "event_type", "event_timestamp", "ingest_timestamp", "ingest_date"
-    )
+    times = ["event_timestamp", "ingest_timestamp", "ingest_date"]
+    copies = replay(events(spark, data_dir)).select("event_id", "copy_number", "event_type", *times)
     return with_delivery_positions(copies)

@@ -51,7 +51,7 @@ def silver_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_backfill_after_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill old arrival days into compacted silver, and count each day's rows before and after."""
+    """Backfill old arrival days into compacted silver; count each day's rows before and after."""
     silver, deliveries = Lake.in_scratch(spark).silver, bronze(spark, data_dir)
     load_ingest_days(silver, deliveries, first=FIRST_LOAD_FROM)
     compact(silver)

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from curblake.operators.expansion import milestone_events, trip_ticks
 from curblake.operators.reconciliation import trip_totals
-from curblake.operators.trips import PICKUP, assign_drivers, profile_sources, sample_per_source
+from curblake.operators.trips import (
+    PICKUP,
+    assign_drivers,
+    profile_sources,
+    repeated_bookings,
+    sample_per_source,
+)
 from curblake.queries.common import trips_of_year, zones
 from curblake.sources.inputs import read_input
 from curblake.sources.manifest import read_manifest, write_manifest
@@ -25,6 +31,11 @@ def source_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_sources(read_input(spark, data_dir, "trip_records"), zones(spark, data_dir))
 
 
+def duplicate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the records that book a ride again under another id, beside the original's id."""
+    return repeated_bookings(read_input(spark, data_dir, "trip_records"))
+
+
 def monthly_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of 70,000 trips from each monthly file."""
     sample = sample_per_source(trips_of_year(spark, data_dir))

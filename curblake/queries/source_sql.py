@@ -14,7 +14,8 @@ SELECT source_file,
        count(*) FILTER ((tpep_dropoff_datetime > tpep_pickup_datetime) IS NOT TRUE) AS bad_duration,
        count(*) FILTER (isfinite(total_amount) IS NOT TRUE) AS missing_amount,
        count(*) FILTER (isfinite(total_amount) AND total_amount < 0) AS negative_amount,
-       count(*) FILTER ((isfinite(trip_distance) AND trip_distance > 0) IS NOT TRUE) AS bad_distance,
+       count(*) FILTER ((isfinite(trip_distance) AND trip_distance > 0) IS NOT TRUE)
+           AS bad_distance,
        count(*) FILTER (origin.locationid IS NULL OR goal.locationid IS NULL) AS unknown_zone,
        count(*) - count(DISTINCT (tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid,
                                   dolocationid, trip_distance, total_amount)) AS repeated_records
@@ -23,6 +24,14 @@ LEFT JOIN zone_lookup origin ON pulocationid = origin.locationid
 LEFT JOIN zone_lookup goal ON dolocationid = goal.locationid
 GROUP BY source_file"""
 
+DUPLICATE_BOOKINGS = """
+SELECT trip_id, min(trip_id) OVER ride AS original_trip_id, count(*) OVER ride AS booking_count,
+       source_file, total_amount
+FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL
+WINDOW ride AS (PARTITION BY tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid,
+                             dolocationid, trip_distance, total_amount)
+QUALIFY trip_id <> original_trip_id"""
+
 MONTHLY_TRIP_SAMPLE = f"""
 WITH {TRIPS}
 SELECT trip_id, source_file,

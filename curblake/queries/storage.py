@@ -24,3 +24,8 @@ def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each silver file to the bronze file it came from, and tell if that still exists."""
     return storage.trace_silver_files(read_input(spark, data_dir, "lake_files"))
+
+
+def stale_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the abandoned copies, unfinished writes, empty files and orphaned checksums."""
+    return storage.stale_files(read_input(spark, data_dir, "lake_files"))

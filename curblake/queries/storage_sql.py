@@ -44,3 +44,16 @@ traced AS (
            'bronze/ingest_date=' || ingest_date || '/' || name[19:] AS bronze_path
     FROM (SELECT *, split_part(file_path, '/', -1) AS name FROM files))
 SELECT *, bronze_path IN (SELECT file_path FROM lake_files) AS bronze_exists FROM traced"""
+
+STALE_FILE_REPORT = """
+WITH old AS (
+SELECT file_path,
+       CASE WHEN ends_with(split_part(file_path, '/', 1), '_tmp') THEN 'abandoned_copy'
+            WHEN ends_with(name, '.inprogress') THEN 'unfinished_write'
+            WHEN ends_with(name, '.parquet') AND size_bytes = 0 THEN 'empty_file'
+            WHEN name LIKE '._%.crc' AND left(file_path, -length(name)) || name[2:-5]
+                 NOT IN (SELECT file_path FROM lake_files) THEN 'orphan_checksum' END AS reason,
+       size_bytes, modified_at
+FROM (SELECT *, split_part(file_path, '/', -1) AS name FROM lake_files)
+QUALIFY modified_at + INTERVAL 24 HOUR <= max(modified_at) OVER ())
+FROM old WHERE reason IS NOT NULL"""

@@ -200,7 +200,8 @@ class Snapshot:
         """
         table = self.table
         reader = table.spark.read.format(table.file_format).schema(table.schema)
-        columns = [*table.schema.names, *(value.alias(name) for name, value in extra.items())]
+        stored = [name for name in table.schema.names if name not in extra]
+        columns = [*stored, *(value.alias(name) for name, value in extra.items())]
         return self._scan(reader.option("mode", "FAILFAST"), self._folders_for(days), columns)
 
     def files(self) -> DataFrame:

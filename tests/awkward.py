@@ -22,6 +22,7 @@ MOMENTS = [datetime(2024, 1, 16), datetime(2024, 2, 10), datetime(2024, 3, 10, 2
 OFFSETS = [-7_200, -600, -150, -10, -5, -1e-6, 0, 0.5, 60, 60.5, 150, 300.000001, 600, 1_800, 7_200]
 DELAYS = [-90_000, 0, 0, 1, 20, 3_599, 3_600, 7 * 3_600, 48 * 3_600, 49 * 3_600, 49 * 3_600 + 1e-6]
 TYPES = [*MILESTONES, *MILESTONES, *[PING] * 6, "TRIP_CANCELLED", "trip_completed", f"{PING} "]
+FILE_NAMES = ["a.parquet", "B.parquet", "é.parquet"]
 
 UNUSABLE = ["null", '"abc"', '""', '"NaN"', "true", "[1]", '"12,50"', '{"a": 1}']
 LOCATIONS = ["1", "1", "2", "3", '"4"', "5", "6", "9", '"10"', "-1", "2.0", "99999999999999999999"]
@@ -68,7 +69,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "queue_lines": [_line(draw, number, bronze) for number in range(300)],
         "trip_records": [_trip(draw, number) for number in range(10, 130)],
         "silver_fragments": [
-            (*row, draw.choice(MOMENTS).date(), draw.choice(["a.parquet", "B.parquet", "é.parquet"]))
+            (*row, draw.choice(MOMENTS).date(), draw.choice(FILE_NAMES))
             for row in _deliveries(draw, 300)
         ],
         "lake_files": _listing(draw),

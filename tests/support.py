@@ -107,7 +107,8 @@ def check_each(items: Iterable, check: Callable) -> None:
 
 def files_under(folder: str | Path) -> dict[str, int]:
     """Every file below a folder, with the time of its last change."""
-    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    files = filter(Path.is_file, Path(folder).rglob("*"))
+    return {str(path): path.stat().st_mtime_ns for path in files}
 
 
 def plan_of(result: DataFrame) -> str:

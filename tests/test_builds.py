@@ -1,18 +1,23 @@
 """Whole runs, from the library and from the command line."""
 
+from datetime import date
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from curblake import cli
+from curblake.event_types import PAID
 from curblake.plans.builds import build_from_trips, catch_up
-from curblake.plans.lake import Lake
+from curblake.plans.lake import Lake, silver_table
 from curblake.queries import common
 from curblake.queries.gold_sql import LAKEHOUSE_CATCH_UP, LAKEHOUSE_END_TO_END
 from curblake.sources.inputs import read_input
-from tests.support import Stop, assert_same_table, duck, rows_of
+from curblake.sources.queue import scan_queue_files
+from tests.support import Stop, assert_same_table, bronze_of, delivery, duck, rows_of
 
 
-def test_a_build_survives_a_stop_after_every_stage(spark, lake, awkward_dir, stop_before_publishing):
+def test_a_build_survives_a_stop_after_any_stage(spark, lake, awkward_dir, stop_before_publishing):
     trips = common.trips_of_year(spark, awkward_dir)
     for table in ["queue", "bronze", "silver", "fact_trips"]:
         stop_before_publishing(table)
@@ -46,7 +51,8 @@ def test_a_lake_is_run_from_the_command_line(spark, command, lake, awkward_dir,
     trips, pool = (f"{awkward_dir}/{name}.parquet" for name in ("trip_records", "driver_pool"))
     assert command("build", lake.root, "--trips", trips, "--sample", 4, "--drivers", pool) == 0
     assert command("reconcile", lake.root, "--layers", "silver", "fact_trips") == 0
-    assert command("sql", lake.root, "SELECT count(*) n FROM fact_trips", "--out", tmp_path / "n") == 0
+    statement = "SELECT count(*) n FROM fact_trips"
+    assert command("sql", lake.root, statement, "--out", tmp_path / "n") == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "n"))) == [(12,)]
 
     read_input(spark, awkward_dir, "queue_lines").write.parquet(str(tmp_path / "lines"))
@@ -77,3 +83,32 @@ def test_queue_files_are_taken_through_the_stages_one_by_one(spark, command, lak
     assert command("silver", lake.root) == command("gold", lake.root, "--strict") == 0
     assert rows_of(lake.silver.read(), "source_file") == [("events_000.jsonl",)]
     assert lake.daily_metrics.read().agg(F.sum("total_revenue")).first()[0] == 12.5
+
+
+def test_a_lake_that_another_tool_landed_is_adopted_and_exported(spark, command, lake, tmp_path):
+    for day, amount in [("2024-01-17", 5), ("2024-01-18", 7)]:
+        rows = bronze_of(spark, delivery("e", arrived=day, kind=PAID, total_amount=amount))
+        foreign = rows.withColumnRenamed("event_timestamp", "timestamp").withColumns(
+            {"ingest_date": F.lit(day), "roll": F.lit(0.5)}
+        )
+        folder = tmp_path / "landed" / f"ingest_date={day}"
+        folder.mkdir(parents=True)
+        pq.write_table(foreign.drop("source_file", "line_id").toArrow(), folder / "a.parquet")
+    source = ["--bronze", tmp_path / "landed", "--time-column", "timestamp"]
+    assert command("adopt", lake.root, *source) == 0
+    assert command("backfill", lake.root) == command("files", lake.root) == 0
+    lineage = rows_of(lake.silver.read(), "ingest_date", "source_file")
+    assert lineage == [(date(2024, 1, 17), "a.parquet")]
+    assert rows_of(lake.daily_metrics.read()) == [(date(2024, 1, 16), 0, 5.0)]
+
+    assert command("export", lake.root, tmp_path / "queue") == 0
+    assert scan_queue_files(spark, str(tmp_path / "queue")).count() == 1
+
+
+def test_a_table_that_fails_its_audit_passes_after_repair(spark, command, tmp_path):
+    for day in ("2024-01-15", "2024-01-16"):
+        bronze_of(spark, delivery("e")).write.parquet(f"{tmp_path}/old/event_date={day}")
+    assert command("audit", tmp_path / "old") == 1
+    assert command("repair", tmp_path / "old", tmp_path / "new") == 0
+    assert command("audit", tmp_path / "new") == 0
+    assert silver_table(spark, str(tmp_path / "new")).read().count() == 1

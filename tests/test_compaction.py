@@ -22,7 +22,10 @@ DAY, NEXT_DAY = date(2024, 1, 16), date(2024, 1, 17)
 LOADS = [
     [(delivery("a", "2024-01-16 23:00"), DAY), (delivery("b", None, "2024-01-16 10:00"), None)],
     [(delivery("a", "2024-01-16 23:00"), DAY), (delivery("misfiled", "2024-01-01 10:00"), DAY)],
-    [(delivery("c", "2024-01-17 01:00"), NEXT_DAY), (delivery("d", None, "2024-01-16 10:00"), None)],
+    [
+        (delivery("c", "2024-01-17 01:00"), NEXT_DAY),
+        (delivery("d", None, "2024-01-16 10:00"), None),
+    ],
     [(delivery("undated", None, "2024-01-16 10:00"), DAY)],
 ]
 

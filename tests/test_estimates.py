@@ -67,10 +67,12 @@ def test_delay_quantiles(spark, data_dirs):
 def test_runaway_trips(spark, data_dirs):
     exact = """
         SELECT trip_id, count(*) AS n, (SELECT count(*) FROM bronze_events) AS total
-        FROM bronze_events GROUP BY trip_id HAVING 200 * n >= (SELECT count(*) FROM bronze_events)"""
+        FROM bronze_events GROUP BY trip_id
+        HAVING 200 * n >= (SELECT count(*) FROM bronze_events)"""
 
     def check(data_dir):
-        assert rows_of(estimates.approx_runaway_trips(spark, data_dir)) == duck_rows(data_dir, exact)
+        found = estimates.approx_runaway_trips(spark, data_dir)
+        assert rows_of(found) == duck_rows(data_dir, exact)
 
     check_each(data_dirs, check)
 

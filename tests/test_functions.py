@@ -90,7 +90,8 @@ def test_great_circle_crosses_the_date_line_and_reaches_the_antipode(spark):
     rows = [(0.0, 179.5, 0.0, -179.5), (10.0, 20.0, -10.0, -160.0)]
     distance = great_circle_miles(*map(F.col, "abcd"))
     miles = evaluate(spark, "a double, b double, c double, d double", rows, distance)
-    assert miles == pytest.approx([EARTH_RADIUS_MILES * math.pi / 180, EARTH_RADIUS_MILES * math.pi])
+    half_way_round = EARTH_RADIUS_MILES * math.pi
+    assert miles == pytest.approx([half_way_round / 180, half_way_round])
 
 
 def strict_object(text):

@@ -24,7 +24,8 @@ RIDES = f"""
 WITH {TRIPS}
 SELECT trip_id, pickup >= DATE '2024-03-01' AS held_out, 1.0::DOUBLE AS one, trip_distance,
        {seconds("pickup", "dropoff")} AS duration, total_amount
-FROM trips WHERE trip_distance > 0 AND trip_distance <= 100 AND duration > 0 AND duration <= 10800"""
+FROM trips
+WHERE trip_distance > 0 AND trip_distance <= 100 AND duration > 0 AND duration <= 10800"""
 
 
 def least_squares_error(rides, inputs, target):

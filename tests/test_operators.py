@@ -181,7 +181,8 @@ def test_reconciliation_fails_on_one_cent_or_one_trip(spark, completions, paymen
     source = reconciliation.trip_totals(frame(spark, schemas.TRIPS, [trip("t", total_amount=0.3)]))
     events = [delivery("c", kind=COMPLETED)] * completions
     events += [delivery(str(amount), kind=PAID, total_amount=amount) for amount in payments]
-    verdict = reconciliation.reconcile(source, reconciliation.event_totals(bronze_of(spark, *events)))
+    lake = reconciliation.event_totals(bronze_of(spark, *events))
+    verdict = reconciliation.reconcile(source, lake)
     assert rows_of(verdict, "trip_drift", "revenue_drift", "status") == [expected]
 
 

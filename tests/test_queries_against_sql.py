@@ -17,7 +17,7 @@ ORDERED = {
     "daily_revenue_trend",
     "lateness_histogram",
 }
-FREELY_SPACED_JSON = {"bronze_ingest": ["payload"], "trip_milestone_events": ["payload"]}
+FREELY_SPACED_PAYLOADS = {"bronze_ingest", "trip_milestone_events", "missing_milestone_backfill"}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
@@ -36,7 +36,7 @@ def test_query_equals_its_sql(spark, data_dirs, name):
         result = all_queries()[name](spark, data_dir)
         assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
         expected = duck(data_dir, statements()[name])
-        as_json = FREELY_SPACED_JSON.get(name, [])
+        as_json = ["payload"] if name in FREELY_SPACED_PAYLOADS else []
         assert_same_table(result.toArrow(), expected, name in ORDERED, as_json)
 
     check_each(data_dirs, check)

@@ -125,12 +125,14 @@ def test_the_export_is_an_exact_copy_of_the_log(spark, data_dirs):
     statement = f"""
         WITH {SILVER}
         SELECT event_id, trip_id, event_type, event_timestamp,
-               {json_object("payload")} IS NOT NULL AS has_payload, {json_object("payload")} AS payload
+               {json_object("payload")} IS NOT NULL AS has_payload,
+               {json_object("payload")} AS payload
         FROM silver"""
 
     def check(data_dir):
         exported = event_queue_export(spark, data_dir).toArrow()
-        assert_same_table(exported.drop("file_name"), duck(data_dir, statement), as_json=["payload"])
+        expected = duck(data_dir, statement)
+        assert_same_table(exported.drop("file_name"), expected, as_json=["payload"])
         places = set(zip(exported["trip_id"].to_pylist(), exported["file_name"].to_pylist()))
         assert len(places) == len(dict(places))
 

@@ -130,7 +130,7 @@ def test_a_running_stream_withdraws_an_alert_when_the_payment_comes(spark, lake,
         query.stop()
 
 
-def test_timely_pairs_pass_once_and_all_other_rows_are_set_aside(spark, lake, tmp_path, awkward_dir):
+def test_timely_pairs_pass_once_and_other_rows_are_set_aside(spark, lake, tmp_path, awkward_dir):
     rows = pq.read_table(f"{awkward_dir}/bronze_events.parquet").sort_by("ingest_timestamp")
     feed, progress = Feed(spark, tmp_path), []
     for half in (rows.slice(0, 500), rows.slice(500)):
