@@ -15,6 +15,8 @@ LEAST_TRIPS = 5
 
 _HOURS = range(24)
 _ATTEMPTS = 20
+# Centres that move by less than this do so only because sums were taken in another order.
+_NOISE = 1e-12
 
 
 def demand_profiles(trips: DataFrame, zones: DataFrame, least_trips: int) -> DataFrame:
@@ -66,7 +68,7 @@ def cluster_zones(
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
     """K-means may leave a cluster empty; another start then avoids it."""
     for seed in range(DRAW_SEED, DRAW_SEED + _ATTEMPTS):
-        means = KMeans(k=clusters, seed=seed, weightCol="count", tol=0.0, maxIter=10_000)
+        means = KMeans(k=clusters, seed=seed, weightCol="count", tol=_NOISE, maxIter=10_000)
         model = means.setInitMode("k-means||" if seed == DRAW_SEED else "random").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model

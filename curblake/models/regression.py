@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curblake.functions.numbers import finite
 from curblake.functions.times import HOUR, MINUTE, day_of, seconds_between
 from curblake.operators.trips import DROPOFF, PICKUP
 
@@ -40,7 +41,8 @@ class TripRegression:
     def train(self, trips: DataFrame) -> PipelineModel | None:
         """Fit to the usable trips; None if there are none."""
         # Errors grow with the length of a trip, so long trips weigh less.
-        rows = self._features(trips).withColumn("weight", 1 / (1 + F.col("trip_distance")))
+        weight = 1 / (1 + F.col("trip_distance"))
+        rows = self._labelled(trips).withColumns({**self.numbers(), "weight": weight})
         count, spread = rows.agg(F.count("*"), F.stddev_pop("actual")).first()
         if not count:
             return None
@@ -57,19 +59,23 @@ class TripRegression:
             standardization=False,
             regParam=_PRIOR_TRIPS * spread / count,
         )
-        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
         return Pipeline(stages=[*stages, assembler, regression]).fit(rows)
 
-    def score(self, model: PipelineModel | None, trips: DataFrame) -> DataFrame:
-        """The ``actual`` and ``predicted`` value of each usable trip; null without a model."""
-        rows = self._features(trips)
+    def predict(self, model: PipelineModel | None, trips: DataFrame) -> DataFrame:
+        """Add ``predicted``, which needs no outcome; null without a model or a needed input."""
         if model is None:
-            return rows.select("trip_id", "actual", F.lit(None).cast("double").alias("predicted"))
-        predicted = F.greatest("prediction", F.lit(0.0)).alias("predicted")
-        return model.transform(rows).select("trip_id", "actual", predicted)
+            return trips.withColumn("predicted", F.lit(None).cast("double"))
+        estimate = finite("prediction")
+        predicted = F.when(estimate < 0, 0.0).otherwise(estimate).alias("predicted")
+        return model.transform(trips.withColumns(self.numbers())).select(*trips.columns, predicted)
+
+    def score(self, model: PipelineModel | None, trips: DataFrame) -> DataFrame:
+        """The ``actual`` and ``predicted`` value of each usable trip."""
+        return self.predict(model, self._labelled(trips)).select("trip_id", "actual", "predicted")
 
-    def _features(self, trips: DataFrame) -> DataFrame:
-        return trips.where(self.usable()).withColumns({**self.numbers(), "actual": self.target()})
+    def _labelled(self, trips: DataFrame) -> DataFrame:
+        return trips.where(self.usable()).withColumn("actual", self.target())
 
 
 def _duration() -> Column:

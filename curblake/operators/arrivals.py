@@ -63,19 +63,24 @@ def delay_histogram(silver: DataFrame) -> DataFrame:
 def retry_report(bronze: DataFrame) -> DataFrame:
     """The events delivered more than once, with their distinct arrivals, files and versions.
 
-    Only ids are shuffled to find the few repeated events; only their payloads are compared.
+    Only ids are shuffled to find the repeated events. While those are few enough to broadcast,
+    Spark picks their rows out first; beyond that, exact copies are counted off before the join, so
+    an event that is repeated without end burdens no task.
     """
-    version = F.struct("trip_id", "event_type", "event_timestamp", "payload")
+    file = ["ingest_date", "source_file"]
+    version = ["trip_id", "event_type", "event_timestamp", "payload"]
     return (
-        bronze.join(materialize(repeated_ids(bronze)), "event_id", "left_semi")
+        bronze.groupBy("event_id", "ingest_timestamp", *file, *version)
+        .count()
+        .join(materialize(repeated_ids(bronze)), "event_id", "left_semi")
         .groupBy("event_id")
         .agg(
-            F.count("*").alias("delivery_count"),
+            F.sum("count").alias("delivery_count"),
             F.count_distinct("ingest_timestamp").alias("arrival_count"),
             F.min("ingest_timestamp").alias("first_arrival"),
             F.max("ingest_timestamp").alias("last_arrival"),
-            F.count_distinct(F.struct("ingest_date", "source_file")).alias("file_count"),
-            F.count_distinct(version).alias("version_count"),
+            F.count_distinct(F.struct(*file)).alias("file_count"),
+            F.count_distinct(F.struct(*version)).alias("version_count"),
         )
     )
 

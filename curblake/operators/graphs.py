@@ -7,7 +7,6 @@ space, which keeps plans short and lets the work survive the loss of executors.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curblake.functions.columns import join_null_safe
 from curblake.session import shuffle_partitions
 from curblake.sources.scratch import lasting_scratch
 
@@ -78,15 +77,14 @@ def page_rank(
     node_count = nodes.count()
     moves = scratch.materialize(_moves(nodes, links, damping, node_count))
     scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
+    leaves = F.col("node").eqNullSafe(F.col("source"))
+    reached = F.col("target").alias("node")
+    inflow = F.sum(F.col("score") * F.col("chance")).alias("score")
     change = 1.0
     while change >= tolerance:
         before = scores
         for _ in range(_RANK_STEPS_PER_PASS):
-            scores = (
-                join_null_safe(scores, moves, ["node"], "inner")
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
-            )
+            scores = scores.join(moves, leaves).groupBy(reached).agg(inflow)
         scores = scratch.materialize(scores)
         signed = scores.unionByName(before.withColumn("score", -F.col("score")))
         shifts = signed.groupBy("node").agg(F.abs(F.sum("score")).alias("shift"))
@@ -96,15 +94,14 @@ def page_rank(
 
 
 def _moves(nodes: DataFrame, links: DataFrame, damping: float, node_count: int) -> DataFrame:
-    """The ``chance`` of each step from ``node`` to ``target``, with null as the extra node."""
+    """The ``chance`` of each step from ``source`` to ``target``, with null as the extra node."""
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     followed = links.join(totals, "source").select(
-        F.col("source").alias("node"),
-        "target",
-        (F.col("weight") / F.col("total") * damping).alias("chance"),
+        "source", "target", (F.col("weight") / F.col("total") * damping).alias("chance")
     )
-    jumps = nodes.join(totals.withColumnRenamed("source", "node"), "node", "left").select(
-        "node", F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping).alias("chance")
+    sources = nodes.withColumnRenamed("node", "source")
+    jumps = sources.join(totals, "source", "left").select(
+        "source", F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping).alias("chance")
     )
     # The extra node keeps half of what it holds, or scores would swing to and fro between steps.
     landings = nodes.select(

@@ -34,16 +34,20 @@ class KeySet:
         self.size = self.keys.count()
 
     def select_from(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows that have one of the keys.
+        """Exactly the rows that have one of the keys."""
+        return self.thin_out(rows).join(self.keys, self.key, "left_semi")
 
-        A plain semi-join shuffles all of ``rows`` as soon as the keys are too many to broadcast.
-        Their filter can be broadcast far longer, and lets few rows besides the wanted ones through.
+    def thin_out(self, rows: DataFrame) -> DataFrame:
+        """Ahead of a join on the keys, drop rows that cannot match, where that pays.
+
+        A join shuffles all of ``rows`` as soon as the keys are too many to broadcast. Their filter
+        can be broadcast far longer, and lets few rows besides the wanted ones through.
         """
-        if FEWEST_FILTERED_KEYS <= self.size <= MOST_FILTERED_KEYS:
-            summary = F.broadcast(bloom_filter(self.keys, self.key, self.size))
-            same_block = _block(self.key, _block_count(self.size)) == F.col("block")
-            rows = rows.join(summary, same_block & _bits_are_set(self.key), "left_semi")
-        return rows.join(self.keys, self.key, "left_semi")
+        if not FEWEST_FILTERED_KEYS <= self.size <= MOST_FILTERED_KEYS:
+            return rows
+        summary = F.broadcast(bloom_filter(self.keys, self.key, self.size))
+        same_block = _block(self.key, _block_count(self.size)) == F.col("block")
+        return rows.join(summary, same_block & _bits_are_set(self.key), "left_semi")
 
 
 def bloom_filter(rows: DataFrame, key: str, distinct_keys: int) -> DataFrame:

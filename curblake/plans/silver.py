@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curblake.functions.numbers import sum_or_zero
@@ -94,7 +94,10 @@ def _draft_change(stored: Snapshot, events: DataFrame, scratch: Scratch) -> Silv
         return SilverChange(draft.read(), stored.read(), draft)
 
     candidates = scratch.materialize(events.select(table.schema.names))
-    winners, losers = _contest(stored.read(), candidates, scratch)
+    rivals = scratch.materialize(_rivals(stored.read(), candidates))
+    winners = candidates.join(rivals.where(~F.col("is_beaten")), "event_id", "left_anti")
+    losers = rivals.where("is_beaten")
+
     losing_days = table.days_of(losers)
     at_stake = stored.read(losing_days)
     kept, beaten = (at_stake.join(losers, "event_id", how) for how in ("left_anti", "left_semi"))
@@ -102,20 +105,18 @@ def _draft_change(stored: Snapshot, events: DataFrame, scratch: Scratch) -> Silv
     return SilverChange(winners, beaten, draft)
 
 
-def _contest(
-    stored: DataFrame, candidates: DataFrame, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The candidates that are new or arrived before all stored rows of their id, and those rows.
+def _rivals(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Where the candidates' ids are stored; ``is_beaten`` if the candidate arrived before all.
 
     A retry may carry another event time, so every day is searched. That reads only ids and arrival
     times, and shuffles little more than the rows that it finds.
     """
-    arrival, to_beat = F.struct(*ARRIVAL_ORDER), F.col("to_beat")
-    narrow = stored.select("event_id", "event_date", *ARRIVAL_ORDER)
-    rivals = scratch.materialize(KeySet(candidates, "event_id").select_from(narrow))
-    earliest = rivals.groupBy("event_id").agg(F.min(arrival).alias("to_beat"))
-    winners = candidates.join(earliest, "event_id", "left").where(
-        to_beat.isNull() | (arrival < to_beat)
+    arrival = F.struct(*ARRIVAL_ORDER)
+    return (
+        KeySet(candidates, "event_id")
+        .thin_out(stored)
+        .join(candidates.select("event_id", arrival.alias("offered")), "event_id")
+        .groupBy("event_id", "event_date")
+        .agg(F.every(F.col("offered") < arrival).alias("is_beaten"))
+        .withColumn("is_beaten", F.every("is_beaten").over(Window.partitionBy("event_id")))
     )
-    losers = rivals.join(winners.where(to_beat.isNotNull()), "event_id", "left_semi")
-    return winners.drop("to_beat"), losers

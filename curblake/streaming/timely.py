@@ -1,5 +1,7 @@
 """Dropping retries from a live stream with bounded memory, by setting a limit on lateness."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,8 @@ from curblake.session import shuffle_partitions
 from curblake.sources.files import Folder
 from curblake.streaming.runner import start
 
+log = logging.getLogger(__name__)
+
 # The network delays events by up to 48 hours.
 LATENESS_LIMIT_HOURS = 49
 
@@ -63,12 +67,15 @@ def deduplicate_stream(
     """Write both routes of a stream that comes in arrival order, exactly once.
 
     Each batch's progress reports the rows that it set aside, in the observed metrics ``routes``.
+    Whoever watches a stream that keeps running should call :func:`require_no_drops` now and then.
     """
     set_aside = F.count_if(F.col("route") == "set_aside").alias("set_aside")
     routed = route_deliveries(deliveries, limit_hours).observe("routes", set_aside)
     writer = routed.writeStream.format("parquet").partitionBy("route").option("path", _output(lake))
     query = start(writer, lake.checkpoint("timely"), every)
-    require_no_drops(query)
+    if not query.isActive:
+        require_no_drops(query)
+        log.info("%d deliveries are set aside so far.", read_route(lake, "set_aside").count())
     return query
 
 

@@ -74,6 +74,17 @@ def test_a_single_trip_with_nulls_is_enough_to_train_on(spark, regression, expec
     assert regression.score(regression.train(trips.limit(0)), trips).first().predicted is None
 
 
+@pytest.mark.parametrize(("regression", "unknown"), [(FARE, "total_amount"), (DURATION, DROPOFF)])
+def test_trips_are_predicted_before_their_outcome_is_known(spark, awkward_dir, regression, unknown):
+    trips = common.trips_of_year(spark, awkward_dir)
+    model = regression.train(trips)
+    guesses = dict(rows_of(regression.predict(model, trips.drop(unknown)), "trip_id", "predicted"))
+    assert len(guesses) == trips.count()
+    assert set(rows_of(regression.score(model, trips), "trip_id", "predicted")) <= guesses.items()
+    no_distance = rows_of(trips.where("trip_distance IS NULL OR isnan(trip_distance)"), "trip_id")
+    assert {guesses[trip_id] for (trip_id,) in no_distance} == {None}
+
+
 def test_lateness_is_ranked_at_least_as_well_as_by_borough(spark, sample_dir):
     events = duck(
         sample_dir,
@@ -102,10 +113,11 @@ def test_lateness_can_be_learned_from_one_outcome_alone(spark, late):
 
 def test_the_forecast_beats_the_weekly_mean_and_does_not_peek(spark, sample_dir):
     forecast = predictions.borough_demand_forecast(spark, sample_dir)
-    result = forecast.toPandas()
+    result = forecast.fillna({"borough": "none"}).toPandas()
     pickups = duck(
         sample_dir,
-        f"""WITH {TRIPS} SELECT borough, date_trunc('hour', pickup) AS hour_start
+        f"""WITH {TRIPS}
+        SELECT coalesce(borough, 'none') AS borough, date_trunc('hour', pickup) AS hour_start
         FROM trips JOIN zone_lookup ON pulocationid = locationid""",
     ).to_pandas()
     counts = pickups.value_counts().to_dict()
