@@ -1,7 +1,7 @@
 """Build, maintain, check and query a lake of ride events.
 
 A command prints the first rows of its result, or writes all of them to --out. It exits with 1 if
-the result has a status of FAIL, so that a scheduler notices.
+the result has a status of FAIL, so that a scheduler notices, and with 2 if a table is missing.
 """
 
 import argparse
@@ -30,11 +30,14 @@ from curblake.sources import table
 from curblake.sources.inputs import stream_files
 from curblake.sources.landed import read_landed_files
 from curblake.sources.queue import export_queue, scan_queue_files
+from curblake.sources.scratch import materialize
 from curblake.sources.trips import read_trip_sources
 from curblake.sources.zones import read_zone_csv
 from curblake.streaming.layers import stream_through_layers
 from curblake.streaming.unpaid import unpaid_view
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 ARGUMENTS = {
@@ -66,7 +69,7 @@ def build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the whole lake from trip records and reconcile it."""
     trips = _trips(spark, args)
     if args.sample:
-        trips = sample_per_source(trips, args.sample)
+        trips = materialize(sample_per_source(trips, args.sample))
     if args.drivers:
         trips = assign_drivers(trips, spark.read.schema(schemas.DRIVERS).parquet(args.drivers))
     return builds.build_from_trips(Lake(spark, args.lake), trips)
@@ -85,7 +88,7 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
 def silver(spark: SparkSession, args: Namespace) -> None:
     """Rebuild silver from bronze."""
     lake = Lake(spark, args.lake)
-    build_silver(lake.silver, lake.bronze.read())
+    build_silver(lake.silver, lake.bronze.existing().read())
 
 
 def gold(spark: SparkSession, args: Namespace) -> None:
@@ -110,7 +113,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Merge a range of bronze's arrival days into silver and gold."""
     lake = Lake(spark, args.lake)
-    load_ingest_days(lake.silver, lake.bronze.read(), args.first, args.last, gold_views(lake))
+    bronze = lake.bronze.existing().read()
+    load_ingest_days(lake.silver, bronze, args.first, args.last, gold_views(lake))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -126,7 +130,7 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write silver's events as JSON-lines files for replay, never splitting a trip."""
-    export_queue(Lake(spark, args.lake).silver.read(), args.target)
+    export_queue(Lake(spark, args.lake).silver.existing().read(), args.target)
 
 
 def files(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -152,7 +156,7 @@ def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def lateness(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show how late the events in silver arrived."""
-    return delay_histogram(Lake(spark, args.lake).silver.read())
+    return delay_histogram(Lake(spark, args.lake).silver.existing().read())
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -212,7 +216,11 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
 
 def run(spark: SparkSession, args: Namespace) -> int:
     """Carry out a parsed command and return its exit code."""
-    result = args.command(spark, args)
+    try:
+        result = args.command(spark, args)
+    except FileNotFoundError as missing:
+        log.error("%s", missing)
+        return 2
     if result is None:
         return 0
     verdicts = [F.col(name) for name in result.columns if name.endswith("status")]

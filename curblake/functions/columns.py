@@ -1,9 +1,10 @@
-"""Small helpers for naming, joining and evaluating columns."""
+"""Small helpers for making, joining and evaluating columns."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def column(value: Column | str) -> Column:
@@ -16,6 +17,18 @@ def verdict(passed: Column, otherwise: str = "FAIL") -> Column:
     return F.when(passed, "PASS").otherwise(otherwise)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the planner knows to be empty, so that joins with it cost nothing."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
+
+
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A table of a single row of constants."""
+    constants = (F.lit(value).alias(name) for name, value in values.items())
+    return spark.range(1, numPartitions=1).select(*constants)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}

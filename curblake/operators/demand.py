@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curblake.functions.columns import one_row
 from curblake.functions.numbers import money_sum, money_total, sum_or_zero
 from curblake.functions.times import HOURS_PER_WEEK, day_of, hour_of_week
 from curblake.operators.gold import wait_seconds
@@ -80,7 +81,7 @@ def revenue_subtotals(facts: DataFrame, zones: DataFrame) -> DataFrame:
         .otherwise("zone")
     )
     # A rollup of no facts has no rows, but the report always has its total.
-    empty_total = facts.sparkSession.range(1, numPartitions=1).select(F.lit("total").alias("grain"))
+    empty_total = one_row(facts.sparkSession, grain="total")
     return (
         named.rollup(*levels)
         .agg(grain.alias("grain"), *totals)

@@ -7,6 +7,7 @@ space, which keeps plans short and lets the work survive the loss of executors.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curblake.functions.columns import one_row
 from curblake.session import shuffle_partitions
 from curblake.sources.scratch import lasting_scratch
 
@@ -107,7 +108,7 @@ def _moves(nodes: DataFrame, links: DataFrame, damping: float, node_count: int)
     landings = nodes.select(
         F.col("node").alias("target"), F.lit(0.5 / max(node_count, 1)).alias("chance")
     )
-    stays = nodes.sparkSession.range(1, numPartitions=1).select(F.lit(0.5).alias("chance"))
+    stays = one_row(nodes.sparkSession, chance=0.5)
     for others in (jumps, landings, stays):
         followed = followed.unionByName(others, allowMissingColumns=True)
     return followed

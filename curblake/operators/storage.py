@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curblake.functions import paths
-from curblake.functions.columns import verdict
+from curblake.functions.columns import one_row, verdict
 from curblake.functions.numbers import divide_up, rounded_ratio, sum_or_zero
 from curblake.functions.times import HOUR, plus_seconds
 
@@ -50,9 +50,7 @@ def audit_file_sizes(listing: DataFrame) -> DataFrame:
 def pruning_by_day(listing: DataFrame, test_date: date = TEST_DATE) -> DataFrame:
     """The silver files and bytes that a read of each day needs. ``test_date`` is always listed."""
     files = _silver_files(listing)
-    test_day = listing.sparkSession.range(1, numPartitions=1).select(
-        F.lit(test_date).alias("event_date")
-    )
+    test_day = one_row(listing.sparkSession, event_date=test_date)
     return (
         files.where(F.col("event_date").isNotNull())
         .unionByName(test_day, allowMissingColumns=True)

@@ -40,7 +40,10 @@ def audit_silver(
     ``test_date`` needs.
     """
     columns = schemas.schema(**{time_column: schemas.TIME}, event_date=schemas.DATE)
-    stored = Table(spark, root, columns, "event_date").snapshot()
+    table = Table(spark, root, columns, "event_date")
+    if not table.root.exists():
+        raise FileNotFoundError(f"There is no folder {root} to audit.")
+    stored = table.snapshot()
     sizes = size_figures(F.col("size_bytes"))
     files = stored.files().agg(
         *(sizes[name].alias(name) for name in ("total_files", "avg_size_mb", "files_under_1mb")),

@@ -100,7 +100,7 @@ def build_views(views: Sequence[View], silver: DataFrame, edition: str | None =
 
 def sync_views(views: Sequence[View], silver: Table) -> None:
     """Rebuild the views from a stored silver table, ready to follow its next merge."""
-    stored = silver.snapshot()
+    stored = silver.existing().snapshot()
     build_views(views, stored.read(), stored.edition)
 
 

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curblake import schemas
+from curblake.functions.columns import no_rows
 from curblake.sources.files import Folder, OwnFolder
 
 Day = date | None
@@ -83,7 +84,7 @@ class Table:
     @classmethod
     def open(cls, spark: SparkSession, root: str, day: str, order: Sequence[str] = ()) -> "Table":
         """An existing Parquet table in day folders, with all the columns that its files hold."""
-        table = cls(spark, root, schemas.schema(**{day: schemas.DATE}), day)
+        table = cls(spark, root, schemas.schema(**{day: schemas.DATE}), day).existing()
         paths = [f"{table.root.path}/{name}" for name in table.snapshot().folders]
         if paths:
             options = {"mergeSchema": True, "recursiveFileLookup": True, **_PARQUET_ONLY}
@@ -104,6 +105,13 @@ class Table:
             folders, edition = frozenset(plain), ""
         return Snapshot(self, version, edition, folders, folders)
 
+    def existing(self) -> "Table":
+        """This table, or an error if it was never written, as when its path is mistyped."""
+        stored = self.snapshot()
+        if not stored.version and not stored.folders:
+            raise FileNotFoundError(f"There is no table at {self.root.path}.")
+        return self
+
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The current rows, of all days or only the given ones."""
         return self.snapshot().read(days)
@@ -198,11 +206,13 @@ class Snapshot:
 
         ``extra`` columns may refer to the ``_metadata`` of the files.
         """
-        table = self.table
+        table, folders = self.table, self._folders_for(days)
+        if not folders and not extra:
+            return no_rows(table.spark, table.schema)
         reader = table.spark.read.format(table.file_format).schema(table.schema)
         stored = [name for name in table.schema.names if name not in extra]
         columns = [*stored, *(value.alias(name) for name, value in extra.items())]
-        return self._scan(reader.option("mode", "FAILFAST"), self._folders_for(days), columns)
+        return self._scan(reader.option("mode", "FAILFAST"), folders, columns)
 
     def files(self) -> DataFrame:
         """The day, path, size and age of each data file, from the listing alone."""

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curblake import schemas
+from curblake.functions.columns import no_rows
 
 
 def read_trip_sources(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -17,7 +18,7 @@ def read_trip_sources(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     that ``source_file`` falls back on the source's name and ``trip_id`` on the row's place in it.
     """
     if not paths:
-        return spark.createDataFrame([], schemas.TRIPS)
+        return no_rows(spark, schemas.TRIPS)
     return reduce(DataFrame.unionByName, (_read_source(spark, path) for path in paths))
 
 

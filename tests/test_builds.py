@@ -112,3 +112,11 @@ def test_a_table_that_fails_its_audit_passes_after_repair(spark, command, tmp_pa
     assert command("repair", tmp_path / "old", tmp_path / "new") == 0
     assert command("audit", tmp_path / "new") == 0
     assert silver_table(spark, str(tmp_path / "new")).read().count() == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["silver", "gold", "backfill", "compact", "audit", "reconcile", "lateness"]
+)
+def test_a_mistyped_path_is_not_taken_for_an_empty_lake(command, tmp_path, name):
+    assert command(name, tmp_path / "typo") == 2
+    assert not list(tmp_path.iterdir())
