@@ -2,14 +2,15 @@
 
 from collections import Counter
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curblake.functions.columns import verdict
 from curblake.plans.compaction import compact, draft_compaction
 from curblake.plans.silver import merge_deliveries
+from curblake.session import run_together
 from curblake.sources.scratch import temporary_scratch
 from curblake.sources.table import ConcurrentChange, Day, Snapshot, Table
 
@@ -33,16 +34,15 @@ def compact_while_landing(silver: Table, batches: Iterable[DataFrame]) -> DataFr
             wrong_reads[day] += seen[day] != rows_before[day] + rows_landed[day]
         return seen
 
-    with ThreadPoolExecutor(max_workers=1) as background:
-        compaction = background.submit(_compact_from, start)
+    def land_and_read() -> None:
         for batch in batches:
             with temporary_scratch(silver.spark) as scratch:
                 change = merge_deliveries(silver, batch, scratch)
                 rows_landed.update(_per_day(change.winners))
                 rows_landed.subtract(_per_day(change.beaten))
             read_report()
-        compaction.result()
 
+    run_together(silver.spark, lambda: _compact_from(start), land_and_read)
     figures = {
         "rows_before": rows_before,
         "rows_landed": rows_landed,
@@ -57,7 +57,7 @@ def compact_while_landing(silver: Table, batches: Iterable[DataFrame]) -> DataFr
         for name, counts in figures.items()
     }
     report = pa.table({"event_date": pa.array(days, pa.date32()), **columns})
-    status = F.when(F.col("wrong_reads") == 0, "PASS").otherwise("FAIL")
+    status = verdict(F.col("wrong_reads") == 0)
     return silver.spark.createDataFrame(report).withColumn("status", status)
 
 

@@ -34,6 +34,7 @@ from pyspark.sql.types import StructType
 
 from curblake import schemas
 from curblake.functions.columns import no_rows
+from curblake.session import shuffle_partitions
 from curblake.sources.files import Folder, OwnFolder
 
 Day = date | None
@@ -45,6 +46,9 @@ _PARQUET_ONLY = {"pathGlobFilter": "*.parquet"}
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _switch = threading.Lock()
 
+# Enough that days seldom share a partition: splitting one gives each of its days several files.
+_DAY_PARTITIONS = 1_000
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer changed what a draft was based on. Start again from a new snapshot."""
@@ -124,9 +128,10 @@ class Table:
         """Lay rows out for writing: small days get one file, and large days are split by size."""
         rows = rows.select(self.schema.names)
         order = self.order if order is None else order
-        if self.day:
-            return rows.hint("rebalance", self.day).sortWithinPartitions(self.day, *order)
-        return rows.orderBy(*order) if order else rows
+        if not self.day:
+            return rows.orderBy(*order) if order else rows
+        partitions = max(shuffle_partitions(self.spark), _DAY_PARTITIONS)
+        return rows.hint("rebalance", partitions, self.day).sortWithinPartitions(self.day, *order)
 
     def days_of(self, rows: DataFrame) -> list[Day]:
         """The folders that ``rows`` belong in; there are no more of them than calendar days."""

@@ -7,11 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from curblake.functions.times import HOUR, floor_time
 from curblake.operators.arrivals import DELAY_BUCKETS, UNEXPECTED_LABEL, delay_hours, delay_label
 from curblake.plans.lake import Lake
-from curblake.plans.upsert import upsert
 from curblake.schemas import LONG, TIME, schema
-from curblake.sources.scratch import temporary_scratch
 from curblake.sources.table import Table
-from curblake.streaming.runner import batch_writer, start
+from curblake.streaming.runner import revision_writer, start
 
 _COUNTED_LABELS = {
     **{f"{bucket.name}_count": bucket.label for bucket in DELAY_BUCKETS},
@@ -44,13 +42,7 @@ def monitor_lateness(lake: Lake, deliveries: DataFrame, every: str | None = None
 
     The state is one row per hour of the calendar, so no watermark is needed and no row is refused.
     """
-
-    def publish(batch: DataFrame) -> None:
-        with temporary_scratch(lake.spark) as scratch:
-            revised = scratch.materialize(batch)
-            upsert(_hours(lake).snapshot(), revised.select("ingest_hour"), revised).publish()
-
-    writer = batch_writer(hourly_lateness(deliveries), publish, lake).outputMode("update")
+    writer = revision_writer(hourly_lateness(deliveries), _hours(lake), "ingest_hour", lake)
     return start(writer, lake.checkpoint("lateness"), every)
 
 

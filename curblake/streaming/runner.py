@@ -12,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curblake.plans.compaction import compact
 from curblake.plans.lake import Lake
+from curblake.plans.upsert import upsert
+from curblake.sources.scratch import temporary_scratch
+from curblake.sources.table import Table
 
 # How long replaced files stay, so that readers of an older snapshot can finish.
 READER_GRACE_SECONDS = 6 * 3_600
@@ -45,6 +48,17 @@ def batch_writer(
     return stream.writeStream.foreachBatch(handle)
 
 
+def revision_writer(totals: DataFrame, table: Table, key: str, lake: Lake) -> DataStreamWriter:
+    """A writer that upserts the rows which each micro-batch revises in a streaming aggregation."""
+
+    def publish(batch: DataFrame) -> None:
+        with temporary_scratch(lake.spark) as scratch:
+            revised = scratch.materialize(batch)
+            upsert(table.snapshot(), revised.select(key), revised).publish()
+
+    return batch_writer(totals, publish, lake).outputMode("update")
+
+
 def tidy(lake: Lake) -> None:
     """Keep a stream that runs for months from burying its tables under small and replaced files."""
     for table in lake.tables():

@@ -94,5 +94,11 @@ def read_route(lake: Lake, route: str) -> DataFrame:
     return reader.parquet(*written).where(F.col("route") == route).drop("route")
 
 
+def stream_timely(lake: Lake) -> DataFrame:
+    """The timely rows as a stream of their own, each once, for further jobs to build on."""
+    routed = lake.spark.readStream.schema(_OUTPUT).parquet(_output(lake))
+    return routed.where(F.col("route") == "timely").drop("route")
+
+
 def _output(lake: Lake) -> str:
     return f"{lake.root}/live/deliveries"

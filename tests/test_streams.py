@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from curblake.functions.times import day_of
+from curblake.operators.gold import daily_metrics
 from curblake.plans.gold import gold_views, read_gold
 from curblake.plans.lake import Lake
 from curblake.queries import common, silver_sql, streams_sql
@@ -18,6 +20,7 @@ from curblake.streaming.contact import read_ping_sessions, track_ping_sessions
 from curblake.streaming.demand import read_zone_demand, track_zone_demand
 from curblake.streaming.lateness import monitor_lateness, read_lateness
 from curblake.streaming.layers import stream_into_bronze, stream_into_silver
+from curblake.streaming.provisional import read_provisional_metrics, track_provisional_metrics
 from curblake.streaming.timely import deduplicate_stream, read_route
 from curblake.streaming.unpaid import read_unpaid_alerts, unpaid_view
 from tests.support import assert_same_table, at, bronze_of, delivery, duck, duck_rows, rows_of
@@ -147,6 +150,23 @@ def test_timely_pairs_pass_once_and_other_rows_are_set_aside(spark, lake, tmp_pa
     assert progress[-1].stateOperators[0].numRowsTotal < passed.count() / 2
 
 
+def test_provisional_days_are_revised_as_timely_events_pass(
+    spark, lake, tmp_path, awkward_dir, stop_before_publishing
+):
+    rows = pq.read_table(f"{awkward_dir}/bronze_events.parquet").sort_by("ingest_timestamp")
+    feed = Feed(spark, tmp_path)
+    for half in (rows.slice(0, 500), rows.slice(500)):
+        feed.add(half)
+        deduplicate_stream(lake, feed.stream())
+        stop_before_publishing("provisional_metrics")
+        with pytest.raises(StreamingQueryException, match="Stop"):
+            track_provisional_metrics(lake)
+        track_provisional_metrics(lake)
+
+        passed = read_route(lake, "timely").withColumn("event_date", day_of("event_timestamp"))
+        assert_same_table(read_provisional_metrics(lake).toArrow(), daily_metrics(passed).toArrow())
+
+
 def test_a_clock_that_runs_ahead_neither_drops_others_nor_is_forgotten(spark, lake, tmp_path):
     feed = Feed(spark, tmp_path)
     for week in range(4):

@@ -116,6 +116,15 @@ def test_a_large_day_is_split_over_several_sorted_files(spark, tmp_path):
     assert len(files) > 1 and first == sorted(first)
 
 
+def test_small_days_of_a_large_table_still_get_one_file_each(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    table = Table(session, str(tmp_path / "table"), ROWS, "day")
+    day = F.date_add(F.lit(MONDAY), (F.col("id") % 60).cast("int"))
+    table.overwrite(session.range(0, 60_000, 1, 8).select(F.xxhash64("id"), day).toDF("n", "day"))
+    assert len(table.read().inputFiles()) == 60
+
+
 def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):
     with temporary_scratch(spark) as scratch:
         assert scratch.materialize(spark.range(3)).count() == 3
