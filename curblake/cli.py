@@ -20,7 +20,7 @@ from curblake.operators.landing import require_events
 from curblake.operators.storage import TEST_DATE, audit_file_sizes
 from curblake.operators.trips import SOURCE_YEAR, assign_drivers, picked_up_in, sample_per_source
 from curblake.plans import builds, checks, compaction
-from curblake.plans.bronze import land_disturbed
+from curblake.plans.bronze import land_disturbed, load_bronze
 from curblake.plans.gold import build_gold, gold_views, read_dashboard
 from curblake.plans.lake import SILVER_ORDER, Lake
 from curblake.plans.silver import build_silver, load_ingest_days, repair_silver
@@ -82,7 +82,7 @@ def rehearse(spark: SparkSession, args: Namespace) -> None:
 
 def adopt(spark: SparkSession, args: Namespace) -> None:
     """Replace bronze by a copy of the deliveries that another tool landed."""
-    Lake(spark, args.lake).bronze.overwrite(read_landed_files(spark, args.bronze, args.time_column))
+    load_bronze(Lake(spark, args.lake), read_landed_files(spark, args.bronze, args.time_column))
 
 
 def silver(spark: SparkSession, args: Namespace) -> None:

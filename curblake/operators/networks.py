@@ -63,28 +63,25 @@ def _nodes(zones: DataFrame) -> DataFrame:
     return zones.select(F.col("locationid").alias("node"))
 
 
-def _between_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """The trips from one known zone, ``source``, to another, ``target``."""
-    rides = trips.withColumnsRenamed({"pulocationid": "source", "dolocationid": "target"})
-    rides = rides.where(F.col("source") != F.col("target"))
-    return with_zone(with_zone(rides, zones, "source"), zones, "target")
-
-
-def _trip_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    rides = _between_zones(trips, zones)
-    return rides.groupBy("source", "target").agg(F.count("*").alias("weight"))
+def _trip_counts(trips: DataFrame, zones: DataFrame, *by: str) -> DataFrame:
+    """The number of trips, as ``weight``, from each known zone ``source`` to another ``target``."""
+    counts = (
+        trips.withColumnsRenamed({"pulocationid": "source", "dolocationid": "target"})
+        .where(F.col("source") != F.col("target"))
+        .groupBy("source", "target", *by)
+        .agg(F.count("*").alias("weight"))
+    )
+    return with_zone(with_zone(counts, zones, "source"), zones, "target")
 
 
 def _median_durations(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The lower median of whole seconds per pair, from a histogram of at most 10,800 rows each."""
+    timed = trips.withColumn("seconds", whole_seconds_between(PICKUP, DROPOFF))
+    plausible = timed.where(F.col("seconds").between(1, LONGEST_RIDE_SECONDS))
     pair = Window.partitionBy("source", "target")
-    past_middle = F.sum("count").over(pair.orderBy("seconds")) * 2 >= F.sum("count").over(pair)
+    past_middle = F.sum("weight").over(pair.orderBy("seconds")) * 2 >= F.sum("weight").over(pair)
     return (
-        _between_zones(trips, zones)
-        .withColumn("seconds", whole_seconds_between(PICKUP, DROPOFF))
-        .where(F.col("seconds").between(1, LONGEST_RIDE_SECONDS))
-        .groupBy("source", "target", "seconds")
-        .count()
+        _trip_counts(plausible, zones, "seconds")
         .withColumn("candidate", F.when(past_middle, F.col("seconds")))
         .groupBy("source", "target")
         .agg(F.min("candidate").alias("length"))

@@ -114,7 +114,3 @@ def exact_percentiles(
         .groupBy(*group, "row_count")
         .agg(*(percentile(percent).alias(name) for name, percent in percents.items()))
     )
-
-
-def _last_known(value: str) -> Column:
-    return F.last(value, ignorenulls=True)

@@ -15,7 +15,7 @@ from curblake.operators.graphs import connected_components
 from curblake.operators.ordered import Ordered
 from curblake.operators.payloads import with_payload
 from curblake.operators.trips import PICKUP
-from curblake.sources.scratch import materialize
+from curblake.sources.scratch import materialize, temporary_scratch
 
 CELLS_PER_DEGREE = 512
 BUSY_CELL_TRIPS = 2
@@ -99,13 +99,13 @@ def hotspots(silver: DataFrame, busy_share: Fraction = BUSY_CELL_SHARE) -> DataF
     named after its least cell, by row and then column.
     """
     row, column = (F.floor(F.col(f"position.{axis}") * CELLS_PER_DEGREE) for axis in ("lat", "lon"))
-    visits = materialize(
-        positions(silver).select((row * _ROW_STRIDE + column).alias("node"), "trip_id").distinct()
-    )
-    all_trips = visits.select("trip_id").distinct().count()
-    least_trips = max(BUSY_CELL_TRIPS, math.ceil(busy_share * all_trips))
-    counts = visits.groupBy("node").agg(F.count("*").alias("trip_count"))
-    busy = materialize(counts.where(F.col("trip_count") >= least_trips))
+    cell = (row * _ROW_STRIDE + column).alias("node")
+    with temporary_scratch(silver.sparkSession) as scratch:
+        visits = scratch.materialize(positions(silver).select(cell, "trip_id").distinct())
+        all_trips = visits.select("trip_id").distinct().count()
+        least_trips = max(BUSY_CELL_TRIPS, math.ceil(busy_share * all_trips))
+        counts = visits.groupBy("node").agg(F.count("*").alias("trip_count"))
+        busy = materialize(counts.where(F.col("trip_count") >= least_trips))
 
     neighbours = F.explode(F.array(*(F.col("node") + step for step in _NEXT_CELLS)))
     touching = busy.select(F.col("node").alias("source"), neighbours.alias("target")).join(

@@ -10,6 +10,7 @@ from curblake.operators.disturbance import disturb, scramble_key
 from curblake.operators.landing import deliveries, parse_lines, rejects
 from curblake.plans.lake import Lake
 from curblake.session import run_together
+from curblake.sources.layout import gather_days_by_count
 from curblake.sources.scratch import temporary_scratch
 from curblake.sources.table import Table, retry_on_conflict
 
@@ -56,13 +57,19 @@ def append_new_lines(table: Table, rows: DataFrame) -> None:
             days, first, last = reach.first()
             landed = stored.read(days).where(F.col("line_id").between(first, last))
             new = rows.join(landed, "line_id", "left_anti")
-        draft = stored.append(table.arrange(new))
+        draft = stored.append(table.arrange(new, gather=gather_days_by_count))
         if draft.changed_days():
             draft.publish()
 
     retry_on_conflict(attempt)
 
 
+def load_bronze(lake: Lake, landed: DataFrame) -> None:
+    """Replace bronze by a copy of deliveries that are stored elsewhere."""
+    arranged = lake.bronze.arrange(landed, gather=gather_days_by_count)
+    lake.bronze.snapshot().overwrite(arranged).publish()
+
+
 def land_disturbed(lake: Lake, events: DataFrame) -> None:
     """Replace bronze by ``events`` as a bad network would deliver them: late, twice, unordered."""
     scrambled = lake.bronze.arrange(disturb(events), [scramble_key("event_id")])

@@ -17,7 +17,7 @@ from curblake.operators.gold import daily_metrics, fact_trips, gold_inputs
 from curblake.operators.storage import TEST_DATE, pruning_status, size_figures
 from curblake.plans.lake import Lake
 from curblake.sources.manifest import read_manifest
-from curblake.sources.scratch import materialize
+from curblake.sources.scratch import materialize, temporary_scratch
 from curblake.sources.table import Table
 
 # How each layer's control totals are taken.
@@ -77,10 +77,14 @@ def check_invariance(bronze: DataFrame) -> DataFrame:
     One row per event day gives the disturbed log's rows before and after deduplication, its gold
     figures, and whether that day's row and the two whole fact tables agree.
     """
-    original = materialize(gold_inputs(bronze, "event_id", "ingest_timestamp"))
-    disturbed_log = materialize(disturb(original).sortWithinPartitions(scramble_key("event_id")))
-    rebuilt = materialize(gold_inputs(disturbed_log))
+    with temporary_scratch(bronze.sparkSession) as scratch:
+        original = scratch.materialize(gold_inputs(bronze, "event_id", "ingest_timestamp"))
+        log = scratch.materialize(disturb(original).sortWithinPartitions(scramble_key("event_id")))
+        rebuilt = scratch.materialize(gold_inputs(log))
+        return materialize(_compare_builds(original, log, rebuilt))
 
+
+def _compare_builds(original: DataFrame, disturbed_log: DataFrame, rebuilt: DataFrame) -> DataFrame:
     def row_counts(events: DataFrame, name: str) -> DataFrame:
         return events.groupBy("event_date").agg(F.count("*").alias(name))
 

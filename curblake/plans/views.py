@@ -82,6 +82,8 @@ class TripView(View):
         moved = change.winners.unionByName(change.beaten).where(relevant)
         with temporary_scratch(self.table.spark) as scratch:
             trips = KeySet(scratch.materialize(moved.select("trip_id").distinct()), "trip_id")
+            if not trips.size:
+                return stored
 
             # Of silver's history only two narrow columns are read, to find the days that matter.
             visits = silver.read().where(relevant).select("trip_id", "event_date").distinct()

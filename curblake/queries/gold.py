@@ -7,6 +7,7 @@ from curblake import schemas
 from curblake.event_types import FACT_TYPES, PAID
 from curblake.operators.gold import trip_star
 from curblake.plans import gold
+from curblake.plans.bronze import load_bronze
 from curblake.plans.builds import build_from_trips, catch_up
 from curblake.plans.lake import Lake
 from curblake.plans.silver import apply_deliveries
@@ -84,6 +85,6 @@ def lakehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def lakehouse_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the waiting queue beside bronze, rebuild silver and gold, and report on the run."""
     lake = Lake.in_scratch(spark)
-    lake.bronze.overwrite(bronze(spark, data_dir))
+    load_bronze(lake, bronze(spark, data_dir))
     lines = read_input(spark, data_dir, "queue_lines")
     return catch_up(lake, lines, trips_of_year(spark, data_dir))

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from curblake.operators.reconciliation import trip_totals
+from curblake.plans.bronze import load_bronze
 from curblake.plans.checks import LAYER_TOTALS, reconcile_lake
 from curblake.plans.gold import build_gold, daily_view, fact_view, read_facts
 from curblake.plans.lake import Lake
@@ -81,7 +82,7 @@ def stream_lakehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark,
         lambda: write_manifest(trip_totals(trips_of_year(spark, data_dir)), lake.manifest),
-        lambda: lake.bronze.overwrite(landed),
+        lambda: load_bronze(lake, landed),
         lambda: build_silver(lake.silver, landed),
     )
     build_gold(lake)

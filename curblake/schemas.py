@@ -7,7 +7,6 @@ from pyspark.sql import types as T
 
 TEXT = T.StringType()
 BYTES = T.BinaryType()
-BOOLEAN = T.BooleanType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
 DATE = T.DateType()

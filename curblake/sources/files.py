@@ -3,6 +3,7 @@
 They go through Hadoop's file systems, so they reach every store that the session can read.
 """
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -37,6 +38,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._store.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_name(self, subfolder: str, pattern: str) -> str:
+        """The greatest name in a folder that matches a glob pattern; empty if there is none."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.path}/{subfolder}")
+        matches = self._store.globStatus(self._hadoop_path(f"{literal}/{pattern}"))
+        return matches[-1].getPath().getName() if matches else ""
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._store.open(self._at(name))

@@ -29,26 +29,23 @@ from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curblake import schemas
 from curblake.functions.columns import no_rows
-from curblake.session import shuffle_partitions
 from curblake.sources.files import Folder, OwnFolder
+from curblake.sources.layout import gather_days
 
 Day = date | None
 T = TypeVar("T")
 
 _BATCH = "batch="
+_VERSIONS = "_versions"
 _LISTED = "path string, modificationTime timestamp, length bigint, content binary"
 _PARQUET_ONLY = {"pathGlobFilter": "*.parquet"}
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _switch = threading.Lock()
 
-# Enough that days seldom share a partition: splitting one gives each of its days several files.
-_DAY_PARTITIONS = 1_000
-
 
 class ConcurrentChange(RuntimeError):
     """Another writer changed what a draft was based on. Start again from a new snapshot."""
@@ -82,6 +79,7 @@ class Table:
         self.order = order
         self.file_format = file_format
         self.file_name = file_name
+        self._last_seen = 0
         self._own_batches: dict[str, OwnFolder] = {}
         self._retired_at: dict[str, float] = {}
 
@@ -124,14 +122,18 @@ class Table:
         """Replace all rows."""
         self.snapshot().overwrite(self.arrange(rows)).publish()
 
-    def arrange(self, rows: DataFrame, order: Sequence[Column | str] | None = None) -> DataFrame:
-        """Lay rows out for writing: small days get one file, and large days are split by size."""
+    def arrange(
+        self,
+        rows: DataFrame,
+        order: Sequence[Column | str] | None = None,
+        gather: Callable[[DataFrame, str], DataFrame] = gather_days,
+    ) -> DataFrame:
+        """Lay rows out for writing: small days get one sorted file, and large days several."""
         rows = rows.select(self.schema.names)
         order = self.order if order is None else order
-        if not self.day:
-            return rows.orderBy(*order) if order else rows
-        partitions = max(shuffle_partitions(self.spark), _DAY_PARTITIONS)
-        return rows.hint("rebalance", partitions, self.day).sortWithinPartitions(self.day, *order)
+        if self.day:
+            return gather(rows, self.day).sortWithinPartitions(self.day, *order)
+        return rows.orderBy(*order) if order else rows
 
     def days_of(self, rows: DataFrame) -> list[Day]:
         """The folders that ``rows`` belong in; there are no more of them than calendar days."""
@@ -151,29 +153,35 @@ class Table:
         for folder in due:
             batch, _, day_folder = folder.partition("/")
             self._own_batches[batch].remove(day_folder)
-            if not self.root.names(batch):
-                self._own_batches.pop(batch).remove()
+            self._remove_if_empty(batch)
 
     def _latest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last one however many there are."""
-        found, step = 0, 1
-        while step:
-            if self.root.exists(_version_file(found + step)):
-                found, step = found + step, step * 2
-            else:
-                step //= 2
-        return found
+        """List the versions once, and from then on only look for the next."""
+        version = self._last_seen
+        if not self.root.exists(_version_file(version)):
+            version = int(self.root.last_name(_VERSIONS, "[0-9]*.json").partition(".")[0] or 0)
+        while self.root.exists(_version_file(version + 1)):
+            version += 1
+        self._last_seen = version
+        return version
 
     def _write(self, rows: DataFrame) -> frozenset[str]:
         batch = self.root.new_subfolder(_BATCH)
         self._own_batches[batch.name] = batch
         writer = rows.select(self.schema.names).write
         writer.save(batch.path, self.file_format, partitionBy=self.day)
-        if self.day:
-            return frozenset(f"{batch.name}/{name}" for name in self.root.names(batch.name))
         if self.file_name:
             batch.rename_files(self.file_name)
-        return frozenset([batch.name])
+        if not self.day:
+            return frozenset([batch.name])
+        return frozenset(f"{batch.name}/{name}" for name in self._remove_if_empty(batch.name))
+
+    def _remove_if_empty(self, batch: str) -> list[str]:
+        """Remove a batch that this object wrote if nothing is in it; return what is."""
+        names = self.root.names(batch)
+        if not names:
+            self._own_batches.pop(batch).remove()
+        return names
 
     def _switch_to(self, draft: "Snapshot", edition: str | None) -> None:
         dropped, added = draft.base - draft.folders, draft.folders - draft.base
@@ -329,4 +337,4 @@ def _day_of_folder(folder: str) -> Day:
 
 
 def _version_file(version: int) -> str:
-    return f"_versions/{version:010d}.json"
+    return f"{_VERSIONS}/{version:010d}.json"

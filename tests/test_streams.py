@@ -78,7 +78,7 @@ def test_bronze_gets_each_line_once(lake, run_with_stop, assert_equals_sql):
     assert_equals_sql(lake.quarantine.read(), QUEUE_QUARANTINE)
 
 
-def test_silver_and_its_followers_equal_a_batch_build(lake, run_with_stop, assert_equals_sql):
+def test_silver_and_its_views_equal_a_batch_build(lake, run_with_stop, assert_equals_sql):
     def job(lake, deliveries):
         return stream_into_silver(lake, deliveries, [*gold_views(lake), unpaid_view(lake)])
 

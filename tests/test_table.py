@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from curblake.plans.upsert import upsert
 from curblake.schemas import DATE, LONG, schema
+from curblake.sources import layout
 from curblake.sources.scratch import materialize, shared_folder, temporary_scratch
 from curblake.sources.table import ConcurrentChange, Table, leftovers, retry_on_conflict
 from tests.support import files_under, frame, rows_of
@@ -54,6 +56,20 @@ def test_the_latest_of_many_versions_is_found(table):
         assert table.snapshot().version == version
 
 
+def test_old_version_files_are_not_needed(spark, table, tmp_path):
+    for _ in range(11):
+        table.snapshot().publish()
+    copy = tmp_path / "copy"
+    shutil.copytree(table.root.path, copy, ignore=shutil.ignore_patterns("000000000?.json"))
+    pruned = Table(spark, str(copy), ROWS, "day")
+    assert pruned.snapshot().version == 12 and numbers(pruned) == [1, 2, 3]
+
+
+def test_a_write_of_no_rows_leaves_nothing_behind(spark, table):
+    table.snapshot().append(frame(spark, ROWS, [])).publish()
+    assert not list(leftovers(spark, table.root.path))
+
+
 def test_the_second_of_two_writers_must_start_again(spark, table):
     stale = [table.snapshot().append(frame(spark, ROWS, [(4, MONDAY)]))]
     table.snapshot().append(frame(spark, ROWS, [(5, MONDAY)])).publish()
@@ -125,6 +141,16 @@ def test_small_days_of_a_large_table_still_get_one_file_each(spark, tmp_path):
     assert len(table.read().inputFiles()) == 60
 
 
+def test_a_day_of_copies_is_dealt_over_tasks_by_its_row_count(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 2_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    day = F.when(F.col("id") % 8 > 0, MONDAY).otherwise(TUESDAY).alias("day")
+    dealt = layout.gather_days_by_count(session.range(0, 8_000, 1, 8).select(day), "day")
+    shares = rows_of(dealt.groupBy("day", F.spark_partition_id()).count(), "day", "count")
+    assert shares == [(MONDAY, 1_750)] * 4 + [(TUESDAY, 1_000)]
+
+
 def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):
     with temporary_scratch(spark) as scratch:
         assert scratch.materialize(spark.range(3)).count() == 3
