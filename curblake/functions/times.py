@@ -5,6 +5,8 @@ zone, which moves times around a daylight-saving change. Everything here avoids
 are the same in any session.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def wall_time(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def calendar_day(day: date) -> Column:
+    """A constant day. ``lit`` misreads or refuses the ancient dates that a broken clock gives."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def parse_iso_time(text: Column) -> Column:
     """A real time written ``YYYY-MM-DDTHH:MM:SS`` with up to six decimals; else null."""
     return F.when(text.rlike(_ISO_TIME_PATTERN), text.try_cast("timestamp_ntz"))
@@ -90,5 +97,9 @@ def floor_time(time: Column | str, seconds: int) -> Column:
 
 
 def as_instant(time: Column | str) -> Column:
-    """A wall-clock time taken as UTC, for watermarks, which refuse zoneless times."""
-    return F.timestamp_seconds(exact_seconds_between(wall_time("1970-01-01"), time))
+    """A wall-clock time taken as UTC, for watermarks, which refuse zoneless times.
+
+    Watermarks start in 1970 and would drop anything older, so older times are moved up to there.
+    """
+    seconds = exact_seconds_between(wall_time("1970-01-01"), time)
+    return F.timestamp_seconds(F.when(seconds < 1, 1).otherwise(seconds))

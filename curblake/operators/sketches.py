@@ -89,7 +89,7 @@ def find_runaway_trips(bronze: DataFrame, share: float = RUNAWAY_SHARE) -> DataF
 
 def summarize_event_ids(events: DataFrame) -> DataFrame:
     """A Bloom filter of the event ids, of about two bytes per id however often it is repeated."""
-    estimate, at_most = events.agg(_estimate_distinct("event_id"), F.count("*")).first()
+    estimate, at_most = events.agg(F.approx_count_distinct("event_id", 0.02), F.count("*")).first()
     return bloom_filter(events, "event_id", min(estimate, at_most))
 
 

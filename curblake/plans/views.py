@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curblake.functions.times import calendar_day
 from curblake.operators.membership import KeySet
 from curblake.plans.upsert import upsert
 from curblake.session import run_together
@@ -62,7 +63,8 @@ class DayView(View):
 
     def _revise(self, stored: Snapshot, change: SilverChange) -> Snapshot:
         day, days = F.col("event_date"), change.draft.changed_days()
-        touched = F.when(day.isNull(), None in days).otherwise(day.isin(*(days - {None})))
+        dated = day.isin(*map(calendar_day, days - {None}))
+        touched = F.when(day.isNull(), None in days).otherwise(dated)
         stale = stored.read().where(touched).select(day)
         return upsert(stored, stale, self.derive(change.draft.read(days)))
 

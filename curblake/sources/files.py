@@ -6,9 +6,12 @@ They go through Hadoop's file systems, so they reach every store that the sessio
 import re
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_REQUESTS = 64
+
 
 class Folder:
     """A folder on any store, which need not exist yet."""
@@ -82,11 +85,15 @@ class OwnFolder:
     def rename_files(self, new_name: Callable[[str], str]) -> None:
         """Give each data file in the folder another name."""
         parent = self._parent
-        for name in parent.names(self.name):
+
+        def rename(name: str) -> None:
             old, new = (parent._at(f"{self.name}/{file}") for file in (name, new_name(name)))
             if not parent._store.rename(old, new):
                 raise OSError(f"Could not rename {old} to {new}.")
 
+        with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+            list(pool.map(rename, parent.names(self.name)))
+
     def remove(self, subfolder: str = "") -> None:
         """Remove the folder, or one folder in it."""
         self._parent._store.delete(self._parent._at(f"{self.name}/{subfolder}"), True)

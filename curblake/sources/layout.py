@@ -1,11 +1,11 @@
 """Laying rows out for a write to day folders: one task for a small day, many for a large one."""
 
 import math
-from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curblake.functions.times import calendar_day
 from curblake.session import shuffle_partitions
 
 ROWS_PER_TASK = 500_000
@@ -29,7 +29,8 @@ def gather_days_by_count(rows: DataFrame, day: str) -> DataFrame:
     tasks = {value: math.ceil(count / ROWS_PER_TASK) for value, count in crowded.collect()}
     if not tasks:
         return gather_days(rows, day)
-    tasks_of_day = F.create_map(*map(F.lit, chain(*tasks.items())))[F.col(day)]
+    days = F.array(*map(calendar_day, tasks))
+    tasks_of_day = F.map_from_arrays(days, F.lit(list(tasks.values())))[F.col(day)]
     return (
         rows.withColumn("_share", F.spark_partition_id() % tasks_of_day)
         .hint("rebalance", max(_partitions(rows), sum(tasks.values())), day, "_share")

@@ -4,8 +4,8 @@ Overwriting a folder in place destroys the old rows before the new ones are safe
 whatever happens to be there meanwhile. So every write goes to a folder of its own, and a small
 numbered file lists the folders that make up the table::
 
-    silver/batch=9f2c.../event_date=2024-01-16/part-....parquet
-    silver/batch=41d7.../event_date=2024-01-16/part-....parquet
+    silver/batch=w9f2c.../event_date=2024-01-16/part-....parquet
+    silver/batch=w41d7.../event_date=2024-01-16/part-....parquet
     silver/_versions/0000000002.json
 
 Creating that file is the only step that readers can see. A job that stops earlier has changed
@@ -166,7 +166,8 @@ class Table:
         return version
 
     def _write(self, rows: DataFrame) -> frozenset[str]:
-        batch = self.root.new_subfolder(_BATCH)
+        # Without the letter, Spark could take a name for a number such as 12e34567890 and hang.
+        batch = self.root.new_subfolder(f"{_BATCH}w")
         self._own_batches[batch.name] = batch
         writer = rows.select(self.schema.names).write
         writer.save(batch.path, self.file_format, partitionBy=self.day)

@@ -37,15 +37,15 @@ def route_deliveries(deliveries: DataFrame, limit_hours: int = LATENESS_LIMIT_HO
     so the rows that are set aside carry a second one on arrival time, and Spark follows the lower.
     """
     delay = f"{limit_hours} hours 1 second"
-    clock = F.col("_clock")
+    clock, pair = F.col("_clock"), ["event_id", "event_timestamp", "_clock"]
     # Copies are first thinned out in separate shards, so no task receives all copies of one event.
     shard = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(deliveries.sparkSession)))
     timely = (
         deliveries.where(is_timely(limit_hours))
         .withColumns({"_clock": as_instant("event_timestamp"), "_shard": shard})
         .withWatermark("_clock", delay)
-        .dropDuplicates(["event_id", "_clock", "_shard"])
-        .dropDuplicates(["event_id", "_clock"])
+        .dropDuplicates([*pair, "_shard"])
+        .dropDuplicates(pair)
         .select(*deliveries.columns, F.lit("timely").alias("route"))
     )
     # The condition names the clock, which keeps it above the watermark: that must see every row.

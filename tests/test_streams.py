@@ -178,6 +178,14 @@ def test_a_clock_that_runs_ahead_neither_drops_others_nor_is_forgotten(spark, la
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_times_from_before_the_first_watermark_are_kept_apart(spark, lake, tmp_path):
+    feed, times = Feed(spark, tmp_path), ["1969-12-31 23:00", "1970-01-01 00:00"]
+    for _ in range(2):
+        feed.add(bronze_of(spark, *(delivery("e", time, times[1]) for time in times)).toArrow())
+    deduplicate_stream(lake, feed.stream())
+    assert rows_of(read_route(lake, "timely"), "event_timestamp") == [(at(t),) for t in times]
+
+
 def test_a_feed_out_of_arrival_order_is_reported(spark, lake, tmp_path):
     feed = Feed(spark, tmp_path)
     for month in (3, 2, 1):

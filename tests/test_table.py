@@ -1,4 +1,5 @@
 import shutil
+import uuid
 from datetime import date
 from pathlib import Path
 
@@ -65,6 +66,15 @@ def test_old_version_files_are_not_needed(spark, table, tmp_path):
     assert pruned.snapshot().version == 12 and numbers(pruned) == [1, 2, 3]
 
 
+def test_no_folder_name_can_be_taken_for_an_enormous_number(spark, table, monkeypatch):
+    monkeypatch.setattr(uuid, "uuid4", lambda: uuid.UUID("1234567e32345678" * 2))
+    draft = table.snapshot().overwrite(frame(spark, ROWS, [(4, MONDAY)]))
+    (folder,) = draft.folders
+    with pytest.raises(ValueError):
+        float(Path(folder).parent.name.partition("=")[2])
+    assert numbers(draft) == [4]
+
+
 def test_a_write_of_no_rows_leaves_nothing_behind(spark, table):
     table.snapshot().append(frame(spark, ROWS, [])).publish()
     assert not list(leftovers(spark, table.root.path))
