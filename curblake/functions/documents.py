@@ -17,20 +17,29 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _END_MARK = "_end_of_document"
+_TAG = "~"
 
-_PLAIN_PAIR = r'"\w+": ?(?:-?(?:0|[1-9]\d*)(?:\.\d+)?|"[\w.-]*")'
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_PLAIN_PAIR = r'"\w+": ?(?:-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|"[\w.-]*")'
 _PLAIN_OBJECT = rf"\A\{{(?:{_PLAIN_PAIR}(?:, ?{_PLAIN_PAIR})*+)?\}}\z"
 
 
 def parse_object(document: Column, keys: Sequence[str]) -> Column:
-    """A struct of ``keys`` as text; null unless ``document`` is exactly one JSON object."""
+    """A struct of ``keys`` as text; null unless ``document`` is exactly one JSON object.
+
+    The document is parsed as the first item of an array that ends in a mark. The mark is found in
+    second place only if nothing but white space followed the document.
+    """
 
     def first_if_whole(parsed: Column) -> Column:
         items = parsed["items"]
         ends_in_mark = (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull()
         return F.when(parsed["corrupt"].isNull() & ends_in_mark, items[0])
 
-    return _using(_parse_marked(document, keys, "string"), first_if_whole)
+    fields = ", ".join(f"`{key}` string" for key in (_END_MARK, *keys))
+    marked = F.concat(F.lit('{"items":['), document, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    parsed = F.from_json(marked, f"items array<struct<{fields}>>, corrupt string", _STANDARD_JSON)
+    return _using(parsed, first_if_whole)
 
 
 def is_plain(document: Column) -> Column:
@@ -67,17 +76,17 @@ def parsed_members(document: Column, keys: Sequence[str]) -> Column:
     """Like :func:`members`, but always by the parser."""
 
     def with_quotes(read: Column) -> Column:
-        # Read as text, a string has lost its quotes; read as a variant, 7.0 has lost its point.
         def member(key: str) -> Column:
-            text, value = read["texts"][key], read["values"][key]
-            is_string = F.schema_of_variant(value) == "STRING"
-            return F.when(is_string, F.to_json(value)).otherwise(text).alias(key)
+            text, is_string = read["texts"][key], read["tagged"][_TAG + key].startswith(_TAG)
+            return F.when(is_string, F.to_json(text.cast("variant"))).otherwise(text).alias(key)
 
         return F.when(read["texts"].isNotNull(), F.struct(*map(member, keys)))
 
-    texts = parse_object(document, keys)
-    values = F.get(_parse_marked(document, keys, "variant")["items"], 0)
-    return _using(F.struct(texts.alias("texts"), values.alias("values")), with_quotes)
+    # Read as text, a string has lost its quotes. So a copy is read in which all strings are tagged.
+    tagged_copy = F.regexp_replace(document, _STRING, f'"{_TAG}$1')
+    texts = parse_object(document, keys).alias("texts")
+    tagged = parse_object(tagged_copy, [_TAG + key for key in keys]).alias("tagged")
+    return _using(F.struct(texts, tagged), with_quotes)
 
 
 def may_be_no_string(text: Column) -> Column:
@@ -102,16 +111,6 @@ def as_string(json: Column) -> Column:
     return F.when(json.startswith('"') & (json != '""'), content)
 
 
-def _parse_marked(document: Column, keys: Sequence[str], kind: str) -> Column:
-    """Parse a document as the first of the ``items`` of an array that ends in a mark.
-
-    The mark is found in second place only if nothing but white space followed the document.
-    """
-    fields = ", ".join([f"{_END_MARK} string", *(f"`{key}` {kind}" for key in keys)])
-    marked = F.concat(F.lit('{"items":['), document, F.lit(f',{{"{_END_MARK}":""}}]}}'))
-    return F.from_json(marked, f"items array<struct<{fields}>>, corrupt string", _STANDARD_JSON)
-
-
 def _unquoted(json: Column, pattern: str) -> Column:
     """Casts would take strings such as ``1f`` or ``0x1p3`` for numbers, hence the pattern."""
     inside = F.regexp_extract(json, rf'\A"({pattern})"\z', 1)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -91,6 +92,31 @@ def assert_same_table(
             assert _same_value(got[name], value, name in as_json), f"{name}: {got} is not {wanted}"
 
 
+def damaged(texts: Sequence[str], count: int) -> list[str]:
+    """Made-up variants of JSON texts, each with a character or two added, changed or lost."""
+    draw, variants = random.Random(3), []
+    for _ in range(count):
+        text = draw.choice(texts)
+        for _ in range(draw.randint(1, 2)):
+            place, cut = draw.randrange(len(text) + 1), draw.randrange(2)
+            text = text[:place] + draw.choice(["", *'{}[]",:. \n\\0-ab']) + text[place + cut :]
+        variants.append(text)
+    return variants
+
+
+def strict_object(text: str) -> dict | None:
+    """The object in a text of standard JSON; None for any other text."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        value = json.loads(text, parse_constant=refuse)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
 def check_each(items: Iterable, check: Callable) -> None:
     """Run a check on several data sets at once, since small jobs mostly wait for the planner."""
 

@@ -11,7 +11,7 @@ from curblake.functions import documents, times
 from curblake.functions.geo import EARTH_RADIUS_MILES, great_circle_miles
 from curblake.functions.hashing import hash_slot, seeded_hash
 from curblake.functions.numbers import in_cents, money_sum, rounded_ratio
-from tests.support import at, frame
+from tests.support import at, damaged, frame, strict_object
 
 
 def evaluate(spark, schema, rows, expression):
@@ -94,17 +94,6 @@ def test_great_circle_crosses_the_date_line_and_reaches_the_antipode(spark):
     assert miles == pytest.approx([half_way_round / 180, half_way_round])
 
 
-def strict_object(text):
-    def refuse(constant):
-        raise ValueError(constant)
-
-    try:
-        value = json.loads(text, parse_constant=refuse)
-    except ValueError:
-        return None
-    return value if isinstance(value, dict) else None
-
-
 def test_members_agree_with_a_strict_parser_on_damaged_documents(spark):
     # These documents are made up, and then corrupted at random for the test.
     seeds = [
@@ -113,14 +102,8 @@ def test_members_agree_with_a_strict_parser_on_damaged_documents(spark):
         '{"c": {"a": 2, "b": [1, {"a": 3}]}, "a": "q\\"}", "b": null}',
         "{}",
     ]
-    draw = random.Random(3)
     texts = seeds + ['{"a": NaN}', "{'a': 1}", '{"a": 1},{"a": 2}]', '{"a": 1}]', "null", "[{}]"]
-    for _ in range(4_000):
-        text = draw.choice(seeds)
-        for _ in range(draw.randint(1, 2)):
-            place, cut = draw.randrange(len(text) + 1), draw.randrange(2)
-            text = text[:place] + draw.choice(["", *'{}[]",:. \n\\0-ab']) + text[place + cut :]
-        texts.append(text)
+    texts += damaged(seeds, 4_000)
 
     found = evaluate(spark, "d string", zip(texts), documents.members(F.col("d"), ["a", "b"]))
     for text, members in zip(texts, found):

@@ -1,5 +1,6 @@
 import json
 import re
+from contextlib import suppress
 from decimal import Decimal
 from pathlib import Path
 
@@ -17,7 +18,17 @@ from curblake.sources.manifest import read_manifest, write_manifest
 from curblake.sources.queue import export_queue, read_exported_queue, scan_queue_files
 from curblake.sources.trips import read_trip_sources
 from curblake.sources.zones import read_zone_csv
-from tests.support import assert_same_table, at, check_each, delivery, duck, frame, rows_of
+from tests.support import (
+    assert_same_table,
+    at,
+    check_each,
+    damaged,
+    delivery,
+    duck,
+    frame,
+    rows_of,
+    strict_object,
+)
 
 HEAD = '"event_id": "e", "trip_id": "t", "event_type": "X", "timestamp": "2024-01-16T10:00:00"'
 
@@ -91,9 +102,35 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
     assert dict(rows_of(parsed, "raw_line", "reason")) == reasons
 
 
+def parse_by_hand(line):
+    fields = strict_object(line)
+    if fields is None:
+        return "not_json_object"
+    names = [fields.get(key) for key in ("event_id", "trip_id", "event_type")]
+    if not all(name and isinstance(name, str) for name in names):
+        return "missing_field"
+    with suppress(TypeError, ValueError):
+        time = re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?", fields.get("timestamp"))
+        return (*names, at(time[0]), fields.get("payload"))
+    return "bad_timestamp"
+
+
+def test_damaged_lines_are_read_as_a_strict_parser_reads_them(spark):
+    seeds = [
+        f'{{{HEAD}, "payload": {{"a": 1.5, "b": "x"}}}}',
+        f'{{"payload": {{"payload": {{}}}}, {HEAD}, "x": {{"a": 2}}}}',
+        f'{{{HEAD},"payload":"{{}}"}}'.replace('"e"', '"10"').replace(":00:00", ":00:00.25"),
+    ]
+    lines = frame(spark, "raw_line string", zip(damaged(seeds, 20_000)))
+    for row in parse_lines(lines).select(*schemas.EVENTS.names, "reason", "raw_line").collect():
+        found = row.reason or (*row[:4], json.loads(row.payload or "null"))
+        assert found == parse_by_hand(row.raw_line), row.raw_line
+
+
 def test_payloads_stay_json_text(spark):
     plain = '{"lat": 33.40400000000000000001, "id": "7"}'
     others = ['"text"', '"{\\"a\\": 1}"', "[1, 2]", "7.0", '{"payload": {"a": 1.0}}', "null"]
+    others += ['{"inner": {"a": 1, "a": 2}}', '{"a": 1e999}', '"~"', '""']
     lines = [f'{{{HEAD}, "payload": {payload}}}' for payload in [plain, *others]]
     lines += [f'{{"payload": {{"a": 1}}, {HEAD}, "inner": {{"payload": {{"a": 2}}}}}}']
     parsed = parse_lines(frame(spark, "raw_line string", zip(lines)))
