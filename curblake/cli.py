@@ -60,6 +60,7 @@ ARGUMENTS = {
     "--last": {"type": date.fromisoformat, "help": "last arrival day"},
     "--date": {"type": date.fromisoformat, "default": TEST_DATE, "help": "the day to read"},
     "--layers": {"nargs": "+", "choices": list(checks.LAYER_TOTALS), "default": ["silver"]},
+    "--manifest": {"help": "a JSON file of totals to use instead of the lake's own"},
     "--strict": {"action": "store_true", "help": "stop at a malformed payload value"},
     "--every": {"help": 'keep running at this interval, such as "1 minute"'},
 }
@@ -67,12 +68,12 @@ ARGUMENTS = {
 
 def build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the whole lake from trip records and reconcile it."""
-    trips = _trips(spark, args)
-    if args.sample:
-        trips = materialize(sample_per_source(trips, args.sample))
-    if args.drivers:
-        trips = assign_drivers(trips, spark.read.schema(schemas.DRIVERS).parquet(args.drivers))
-    return builds.build_from_trips(Lake(spark, args.lake), trips)
+    return builds.build_from_trips(Lake(spark, args.lake), _drawn_trips(spark, args))
+
+
+def enqueue(spark: SparkSession, args: Namespace) -> None:
+    """Write only the manifest and the JSON-lines queue of trip records."""
+    builds.enqueue_trips(Lake(spark, args.lake), _drawn_trips(spark, args))
 
 
 def rehearse(spark: SparkSession, args: Namespace) -> None:
@@ -151,7 +152,7 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare the lake's trips and revenue with its manifest."""
-    return checks.reconcile_lake(Lake(spark, args.lake), args.layers)
+    return checks.reconcile_lake(Lake(spark, args.lake), args.layers, args.manifest)
 
 
 def lateness(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -177,6 +178,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 COMMANDS: dict[Command, Sequence[str]] = {
     build: ["lake", "--trips", "--year", "--sample", "--drivers"],
+    enqueue: ["lake", "--trips", "--year", "--sample", "--drivers"],
     rehearse: ["lake", "--queue"],
     adopt: ["lake", "--bronze", "--time-column"],
     silver: ["lake"],
@@ -190,7 +192,7 @@ COMMANDS: dict[Command, Sequence[str]] = {
     files: ["lake"],
     leftovers: ["lake"],
     audit: ["table", "--date", "--time-column"],
-    reconcile: ["lake", "--layers"],
+    reconcile: ["lake", "--layers", "--manifest"],
     lateness: ["lake"],
     dashboard: ["lake", "--zones"],
     sql: ["lake", "statement"],
@@ -246,5 +248,14 @@ def _trips(spark: SparkSession, args: Namespace) -> DataFrame:
     return picked_up_in(read_trip_sources(spark, args.trips), args.year)
 
 
+def _drawn_trips(spark: SparkSession, args: Namespace) -> DataFrame:
+    trips = _trips(spark, args)
+    if args.sample:
+        trips = materialize(sample_per_source(trips, args.sample))
+    if args.drivers:
+        trips = assign_drivers(trips, spark.read.schema(schemas.DRIVERS).parquet(args.drivers))
+    return trips
+
+
 def _silver_table(spark: SparkSession, args: Namespace) -> table.Table:
     return table.Table.open(spark, args.table, "event_date", SILVER_ORDER)

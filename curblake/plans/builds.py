@@ -31,17 +31,22 @@ log = logging.getLogger(__name__)
 def build_from_trips(lake: Lake, trips: DataFrame) -> DataFrame:
     """Build the whole lake from trip records, and return its reconciliation.
 
-    The trips that have both times become a queue of events, which reaches bronze late, repeated
-    and out of order. The verdict shows that silver and gold made up for all of that.
+    The trips become a queue of events, which reaches bronze late, repeated and out of order. The
+    verdict shows that silver made up for all of that.
     """
+    enqueue_trips(lake, trips)
+    land_disturbed(lake, read_exported_queue(lake.spark, lake.queue))
+    return refine(lake)
+
+
+def enqueue_trips(lake: Lake, trips: DataFrame) -> None:
+    """Replace the lake's manifest and queue by those of the trips that have both times."""
     trips = trips.dropna(subset=[PICKUP, DROPOFF])
     run_together(
         lake.spark,
         lambda: write_manifest(trip_totals(trips), lake.manifest),
         lambda: export_queue(event_log(trips), lake.queue, trip_ids=trips),
     )
-    land_disturbed(lake, read_exported_queue(lake.spark, lake.queue))
-    return refine(lake)
 
 
 def catch_up(lake: Lake, lines: DataFrame, trips: DataFrame) -> DataFrame:

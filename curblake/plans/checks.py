@@ -59,9 +59,14 @@ def audit_silver(
     )
 
 
-def reconcile_lake(lake: Lake, layers: Iterable[str] = ("silver",)) -> DataFrame:
-    """The drift of each of ``layers`` from the lake's manifest. A missing manifest is an error."""
-    manifest = read_manifest(lake.spark, lake.manifest)
+def reconcile_lake(
+    lake: Lake, layers: Iterable[str] = ("silver",), manifest_path: str | None = None
+) -> DataFrame:
+    """The drift of each of ``layers`` from the lake's own manifest, or from the one given.
+
+    A missing manifest is an error.
+    """
+    manifest = read_manifest(lake.spark, manifest_path or lake.manifest)
 
     def drift(layer: str) -> DataFrame:
         totals = LAYER_TOTALS[layer](lake.layers()[layer].read())

@@ -9,14 +9,15 @@ numbered file lists the folders that make up the table::
     silver/_versions/0000000002.json
 
 Creating that file is the only step that readers can see. A job that stops earlier has changed
-nothing, and no data file is ever moved. A plain folder of ``event_date=...`` folders that another
-tool wrote is taken as version 0.
+nothing, and no published file is ever moved. A plain folder of ``event_date=...`` folders that
+another tool wrote is taken as version 0.
 
 Writers in one application take turns at the switch. Writers in several applications need a store
 whose rename refuses to overwrite, such as HDFS.
 """
 
 import json
+import logging
 import threading
 import time
 import uuid
@@ -36,6 +37,8 @@ from curblake.functions.columns import no_rows
 from curblake.sources.files import Folder, OwnFolder
 from curblake.sources.layout import gather_days
 
+log = logging.getLogger(__name__)
+
 Day = date | None
 T = TypeVar("T")
 
@@ -112,6 +115,11 @@ class Table:
         stored = self.snapshot()
         if not stored.version and not stored.folders:
             raise FileNotFoundError(f"There is no table at {self.root.path}.")
+        if not stored.version:
+            sample = f"{self.root.path}/{max(stored.folders)}"
+            found = {self.day, *self.spark.read.parquet(sample, **_PARQUET_ONLY).columns}
+            if missing := [name for name in self.schema.names if name not in found]:
+                log.warning("%s lacks the columns %s, which are read as null.", sample, missing)
         return self
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:

@@ -72,6 +72,12 @@ def test_a_lake_is_run_from_the_command_line(spark, command, lake, awkward_dir,
         assert text in printed
 
 
+def test_the_lakes_own_queue_can_be_rehearsed(command, lake, awkward_dir):
+    assert command("enqueue", lake.root, "--trips", f"{awkward_dir}/trip_records.parquet") == 0
+    assert command("rehearse", lake.root, "--queue", lake.queue) == 0
+    assert command("silver", lake.root) == command("reconcile", lake.root) == 0
+
+
 def test_queue_files_are_taken_through_the_stages_one_by_one(spark, command, lake, tmp_path):
     (tmp_path / "events_000.jsonl").write_text(
         '{"event_id": "e", "trip_id": "t", "event_type": "PAYMENT_COMPLETED",'
@@ -101,6 +107,9 @@ def test_a_lake_that_another_tool_landed_is_adopted_and_exported(spark, command,
     assert lineage == [(date(2024, 1, 17), "a.parquet")]
     assert rows_of(lake.daily_metrics.read()) == [(date(2024, 1, 16), 0, 5.0)]
 
+    (tmp_path / "totals.json").write_text('{"total_trips": 0, "total_revenue": 5.0}')
+    assert command("reconcile", lake.root, "--manifest", tmp_path / "totals.json") == 0
+
     assert command("export", lake.root, tmp_path / "queue") == 0
     assert scan_queue_files(spark, str(tmp_path / "queue")).count() == 1
 

@@ -122,6 +122,12 @@ def test_plain_day_folders_are_taken_over_with_all_their_columns(spark, tmp_path
     assert rows_of(table.read()) == [(1, "x", MONDAY), (1, None, MONDAY), (2, "y", TUESDAY)]
 
 
+def test_plain_day_folders_that_lack_a_column_are_pointed_out(spark, tmp_path, caplog):
+    spark.range(1).write.parquet(f"{tmp_path}/day={MONDAY}")
+    assert numbers(Table(spark, str(tmp_path), ROWS, "day").existing()) == [None]
+    assert "lacks the columns ['n']" in caplog.text
+
+
 def test_upsert_moves_and_deletes_rows_and_spares_other_days(spark, table):
     untouched = table.read([TUESDAY]).inputFiles()
     keys, rows = frame(spark, "n long", [(1,), (3,), (9,)]), [(1, None), (9, None)]
