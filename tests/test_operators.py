@@ -14,7 +14,13 @@ from curblake.event_types import ASSIGNED, COMPLETED, FACT_TYPES, PAID, PING, RE
 from curblake.operators import dashboard, reconciliation
 from curblake.operators.alerts import unpaid_completions
 from curblake.operators.dedup import to_silver
-from curblake.operators.disturbance import DelayTier, disturb, stamp_arrivals
+from curblake.operators.disturbance import (
+    DelayTier,
+    disturb,
+    replay,
+    stamp_arrivals,
+    with_delivery_positions,
+)
 from curblake.operators.expansion import event_log, trip_ticks
 from curblake.operators.gold import daily_metrics, fact_trips
 from curblake.operators.storage import audit_file_sizes
@@ -110,6 +116,16 @@ def test_replay_numbers_each_day_in_a_repeatable_order_unrelated_to_time(spark,
     assert abs(np.corrcoef(*shares)[0, 1]) < 0.03
 
 
+def test_replay_positions_do_not_depend_on_the_order_of_awkward_rows(spark, awkward_dir):
+    copies = replay(common.events(spark, awkward_dir))
+    reordered = copies.repartition(7, "payload").sortWithinPartitions(F.desc("event_id"))
+    assert rows_of(with_delivery_positions(copies)) == rows_of(with_delivery_positions(reordered))
+    sizes = rows_of(copies.groupBy("ingest_date").count())
+    assert rows_of(with_delivery_positions(copies), "ingest_date", "delivery_position") == [
+        (day, n + 1) for day, size in sizes for n in range(size)
+    ]
+
+
 def test_a_retry_loses_to_an_earlier_delivery_of_another_type(spark):
     first = delivery("e", kind=PING)
     retry = delivery("e", arrived="2024-02-20 00:00", kind=PAID, total_amount=9)
