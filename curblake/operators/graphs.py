@@ -12,6 +12,8 @@ from curblake.session import shuffle_partitions
 from curblake.sources.scratch import lasting_scratch
 
 DAMPING = 0.85
+# PageRank's extra node keeps half of what it holds, or scores would swing to and fro between steps.
+_KEPT = 0.5
 
 # Several steps run as one job between two checks for convergence.
 _RANK_STEPS_PER_PASS = 16
@@ -72,7 +74,7 @@ def page_rank(
 
     Random jumps, and all that leaves a node without links, pass through one extra node (null) that
     hands it out evenly. That needs one link per node instead of one per pair, and makes a step a
-    single join. Passes end when the scores move by less than ``tolerance`` in total.
+    single join. Passes end when the scores are within ``tolerance`` of their limit, in total.
     """
     scratch = lasting_scratch(nodes.sparkSession)
     node_count = nodes.count()
@@ -81,15 +83,19 @@ def page_rank(
     leaves = F.col("node").eqNullSafe(F.col("source"))
     reached = F.col("target").alias("node")
     inflow = F.sum(F.col("score") * F.col("chance")).alias("score")
-    change = 1.0
-    while change >= tolerance:
-        before = scores
+
+    def step(scores: DataFrame) -> DataFrame:
+        return scores.join(moves, leaves).groupBy(reached).agg(inflow)
+
+    error = 1.0
+    while error >= tolerance:
         for _ in range(_RANK_STEPS_PER_PASS):
-            scores = scores.join(moves, leaves).groupBy(reached).agg(inflow)
+            scores = step(scores)
         scores = scratch.materialize(scores)
-        signed = scores.unionByName(before.withColumn("score", -F.col("score")))
+        signed = step(scores).unionByName(scores.withColumn("score", -F.col("score")))
         shifts = signed.groupBy("node").agg(F.abs(F.sum("score")).alias("shift"))
-        change = shifts.agg(F.sum("shift")).first()[0] or 0.0
+        # Each step shrinks the error by at least the share that goes to the extra node.
+        error = (shifts.agg(F.sum("shift")).first()[0] or 0.0) / min(1 - damping, _KEPT)
     real = scores.where(F.col("node").isNotNull())
     return real.withColumn("score", F.col("score") / real.agg(F.sum("score")).scalar())
 
@@ -104,11 +110,10 @@ def _moves(nodes: DataFrame, links: DataFrame, damping: float, node_count: int)
     jumps = sources.join(totals, "source", "left").select(
         "source", F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping).alias("chance")
     )
-    # The extra node keeps half of what it holds, or scores would swing to and fro between steps.
     landings = nodes.select(
-        F.col("node").alias("target"), F.lit(0.5 / max(node_count, 1)).alias("chance")
+        F.col("node").alias("target"), F.lit((1 - _KEPT) / max(node_count, 1)).alias("chance")
     )
-    stays = one_row(nodes.sparkSession, chance=0.5)
+    stays = one_row(nodes.sparkSession, chance=_KEPT)
     for others in (jumps, landings, stays):
         followed = followed.unionByName(others, allowMissingColumns=True)
     return followed

@@ -20,12 +20,13 @@ def compact_while_landing(silver: Table, batches: Iterable[DataFrame]) -> DataFr
 
     A report of rows per day is read after each batch and after the swap, and is held against the
     rows that the day had at the start plus what the batches brought. The result has one row per
-    day: its rows and files before and after, ``rows_landed`` (net of beaten retries), the
-    ``wrong_reads`` that saw another number, and a ``status`` that is PASS if none did.
+    day: its rows and files before and after, those that landed meanwhile (rows net of beaten
+    retries), the ``wrong_reads`` that saw another number, and a ``status``, PASS if none did.
     """
     start = silver.snapshot()
     rows_before, files_before = _per_day(start.read()), _per_day(start.files())
     rows_landed: Counter[Day] = Counter()
+    files_landed: Counter[Day] = Counter()
     wrong_reads: Counter[Day] = Counter()
 
     def read_report() -> Counter[Day]:
@@ -40,6 +41,7 @@ def compact_while_landing(silver: Table, batches: Iterable[DataFrame]) -> DataFr
                 change = merge_deliveries(silver, batch, scratch)
                 rows_landed.update(_per_day(change.winners))
                 rows_landed.subtract(_per_day(change.beaten))
+            files_landed.update(_per_day(change.draft.added().files()))
             read_report()
 
     run_together(silver.spark, lambda: _compact_from(start), land_and_read)
@@ -48,6 +50,7 @@ def compact_while_landing(silver: Table, batches: Iterable[DataFrame]) -> DataFr
         "rows_landed": rows_landed,
         "rows_after": read_report(),
         "files_before": files_before,
+        "files_landed": files_landed,
         "files_after": _per_day(silver.snapshot().files()),
         "wrong_reads": wrong_reads,
     }

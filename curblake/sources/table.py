@@ -188,8 +188,8 @@ class Table:
     def _remove_if_empty(self, batch: str) -> list[str]:
         """Remove a batch that this object wrote if nothing is in it; return what is."""
         names = self.root.names(batch)
-        if not names:
-            self._own_batches.pop(batch).remove()
+        if not names and (own := self._own_batches.pop(batch, None)):
+            own.remove()
         return names
 
     def _switch_to(self, draft: "Snapshot", edition: str | None) -> None:

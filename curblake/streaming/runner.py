@@ -14,7 +14,7 @@ from curblake.plans.compaction import compact
 from curblake.plans.lake import Lake
 from curblake.plans.upsert import upsert
 from curblake.sources.scratch import temporary_scratch
-from curblake.sources.table import Table
+from curblake.sources.table import Table, retry_on_conflict
 
 # How long replaced files stay, so that readers of an older snapshot can finish.
 READER_GRACE_SECONDS = 6 * 3_600
@@ -38,11 +38,12 @@ def batch_writer(
 ) -> DataStreamWriter:
     """A writer that calls ``apply`` on each micro-batch and then tidies ``lake``.
 
-    Spark delivers a batch again if the stream stopped in it, so ``apply`` must be idempotent.
+    A batch is applied again if the stream stopped in it, or if a compaction got in its way, so
+    ``apply`` must be idempotent.
     """
 
     def handle(batch: DataFrame, _batch_number: int) -> None:
-        apply(batch)
+        retry_on_conflict(lambda: apply(batch))
         tidy(lake)
 
     return stream.writeStream.foreachBatch(handle)

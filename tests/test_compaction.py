@@ -161,6 +161,10 @@ def test_reports_read_during_compaction_see_whole_days(spark, silver):
         (None, 2, 0, 2, "PASS"),
     ]
     assert files_per_day(silver)[None] == 1
+    assert rows_of(report, "event_date", "files_before", "files_landed", "files_after")[::3] == [
+        (date(2024, 1, 15), 0, 1, 1),
+        (None, 2, 0, 1),
+    ]
 
 
 def test_the_audit_finds_every_fault_and_changes_nothing(spark, silver):

@@ -1,9 +1,11 @@
-"""The documents name every query and command, and their example runs."""
+"""The documents name every query and command, and their examples run."""
 
 import re
 import shutil
 from pathlib import Path
 
+import pytest
+
 from curblake import cli
 from curblake.queries.catalog import all_queries
 
@@ -20,10 +22,13 @@ def test_every_command_is_named():
     assert all(f"`{command.__name__.replace('_', '-')}`" in readme for command in cli.COMMANDS)
 
 
-def test_the_python_example_runs(spark, awkward_dir, tmp_path, capsys):
+@pytest.mark.parametrize(
+    ("document", "shown"), [("README.md", ["PASS", "Docks"]), ("docs/operations.md", ["Docks"])]
+)
+def test_the_python_example_runs(spark, awkward_dir, tmp_path, capsys, document, shown):
     data = shutil.copytree(awkward_dir, tmp_path / "data")
     (data / "zones.csv").write_text("LocationID,Borough,Zone,service_zone\n1,North,Docks,x\n")
-    (example,) = re.findall(r"```python\n(.*?)```", (ROOT / "README.md").read_text(), re.DOTALL)
+    (example,) = re.findall(r"```python\n(.*?)```", (ROOT / document).read_text(), re.DOTALL)
     exec(example.replace('"/data/', f'"{data}/'), {"spark": spark})
     printed = capsys.readouterr().out
-    assert "PASS" in printed and "Docks" in printed
+    assert all(text in printed for text in shown)
