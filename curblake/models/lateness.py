@@ -4,12 +4,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curblake.event_types import STARTED
-from curblake.functions.times import HOUR, floor_time, plus_seconds
+from curblake.functions.times import HOUR, plus_seconds
 from curblake.operators.payloads import with_payload
+from curblake.operators.skew import salted_lookup
 from curblake.operators.zones import with_zone
 from curblake.sources.scratch import materialize
 
@@ -20,24 +21,16 @@ _BUCKETS = 1 << 14
 
 
 def lateness_examples(silver: DataFrame, zones: DataFrame) -> DataFrame:
-    """The dated events with ``is_late`` and their features; the borough is that of the pickup.
-
-    Events look their borough up by trip and clock hour, so those of a stuck terminal are spread
-    over the tasks of the join.
-    """
-    key = ["trip_id", "slot"]
-    events = silver.withColumn("slot", floor_time("event_timestamp", HOUR))
+    """The dated events with ``is_late`` and their features; the borough is that of the pickup."""
     pickups = (
-        with_payload(events, {"pickup_location_id": STARTED})
-        .groupBy(key)
+        with_payload(silver.where(F.col("event_type") == STARTED), {"pickup_location_id": None})
+        .groupBy("trip_id")
         .agg(F.max("pickup_location_id").alias("locationid"))
-        .withColumn("locationid", F.max("locationid").over(Window.partitionBy("trip_id")))
     )
     boroughs = materialize(with_zone(pickups, zones, "locationid", borough="borough"))
     is_late = F.col("ingest_timestamp") >= plus_seconds("event_timestamp", LATE_SECONDS)
     return (
-        events.dropna(subset="event_timestamp")
-        .join(boroughs, key, "left")
+        salted_lookup(silver.dropna(subset="event_timestamp"), boroughs, "trip_id", "event_id")
         .withColumns({"event_hour": F.hour("event_timestamp"), "is_late": is_late})
         .select("event_id", "event_timestamp", "is_late", *_FEATURES)
     )

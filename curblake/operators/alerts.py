@@ -1,6 +1,6 @@
 """Alerts on trips that need attention."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curblake.event_types import COMPLETED, PAID
@@ -16,25 +16,26 @@ def unpaid_completions(silver: DataFrame) -> DataFrame:
     is cut into ten-minute slots instead: a fitting payment, if there is one, shows in the latest
     payment of the completion's own slot or in the earliest of the next.
     """
-    time = F.col("event_timestamp")
-    dated = silver.where(time.isNotNull())
-    slot = floor_time(time, PAYMENT_GRACE_SECONDS)
-    slots_served = F.array(slot, plus_seconds(slot, -PAYMENT_GRACE_SECONDS))
+    time, grace = F.col("event_timestamp"), PAYMENT_GRACE_SECONDS
+    dated = silver.where(time.isNotNull()).withColumn("slot", floor_time(time, grace))
+
+    def offer(paid_at: str, slot: Column) -> Column:
+        return F.struct(F.col(paid_at).alias("paid_at"), slot.alias("paid_slot"))
+
+    offers = [offer("latest", F.col("slot")), offer("earliest", plus_seconds("slot", -grace))]
     payments = (
         dated.where(F.col("event_type") == PAID)
-        .select("trip_id", time, F.posexplode(slots_served).alias("ahead", "slot"))
-        .groupBy("trip_id", "slot")
-        .agg(
-            F.max(F.when(F.col("ahead") == 0, time)).alias("latest_in_slot"),
-            F.min(F.when(F.col("ahead") == 1, time)).alias("earliest_in_next"),
-        )
+        .groupBy(F.col("trip_id").alias("paid_trip"), "slot")
+        .agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
+        .select("paid_trip", F.inline(F.array(*offers)))
     )
-    deadline = plus_seconds(time, PAYMENT_GRACE_SECONDS)
-    paid = (F.col("latest_in_slot") >= time) | (F.col("earliest_in_next") <= deadline)
+    clears = [
+        F.col("paid_trip") == F.col("trip_id"),
+        F.col("paid_slot") == F.col("slot"),
+        F.col("paid_at").between(time, plus_seconds(time, grace)),
+    ]
     return (
         dated.where(F.col("event_type") == COMPLETED)
-        .withColumn("slot", slot)
-        .join(payments, ["trip_id", "slot"], "left")
-        .where(~F.coalesce(paid, F.lit(False)))
+        .join(payments, clears, "left_anti")
         .select("event_id", "trip_id", time.alias("completed_at"))
     )

@@ -69,7 +69,7 @@ def triage_rejects(lines: DataFrame, bronze: DataFrame) -> DataFrame:
         .when(event_id.isNotNull(), "resend")
         .otherwise("inspect")
     )
-    return rejects.join(found, "event_id", "left").select(
+    return rejects.join(materialize(found), "event_id", "left").select(
         "line_id", "source_file", "reason", event_id, action.alias("action")
     )
 

@@ -7,6 +7,7 @@ from curblake import schemas
 from curblake.functions.times import seconds_between
 from curblake.operators.fleet import assignments
 from curblake.operators.membership import bloom_filter, mark_members
+from curblake.operators.skew import frequent_keys
 
 # A HyperLogLog sketch of 2**14 registers takes 16 KiB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -76,7 +77,7 @@ def find_runaway_trips(bronze: DataFrame, share: float = RUNAWAY_SHARE) -> DataF
     A frequent-items summary of ``2 / share`` counters names every such trip, and some others. A
     second pass counts only those, so the table is never shuffled by trip.
     """
-    suspects = bronze.freqItems(["trip_id"], share / 2).first()[0]
+    suspects = frequent_keys(bronze, "trip_id", share / 2)
     total_rows = bronze.count()
     return (
         bronze.where(F.col("trip_id").isin(suspects))

@@ -40,6 +40,14 @@ def data_dirs(sample_dir, awkward_dir, empty_dir) -> list[str]:
     return [sample_dir, awkward_dir, empty_dir]
 
 
+@pytest.fixture
+def without_broadcasts(spark) -> SparkSession:
+    """A session that joins as if every table were too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

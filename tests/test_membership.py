@@ -6,13 +6,6 @@ from curblake.operators.membership import KeySet
 from tests.support import plan_of, rows_of
 
 
-@pytest.fixture
-def without_broadcasts(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
-
-
 @pytest.mark.parametrize(
     ("fewest", "most", "filtered"), [(1_000, 1_000, True), (1_001, 2_000, False), (1, 999, False)]
 )
