@@ -4,6 +4,7 @@ Spark's JSON functions forgive too much for a lake that must tell good records f
 ignore whatever follows the first value, and they report the number 7 and the string "7" alike.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -16,9 +17,11 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_END_MARK = "_end_of_document"
+# Drawn anew in every process, so that no sender can forge it.
+_END_MARK = f"_end_{secrets.token_hex(6)}"
 _TAG = "~"
 
+# A string token. It may lack its closing quote, or a cut-off text would be searched over and over.
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _PLAIN_PAIR = r'"\w+": ?(?:-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|"[\w.-]*")'
 _PLAIN_OBJECT = rf"\A\{{(?:{_PLAIN_PAIR}(?:, ?{_PLAIN_PAIR})*+)?\}}\z"

@@ -109,7 +109,7 @@ def stale_files(listing: DataFrame, hours: int = STALE_AFTER_HOURS) -> DataFrame
         F.when(paths.layer_of(path).endswith("_tmp"), "abandoned_copy")
         .when(path.endswith(".inprogress"), "unfinished_write")
         .when(paths.is_data_file(path) & (F.col("size_bytes") == 0), "empty_file")
-        .when(~F.col("owner_exists"), "orphan_checksum")
+        .when(~F.col("owner_exists"), "stray_crc")
     )
     return (
         _with_existence(with_owner, "owner", listing, "owner_exists")

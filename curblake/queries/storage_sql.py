@@ -52,7 +52,7 @@ SELECT file_path,
             WHEN ends_with(name, '.inprogress') THEN 'unfinished_write'
             WHEN ends_with(name, '.parquet') AND size_bytes = 0 THEN 'empty_file'
             WHEN name LIKE '._%.crc' AND left(file_path, -length(name)) || name[2:-5]
-                 NOT IN (SELECT file_path FROM lake_files) THEN 'orphan_checksum' END AS reason,
+                 NOT IN (SELECT file_path FROM lake_files) THEN 'stray_crc' END AS reason,
        size_bytes, modified_at
 FROM (SELECT *, split_part(file_path, '/', -1) AS name FROM lake_files)
 QUALIFY modified_at + INTERVAL 24 HOUR <= max(modified_at) OVER ())

@@ -103,7 +103,7 @@ def test_members_agree_with_a_strict_parser_on_damaged_documents(spark):
         "{}",
     ]
     texts = seeds + ['{"a": NaN}', "{'a': 1}", '{"a": 1},{"a": 2}]', '{"a": 1}]', "null", "[{}]"]
-    texts += damaged(seeds, 4_000)
+    texts += ['{"a": 1},{"_end_of_document": ""}]}', *damaged(seeds, 4_000)]
 
     found = evaluate(spark, "d string", zip(texts), documents.members(F.col("d"), ["a", "b"]))
     for text, members in zip(texts, found):

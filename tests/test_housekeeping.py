@@ -66,7 +66,7 @@ def test_files_are_stale_only_when_useless_and_a_day_old(spark):
         "silver/d/a.parquet": None,
         "silver/d/.a.parquet.crc": None,
         "silver/d/.fresh.parquet.inprogress.crc": None,
-        "silver/e/.a.parquet.crc": "orphan_checksum",
+        "silver/e/.a.parquet.crc": "stray_crc",
         "silver/d/b.parquet.inprogress": "unfinished_write",
         "silver/d/empty.parquet": "empty_file",
         "silver_tmp/d/a.parquet": "abandoned_copy",
