@@ -26,6 +26,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        return self._store.makeQualified(self._at("")).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry ``name`` in it, exists."""
         return self._store.exists(self._at(name))
