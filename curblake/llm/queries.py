@@ -4,12 +4,17 @@ Where an operator returns whole texts or token ids, its query reports digests of
 runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curblake.llm.licenses import scan_licenses
 from curblake.llm.line_dedup import delete_repeated_runs
+from curblake.llm.main_text import extract_main_text
 from curblake.llm.packing import pack_documents
+from curblake.llm.pii import find_personal_data, fit_on_corpus
+from curblake.llm.pii_patterns import BASE_KINDS
 from curblake.llm.quality import judge_quality
+from curblake.llm.search import is_finite_vector, top_inner_products
 from curblake.llm.sentence_pieces import decode_pieces, encode_pieces
 from curblake.llm.simhash import near_duplicate_groups
 from curblake.llm.token_store import read_token_store, write_token_store
@@ -20,6 +25,10 @@ PIECE_MODEL = "piece_bpe_32k.model"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 
+QUERY_EVERY = 50
+NEIGHBOURS = 5
+QUANTISATION_STEPS = 256
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet``."""
@@ -36,6 +45,45 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return delete_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest quantised inner product."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * QUANTISATION_STEPS))
+    finite = read_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
+    vectors = finite.select("vec_id", steps.alias("embedding"))
+    return top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states, and the sentences that show them."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licenses", "license_category", "license_sentences")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, data_dir, "documents")
+    base = F.filter("spans", lambda span: span.base)
+    return find_personal_data(docs, fit_on_corpus(docs)).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
     model = tokenizer_file(PIECE_MODEL)
