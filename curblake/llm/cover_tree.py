@@ -6,7 +6,8 @@ and a data node with centre ``r`` and radius ``b``, no pair of their points scor
 
     q . r + a |r| + b |q| + a b.
 
-The pair of nodes is pruned if that is below the worst k-th score among the node's queries.
+The pair of nodes is pruned if that is below the worst k-th score among the node's queries. In a
+leaf of queries, each is then taken as a node of radius zero.
 """
 
 import numpy as np
@@ -95,9 +96,9 @@ class DualTreeSearch:
         pending = [(0, np.array([0]), -np.inf)]
         while pending:
             group, nodes, floor = pending.pop()
-            nodes, bounds, floor = self._descend(group, nodes, floor)
+            nodes, floor = self._descend(group, nodes, floor)
             if queries.is_leaf[group]:
-                self._scan(group, nodes, bounds)
+                self._scan(group, nodes)
             pending += [(child, nodes, floor) for child in queries.children(np.array([group]))]
 
     def matches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,7 +110,7 @@ class DualTreeSearch:
         """Prune data nodes against a query node, opening those that are wider than it.
 
         ``floor`` is a score that every query of the group is known to reach ``k`` times. Returns
-        the surviving nodes, their bounds and the raised floor.
+        the surviving nodes and the raised floor.
         """
         queries, data = self._queries, self._data
         radius, norm = queries.radius[group], queries.norm[group]
@@ -126,19 +127,21 @@ class DualTreeSearch:
             kept.append(nodes[~opened])
             kept_bounds.append(bounds[~opened])
             nodes = data.children(nodes[opened])
-        nodes, bounds = np.concatenate(kept), np.concatenate(kept_bounds)
-        return nodes[bounds >= floor], bounds[bounds >= floor], floor
+        return np.concatenate(kept)[np.concatenate(kept_bounds) >= floor], floor
 
-    def _scan(self, group: int, leaves: np.ndarray, bounds: np.ndarray) -> None:
+    def _scan(self, group: int, leaves: np.ndarray) -> None:
         """Score a query leaf against data leaves, the most promising first, until none can matter."""
         data, rows = self._data, slice(self._queries.start[group], self._queries.end[group])
-        order = np.argsort(-bounds)
+        points = self._queries.points[rows].astype(np.float64)
+        reach = data.radius[leaves] + _ROUNDING * (data.norm[leaves] + data.radius[leaves])
+        bounds = data.centre[leaves] @ points.T + np.outer(reach, np.linalg.norm(points, axis=1))
+        order = np.argsort(-(bounds - bounds.max(axis=0)).max(axis=1))
         leaves, bounds = leaves[order], bounds[order]
         slab = LEAF_SIZE
         while len(leaves):
             count = 1 + np.searchsorted(np.cumsum(data.end[leaves] - data.start[leaves]), slab)
             self._offer(rows, data.members(leaves[:count]))
-            hopeful = bounds[count:] >= self._scores[rows, -1].min()
+            hopeful = (bounds[count:] >= self._scores[rows, -1]).any(axis=1)
             leaves, bounds = leaves[count:][hopeful], bounds[count:][hopeful]
             slab = min(4 * slab, _SLAB_POINTS)
 

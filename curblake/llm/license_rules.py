@@ -22,6 +22,10 @@ CATEGORIES = (
 # Every sentence below contains one of these, so other text needs no closer look.
 CUES = (
     "licen",
+    "under",
+    "subject",
+    "governed",
+    "covered",
     "copyright",
     "reserv",
     "réserv",
