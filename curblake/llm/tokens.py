@@ -4,6 +4,7 @@ Ids take two bytes where the vocabulary allows it, which halves what is shuffled
 """
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -19,8 +20,12 @@ from curblake.llm.chunk_table import ChunkTable
 from curblake.llm.documents import text_or_empty
 from curblake.llm.udfs import per_value
 
-# A vocabulary that encodes this text as it encodes its words drops white space.
-_SPACING_PROBE = b" Of the  end,\nit's\t12 34\r\n\x0b\x0c(so) . "
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = '.,:;!?)"#$%&*'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]*+)([{_MARKS}]*+)")
+
+# A shortcut is taken only with a vocabulary that gives this text the same ids either way.
+_PROBE = f" Of the  END,\nit's\t12 34\r\n\x0b\x0c(so) . McÉtre {_LETTERS} word{' word'.join(_MARKS)} "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -66,12 +71,40 @@ class Vocabulary:
             ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
             return pack_ids(ids, self.id_bytes)
 
-        words = ChunkTable(segment)
-        if words.join(_SPACING_PROBE.split()) == segment(_SPACING_PROBE):
-            return lambda text: words.join(text.split()) + end
+        probe = _PROBE.encode()
+        for segment_word in (*_plain_word_shortcut(tokenizer, segment, self.id_bytes), segment):
+            words = ChunkTable(segment_word)
+            if words.join(probe.split()) == segment(probe):
+                return lambda text: words.join(text.split()) + end
         return lambda text: segment(text) + end
 
 
+def _plain_word_shortcut(
+    tokenizer: Tokenizer, segment: Callable[[bytes], bytes], id_bytes: int
+) -> list[Callable[[bytes], bytes]]:
+    """A quicker ``segment`` for one word, unless an added token could occur in a plain word.
+
+    Normalising and splitting a word takes five times as long as merging its pieces. So the
+    tokenizer is asked once how it spells each Latin letter, and runs of those go straight to its
+    model. Any other word takes the whole way.
+    """
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not tokenizer.pre_tokenizer or any(_PLAIN_WORD.fullmatch(token.content) for token in added):
+        return []
+    normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    spelling = ["".join(part for part, _ in split(normalise(chr(code)))) for code in range(256)]
+    runs = ChunkTable(lambda run: pack_ids([token.id for token in merge(run)], id_bytes))
+    marks = ChunkTable(lambda run: segment(run.encode()))
+
+    def segment_word(word: bytes) -> bytes:
+        if plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
+            return runs[plain[1].translate(spelling)] + marks[plain[2]]
+        return segment(word)
+
+    return [segment_word]
+
+
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row's ``doc_id``, packed ``ids`` and ``n_tokens``. An empty text has only the end id."""
     encode = per_value(docs.sparkSession, vocabulary.encoder, "binary")
