@@ -41,6 +41,9 @@ def delete_repeated_runs(
     """
     if min_lines < 1 or min_chars < 1:
         raise ValueError("A run needs at least one line and one character.")
+    if min_lines == 1:
+        # This deletes the same lines, and runs of two also take the blank lines between them.
+        min_lines, min_chars = 2, 1
     with temporary_scratch(docs.sparkSession) as scratch:
         hashed = docs.select(document_key().alias("key"), _hashed_lines().alias("lines"))
         positions = scratch.materialize(_winnow(scratch.materialize(hashed), min_lines, min_chars))
