@@ -23,6 +23,7 @@ _TAG = "~"
 
 # A string token. It may lack its closing quote, or a cut-off text would be searched over and over.
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d.eE+-]++)'
 _PLAIN_PAIR = r'"\w+": ?(?:-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|"[\w.-]*")'
 _PLAIN_OBJECT = rf"\A\{{(?:{_PLAIN_PAIR}(?:, ?{_PLAIN_PAIR})*+)?\}}\z"
 
@@ -76,18 +77,21 @@ def members(document: Column, keys: Sequence[str]) -> Column:
 
 
 def parsed_members(document: Column, keys: Sequence[str]) -> Column:
-    """Like :func:`members`, but always by the parser."""
+    """Like :func:`members`, but always by the parser. Numbers keep every digit, at any depth."""
 
     def with_quotes(read: Column) -> Column:
         def member(key: str) -> Column:
             text, is_string = read["texts"][key], read["tagged"][_TAG + key].startswith(_TAG)
-            return F.when(is_string, F.to_json(text.cast("variant"))).otherwise(text).alias(key)
+            with_numbers = F.regexp_replace(text, f'"?{_END_MARK}([^"]*+)"?', "$1")
+            return F.when(is_string, F.to_json(text.cast("variant"))).otherwise(with_numbers).alias(key)
 
-        return F.when(read["texts"].isNotNull(), F.struct(*map(member, keys)))
+        return F.when(read["tagged"].isNotNull(), F.struct(*map(member, keys)))
 
     # Read as text, a string has lost its quotes. So a copy is read in which all strings are tagged.
     tagged_copy = F.regexp_replace(document, _STRING, f'"{_TAG}$1')
-    texts = parse_object(document, keys).alias("texts")
+    # The parser would pass numbers through doubles, so they are read as marked strings.
+    numbers_as_text = F.regexp_replace(document, _NEXT_NUMBER, f'$1"{_END_MARK}$2"')
+    texts = parse_object(numbers_as_text, keys).alias("texts")
     tagged = parse_object(tagged_copy, [_TAG + key for key in keys]).alias("tagged")
     return _using(F.struct(texts, tagged), with_quotes)
 

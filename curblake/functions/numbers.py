@@ -9,6 +9,8 @@ from curblake.functions.columns import column
 
 # Up to this size a double can tell one cent from the next.
 _LARGEST_CENT_AMOUNT = 1e13
+# From this size on, a few amounts could overflow a sum of decimals.
+_OUTSIZED = 1e26
 
 
 def finite(number: Column | str) -> Column:
@@ -24,11 +26,16 @@ def sum_or_zero(number: Column | str) -> Column:
 def in_cents(amount: Column | str) -> Column:
     """An amount as a decimal rounded to cents, halves away from zero, for exact control totals.
 
-    Non-finite amounts give null, as do those of over 26 digits, which no sum could hold.
+    Non-finite amounts give null, as do the :func:`outsized` ones, which must be added separately.
     """
     return column(amount).try_cast("decimal(28,2)")
 
 
+def outsized(amount: Column | str) -> Column:
+    """A finite amount that is too large for :func:`in_cents`, and so corrupt; else null."""
+    return F.when(F.abs(amount) >= _OUTSIZED, finite(amount))
+
+
 def money_sum(amount: Column | str) -> Column:
     """The unrounded sum of finite amounts; null if there are none.
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curblake.functions.numbers import finite
-from curblake.functions.times import MINUTE, seconds_between
-from curblake.operators.trips import DROPOFF, PICKUP
+from curblake.functions.times import MINUTE, in_year, seconds_between
+from curblake.operators.trips import DROPOFF, PICKUP, SOURCE_YEAR
 from curblake.sources.scratch import materialize
 
 SUSPICIOUS_SCORE = 6.0
@@ -22,8 +22,14 @@ _LEAST_SPREAD = 0.05
 _NORMAL_RANGE = 3.0
 
 
-def anomaly_signals(trips: DataFrame, facts: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Per trip record, logarithms of ratios that are steady on honest trips; null if unknown."""
+def anomaly_signals(
+    trips: DataFrame, facts: DataFrame, tracks: DataFrame, year: int = SOURCE_YEAR
+) -> DataFrame:
+    """Per trip record, signals that are steady on honest trips.
+
+    Four are logarithms of ratios, null if unknown. ``missing_readings`` counts what the meter failed
+    to record, and ``bad_clock`` is 1 for a trip outside ``year`` or one that takes no time.
+    """
     miles, amount = finite("trip_distance"), finite("total_amount")
     minutes = seconds_between(PICKUP, DROPOFF) / MINUTE
     track = F.when(F.col("fix_count") > 1, F.col("track_miles"))
@@ -33,12 +39,17 @@ def anomaly_signals(trips: DataFrame, facts: DataFrame, tracks: DataFrame) -> Da
         "track_to_meter": (track, miles),
         "paid_to_booked": (F.col("paid"), amount),
     }
+    readings = (miles, amount, F.col(PICKUP), F.col(DROPOFF))
+    missing = reduce(add, (reading.isNull().cast("double") for reading in readings))
+    bad_clock = F.when(~in_year(PICKUP, year) | (minutes <= 0), 1.0).otherwise(0.0)
     return (
         trips.join(facts.select("trip_id", F.col("total_amount").alias("paid")), "trip_id", "left")
         .join(tracks, "trip_id", "left")
         .select(
             "trip_id",
             *((_size(top) - _size(bottom)).alias(name) for name, (top, bottom) in ratios.items()),
+            missing.alias("missing_readings"),
+            bad_clock.alias("bad_clock"),
         )
     )
 

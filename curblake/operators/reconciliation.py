@@ -1,31 +1,37 @@
 """Control totals, and checks that the lake holds the trips and revenue of its source.
 
-Amounts are rounded to cents and added as decimals, so a drift is never floating-point noise. Every
-check returns its verdict as a column, also when it fails. The two sides of a comparison are
-stacked and aggregated rather than joined, which takes one shuffle and is safe for hot keys.
+Amounts are rounded to cents and added as decimals, so a drift is never floating-point noise. Those
+too large for a decimal are carried beside them, as ``outsized_revenue``. Every check returns its
+verdict as a column, also when it fails. The two sides of a comparison are stacked and aggregated
+rather than joined, which takes one shuffle and is safe for hot keys.
 """
 
 from collections.abc import Sequence
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curblake import schemas
 from curblake.event_types import COMPLETED, PAID
 from curblake.functions.columns import verdict
-from curblake.functions.numbers import in_cents, sum_or_zero
+from curblake.functions.numbers import in_cents, outsized, sum_or_zero
 from curblake.functions.times import day_of
 from curblake.operators.expansion import TIMETABLE, milestone_events
 from curblake.operators.payloads import with_amounts
 
 # Revenue reconciles if it is off by less than this.
-REVENUE_TOLERANCE = Decimal("0.01")
+REVENUE_TOLERANCE = 0.01
+
+
+def whole_revenue(cents: str = "total_revenue", rest: str = "outsized_revenue") -> Column:
+    """Both parts of the revenue in control totals as one double."""
+    return F.col(cents).cast("double") + F.coalesce(rest, F.lit(0.0))
 
 
 def trip_totals(trips: DataFrame) -> DataFrame:
     """The control totals of a table with one row per trip: source records or gold facts."""
-    return trips.agg(F.count("*").alias("total_trips"), _revenue().alias("total_revenue"))
+    return trips.agg(F.count("*").alias("total_trips"), *_revenue())
 
 
 def event_totals(events: DataFrame) -> DataFrame:
@@ -35,9 +41,8 @@ def event_totals(events: DataFrame) -> DataFrame:
 
 def daily_totals(daily: DataFrame) -> DataFrame:
     """The control totals of the gold daily table, whose sums are first freed of float noise."""
-    return daily.withColumn("total_revenue", F.round("total_revenue", 6)).agg(
-        sum_or_zero("total_trips").alias("total_trips"),
-        _revenue("total_revenue").alias("total_revenue"),
+    return daily.withColumn("day_revenue", F.round("total_revenue", 6)).agg(
+        sum_or_zero("total_trips").alias("total_trips"), *_revenue("day_revenue")
     )
 
 
@@ -51,12 +56,12 @@ def reconcile(
 
     def labelled(totals: DataFrame, side: str) -> DataFrame:
         names = {"total_trips": f"{side}_trips", "total_revenue": f"{side}_revenue"}
-        return totals.withColumnsRenamed(names)
+        return totals.withColumnsRenamed({**names, "outsized_revenue": f"{side}_outsized"})
 
     both = labelled(source, "source").unionByName(labelled(lake, layer), allowMissingColumns=True)
     figures = [name for name in both.columns if name not in keys]
     trip_drift = F.col("source_trips") - F.col(f"{layer}_trips")
-    revenue_drift = F.col("source_revenue") - F.col(f"{layer}_revenue")
+    revenue_drift = _difference("source", layer)
     return (
         both.groupBy(*keys)
         .agg(*(sum_or_zero(name).alias(name) for name in figures))
@@ -65,9 +70,9 @@ def reconcile(
             "source_trips",
             f"{layer}_trips",
             trip_drift.alias("trip_drift"),
-            F.col("source_revenue").cast("double"),
-            F.col(f"{layer}_revenue").cast("double"),
-            revenue_drift.cast("double").alias("revenue_drift"),
+            _revenue_of("source").alias("source_revenue"),
+            _revenue_of(layer).alias(f"{layer}_revenue"),
+            revenue_drift.alias("revenue_drift"),
             verdict((trip_drift == 0) & (F.abs(revenue_drift) < REVENUE_TOLERANCE)).alias("status"),
         )
     )
@@ -91,7 +96,7 @@ def reconcile_trips(trips: DataFrame, silver: DataFrame) -> DataFrame:
         "trip_id", F.lit(True).alias("booked"), F.col("total_amount").alias("booked_amount")
     )
     settled = _settlements(silver).select("trip_id", "event_type", "total_amount")
-    difference = F.abs(F.col("source_amount") - F.col("lake_amount"))
+    difference = F.abs(_difference("source", "lake"))
     problem = (
         F.when(F.col("bookings") == 0, "not_in_source")
         .when(F.col("completions") == 0, "missing_completion")
@@ -105,16 +110,16 @@ def reconcile_trips(trips: DataFrame, silver: DataFrame) -> DataFrame:
             F.count("booked").alias("bookings"),
             F.count_if(F.col("event_type") == COMPLETED).alias("completions"),
             F.count_if(F.col("event_type") == PAID).alias("payments"),
-            _revenue("booked_amount").alias("source_amount"),
-            _revenue().alias("lake_amount"),
+            *_revenue("booked_amount", "source_revenue", "source_outsized"),
+            *_revenue("total_amount", "lake_revenue", "lake_outsized"),
         )
         .select(
             "trip_id",
             problem.alias("problem"),
             "completions",
             "payments",
-            F.col("source_amount").cast("double"),
-            F.col("lake_amount").cast("double"),
+            _revenue_of("source").alias("source_amount"),
+            _revenue_of("lake").alias("lake_amount"),
         )
         .where(F.col("problem").isNotNull())
     )
@@ -131,7 +136,7 @@ def layer_totals(bronze: DataFrame, silver: DataFrame, facts: DataFrame) -> Data
     layers = {
         "bronze": with_amounts(bronze).agg(rows, *_event_totals()),
         "silver": days.agg(*sums.values()),
-        "gold_daily": days.agg(rows, sums["total_trips"], sums["total_revenue"]),
+        "gold_daily": days.agg(rows, *(sums[name] for name in schemas.MANIFEST.names)),
         "gold_fact": trip_totals(facts).withColumn("row_count", F.col("total_trips")),
     }
     labelled = (
@@ -139,7 +144,7 @@ def layer_totals(bronze: DataFrame, silver: DataFrame, facts: DataFrame) -> Data
             F.lit(layer).alias("layer"),
             "row_count",
             "total_trips",
-            F.col("total_revenue").cast("double"),
+            whole_revenue().alias("total_revenue"),
         )
         for layer, totals in layers.items()
     )
@@ -159,12 +164,21 @@ def _settlements(events: DataFrame) -> DataFrame:
     return with_amounts(events.where(F.col("event_type").isin(COMPLETED, PAID)))
 
 
-def _revenue(amount: str = "total_amount") -> Column:
-    return sum_or_zero(in_cents(amount))
+def _revenue(
+    amount: str = "total_amount", cents: str = "total_revenue", rest: str = "outsized_revenue"
+) -> list[Column]:
+    return [sum_or_zero(in_cents(amount)).alias(cents), sum_or_zero(outsized(amount)).alias(rest)]
+
+
+def _revenue_of(side: str) -> Column:
+    return whole_revenue(f"{side}_revenue", f"{side}_outsized")
+
+
+def _difference(left: str, right: str) -> Column:
+    """One side's revenue less the other's, part by part, so that no cent is rounded away."""
+    cents, rest = (F.col(f"{left}_{n}") - F.col(f"{right}_{n}") for n in ("revenue", "outsized"))
+    return cents.cast("double") + rest
 
 
 def _event_totals() -> list[Column]:
-    return [
-        F.count_if(F.col("event_type") == COMPLETED).alias("total_trips"),
-        _revenue().alias("total_revenue"),
-    ]
+    return [F.count_if(F.col("event_type") == COMPLETED).alias("total_trips"), *_revenue()]

@@ -17,6 +17,7 @@ from curblake.operators.gold import fact_trips
 from curblake.operators.tracks import track_lengths
 from curblake.operators.trips import PICKUP
 from curblake.queries.common import events, trips_of_year, zones
+from curblake.sources.inputs import read_input
 from curblake.sources.scratch import materialize, scratch_path
 
 HELD_OUT_FROM = "2024-03-01"
@@ -66,7 +67,7 @@ def trip_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every trip by how unusual it is, to find meter faults and fraud."""
     silver = events(spark, data_dir, (PING, COMPLETED, PAID))
     silver = materialize(silver.select(schemas.EVENTS.names))
-    trips = trips_of_year(spark, data_dir)
+    trips = read_input(spark, data_dir, "trip_records")
     signals = anomalies.anomaly_signals(trips, fact_trips(silver), track_lengths(silver))
     return anomalies.score_anomalies(signals)
 

@@ -1,10 +1,9 @@
 """Queries on the source's trip records, before anything enters the lake."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curblake.operators.expansion import milestone_events, trip_ticks
-from curblake.operators.reconciliation import trip_totals
+from curblake.operators.reconciliation import trip_totals, whole_revenue
 from curblake.operators.trips import (
     PICKUP,
     assign_drivers,
@@ -22,8 +21,7 @@ def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the trip count and revenue that the lake must reproduce, and read them back."""
     path = scratch_path(spark, "manifest")
     write_manifest(trip_totals(trips_of_year(spark, data_dir)), path)
-    revenue = F.col("total_revenue").cast("double")
-    return read_manifest(spark, path).withColumn("total_revenue", revenue)
+    return read_manifest(spark, path).select("total_trips", whole_revenue().alias("total_revenue"))
 
 
 def source_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:

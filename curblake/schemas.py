@@ -35,7 +35,7 @@ TRIPS = schema(
 ZONES = schema(locationid=LONG, borough=TEXT, zone_name=TEXT, service_zone=TEXT)
 DRIVERS = schema(driver_id=TEXT, fleet=TEXT)
 LISTING = schema(file_path=TEXT, size_bytes=LONG, modified_at=TIME)
-MANIFEST = schema(total_trips=LONG, total_revenue=T.DecimalType(38, 2))
+MANIFEST = schema(total_trips=LONG, total_revenue=T.DecimalType(38, 2), outsized_revenue=DOUBLE)
 
 EVENTS = schema(event_id=TEXT, trip_id=TEXT, event_type=TEXT, event_timestamp=TIME, payload=TEXT)
 PAYLOAD = schema(

@@ -191,6 +191,15 @@ def test_known_faults_are_suspicious_and_most_trips_are_not(spark, sample_dir):
     assert scores.suspicious[duck(sample_dir, faults)["trip_id"].to_pylist()].mean() > 0.9
     assert scores.suspicious.mean() < 0.08
 
+    broken = """
+        SELECT trip_id, coalesce(isfinite(total_amount + trip_distance)
+                                 AND year(tpep_pickup_datetime) = 2024
+                                 AND tpep_dropoff_datetime > tpep_pickup_datetime, false) AS is_sound
+        FROM trip_records"""
+    records = duck(sample_dir, broken).to_pandas().set_index("trip_id")
+    assert sorted(scores.index) == sorted(records.index) and not records.is_sound.all()
+    assert scores.suspicious[records.index[~records.is_sound]].all()
+
 
 def test_models_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir):
     def check(query):

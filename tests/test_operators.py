@@ -231,3 +231,14 @@ def test_gold_is_the_same_to_the_last_digit_under_any_order_and_partitioning(spa
     shuffled = bronze.unionByName(bronze).repartition(7, F.hash("payload", "ingest_timestamp"))
     for build in (daily_metrics, fact_trips):
         assert rows_of(build(to_silver(shuffled))) == rows_of(build(to_silver(bronze)))
+
+
+def test_an_amount_too_large_for_a_decimal_is_not_skipped(spark):
+    trips = frame(spark, schemas.TRIPS, [trip("t1", total_amount=5.0)])
+    paid = [delivery(f"p{n}", kind=PAID, total_amount=n) for n in (5.0, 1e26)]
+    events = bronze_of(spark, delivery("c", kind=COMPLETED), *paid)
+    totals = reconciliation.trip_totals(trips), reconciliation.event_totals(events)
+    figures = rows_of(reconciliation.reconcile(*totals), "silver_revenue", "revenue_drift", "status")
+    assert figures == [(1e26, -1e26, "FAIL")]
+    problems = rows_of(reconciliation.reconcile_trips(trips, events), "problem", "lake_amount")
+    assert problems == [("amount_differs", 1e26)]
