@@ -171,8 +171,5 @@ def _with_setbacks(events: DataFrame, group: Sequence[str], carried: Sequence[st
     """
     kept, times = [*group, *carried], ["ingest_timestamp", "event_timestamp"]
     narrow = events.select(*kept, *times, F.hash("event_id").alias("spread"))
-    by_arrival = Ordered(
-        narrow, group, [*times, "spread"], lambda rows: rows.select(*kept, "event_timestamp")
-    )
-    marked = by_arrival.running_max("event_timestamp", "high_mark")
+    marked = Ordered(narrow, group, [*times, "spread"]).running_max("event_timestamp", "high_mark")
     return marked.withColumn("setback_seconds", seconds_between("event_timestamp", "high_mark"))

@@ -79,8 +79,8 @@ def with_delivery_positions(copies: DataFrame, seed: int = DRAW_SEED) -> DataFra
     """Add ``delivery_position``: a scrambled order of each arrival day's replayed events."""
     identity = ["event_id", "copy_number"]
     keyed = copies.withColumn("_key", scramble_key(*identity, seed=seed))
-    scrambled = Ordered(keyed, ["ingest_date"], ["_key", *identity], lambda rows: rows.drop("_key"))
-    return scrambled.numbered("delivery_position")
+    scrambled = Ordered(keyed, ["ingest_date"], ["_key", *identity])
+    return scrambled.numbered("delivery_position").drop("_key")
 
 
 def disturb(events: DataFrame, seed: int = DRAW_SEED) -> DataFrame:

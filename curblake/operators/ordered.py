@@ -1,9 +1,9 @@
 """Running values over ordered groups of any size.
 
 A plain window sorts each group in one task, which fails for a stuck terminal, a busy day or a
-whole table. Here the rows are cut into consecutive chunks of about equal size, wherever their
-groups begin and end. Each chunk is scanned by itself, and a group that crosses chunks is handed a
-summary of its earlier ones.
+whole table. Here a sample shows where the large groups can be cut into even chunks; the others stay
+whole. A small aggregate gives each chunk a summary of the chunks before it, and one window over
+group and chunk does the rest, so the rows are shuffled once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,32 +16,31 @@ from curblake.functions.columns import join_null_safe
 from curblake.session import shuffle_partitions
 from curblake.sources.scratch import materialize
 
+_SAMPLES_PER_CHUNK = 32
+
 
 class Ordered:
-    """The rows of each ``group`` in ``order``, sorted and stored in chunks when this is made.
+    """The rows of each ``group`` in ``order``. They are stored, unsorted, when this is made.
 
     Rows that are equal in ``group`` and ``order`` stay in one chunk, so ``order`` should end in
-    something that tells rows apart. ``keep`` picks or computes, row by row, the columns that are
-    still needed once the order is fixed.
+    something that tells rows apart.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        group: Sequence[str],
-        order: Sequence[Column | str],
-        keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ):
-        in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-        place = {"_chunk": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-        # Range bounds come from a sample, so the chunks are stored before they are used twice.
-        self._chunks = materialize(keep(in_order).withColumns(place))
-        self._group = list(group)
-
-    @property
-    def rows(self) -> DataFrame:
-        """The stored rows, which are cheap to read again."""
-        return self._chunks.drop("_chunk", "_row")
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]):
+        # The stored constant gives even a table without groups a key to join on.
+        stored = materialize(rows.withColumn("_table", F.lit(0)))
+        self.rows = stored.drop("_table")
+        self._tasks = shuffle_partitions(rows.sparkSession)
+        self._order = F.struct(*order)
+        keyed = stored.withColumn("_group", F.struct("_table", *group))
+
+        # There are about as many cuts as tasks. A row's chunk is found among them by bisection.
+        chunked = keyed.join(F.broadcast(self._cuts(keyed)), "_group", "left")
+        chunked, chunk = chunked.withColumn("_chunk", F.lit(0)), F.col("_chunk")
+        for bit in reversed(range(self._tasks.bit_length())):
+            is_beyond = F.get("_cuts", chunk + (2**bit - 1)) < self._order
+            chunked = chunked.withColumn("_chunk", F.when(is_beyond, chunk + 2**bit).otherwise(chunk))
+        self._chunks = chunked.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")
 
     def numbered(self, name: str) -> DataFrame:
         """Add ``name``: each row's position in its group, from 1 and without gaps."""
@@ -59,10 +58,18 @@ class Ordered:
     def with_previous(self, value: str, name: str) -> DataFrame:
         """Add ``name``: the last ``value`` before each row that is not null, if there is one."""
         last_known = partial(F.last, ignorenulls=True)
-        last_of_chunk = F.max_by(value, F.when(F.isnotnull(value), F.col("_row")))
+        last_of_chunk = F.max_by(value, F.when(F.isnotnull(value), self._order))
         previous = F.coalesce("_within", "_earlier").alias(name)
         return self._scan(last_known, value, last_of_chunk, previous, up_to=-1)
 
+    def _cuts(self, keyed: DataFrame) -> DataFrame:
+        """For each group that is larger than a task's share, the sorted places at which it is cut."""
+        share = min(1.0, self._tasks * _SAMPLES_PER_CHUNK / max(keyed.count(), 1))
+        sample = keyed.sample(share, seed=0).select("_group", self._order.alias("cut"))
+        place = F.row_number().over(Window.partitionBy("_group").orderBy("cut"))
+        cuts = sample.withColumn("place", place).where(F.col("place") % _SAMPLES_PER_CHUNK == 0)
+        return materialize(cuts.groupBy("_group").agg(F.sort_array(F.collect_list("cut")).alias("_cuts")))
+
     def _scan(
         self,
         combine: Callable[[Column | str], Column],
@@ -76,22 +83,20 @@ class Ordered:
         ``_within`` combines the group's values in the row's own chunk, and ``_earlier`` combines
         the group's ``summary`` of each chunk before it.
         """
-        piece, start = [*self._group, "_chunk"], Window.unboundedPreceding
-        earlier_chunks = Window.partitionBy(self._group).orderBy("_chunk").rowsBetween(start, -1)
+        piece, start = ["_group", "_chunk"], Window.unboundedPreceding
+        earlier_chunks = Window.partitionBy("_group").orderBy("_chunk").rowsBetween(start, -1)
         handed_on = (
-            self._chunks.groupBy(piece)
+            self._chunks.where("_is_cut")
+            .groupBy(piece)
             .agg(summary.alias("_summary"))
             .select(*piece, combine("_summary").over(earlier_chunks).alias("_earlier"))
-            .where(F.isnotnull("_earlier"))
-        )
-        own_chunk = Window.partitionBy(piece).orderBy("_row").rowsBetween(start, up_to)
-        tasks = shuffle_partitions(self._chunks.sparkSession)
-        scanned = self._chunks.repartitionById(tasks, "_chunk").withColumn(
-            "_within", combine(value).over(own_chunk)
         )
-        # Only the first group of a chunk can have begun earlier: at most one row per chunk is sent.
-        joined = join_null_safe(scanned, F.broadcast(handed_on), piece, "left")
-        return joined.select(*self.rows.columns, result)
+        # The chunks of a group go to consecutive tasks, where hashing would pile some of them up.
+        task = F.pmod(F.xxhash64("_group") % self._tasks + F.col("_chunk"), F.lit(self._tasks))
+        dealt = self._chunks.withColumn("_task", task.cast("int")).repartitionById(self._tasks, "_task")
+        own_chunk = Window.partitionBy("_task", *piece).orderBy(self._order).rowsBetween(start, up_to)
+        scanned = dealt.withColumn("_within", combine(value).over(own_chunk))
+        return scanned.join(F.broadcast(handed_on), piece, "left").select(*self.rows.columns, result)
 
 
 def exact_percentiles(

@@ -36,17 +36,15 @@ def positions(silver: DataFrame) -> DataFrame:
 
 def track_lengths(silver: DataFrame) -> DataFrame:
     """Per trip, the length of the line through its pings in time order, and its metered miles."""
-
-    def readings(events: DataFrame) -> DataFrame:
-        read = with_payload(events, {"lat": PING, "lon": PING, "trip_distance": COMPLETED})
-        return read.select("trip_id", _position(), "trip_distance")
-
     event_type = F.col("event_type")
     dated_ping = (event_type == PING) & F.isnotnull("event_timestamp")
     events = silver.where(dated_ping | (event_type == COMPLETED))
+    order = ["event_timestamp", "event_id"]
+    read = with_payload(events, {"lat": PING, "lon": PING, "trip_distance": COMPLETED})
+    readings = read.select("trip_id", *order, _position(), "trip_distance")
     ends = [F.col(f"{end}.{axis}") for end in ("previous", "position") for axis in ("lat", "lon")]
     return (
-        Ordered(events, ["trip_id"], ["event_timestamp", "event_id"], readings)
+        Ordered(readings, ["trip_id"], order)
         .with_previous("position", "previous")
         .withColumn("miles", F.coalesce(great_circle_miles(*ends), F.lit(0.0)))
         .groupBy("trip_id")
@@ -64,25 +62,27 @@ def ping_coverage(trips: DataFrame, silver: DataFrame) -> DataFrame:
     """Per source trip, the minutes of its ride that have a ping, and its longest silence.
 
     A clock minute overlaps at most two minutes of a ride, and its first and last ping cover
-    whichever of them any of its pings do. Only those two go on to the join, so a flooding terminal
-    brings no more rows there than two for each minute of the calendar.
+    whichever of them any of its pings do. Only those two go on to the join, which drops all outside
+    the ride, so a flooding terminal brings no more rows to the window than two per minute ridden.
     """
     time, minute, expected = F.col("event_timestamp"), F.col("minute"), F.col("expected_minutes")
     pings = (
         silver.where((F.col("event_type") == PING) & time.isNotNull())
         .groupBy("trip_id", floor_time(time, MINUTE))
         .agg(F.array(F.min(time), F.max(time)).alias("ends"))
-        .select("trip_id", F.explode(F.array_distinct("ends")).alias("event_timestamp"))
+        .select("trip_id", F.explode(F.array_distinct("ends")))
+        .toDF("pinging_trip", "event_timestamp")
     )
     rides = trips.select("trip_id", PICKUP, tick_count().alias("expected_minutes"))
     offset = F.floor(whole_seconds_between(PICKUP, time) / MINUTE)
+    during = [F.col("trip_id") == F.col("pinging_trip"), time >= F.col(PICKUP), offset < expected]
     in_order = Window.partitionBy("trip_id").orderBy(minute)
     previous = F.coalesce(F.lag(minute).over(in_order), F.lit(-1))
     final_gap = expected - 1 - F.coalesce(F.max(minute), F.lit(-1))
     return (
         rides.where(expected > 0)
-        .join(pings, "trip_id", "left")
-        .withColumn("minute", F.when((time >= F.col(PICKUP)) & (offset < expected), offset))
+        .join(pings, during, "left")
+        .withColumn("minute", offset)
         .withColumn("stride", minute - previous)
         .groupBy("trip_id", expected)
         .agg(

@@ -44,10 +44,8 @@ def test_values_carry_over_from_chunk_to_chunk(rows, scan, expected):
 
 
 def test_the_previous_value_is_found_across_chunks_that_have_none(rows):
-    def thinned(rows):
-        return rows.select("n", F.when(F.col("n").isin(5, 2_000), F.col("n")).alias("x"))
-
-    scanned = Ordered(rows, [], ["n"], thinned).with_previous("x", "previous")
+    thinned = rows.select("n", F.when(F.col("n").isin(5, 2_000), F.col("n")).alias("x"))
+    scanned = Ordered(thinned, [], ["n"]).with_previous("x", "previous")
     expected = [None] * 6 + [5] * 1_995 + [2_000] * 999
     assert [row[1] for row in rows_of(scanned, "n", "previous")] == expected
 

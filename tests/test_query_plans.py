@@ -5,7 +5,7 @@ import re
 import pytest
 
 from curblake.plans.silver import build_silver
-from curblake.queries import common, reports, source
+from curblake.queries import arrivals, common, fleet, ingest, reports, source
 from tests.support import plan_of
 
 
@@ -31,6 +31,25 @@ def test_each_gold_table_takes_one_shuffle_after_deduplication(verbose, sample_d
     assert shuffle_keys(common.daily(verbose, sample_dir)) == ["event_date", "event_id"]
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        arrivals.watermark_loss_report,
+        arrivals.out_of_order_arrivals,
+        fleet.trip_track_distance,
+        ingest.replay_and_scramble,
+    ],
+)
+def test_ordered_scans_shuffle_the_deduplicated_rows_once(verbose, sample_dir, query):
+    below = re.findall(r"- Exchange .*\n(.*)", plan_of(query(verbose, sample_dir)))
+    assert len([step for step in below if "partial_" not in step]) == 1
+
+
+def test_pings_outside_a_ride_are_dropped_in_the_join(verbose, sample_dir):
+    plan = plan_of(fleet.ping_gap_report(verbose, sample_dir))
+    assert re.search(r"Join .*LeftOuter.*>= tpep_pickup_datetime.*< expected_minutes", plan)
+
+
 def test_a_report_that_needs_no_payload_reads_none(verbose, sample_dir):
     assert "payload" not in plan_of(reports.peak_hours(verbose, sample_dir))
 
