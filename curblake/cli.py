@@ -10,11 +10,13 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curblake import schemas
+from curblake.functions.columns import one_row
 from curblake.operators.arrivals import delay_histogram
 from curblake.operators.landing import require_events
 from curblake.operators.storage import TEST_DATE, audit_file_sizes
@@ -23,17 +25,19 @@ from curblake.plans import builds, checks, compaction
 from curblake.plans.bronze import land_disturbed, load_bronze
 from curblake.plans.gold import build_gold, gold_views, read_dashboard
 from curblake.plans.lake import SILVER_ORDER, Lake
+from curblake.plans.queue_folder import land_folder
+from curblake.plans.rollback import withdraw_ingest_day
 from curblake.plans.silver import build_silver, load_ingest_days, repair_silver
 from curblake.queries.catalog import all_queries
 from curblake.session import build_session, local_session
-from curblake.sources import table
 from curblake.sources.inputs import stream_files
 from curblake.sources.landed import read_landed_files
 from curblake.sources.queue import export_queue, scan_queue_files
 from curblake.sources.scratch import materialize
+from curblake.sources.table import Table
 from curblake.sources.trips import read_trip_sources
 from curblake.sources.zones import read_zone_csv
-from curblake.streaming.layers import stream_through_layers
+from curblake.streaming.layers import stream_queue_folder, stream_through_layers
 from curblake.streaming.unpaid import unpaid_view
 
 log = logging.getLogger(__name__)
@@ -47,6 +51,10 @@ ARGUMENTS = {
     "statement": {"help": "Spark SQL over bronze, silver, daily_metrics, fact_trips and so on"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "data": {"help": "folder of the input tables"},
+    "day": {"type": date.fromisoformat, "help": "an arrival day"},
+    "--into": {"help": "write to this new folder and leave the table as it is"},
+    "--model": {"help": "a new folder in which a query that trains a model saves it"},
+    "--trips-root": {"help": "the folder of all trip files; ids then depend only on paths below it"},
     "--trips": {"nargs": "+", "required": True, "help": "monthly Parquet files of trip records"},
     "--year": {"type": int, "default": SOURCE_YEAR, "help": "the year of the pickups to take"},
     "--sample": {"type": int, "help": "take this many trips from each monthly file"},
@@ -76,6 +84,23 @@ def enqueue(spark: SparkSession, args: Namespace) -> None:
     builds.enqueue_trips(Lake(spark, args.lake), _drawn_trips(spark, args))
 
 
+def land(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the new JSON-lines files of a queue folder to bronze, and bad lines to the quarantine."""
+    return one_row(spark, **land_folder(Lake(spark, args.lake), args.queue)._asdict())
+
+
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Take the JSON-lines files that appear in a queue folder through every layer."""
+    lake = Lake(spark, args.lake)
+    through_layers = partial(builds.advance, views=[unpaid_view(lake)])
+    stream_queue_folder(lake, args.queue, through_layers, args.every).awaitTermination()
+
+
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take everything that arrived on one day out of bronze, silver and gold."""
+    withdraw_ingest_day(Lake(spark, args.lake), args.day)
+
+
 def rehearse(spark: SparkSession, args: Namespace) -> None:
     """Replace bronze by the events of JSON-lines files, made late, repeated and unordered."""
     land_disturbed(Lake(spark, args.lake), require_events(scan_queue_files(spark, args.queue)))
@@ -89,7 +114,7 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
 def silver(spark: SparkSession, args: Namespace) -> None:
     """Rebuild silver from bronze."""
     lake = Lake(spark, args.lake)
-    build_silver(lake.silver, lake.bronze.existing().read())
+    build_silver(lake.silver, lake.bronze.recover().existing().read())
 
 
 def gold(spark: SparkSession, args: Namespace) -> None:
@@ -114,18 +139,21 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Merge a range of bronze's arrival days into silver and gold."""
     lake = Lake(spark, args.lake)
-    bronze = lake.bronze.existing().read()
+    bronze = lake.bronze.recover().existing().read()
     load_ingest_days(lake.silver, bronze, args.first, args.last, gold_views(lake))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the fragmented days of a silver table as few files."""
-    compaction.compact(_silver_table(spark, args))
+    if args.into:
+        compaction.compact_into(_silver_table(spark, args), args.into)
+    else:
+        compaction.compact(_silver_table(spark, args))
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Write a copy of a silver table in which each event lies once, under its own day."""
-    stored = _silver_table(spark, args).snapshot()
+    stored = _silver_table(spark, args)
     repair_silver(stored.read(file_name=F.col("_metadata.file_name")), args.target)
 
 
@@ -139,12 +167,6 @@ def files(spark: SparkSession, args: Namespace) -> DataFrame:
     return audit_file_sizes(Lake(spark, args.lake).listing())
 
 
-def leftovers(spark: SparkSession, args: Namespace) -> None:
-    """List the data folders that the lake's current tables no longer use."""
-    for folder in table.leftovers(spark, args.lake):
-        print(folder)
-
-
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check a silver table for misfiled rows, small files and one-day reads."""
     return checks.audit_silver(spark, args.table, args.date, args.time_column)
@@ -173,30 +195,33 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
-    return all_queries()[args.name](spark, args.data)
+    options = {"model_path": args.model} if args.model else {}
+    return all_queries()[args.name](spark, args.data, **options)
 
 
 COMMANDS: dict[Command, Sequence[str]] = {
-    build: ["lake", "--trips", "--year", "--sample", "--drivers"],
-    enqueue: ["lake", "--trips", "--year", "--sample", "--drivers"],
+    build: ["lake", "--trips", "--trips-root", "--year", "--sample", "--drivers"],
+    enqueue: ["lake", "--trips", "--trips-root", "--year", "--sample", "--drivers"],
+    land: ["lake", "--queue"],
+    follow: ["lake", "--queue", "--every"],
+    withdraw: ["lake", "day"],
     rehearse: ["lake", "--queue"],
     adopt: ["lake", "--bronze", "--time-column"],
     silver: ["lake"],
     gold: ["lake", "--strict"],
-    catch_up: ["lake", "--lines", "--trips", "--year"],
+    catch_up: ["lake", "--lines", "--trips", "--trips-root", "--year"],
     stream: ["lake", "--lines", "--every"],
     backfill: ["lake", "--first", "--last"],
-    compact: ["table"],
+    compact: ["table", "--into"],
     repair: ["table", "target"],
     export: ["lake", "target"],
     files: ["lake"],
-    leftovers: ["lake"],
     audit: ["table", "--date", "--time-column"],
     reconcile: ["lake", "--layers", "--manifest"],
     lateness: ["lake"],
     dashboard: ["lake", "--zones"],
     sql: ["lake", "statement"],
-    query: ["name", "data"],
+    query: ["name", "data", "--model"],
 }
 
 
@@ -245,7 +270,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _trips(spark: SparkSession, args: Namespace) -> DataFrame:
-    return picked_up_in(read_trip_sources(spark, args.trips), args.year)
+    return picked_up_in(read_trip_sources(spark, args.trips, args.trips_root), args.year)
 
 
 def _drawn_trips(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -257,5 +282,5 @@ def _drawn_trips(spark: SparkSession, args: Namespace) -> DataFrame:
     return trips
 
 
-def _silver_table(spark: SparkSession, args: Namespace) -> table.Table:
-    return table.Table.open(spark, args.table, "event_date", SILVER_ORDER)
+def _silver_table(spark: SparkSession, args: Namespace) -> Table:
+    return Table.open(spark, args.table, "event_date", SILVER_ORDER)

@@ -5,6 +5,7 @@ zone, which moves times around a daylight-saving change. Everything here avoids
 are the same in any session.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -32,6 +33,12 @@ def calendar_day(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def is_one_of(name: str, days: Collection[date | None]) -> Column:
+    """Whether the date column ``name`` holds one of ``days``, of which null may be one."""
+    dated = F.col(name).isin(*(calendar_day(day) for day in days if day))
+    return F.when(F.isnull(name), None in days).otherwise(dated)
+
+
 def parse_iso_time(text: Column) -> Column:
     """A real time written ``YYYY-MM-DDTHH:MM:SS`` with up to six decimals; else null."""
     return F.when(text.rlike(_ISO_TIME_PATTERN), text.try_cast("timestamp_ntz"))

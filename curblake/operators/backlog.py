@@ -7,7 +7,6 @@ from curblake import schemas
 from curblake.event_types import MILESTONES
 from curblake.operators.expansion import milestone_events
 from curblake.operators.landing import parse_lines, valid_lines
-from curblake.operators.membership import KeySet
 from curblake.sources.scratch import materialize
 
 # An event id that can still be made out in a line which is not valid JSON.
@@ -61,9 +60,10 @@ def triage_rejects(lines: DataFrame, bronze: DataFrame) -> DataFrame:
         )
     )
     rejects = parsed.where(rejected)
-    wanted = KeySet(materialize(rejects.select(event_id).distinct()), "event_id")
+    wanted = materialize(rejects.select(event_id).distinct())
     delivered = bronze.select(event_id).unionByName(valid_lines(parsed).select(event_id))
-    found = wanted.select_from(delivered.distinct()).withColumn("is_delivered", F.lit(True))
+    found = delivered.distinct().join(wanted, "event_id", "left_semi")
+    found = found.withColumn("is_delivered", F.lit(True))
     action = (
         F.when(F.col("is_blank") | F.col("is_delivered"), "discard")
         .when(event_id.isNotNull(), "resend")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curblake.functions.columns import one_row
 from curblake.session import shuffle_partitions
-from curblake.sources.scratch import lasting_scratch
+from curblake.sources.scratch import Passes, materialize
 
 DAMPING = 0.85
 # PageRank's extra node keeps half of what it holds, or scores would swing to and fro between steps.
@@ -27,12 +27,11 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014): the links never multiply, and even a long chain
     takes only a logarithmic number of passes.
     """
-    scratch = lasting_scratch(nodes.sparkSession)
-    ends = ("source", "target")
+    passes, ends = Passes(), ("source", "target")
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = scratch.materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    edges = passes.store(edges.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = scratch.materialize(_small_star(_large_star(edges)))
+        edges = passes.store(_small_star(_large_star(edges)))
 
     component = F.coalesce("low", "node").alias("component")
     members = edges.withColumnRenamed("high", "node")
@@ -76,9 +75,8 @@ def page_rank(
     hands it out evenly. That needs one link per node instead of one per pair, and makes a step a
     single join. Passes end when the scores are within ``tolerance`` of their limit, in total.
     """
-    scratch = lasting_scratch(nodes.sparkSession)
-    node_count = nodes.count()
-    moves = scratch.materialize(_moves(nodes, links, damping, node_count))
+    passes, node_count = Passes(), nodes.count()
+    moves = materialize(_moves(nodes, links, damping, node_count))
     scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
     leaves = F.col("node").eqNullSafe(F.col("source"))
     reached = F.col("target").alias("node")
@@ -91,7 +89,7 @@ def page_rank(
     while error >= tolerance:
         for _ in range(_RANK_STEPS_PER_PASS):
             scores = step(scores)
-        scores = scratch.materialize(scores)
+        scores = passes.store(scores)
         signed = step(scores).unionByName(scores.withColumn("score", -F.col("score")))
         shifts = signed.groupBy("node").agg(F.abs(F.sum("score")).alias("shift"))
         # Each step shrinks the error by at least the share that goes to the extra node.
@@ -125,13 +123,13 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     Lengths are positive whole numbers. ``link_count`` is the fewest links among the shortest
     chains. Paths stay partitioned by their source while they are extended link by link.
     """
-    scratch = lasting_scratch(links.sparkSession)
+    passes = Passes()
     # One number orders chains by length and then by links: no best chain uses a link twice.
     unit = links.count() + 1
     direct = links.select("source", "target", (F.col("length") * unit + 1).alias("cost"))
     # Staying put costs nothing, so a step keeps the chains that it cannot improve.
     stays = links.select(F.col("target").alias("source"), "target", F.lit(0).alias("cost"))
-    steps = scratch.materialize(direct.unionByName(stays.distinct()))
+    steps = materialize(direct.unionByName(stays.distinct()))
     steps = steps.toDF("target", "next", "step_cost")
 
     paths, before, state = direct, None, ()
@@ -143,7 +141,7 @@ def shortest_paths(links: DataFrame) -> DataFrame:
                 .groupBy("source", F.col("next").alias("target"))
                 .agg(F.min(F.col("cost") + F.col("step_cost")).alias("cost"))
             )
-        paths = scratch.materialize(paths)
+        paths = passes.store(paths)
         # Pairs only appear and costs only fall, so equal totals mean that nothing changed.
         totals = paths.agg(F.count("*"), F.sum(F.col("cost").cast("decimal(28,0)")))
         before, state = state, tuple(totals.first())

@@ -1,4 +1,4 @@
-"""Telling cheaply which rows of a large table have one of a given set of keys.
+"""A compact, storable summary of a set of keys, which tells that most others are not in it.
 
 The Bloom filter used here is an ordinary table, built by an aggregation and probed by a join. Each
 key sets two bits in every word of one row, or *block*. At 16 bits per key, about one other key in
@@ -14,42 +14,12 @@ from pyspark.sql import functions as F
 
 from curblake.schemas import LONG, schema
 
-# Spark can broadcast fewer keys than this as they are.
-FEWEST_FILTERED_KEYS = 200_000
-# The filter of this many keys takes about 100 MB when it is broadcast.
-MOST_FILTERED_KEYS = 32_000_000
-
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _KEYS_PER_BLOCK = 16
 
 BLOOM_FILTER = schema(block_count=LONG, block=LONG, **dict.fromkeys(_WORDS, LONG))
 
 
-class KeySet:
-    """The values of the unique column ``key`` in a table that is cheap to read again."""
-
-    def __init__(self, rows: DataFrame, key: str):
-        self.key = key
-        self.keys = rows.select(key)
-        self.size = self.keys.count()
-
-    def select_from(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows that have one of the keys."""
-        return self.thin_out(rows).join(self.keys, self.key, "left_semi")
-
-    def thin_out(self, rows: DataFrame) -> DataFrame:
-        """Ahead of a join on the keys, drop rows that cannot match, where that pays.
-
-        A join shuffles all of ``rows`` as soon as the keys are too many to broadcast. Their filter
-        can be broadcast far longer, and lets few rows besides the wanted ones through.
-        """
-        if not FEWEST_FILTERED_KEYS <= self.size <= MOST_FILTERED_KEYS:
-            return rows
-        summary = F.broadcast(bloom_filter(self.keys, self.key, self.size))
-        same_block = _block(self.key, _block_count(self.size)) == F.col("block")
-        return rows.join(summary, same_block & _bits_are_set(self.key), "left_semi")
-
-
 def bloom_filter(rows: DataFrame, key: str, distinct_keys: int) -> DataFrame:
     """The filter of the values of ``key``, sized for about ``distinct_keys`` of them."""
     blocks = _block_count(distinct_keys)

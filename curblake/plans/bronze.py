@@ -12,7 +12,7 @@ from curblake.plans.lake import Lake
 from curblake.session import run_together
 from curblake.sources.layout import gather_days_by_count
 from curblake.sources.scratch import temporary_scratch
-from curblake.sources.table import Table, retry_on_conflict
+from curblake.sources.table import Table
 
 
 class Landing(NamedTuple):
@@ -44,33 +44,25 @@ def land_lines(
 
 
 def append_new_lines(table: Table, rows: DataFrame) -> None:
-    """Add the rows whose ``line_id`` the table lacks.
+    """Add the rows whose ``line_id`` and ``source_file`` the table lacks.
 
     A line's arrival day is fixed, so the search is limited to the batch's days and, within them,
     to its range of offsets.
     """
-
-    def attempt() -> None:
-        stored, new = table.snapshot(), rows
-        if stored.folders:
+    with table.writing:
+        if table.recover().days():
             reach = rows.agg(F.collect_set(table.day), F.min("line_id"), F.max("line_id"))
             days, first, last = reach.first()
-            landed = stored.read(days).where(F.col("line_id").between(first, last))
-            new = rows.join(landed, "line_id", "left_anti")
-        draft = stored.append(table.arrange(new, gather=gather_days_by_count))
-        if draft.changed_days():
-            draft.publish()
-
-    retry_on_conflict(attempt)
+            landed = table.read(days).where(F.col("line_id").between(first, last))
+            rows = rows.join(landed, ["line_id", "source_file"], "left_anti")
+        table.append(table.arrange(rows, gather=gather_days_by_count))
 
 
 def load_bronze(lake: Lake, landed: DataFrame) -> None:
     """Replace bronze by a copy of deliveries that are stored elsewhere."""
-    arranged = lake.bronze.arrange(landed, gather=gather_days_by_count)
-    lake.bronze.snapshot().overwrite(arranged).publish()
+    lake.bronze.replace(lake.bronze.arrange(landed, gather=gather_days_by_count))
 
 
 def land_disturbed(lake: Lake, events: DataFrame) -> None:
     """Replace bronze by ``events`` as a bad network would deliver them: late, twice, unordered."""
-    scrambled = lake.bronze.arrange(disturb(events), [scramble_key("event_id")])
-    lake.bronze.snapshot().overwrite(scrambled).publish()
+    lake.bronze.replace(lake.bronze.arrange(disturb(events), [scramble_key("event_id")]))

@@ -1,6 +1,6 @@
 """Runs that take a lake through all of its stages.
 
-Every stage either replaces its table in one step or adds only what the table lacks. A run that
+Every stage either replaces its table or adds only what the table lacks. A run that
 stopped anywhere is therefore simply started again, and nothing is doubled.
 """
 
@@ -81,7 +81,7 @@ def advance(lake: Lake, lines: DataFrame, views: Sequence[View] = ()) -> Landing
 
 def refine(lake: Lake) -> DataFrame:
     """Rebuild silver and gold from bronze; store, log and return the reconciliation."""
-    build_silver(lake.silver, lake.bronze.read())
+    build_silver(lake.silver, lake.bronze.recover().read())
     compact(lake.silver)
     build_gold(lake)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curblake import schemas
 from curblake.functions.columns import join_null_safe, verdict
-from curblake.functions.numbers import in_cents
+from curblake.functions.numbers import in_cents, outsized
 from curblake.operators import reconciliation
 from curblake.operators.audits import is_misfiled
 from curblake.operators.disturbance import disturb, scramble_key
@@ -43,14 +43,13 @@ def audit_silver(
     table = Table(spark, root, columns, "event_date")
     if not table.root.exists():
         raise FileNotFoundError(f"There is no folder {root} to audit.")
-    stored = table.snapshot()
     sizes = size_figures(F.col("size_bytes"))
-    files = stored.files().agg(
+    files = table.files().agg(
         *(sizes[name].alias(name) for name in ("total_files", "avg_size_mb", "files_under_1mb")),
         sizes["status"].alias("size_status"),
         F.count_if(F.col("event_date") == test_date).alias("scanned_files"),
     )
-    misfiled = stored.read().agg(F.count_if(is_misfiled(time_column))).scalar()
+    misfiled = table.read().agg(F.count_if(is_misfiled(time_column))).scalar()
     return files.withColumn("mismatched_rows", misfiled).select(
         "mismatched_rows",
         verdict(F.col("mismatched_rows") == 0).alias("consistency_status"),
@@ -93,7 +92,8 @@ def _compare_builds(original: DataFrame, disturbed_log: DataFrame, rebuilt: Data
     def row_counts(events: DataFrame, name: str) -> DataFrame:
         return events.groupBy("event_date").agg(F.count("*").alias(name))
 
-    figures = F.struct("total_trips", in_cents("total_revenue").alias("cents"))
+    revenue = in_cents("total_revenue").alias("cents"), outsized("total_revenue").alias("outsized")
+    figures = F.struct("total_trips", *revenue)
     report = daily_metrics(original).select("event_date", figures.alias("expected"))
     for by_day in (
         row_counts(disturbed_log, "delivered_rows"),

@@ -1,103 +1,92 @@
 """Compaction: the same rows in fewer files.
 
 Every late batch leaves a small file in each day that it touches. Compaction rewrites such days
-beside the live table, proves that the copy holds the same rows and only then swaps it in. It can
-run while others write and read: files that land meanwhile stay, and readers keep their snapshot.
+beside the live table, proves that the copy holds the same rows and only then swaps it in. It works
+on any Parquet table in day folders, whoever wrote it.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Collection
 from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curblake import schemas
 from curblake.functions.columns import join_null_safe
 from curblake.functions.numbers import sum_or_zero
-from curblake.functions.paths import folder_of
+from curblake.functions.times import is_one_of
 from curblake.operators.storage import TARGET_FILE_BYTES
-from curblake.sources.scratch import materialize
-from curblake.sources.table import Day, Snapshot, Table, VerificationFailed, retry_on_conflict
+from curblake.session import with_settings
+from curblake.sources.scratch import materialize, temporary_scratch
+from curblake.sources.table import Day, Table, VerificationFailed
 
 # Repeated rows compress to almost nothing, so bytes alone do not bound the work of one task.
 MAX_FILE_ROWS = 10_000_000
 
-# In a large day, a folder is left alone while its files average this share of the target size.
-_ACCEPTABLE_FILL = 0.25
+# Per day, the row count and a sum of row hashes, which ignores order but not repeats.
+Fingerprints = dict[Day, tuple[int, int]]
 
 
 class _Stock(NamedTuple):
-    """The data files in one folder."""
+    """The data files of one day: how many, how many are small, their bytes and a hash of their names."""
 
-    folder: str
     files: int
+    small: int
     size: int
+    names: int
+
+    def files_wanted(self, target_bytes: int, rows: int = 0) -> int:
+        return max(math.ceil(self.size / target_bytes), math.ceil(rows / MAX_FILE_ROWS))
+
+    def is_fragmented(self, target_bytes: int, rows: int = 0) -> bool:
+        return 2 * self.small >= self.files > self.files_wanted(target_bytes, rows)
 
 
 def compact(
-    table: Table, target_bytes: int = TARGET_FILE_BYTES, days: Iterable[Day] | None = None
+    table: Table,
+    target_bytes: int = TARGET_FILE_BYTES,
+    days: Collection[Day] | None = None,
+    least_files: int = 2,
 ) -> None:
-    """Rewrite each fragmented day, of all or of ``days``, as one file.
-
-    A day of more than ``target_bytes`` only has its small files gathered, so a few late events do
-    not cause a terabyte to be copied. No row is changed, moved or removed, not even a repeated or
-    misfiled one.
-    """
-    chosen = None if days is None else set(days)
+    """Rewrite each fragmented day, of all or of ``days``, as files of about ``target_bytes``.
 
-    def attempt() -> None:
-        draft = draft_compaction(table.snapshot(), target_bytes, chosen)
-        if draft.changed_days():
-            draft.publish_same_rows()
+    A day of any size is fragmented if it has more files than it needs, at least ``least_files``,
+    and half of them or more are under half the target. No row is changed, moved or removed, not
+    even a repeated or misfiled one.
 
-    retry_on_conflict(attempt)
+    Threads that share ``table`` may go on writing while the copy is made. A day that they change
+    meanwhile is done again, and only then do they wait.
+    """
+    overtaken = _compact(table.recover(), target_bytes, days, least_files)
+    if overtaken:
+        with table.writing:
+            _compact(table, target_bytes, overtaken, least_files)
 
 
-def draft_compaction(
-    stored: Snapshot, target_bytes: int = TARGET_FILE_BYTES, days: Iterable[Day] | None = None
-) -> Snapshot:
-    """Write and verify the compacted copy, without swapping it in."""
-    fragments = {
-        day: small
-        for day, stocks in _take_stock(stored, days).items()
-        if (small := _worth_rewriting(stocks, target_bytes))
-    }
-    if not fragments:
-        return stored
-    old = stored.part(stock.folder for stocks in fragments.values() for stock in stocks)
-    expected = _fingerprints(old)
-    files = {
-        day: max(_files_for(fragments[day], target_bytes), math.ceil(rows / MAX_FILE_ROWS))
-        for day, (rows, _) in expected.items()
-    }
-    draft = stored.exchange(old.folders, _one_partition_per_file(old, files))
-    if _fingerprints(draft.added()) != expected:
-        raise VerificationFailed(f"The compacted copy of {stored.table.root.path} has other rows.")
-    return draft
+def compact_into(table: Table, root: str, target_bytes: int = TARGET_FILE_BYTES) -> Table:
+    """Write a compacted copy of a whole table to the new folder ``root``, and leave the table alone."""
+    copy = table.at(root)
+    if copy.root.names():
+        raise FileExistsError(f"{root} is not empty.")
+    expected = _write_copy(table, copy, _take_stock(table, None, target_bytes), target_bytes, True)
+    _verify(copy, expected)
+    return copy
 
 
 def compact_and_report(silver: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Compact a silver table that nobody is reading, remove the old files and measure each day.
-
-    Only files that were written through ``silver`` are removed; see ``Table.remove_retired``.
-    """
-    before = silver.snapshot()
-    compact(silver, target_bytes)
-    report = materialize(compaction_report(before, silver.snapshot()))
-    silver.remove_retired()
-    return report
-
+    """Compact a silver table, and tell per day what it then holds and its files before and after."""
 
-def compaction_report(before: Snapshot, after: Snapshot) -> DataFrame:
-    """Per day of a silver table: what it holds after compaction, and its files before and after."""
-
-    def file_counts(state: Snapshot, name: str) -> DataFrame:
-        return state.files().groupBy("event_date").agg(F.count("*").alias(name))
+    def file_counts(name: str) -> DataFrame:
+        return silver.files().groupBy("event_date").agg(F.count("*").alias(name))
 
+    silver.recover()
+    before = materialize(file_counts("files_before"))
+    compact(silver, target_bytes)
     report = (
-        after.read()
+        silver.read()
         .groupBy("event_date")
         .agg(
             F.count("*").alias("row_count"),
@@ -107,48 +96,99 @@ def compaction_report(before: Snapshot, after: Snapshot) -> DataFrame:
             sum_or_zero(F.octet_length("payload")).alias("payload_bytes"),
         )
     )
-    for files in (file_counts(before, "files_before"), file_counts(after, "files_after")):
+    for files in (before, file_counts("files_after")):
         report = join_null_safe(report, files, ["event_date"], "left")
     return report
 
 
-def _take_stock(stored: Snapshot, days: Iterable[Day] | None) -> dict[Day, list[_Stock]]:
-    """Count the files of each folder. The table lists its folders, so they are few enough."""
-    by_day = stored.folders_by_day()
-    if days is not None:
-        by_day = {day: by_day[day] for day in days if day in by_day}
-    listed = stored.part(folder for folders in by_day.values() for folder in folders)
-    path_end = F.substring_index(folder_of(F.col("file_path")), "/", -2)
-    counted = listed.files().groupBy(path_end).agg(F.count("*"), F.sum("size_bytes"))
-    stocks = {}
-    for end, files, size in counted.collect():
-        # The folders of a table that was taken over lie directly below its root.
-        folder = end if end in listed.folders else end.partition("/")[2]
-        stocks[folder] = _Stock(folder, files, size)
-    return {day: [stocks[name] for name in by_day[day] if name in stocks] for day in by_day}
-
-
-def _worth_rewriting(day: list[_Stock], target_bytes: int) -> list[_Stock]:
-    if _files_for(day, target_bytes) > 1:
-        day = [stock for stock in day if stock.size / stock.files < _ACCEPTABLE_FILL * target_bytes]
-    return day if sum(stock.files for stock in day) > _files_for(day, target_bytes) else []
-
+def _compact(
+    table: Table, target_bytes: int, days: Collection[Day] | None, least_files: int
+) -> list[Day]:
+    """Compact the fragmented days, and return those that changed before they could be swapped."""
+    stocks = {
+        day: stock
+        for day, stock in _take_stock(table, days, target_bytes).items()
+        if stock.files >= least_files and stock.is_fragmented(target_bytes)
+    }
+    if not stocks:
+        return []
+
+    def unchanged() -> set[Day]:
+        now = _take_stock(table, stocks, target_bytes)
+        return {day for day in stocks if now.get(day) == stocks[day]}
+
+    # A file can vanish only from a day that another thread rewrote, which is then not swapped.
+    tolerant = with_settings(table.spark, {"spark.sql.files.ignoreMissingFiles": "true"})
+    source = table.at(table.root.path, tolerant)
+    source.steady = table.steady
+    with table.staging() as copy:
+        expected = _write_copy(source, copy, stocks, target_bytes)
+        found = _fingerprints(copy.read(), table.day)
+        with table.writing:
+            quiet = unchanged()
+            swapped = quiet.intersection(expected)
+            if any(found.get(day) != expected[day] for day in swapped):
+                raise VerificationFailed(f"The compacted copy of {table.root.path} has other rows.")
+            if swapped:
+                table.swap_in(copy, swapped)
+    return [day for day in stocks if day not in quiet]
+
+
+def _verify(copy: Table, expected: Fingerprints) -> None:
+    if _fingerprints(copy.read(), copy.day) != expected:
+        raise VerificationFailed(f"The compacted copy at {copy.root.path} has other rows.")
+
+
+def _take_stock(table: Table, days: Collection[Day] | None, target_bytes: int) -> dict[Day, _Stock]:
+    with table.steady:
+        size = F.col("size_bytes")
+        figures = F.count("*"), F.count_if(size * 2 < target_bytes), F.sum(size)
+        counted = table.files(days).groupBy(table.day).agg(*figures, F.bit_xor(F.xxhash64("file_path")))
+        return {day: _Stock(*stock) for day, *stock in counted.collect()}
+
+
+def _checksum(rows: DataFrame) -> Column:
+    return F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))
+
+
+def _fingerprints(rows: DataFrame, day: str) -> Fingerprints:
+    return {day: tuple(rest) for day, *rest in rows.groupBy(day).agg(F.count("*"), _checksum(rows)).collect()}
+
+
+def _write_copy(
+    table: Table, copy: Table, stocks: dict[Day, _Stock], target_bytes: int, every_day: bool = False
+) -> Fingerprints:
+    """Write the days of ``stocks`` that are still fragmented once their rows are counted."""
+    place = F.hash("_metadata.file_name", "_metadata.row_index")
+    with table.steady:
+        rows = table.read(stocks, _place=place).withColumn("_minute", _minute_of_day(table))
+    with temporary_scratch(table.spark) as scratch:
+        totals = F.count("*").alias("_rows"), _checksum(rows.select(table.schema.names)).alias("_sum")
+        minutes = scratch.materialize(rows.groupBy(table.day, "_minute").agg(*totals))
+        by_day = minutes.groupBy(table.day).agg(F.sum("_rows"), F.sum("_sum")).collect()
+        expected = {
+            day: (count, checksum)
+            for day, count, checksum in by_day
+            if every_day or stocks[day].is_fragmented(target_bytes, count)
+        }
+        files = {day: stocks[day].files_wanted(target_bytes, expected[day][0]) for day in expected}
+        copy.append(_one_partition_per_file(table, rows, minutes, files))
+    return expected
 
-def _files_for(stocks: list[_Stock], target_bytes: int) -> int:
-    return math.ceil(sum(stock.size for stock in stocks) / target_bytes)
 
+def _minute_of_day(table: Table) -> Column:
+    """The minute of the time by which a table is ordered; the same for all rows if there is none."""
+    times = [name for name in table.order[:1] if table.schema[name].dataType == schemas.TIME]
+    return F.coalesce(*(F.hour(time) * 60 + F.minute(time) for time in times), F.lit(-1))
 
-def _fingerprints(state: Snapshot) -> dict[Day, tuple[int, int]]:
-    """Per day, the row count and a sum of row hashes, which ignores order but not repeats."""
-    rows = state.read()
-    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))
-    totals = rows.groupBy(state.table.day).agg(F.count("*"), checksum)
-    return {day: (count, int(hashes)) for day, count, hashes in totals.collect()}
 
+def _one_partition_per_file(
+    table: Table, rows: DataFrame, minutes: DataFrame, files: dict[Day, int]
+) -> DataFrame:
+    """Cut each day into even files that follow one another in time, so time filters skip most.
 
-def _one_partition_per_file(stored: Snapshot, files: dict[Day, int]) -> DataFrame:
-    """Deal each day's rows evenly over its files, by where they lie now and not by their values."""
-    table = stored.table
+    The rows of one minute are dealt by where they lie now, so even a frozen clock fills no one file.
+    """
     *firsts, total = accumulate(files.values(), initial=0)
     layout = pa.table(
         {
@@ -157,12 +197,21 @@ def _one_partition_per_file(stored: Snapshot, files: dict[Day, int]) -> DataFram
             "_files": pa.array(files.values(), pa.int32()),
         }
     )
-    rows = stored.read(_place=F.hash("_metadata.file_name", "_metadata.row_index"))
-    # The layout has one row per calendar day.
-    planned = F.broadcast(table.spark.createDataFrame(layout))
+    of_day, count = Window.partitionBy(table.day), F.col("_rows")
+    plan = join_null_safe(minutes, table.spark.createDataFrame(layout), [table.day], "inner")
+    plan = plan.withColumns(
+        {
+            "_earlier": F.sum(count).over(of_day.orderBy("_minute")) - count,
+            "_rows_per_file": F.ceil(F.sum(count).over(of_day) / F.col("_files")),
+        }
+    )
+    position = F.col("_earlier") + F.pmod("_place", count)
+    file = F.col("_first") + F.floor(position / F.col("_rows_per_file"))
+    # The plan has a row per minute of the calendar at most.
+    chosen = rows.where(is_one_of(table.day, files))
     return (
-        join_null_safe(rows, planned, [table.day], "inner")
-        .repartitionById(max(total, 1), F.col("_first") + F.pmod("_place", "_files"))
+        join_null_safe(chosen, F.broadcast(plan), [table.day, "_minute"], "inner")
+        .repartitionById(max(total, 1), file.cast("int"))
         .select(table.schema.names)
         .sortWithinPartitions(table.day, *table.order)
     )

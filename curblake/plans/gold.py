@@ -30,7 +30,7 @@ def fact_view(lake: Lake, strict: bool = False) -> View:
 
 
 def gold_views(lake: Lake, strict: bool = False) -> list[View]:
-    """Both gold tables, in the order in which they are published."""
+    """Both gold tables."""
     return [daily_view(lake, strict), fact_view(lake, strict)]
 
 
@@ -45,16 +45,15 @@ def read_facts(lake: Lake) -> DataFrame:
 
 
 def read_gold(lake: Lake) -> tuple[DataFrame, DataFrame]:
-    """The daily table and the facts of one edition, even while the next one is being published.
-
-    The daily table is always published first, so the facts name the newest complete edition.
-    """
-    facts, daily = lake.fact_trips.snapshot(), lake.daily_metrics.snapshot()
-    while daily.version and daily.edition != facts.edition:
-        daily = lake.daily_metrics.snapshot(daily.version - 1)
-    if not daily.version:
-        raise FileNotFoundError(f"{lake.root} has no gold tables that were built together.")
-    return daily.read(), facts.read().select(schemas.FACT_TRIPS.names)
+    """The daily table and the facts, or an error unless both show the same state of silver."""
+    views = gold_views(lake)
+    before = [view.state() for view in views]
+    tables = lake.daily_metrics.read(), read_facts(lake)
+    if not all(before):
+        raise FileNotFoundError(f"{lake.root} has no gold tables.")
+    if not before[0]["complete"] or any(before[0] != s for s in (*before, *map(View.state, views))):
+        raise RuntimeError(f"Gold in {lake.root} is being updated, or an update must be run again.")
+    return tables
 
 
 def read_dashboard(lake: Lake, zones: DataFrame) -> DataFrame:

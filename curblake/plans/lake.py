@@ -63,16 +63,12 @@ class Lake:
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
 
     def listing(self) -> DataFrame:
-        """The data files that the layers use now, for the reports in ``operators.storage``.
-
-        Paths read ``silver/event_date=.../<file>``: they leave out the folder of the write.
-        """
+        """The layers' data files, by their paths below the root, for ``operators.storage``."""
 
         def files_of(table: Table) -> DataFrame:
             below = F.substring_index("file_path", "/", -2 if table.day else -1)
             layer = F.lit(table.root.path.removeprefix(f"{self.root}/"))
-            files = table.snapshot().files()
-            return files.select(
+            return table.files().select(
                 F.concat_ws("/", layer, below).alias("file_path"),
                 "size_bytes",
                 F.col("modified_at").cast(schemas.TIME),

@@ -1,75 +1,78 @@
-"""Compacting silver without pausing the jobs that write and read it."""
+"""Compacting silver without stopping the jobs that write and read it."""
 
 from collections import Counter
 from collections.abc import Iterable
+from threading import Event
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curblake.functions.columns import verdict
-from curblake.plans.compaction import compact, draft_compaction
+from curblake.plans.compaction import compact
 from curblake.plans.silver import merge_deliveries
 from curblake.session import run_together
 from curblake.sources.scratch import temporary_scratch
-from curblake.sources.table import ConcurrentChange, Day, Snapshot, Table
+from curblake.sources.table import Day, Table
 
+SECONDS_BETWEEN_READS = 0.5
 
-def compact_while_landing(silver: Table, batches: Iterable[DataFrame]) -> DataFrame:
-    """Compact silver in the background while ``batches`` of deliveries are merged into it.
 
-    A report of rows per day is read after each batch and after the swap, and is held against the
-    rows that the day had at the start plus what the batches brought. The result has one row per
-    day: its rows and files before and after, those that landed meanwhile (rows net of beaten
-    retries), the ``wrong_reads`` that saw another number, and a ``status``, PASS if none did.
-    """
-    start = silver.snapshot()
-    rows_before, files_before = _per_day(start.read()), _per_day(start.files())
-    rows_landed: Counter[Day] = Counter()
-    files_landed: Counter[Day] = Counter()
-    wrong_reads: Counter[Day] = Counter()
+def compact_while_landing(
+    silver: Table, batches: Iterable[DataFrame], read_every: float = SECONDS_BETWEEN_READS
+) -> DataFrame:
+    """Compact silver in one thread while a second merges ``batches`` and a third keeps reading.
 
-    def read_report() -> Counter[Day]:
-        seen = _per_day(silver.read())
-        for day in {*seen, *rows_before, *rows_landed}:
-            wrong_reads[day] += seen[day] != rows_before[day] + rows_landed[day]
-        return seen
+    The reader counts the rows of each day every ``read_every`` seconds, until after the last swap.
+    A count is right if the day had it at the start or after some batch. The result has one row per
+    day: its rows and files before and after, the rows that landed (net of beaten retries), the
+    number of ``reads`` and of ``wrong_reads``, and a ``status``, PASS if none was wrong and the last
+    one saw every batch.
+    """
+    states, reads = [_per_day(silver.recover().read())], []
+    files_before, finished = _per_day(silver.files()), Event()
 
-    def land_and_read() -> None:
+    def land() -> None:
         for batch in batches:
-            with temporary_scratch(silver.spark) as scratch:
+            with silver.writing, temporary_scratch(silver.spark) as scratch:
                 change = merge_deliveries(silver, batch, scratch)
-                rows_landed.update(_per_day(change.winners))
-                rows_landed.subtract(_per_day(change.beaten))
-            files_landed.update(_per_day(change.draft.added().files()))
-            read_report()
+                beaten = change.beaten.groupBy("event_date").sum("copies").collect()
+                states.append(states[-1] + _per_day(change.winners) - Counter(dict(beaten)))
+
+    def write() -> None:
+        try:
+            run_together(silver.spark, lambda: compact(silver), land)
+        finally:
+            finished.set()
 
-    run_together(silver.spark, lambda: _compact_from(start), land_and_read)
+    def read() -> None:
+        is_last = False
+        while not is_last:
+            is_last = finished.wait(read_every)
+            with silver.steady:
+                reads.append(_per_day(silver.read()))
+
+    run_together(silver.spark, write, read)
+    days = list({day for counts in (*states, *reads) for day in counts})
+    right = {day: {state[day] for state in states} for day in days}
     figures = {
-        "rows_before": rows_before,
-        "rows_landed": rows_landed,
-        "rows_after": read_report(),
+        "rows_before": states[0],
+        "rows_landed": {day: states[-1][day] - states[0][day] for day in days},
+        "rows_after": reads[-1],
         "files_before": files_before,
-        "files_landed": files_landed,
-        "files_after": _per_day(silver.snapshot().files()),
-        "wrong_reads": wrong_reads,
+        "files_after": _per_day(silver.files()),
+        "reads": dict.fromkeys(days, len(reads)),
+        "wrong_reads": {day: sum(seen[day] not in right[day] for seen in reads) for day in days},
     }
-    days = list(wrong_reads)
     columns = {
         name: pa.array([counts[day] for day in days], pa.int64())
         for name, counts in figures.items()
     }
     report = pa.table({"event_date": pa.array(days, pa.date32()), **columns})
-    status = verdict(F.col("wrong_reads") == 0)
+    nothing_lost = F.col("rows_after") == F.col("rows_before") + F.col("rows_landed")
+    status = verdict(nothing_lost & (F.col("wrong_reads") == 0))
     return silver.spark.createDataFrame(report).withColumn("status", status)
 
 
-def _compact_from(start: Snapshot) -> None:
-    try:
-        draft_compaction(start).publish_same_rows()
-    except ConcurrentChange:
-        compact(start.table)
-
-
 def _per_day(rows: DataFrame) -> Counter[Day]:
     return Counter(dict(rows.groupBy("event_date").count().collect()))

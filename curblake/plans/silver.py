@@ -2,25 +2,40 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curblake.functions.columns import no_rows
 from curblake.functions.numbers import sum_or_zero
+from curblake.functions.times import is_one_of
 from curblake.operators.audits import is_misfiled
 from curblake.operators.dedup import ARRIVAL_ORDER, refile_fragments, to_silver
-from curblake.operators.membership import KeySet
 from curblake.plans.lake import SILVER_ORDER
-from curblake.plans.views import SilverChange, View, publish_together
-from curblake.session import run_together
+from curblake.plans.views import View, change_journal, id_index, note_change, refresh_views
 from curblake.sources.scratch import Scratch, temporary_scratch
-from curblake.sources.table import Snapshot, Table, VerificationFailed, retry_on_conflict
+from curblake.sources.table import Table, VerificationFailed
+
+_PLACE = ("event_id", "event_date", "trip_id", "event_type")
+
+
+class SilverChange(NamedTuple):
+    """What one batch of deliveries did to silver.
+
+    ``winners`` are the rows that entered it. ``beaten`` gives the id, day, trip, type and number of
+    ``copies`` of the stored rows that left it because a winner had arrived before them.
+    """
+
+    winners: DataFrame
+    beaten: DataFrame
 
 
 def build_silver(silver: Table, bronze: DataFrame) -> None:
     """Replace silver by the events of ``bronze``."""
-    silver.overwrite(to_silver(bronze))
+    with silver.writing:
+        change_journal(silver).add_gap()
+        silver.overwrite(to_silver(bronze))
 
 
 def merge_deliveries(
@@ -28,21 +43,20 @@ def merge_deliveries(
 ) -> SilverChange:
     """Merge new, late and retried deliveries into silver; the rows equal those of a rebuild.
 
-    New events are added to their days as new files. A day is rewritten only if one of its rows is
-    beaten by a delivery that arrived earlier.
-
-    ``views`` are brought up to date too. Silver is published last: a merge that stops before finds
-    the same change again when it is rerun. The change stays readable as long as ``scratch``.
+    Only the days that hold one of the batch's ids are opened. New events are added to their days as
+    new files, and a day is rewritten only where an earlier arrival takes the place of a stored row.
+    ``views`` are then brought up to date. A merge that stopped is finished by running it again.
+    The change can be read as long as ``scratch`` lasts and silver is not rewritten.
     """
-
-    def attempt() -> SilverChange:
-        change = _draft_change(silver.snapshot(), to_silver(deliveries), scratch)
-        if change.draft.changed_days():
-            drafts = run_together(silver.spark, *(partial(view.follow, change) for view in views))
-            publish_together([*drafts, change.draft])
-        return change
-
-    return retry_on_conflict(attempt)
+    with silver.writing:
+        if silver.recover().days():
+            change = _merge(silver, to_silver(deliveries), scratch)
+        else:
+            build_silver(silver, deliveries)
+            nothing = no_rows(silver.spark, silver.schema)
+            change = SilverChange(silver.read(), _rivals(nothing, nothing))
+        refresh_views(views, silver)
+    return change
 
 
 def apply_deliveries(silver: Table, deliveries: DataFrame, views: Sequence[View] = ()) -> None:
@@ -69,54 +83,55 @@ def load_ingest_days(
 def repair_silver(fragments: DataFrame, root: str) -> Table:
     """Write a repaired copy of a silver table to ``root``: each event once, under its own day.
 
-    The copy is published only after its stored rows are checked, and it keeps the columns that say
-    what was repaired.
+    The copy appears there only after its stored rows are checked, and it keeps the columns that
+    say what was repaired.
     """
     repaired = refile_fragments(fragments)
     table = Table(fragments.sparkSession, root, repaired.schema, "event_date", SILVER_ORDER)
-    draft = table.snapshot().overwrite(table.arrange(repaired))
-    faults = draft.read().agg(
-        F.count_if(is_misfiled()).alias("misfiled"),
-        (F.count("*") - F.count_distinct("event_id")).alias("repeated"),
-        (fragments.count() - sum_or_zero(F.col("copies_removed") + 1)).alias("lost"),
-    )
-    found = faults.first()
-    if any(found):
-        raise VerificationFailed(f"The repaired copy has faulty rows: {found.asDict()}")
-    draft.publish()
+    with table.staging() as copy:
+        copy.overwrite(repaired)
+        faults = copy.read().agg(
+            F.count_if(is_misfiled()).alias("misfiled"),
+            (F.count("*") - F.count_distinct("event_id")).alias("repeated"),
+            (fragments.count() - sum_or_zero(F.col("copies_removed") + 1)).alias("lost"),
+        )
+        found = faults.first()
+        if any(found):
+            raise VerificationFailed(f"The repaired copy has faulty rows: {found.asDict()}")
+        change_journal(table).add_gap()
+        table.swap_in(copy)
     return table
 
 
-def _draft_change(stored: Snapshot, events: DataFrame, scratch: Scratch) -> SilverChange:
-    table = stored.table
-    if not stored.folders:
-        draft = stored.append(table.arrange(events))
-        return SilverChange(draft.read(), stored.read(), draft)
-
-    candidates = scratch.materialize(events.select(table.schema.names))
-    rivals = scratch.materialize(_rivals(stored.read(), candidates))
+def _merge(silver: Table, events: DataFrame, scratch: Scratch) -> SilverChange:
+    candidates = scratch.materialize(events.select(silver.schema.names))
+    nearby = silver.read(id_index(silver).days_with(candidates, "event_id"))
+    rivals = scratch.materialize(_rivals(nearby, candidates))
     winners = candidates.join(rivals.where(~F.col("is_beaten")), "event_id", "left_anti")
-    losers = rivals.where("is_beaten")
-
-    losing_days = table.days_of(losers)
-    at_stake = stored.read(losing_days)
-    kept, beaten = (at_stake.join(losers, "event_id", how) for how in ("left_anti", "left_semi"))
-    draft = stored.overwrite(table.arrange(kept.unionByName(winners)), losing_days)
-    return SilverChange(winners, beaten, draft)
+    beaten = rivals.where("is_beaten")
+    if winners.isEmpty():
+        return SilverChange(winners, beaten)
+
+    note_change(silver, winners, beaten)
+    # A row leaves in the same step in which its successor comes, even if that has another day.
+    both_days = beaten.select(F.explode(F.array("event_date", "new_date")).alias("event_date"))
+    rewritten = silver.days_of(both_days)
+    in_rewritten = is_one_of("event_date", rewritten)
+    with silver.steady:
+        if rewritten:
+            kept = silver.read(rewritten).join(beaten, "event_id", "left_anti")
+            silver.overwrite(kept.unionByName(winners.where(in_rewritten)), rewritten)
+        silver.append(silver.arrange(winners.where(~in_rewritten)))
+    return SilverChange(winners, beaten)
 
 
 def _rivals(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Where the candidates' ids are stored; ``is_beaten`` if the candidate arrived before all.
-
-    A retry may carry another event time, so every day is searched. That reads only ids and arrival
-    times, and shuffles little more than the rows that it finds.
-    """
+    """Where the candidates' ids are stored; ``is_beaten`` if the candidate arrived before all."""
     arrival = F.struct(*ARRIVAL_ORDER)
+    offers = candidates.select("event_id", arrival, "event_date").toDF("event_id", "offered", "new_date")
     return (
-        KeySet(candidates, "event_id")
-        .thin_out(stored)
-        .join(candidates.select("event_id", arrival.alias("offered")), "event_id")
-        .groupBy("event_id", "event_date")
-        .agg(F.every(F.col("offered") < arrival).alias("is_beaten"))
+        stored.join(offers, "event_id")
+        .groupBy(*_PLACE, "new_date")
+        .agg(F.count("*").alias("copies"), F.every(F.col("offered") < arrival).alias("is_beaten"))
         .withColumn("is_beaten", F.every("is_beaten").over(Window.partitionBy("event_id")))
     )

@@ -5,21 +5,25 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from curblake.functions.columns import join_null_safe
-from curblake.sources.table import Day, Snapshot
+from curblake.sources.table import Day, Table
 
 
 def upsert(
-    stored: Snapshot, keys: DataFrame, rows: DataFrame, days: Collection[Day] | None = None
-) -> Snapshot:
-    """A draft in which ``rows`` take the place of the stored rows that match ``keys``.
+    table: Table, keys: DataFrame, rows: DataFrame, within: Collection[Day] | None = None
+) -> None:
+    """Put ``rows`` in the place of the stored rows that match ``keys``.
 
-    A key without a new row is deleted, and applying the same change twice is harmless. Only day
-    folders that hold one of the keys are rewritten; pass ``days`` if they are already known.
+    A key without a new row is deleted, and applying the same change twice is harmless. Of a table in
+    day folders, only those are rewritten that hold one of the keys or get one of the rows, which
+    are read twice for that. Keys are looked for on the days ``within``, or on all.
     """
-    table = stored.table
-    if not stored.folders:
-        return stored.append(table.arrange(rows))
-    if table.day and days is None:
-        days = table.days_of(join_null_safe(stored.read(), keys, keys.columns, "left_semi"))
-    kept = join_null_safe(stored.read(days), keys, keys.columns, "left_anti")
-    return stored.overwrite(table.arrange(kept.unionByName(rows.select(kept.columns))), days)
+
+    def matching(days: Collection[Day] | None, how: str) -> DataFrame:
+        return join_null_safe(table.read(days), keys, keys.columns, how)
+
+    rows = rows.select(table.schema.names)
+    with table.writing:
+        if not table.recover().days():
+            table.overwrite(matching(None, "left_anti").unionByName(rows))
+        elif days := table.days_of(matching(within, "left_semi").unionByName(rows)):
+            table.overwrite(matching(days, "left_anti").unionByName(rows), days)

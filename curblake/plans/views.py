@@ -1,37 +1,45 @@
 """Views: stored tables that are derived from silver and kept in step with it.
 
-A view is published under the edition of the silver state that it shows. If that is the state which
-a merge starts from, only the days or trips that the merge touches are recomputed. Otherwise the
-view is new or has missed something, and is rebuilt; so it can never drift unnoticed.
+Before a job changes silver, it notes in a journal which days and trips it will touch. A view
+remembers the last entry that it shows, and recomputes what later ones name. Recomputing is harmless
+to repeat, so a view also catches up after a stop or a merge that it missed. A view that is new, or
+finds a gap in the journal, is rebuilt.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curblake.functions.times import calendar_day
-from curblake.operators.membership import KeySet
+from curblake import schemas
 from curblake.plans.upsert import upsert
 from curblake.session import run_together
+from curblake.sources.day_index import DayIndex
+from curblake.sources.journal import Journal
 from curblake.sources.scratch import temporary_scratch
-from curblake.sources.table import Snapshot, Table, new_edition
+from curblake.sources.table import Table
 
+_TOUCHED = schemas.schema(event_date=schemas.DATE, trip_id=schemas.TEXT, event_type=schemas.TEXT)
 
-@dataclass(frozen=True)
-class SilverChange:
-    """What one batch of deliveries does to silver.
 
-    ``winners`` are the rows that enter it, and ``beaten`` the stored rows that leave it because a
-    winner arrived before them. ``draft`` is the table with the change applied.
-    """
+def change_journal(silver: Table) -> Journal:
+    """The days, trips and event types that each change of silver touched."""
+    return Journal(silver.workspace, "changes", _TOUCHED)
+
 
-    winners: DataFrame
-    beaten: DataFrame
-    draft: Snapshot
+def note_change(silver: Table, entering: DataFrame, leaving: DataFrame) -> None:
+    """Note that these events are about to enter and leave silver."""
+    touched = entering.select(_TOUCHED.names).unionByName(leaving.select(_TOUCHED.names))
+    change_journal(silver).add(touched.distinct())
+
+
+def id_index(silver: Table) -> DayIndex:
+    """The days of silver on which each event and each trip lies."""
+    return DayIndex(silver, ["event_id", "trip_id"])
 
 
 @dataclass(frozen=True)
@@ -41,32 +49,40 @@ class View(ABC):
     table: Table
     derive: Callable[[DataFrame], DataFrame]
 
-    def rebuild(self, silver: DataFrame) -> Snapshot:
-        """A draft of the whole view."""
-        return self.table.snapshot().overwrite(self.table.arrange(self.derive(silver)))
-
-    def follow(self, change: SilverChange) -> Snapshot:
-        """A draft of the view as it must be after ``change``."""
-        stored = self.table.snapshot()
-        if stored.version and stored.edition == change.draft.edition:
-            return self._revise(stored, change)
-        return self.rebuild(change.draft.read())
+    def state(self) -> dict:
+        """The last ``change`` of silver that the view shows, and whether it is ``complete``."""
+        return self.table.workspace.read_note("shows")
+
+    def mark(self, change: int | None, complete: bool) -> None:
+        """Record the :meth:`state`."""
+        self.table.workspace.write_note("shows", change=change, complete=complete)
+
+    def refresh(self, silver: Table, index: DayIndex) -> None:
+        """Take in all changes of silver that the view does not show yet."""
+        journal, shown = change_journal(silver), self.state().get("change")
+        last = journal.last()
+        known = self.table.recover().root.exists() and shown is not None and shown <= last
+        if known and shown == last:
+            return
+        if known and journal.lists(missed := range(shown + 1, last + 1)):
+            self.mark(shown, complete=False)
+            self._revise(silver, journal.read(missed), index)
+            self.mark(last, complete=True)
+        else:
+            build_views([self], silver.read(), last)
 
     @abstractmethod
-    def _revise(self, stored: Snapshot, change: SilverChange) -> Snapshot:
-        """A draft in which only the rows that ``change`` concerns are recomputed."""
+    def _revise(self, silver: Table, touched: DataFrame, index: DayIndex) -> None:
+        """Recompute only the rows that the journal's rows ``touched`` concern."""
 
 
 @dataclass(frozen=True)
 class DayView(View):
     """A view whose rows each depend only on the events of their ``event_date``."""
 
-    def _revise(self, stored: Snapshot, change: SilverChange) -> Snapshot:
-        day, days = F.col("event_date"), change.draft.changed_days()
-        dated = day.isin(*map(calendar_day, days - {None}))
-        touched = F.when(day.isNull(), None in days).otherwise(dated)
-        stale = stored.read().where(touched).select(day)
-        return upsert(stored, stale, self.derive(change.draft.read(days)))
+    def _revise(self, silver: Table, touched: DataFrame, index: DayIndex) -> None:
+        days = touched.select("event_date").distinct()
+        upsert(self.table, days, self.derive(silver.read(silver.days_of(touched))))
 
 
 @dataclass(frozen=True)
@@ -79,37 +95,44 @@ class TripView(View):
 
     types: Collection[str]
 
-    def _revise(self, stored: Snapshot, change: SilverChange) -> Snapshot:
-        silver, relevant = change.draft, F.col("event_type").isin(*self.types)
-        moved = change.winners.unionByName(change.beaten).where(relevant)
+    def _revise(self, silver: Table, touched: DataFrame, index: DayIndex) -> None:
+        relevant = F.col("event_type").isin(*self.types)
+        touched = touched.where(relevant)
+        if not (touched_days := silver.days_of(touched)):
+            return
         with temporary_scratch(self.table.spark) as scratch:
-            trips = KeySet(scratch.materialize(moved.select("trip_id").distinct()), "trip_id")
-            if not trips.size:
-                return stored
+            trips = scratch.materialize(touched.select("trip_id").distinct())
+            days = index.days_with(trips, "trip_id")
+            rows = self.derive(silver.read(days).where(relevant)).join(trips, "trip_id", "left_semi")
+            upsert(self.table, trips, scratch.materialize(rows), {*days, *touched_days, None})
 
-            # Of silver's history only two narrow columns are read, to find the days that matter.
-            visits = silver.read().where(relevant).select("trip_id", "event_date").distinct()
-            days = silver.table.days_of(trips.select_from(visits))
-            rows = trips.select_from(self.derive(silver.read(days)))
 
-            nearby = stored.read({*days, *silver.changed_days(), None})
-            return upsert(stored, trips.keys, rows, self.table.days_of(trips.select_from(nearby)))
+def build_views(views: Sequence[View], silver: DataFrame, change: int | None = None) -> None:
+    """Replace the views by those of ``silver``. If one fails to build, no stored one changes."""
+    with ExitStack() as stack:
+        stored = [view.table for view in views if view.table.recover().root.names()]
+        copies = {table: stack.enter_context(table.staging()) for table in stored}
 
+        def write(view: View) -> None:
+            if view.table not in copies:
+                view.mark(None, complete=False)
+            copies.get(view.table, view.table).overwrite(view.derive(silver))
 
-def build_views(views: Sequence[View], silver: DataFrame, edition: str | None = None) -> None:
-    """Replace the views as one edition. If any of them fails to build, none changes."""
-    drafts = run_together(silver.sparkSession, *(partial(view.rebuild, silver) for view in views))
-    publish_together(drafts, edition)
+        run_together(silver.sparkSession, *(partial(write, view) for view in views))
+        for view in views:
+            view.mark(None, complete=False)
+        for table, copy in copies.items():
+            table.swap_in(copy)
+    for view in views:
+        view.mark(change, complete=True)
 
 
 def sync_views(views: Sequence[View], silver: Table) -> None:
     """Rebuild the views from a stored silver table, ready to follow its next merge."""
-    stored = silver.existing().snapshot()
-    build_views(views, stored.read(), stored.edition)
+    build_views(views, silver.recover().existing().read(), change_journal(silver).last())
 
 
-def publish_together(drafts: Sequence[Snapshot], edition: str | None = None) -> None:
-    """Publish drafts of several tables in the given order, under one edition."""
-    edition = edition or new_edition()
-    for draft in drafts:
-        draft.publish(edition)
+def refresh_views(views: Sequence[View], silver: Table) -> None:
+    """Bring the views up to date with a stored silver table."""
+    index = id_index(silver)
+    run_together(silver.spark, *(partial(view.refresh, silver, index) for view in views))

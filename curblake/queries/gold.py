@@ -1,16 +1,22 @@
 """Queries that build and update the gold tables, alone or with the whole lake."""
 
+from datetime import date
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curblake import schemas
 from curblake.event_types import FACT_TYPES, PAID
+from curblake.functions.numbers import money_total, sum_or_zero
+from curblake.functions.times import day_of
 from curblake.operators.gold import trip_star
 from curblake.plans import gold
 from curblake.plans.bronze import load_bronze
 from curblake.plans.builds import build_from_trips, catch_up
 from curblake.plans.lake import Lake
-from curblake.plans.silver import apply_deliveries
+from curblake.plans.rollback import withdraw_ingest_day
+from curblake.plans.silver import apply_deliveries, build_silver
 from curblake.plans.views import build_views, sync_views
 from curblake.queries.common import (
     bronze,
@@ -21,7 +27,11 @@ from curblake.queries.common import (
     waiting,
     zones,
 )
+from curblake.session import run_together
 from curblake.sources.inputs import read_input
+from curblake.sources.scratch import materialize
+
+WITHDRAWN_DAY = date(2024, 1, 9)
 
 
 def gold_daily_metrics(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -50,7 +60,8 @@ def gold_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_silver(spark, data_dir)
     views = [gold.daily_view(lake)]
     sync_views(views, lake.silver)
-    before = lake.daily_metrics.read().toDF("event_date", "trips_before", "revenue_before")
+    stored = materialize(lake.daily_metrics.read())
+    before = stored.toDF("event_date", "trips_before", "revenue_before")
     apply_deliveries(lake.silver, waiting(spark, data_dir), views)
 
     both = before.unionByName(lake.daily_metrics.read(), allowMissingColumns=True)
@@ -63,7 +74,7 @@ def gold_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     views = [gold.fact_view(lake)]
     sync_views(views, lake.silver)
     row = F.struct(*schemas.FACT_TRIPS.names[1:])
-    before = gold.read_facts(lake).select("trip_id", row.alias("stored"))
+    before = materialize(gold.read_facts(lake).select("trip_id", row.alias("stored")))
     apply_deliveries(lake.silver, waiting(spark, data_dir), views)
 
     outcome = (
@@ -88,3 +99,43 @@ def lakehouse_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     load_bronze(lake, bronze(spark, data_dir))
     lines = read_input(spark, data_dir, "queue_lines")
     return catch_up(lake, lines, trips_of_year(spark, data_dir))
+
+
+def lakehouse_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw a bad arrival day from a built lake, and show each layer's days before and after."""
+    lake, landed = Lake.in_scratch(spark), bronze(spark, data_dir)
+    run_together(spark, lambda: load_bronze(lake, landed), lambda: build_silver(lake.silver, landed))
+    gold.build_gold(lake)
+    before = materialize(_days_of_layers(lake, "rows_before").drop("trips", "revenue"))
+    withdraw_ingest_day(Lake(spark, lake.root), WITHDRAWN_DAY)
+
+    is_gold = F.col("layer").startswith("gold")
+    return (
+        before.unionByName(_days_of_layers(lake, "rows_after"), allowMissingColumns=True)
+        .groupBy("layer", "layer_date")
+        .agg(
+            sum_or_zero("rows_before").alias("rows_before"),
+            sum_or_zero("rows_after").alias("rows_after"),
+            F.when(is_gold, sum_or_zero("trips")).alias("trips_after"),
+            F.when(is_gold, sum_or_zero("revenue")).alias("revenue_after"),
+        )
+    )
+
+
+def _days_of_layers(lake: Lake, rows: str) -> DataFrame:
+    """The number of ``rows`` in each layer and day, and the trips and revenue of gold's."""
+    daily = F.sum("total_trips").alias("trips"), F.sum("total_revenue").alias("revenue")
+    trips = F.count("*").alias("trips"), money_total("total_amount").alias("revenue")
+    layers = {
+        "bronze": (lake.bronze, "ingest_date", ()),
+        "silver": (lake.silver, "event_date", ()),
+        "gold_daily": (lake.daily_metrics, "event_date", daily),
+        "gold_fact": (lake.fact_trips, "start_time", trips),
+    }
+    counted = (
+        table.read()
+        .groupBy(F.lit(layer).alias("layer"), day_of(time).alias("layer_date"))
+        .agg(F.count("*").alias(rows), *totals)
+        for layer, (table, time, totals) in layers.items()
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counted)

@@ -11,6 +11,7 @@ from curblake.queries.common_sql import (
     daily_of,
     facts_of,
     seconds,
+    typed,
 )
 
 GOLD_DAILY_METRICS = f"WITH {DAILY} SELECT * FROM daily ORDER BY event_date NULLS FIRST"
@@ -70,3 +71,31 @@ SELECT (SELECT count(*) FROM landed) AS landed_lines,
        silver_rows, fact_rows, total_trips, revenue::DOUBLE AS total_revenue, trip_drift,
        drift::DOUBLE AS revenue_drift, if(trip_drift = 0 AND drift = 0, 'PASS', 'FAIL') AS status
 FROM drifts"""
+
+_FIRST_DELIVERY = "row_number() OVER (PARTITION BY event_id ORDER BY ingest_timestamp) = 1"
+
+
+def _days_of_layers(deliveries: str) -> str:
+    return f"""(
+    WITH bronze AS ({deliveries}),
+    silver AS (SELECT *, event_timestamp::DATE AS event_date FROM bronze QUALIFY {_FIRST_DELIVERY}),
+    events AS {typed("silver")}
+    SELECT 'bronze' AS layer, ingest_date AS layer_date, count(*) AS row_count,
+           NULL::BIGINT AS trips, NULL::DOUBLE AS revenue
+    FROM bronze GROUP BY ingest_date
+    UNION ALL SELECT 'silver', event_date, count(*), NULL, NULL FROM silver GROUP BY event_date
+    UNION ALL SELECT 'gold_daily', event_date, 1, total_trips, total_revenue FROM {daily_of("events")}
+    UNION ALL SELECT 'gold_fact', start_time::DATE, count(*), count(*), sum(total_amount)
+    FROM {facts_of("events")} GROUP BY start_time::DATE)"""
+
+
+LAKEHOUSE_LOAD_ROLLBACK = f"""
+SELECT layer, layer_date,
+       coalesce(sum(row_count) FILTER (NOT is_after), 0)::BIGINT AS rows_before,
+       coalesce(sum(row_count) FILTER (is_after), 0)::BIGINT AS rows_after,
+       if(layer LIKE 'gold%', coalesce(sum(trips) FILTER (is_after), 0), NULL)::BIGINT AS trips_after,
+       if(layer LIKE 'gold%', coalesce(sum(revenue) FILTER (is_after), 0), NULL) AS revenue_after
+FROM (SELECT *, false AS is_after FROM {_days_of_layers("FROM bronze_events")}
+      UNION ALL
+      SELECT *, true FROM {_days_of_layers("FROM bronze_events WHERE ingest_date <> '2024-01-09'")})
+GROUP BY layer, layer_date"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curblake import schemas
+from curblake.functions.numbers import sum_or_zero
 from curblake.operators.payloads import typed_payloads
 from curblake.operators.storage import TEST_DATE
 from curblake.plans.compaction import compact
@@ -13,7 +14,7 @@ from curblake.plans.lake import Lake
 from curblake.plans.silver import load_ingest_days, merge_deliveries, repair_silver
 from curblake.queries.common import bronze, events, lake_with_silver, waiting
 from curblake.sources.inputs import read_input
-from curblake.sources.scratch import lasting_scratch, scratch_path
+from curblake.sources.scratch import lasting_scratch, materialize, scratch_path
 
 # The first load and the backfill overlap by fifteen arrival days.
 FIRST_LOAD_FROM = date(2024, 2, 1)
@@ -55,20 +56,13 @@ def silver_backfill_after_compaction(spark: SparkSession, data_dir: str) -> Data
     silver, deliveries = Lake.in_scratch(spark).silver, bronze(spark, data_dir)
     load_ingest_days(silver, deliveries, first=FIRST_LOAD_FROM)
     compact(silver)
-    before = silver.read().withColumn("is_after", F.lit(False))
+    before = materialize(silver.read().groupBy("event_date").agg(F.count("*").alias("rows_before")))
     load_ingest_days(silver, deliveries, last=BACKFILL_UNTIL)
-    after = silver.read().withColumn("is_after", F.lit(True))
-
-    is_after = F.col("is_after")
-    return (
-        before.unionByName(after)
-        .groupBy("event_date")
-        .agg(
-            F.count_if(~is_after).alias("rows_before"),
-            F.count_if(is_after).alias("rows_after"),
-            F.count_if(is_after & (F.col("ingest_date") > F.col("event_date"))).alias("late_rows"),
-        )
-    )
+    late = F.count_if(F.col("ingest_date") > F.col("event_date")).alias("late_rows")
+    after = silver.read().groupBy("event_date").agg(F.count("*").alias("rows_after"), late)
+
+    both = before.unionByName(after, allowMissingColumns=True)
+    return both.groupBy("event_date").agg(*(sum_or_zero(n).alias(n) for n in both.columns[1:]))
 
 
 def silver_partition_repair(spark: SparkSession, data_dir: str) -> DataFrame:

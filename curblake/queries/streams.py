@@ -23,6 +23,7 @@ from curblake.streaming.contact import read_ping_sessions, track_ping_sessions
 from curblake.streaming.demand import read_zone_demand, track_zone_demand
 from curblake.streaming.lateness import monitor_lateness, read_lateness
 from curblake.streaming.layers import stream_into_bronze, stream_into_silver, stream_through_layers
+from curblake.streaming.provisional import read_provisional_metrics, track_provisional_metrics
 from curblake.streaming.unpaid import read_unpaid_alerts, unpaid_view
 
 _DELIVERY = ["event_id", "trip_id", "event_type", "event_timestamp", "ingest_timestamp"]
@@ -45,6 +46,13 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refined(spark, data_dir, daily_view).daily_metrics.read()
 
 
+def stream_provisional_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep daily trips and revenue of the timely deliveries, which stop changing after two days."""
+    lake = Lake.in_scratch(spark)
+    track_provisional_metrics(lake, _deliveries(spark, data_dir))
+    return read_provisional_metrics(lake)
+
+
 def stream_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one fact row per trip current while its milestones arrive in any order."""
     return read_facts(_refined(spark, data_dir, fact_view))

@@ -19,6 +19,13 @@ STREAM_SILVER_ROUTING = f"WITH {SILVER} SELECT * EXCLUDE (payload, ingest_date)
 
 STREAM_DAILY_METRICS = GOLD_DAILY_METRICS
 
+STREAM_PROVISIONAL_METRICS = f"""
+WITH timely AS (
+    SELECT *, event_timestamp::DATE AS event_date FROM bronze_events
+    WHERE ingest_timestamp <= event_timestamp + INTERVAL 49 HOUR
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingest_timestamp) = 1)
+FROM {daily_of(typed("timely"))}"""
+
 STREAM_FACT_TRIPS = GOLD_FACT_TRIPS
 
 STREAM_UNPAID_TRIPS = f"""

@@ -44,6 +44,14 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return build_session(f"local[{cores}]", {**one_machine, **(settings or {})})
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some settings changed, which leaves other threads' jobs as they are."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,22 +3,31 @@
 They go through Hadoop's file systems, so they reach every store that the session can read.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 _PARALLEL_REQUESTS = 64
+_LEFT_BY_SPARK = r"_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc"
+
+
+def literal_path(path: str) -> str:
+    """A path as a glob pattern that matches only itself; Spark's readers take patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 class Folder:
     """A folder on any store, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._store = self._at("").getFileSystem(
             spark._jsparkSession.sessionState().newHadoopConf()
         )
@@ -31,6 +40,12 @@ class Folder:
         """The full address, which means the same on every machine."""
         return self._store.makeQualified(self._at("")).toUri().toASCIIString()
 
+    def sibling(self, prefix: str) -> "Folder":
+        """The folder beside this one that has its name with ``prefix`` in front."""
+        full = self._store.makeQualified(self._at(""))
+        parent = full.getParent().toString().rstrip("/")
+        return Folder(self.spark, f"{parent}/{prefix}{full.getName()}")
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry ``name`` in it, exists."""
         return self._store.exists(self._at(name))
@@ -39,40 +54,52 @@ class Folder:
         """Whether this path, or the entry ``name`` in it, is a folder rather than a file."""
         return self._store.getFileStatus(self._at(name)).isDirectory()
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The sorted names in a folder, without hidden ones; none if it is missing."""
+    def names(self, subfolder: str = "", hidden: bool = False) -> list[str]:
+        """The sorted names in a folder, the ``hidden`` ones only if asked; none if it is missing."""
         if not self.exists(subfolder):
             return []
         names = (entry.getPath().getName() for entry in self._store.listStatus(self._at(subfolder)))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if hidden or not name.startswith((".", "_")))
 
-    def last_name(self, subfolder: str, pattern: str) -> str:
-        """The greatest name in a folder that matches a glob pattern; empty if there is none."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.path}/{subfolder}")
-        matches = self._store.globStatus(self._hadoop_path(f"{literal}/{pattern}"))
-        return matches[-1].getPath().getName() if matches else ""
+    def require_only(self, pattern: str) -> None:
+        """Refuse as output a folder that holds anything but earlier output, named as in ``pattern``."""
+        for name in self.names(hidden=True):
+            if not re.fullmatch(f"{pattern}|{_LEFT_BY_SPARK}", name):
+                raise FileExistsError(f"{self.path} is not overwritten, because it holds {name}.")
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._store.open(self._at(name))
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small UTF-8 file."""
+        stream = self._store.create(self._at(name), True)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.write(text.encode())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a small file appear whole or not at all. False if the name is already taken."""
-        target = self._at(name)
-        draft = self._hadoop_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._store.create(draft, False)
+    def write_note(self, name: str, **values: Any) -> None:
+        """Keep a few values in a small JSON file, in place of the earlier ones."""
+        self.write_text(f"{name}.json", json.dumps(values))
+
+    def read_note(self, name: str) -> dict[str, Any]:
+        """The values of a note; none if it is missing, or if a stop cut it off."""
+        if not self.exists(f"{name}.json"):
+            return {}
+        stream = self._store.open(self._at(f"{name}.json"))
         try:
-            stream.write(text.encode())
+            return json.loads(bytes(stream.readAllBytes()))
+        except ValueError:
+            return {}
         finally:
             stream.close()
-        if not self._store.exists(target) and self._store.rename(draft, target):
-            return True
-        self._store.delete(draft, False)
-        return False
+
+    def rename_files(self, new_name: Callable[[str], str]) -> None:
+        """Give each data file in the folder another name."""
+
+        def rename(name: str) -> None:
+            if not self._store.rename(self._at(name), self._at(new_name(name))):
+                raise OSError(f"Could not rename {name} in {self.path}.")
+
+        with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+            list(pool.map(rename, self.names()))
 
     def new_subfolder(self, prefix: str) -> "OwnFolder":
         """Reserve a name inside this folder that nothing else uses."""
@@ -87,21 +114,9 @@ class OwnFolder:
         self.path = f"{parent.path}/{name}"
         self._parent = parent
 
-    def rename_files(self, new_name: Callable[[str], str]) -> None:
-        """Give each data file in the folder another name."""
-        parent = self._parent
-
-        def rename(name: str) -> None:
-            old, new = (parent._at(f"{self.name}/{file}") for file in (name, new_name(name)))
-            if not parent._store.rename(old, new):
-                raise OSError(f"Could not rename {old} to {new}.")
-
-        with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
-            list(pool.map(rename, parent.names(self.name)))
-
-    def remove(self, subfolder: str = "") -> None:
-        """Remove the folder, or one folder in it."""
-        self._parent._store.delete(self._parent._at(f"{self.name}/{subfolder}"), True)
+    def remove(self) -> None:
+        """Remove the folder."""
+        self._parent._store.delete(self._parent._at(self.name), True)
 
     def remove_at_exit(self) -> None:
         """Create the folder and have it removed when the Spark application ends."""

@@ -20,7 +20,7 @@ INPUT_SCHEMAS = {
 FILES_PER_BATCH = 10_000
 
 # By default Spark skips, without a word, a file that is a week older than the newest it has read.
-_ANY_AGE = "36500d"
+ANY_AGE = "36500d"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,7 +42,7 @@ def stream_files(
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"There is nothing to stream at {path}.")
     reader = spark.readStream.schema(schema)
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
     # A file stream takes a plain path for a folder; as a pattern it may also be a single file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(path if Folder(spark, path).is_folder() else f"{parent}{slash}{{{name}}}")

@@ -12,15 +12,14 @@ def _manifest_table(spark: SparkSession, path: str) -> Table:
 
 def write_manifest(totals: DataFrame, path: str) -> None:
     """Store one row of control totals in the folder ``path``, replacing an earlier manifest."""
-    _manifest_table(totals.sparkSession, path).snapshot().overwrite(totals).publish()
+    _manifest_table(totals.sparkSession, path).overwrite(totals)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """The totals in a manifest folder, or in a single ``.json`` file from another producer."""
     table = _manifest_table(spark, path)
-    stored = table.snapshot()
-    if stored.folders:
-        return stored.read()
-    if path.endswith(".json") and table.root.exists():
-        return spark.read.json(path, schemas.MANIFEST, multiLine=True, mode="FAILFAST")
-    raise FileNotFoundError(f"There is no manifest at {path}; record the source totals first.")
+    if not table.root.names():
+        raise FileNotFoundError(f"There is no manifest at {path}; record the source totals first.")
+    if table.root.is_folder():
+        return table.read()
+    return spark.read.json(path, schemas.MANIFEST, multiLine=True, mode="FAILFAST")

@@ -2,20 +2,33 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from curblake import schemas
 from curblake.functions.documents import is_object
-from curblake.functions.times import ISO_FORMAT
-from curblake.sources.table import Table
+from curblake.functions.numbers import sum_or_zero
+from curblake.functions.times import ISO_FORMAT, plus_microseconds, wall_time
+from curblake.sources.files import Folder, literal_path
+from curblake.sources.inputs import ANY_AGE, FILES_PER_BATCH
+from curblake.sources.scratch import temporary_scratch
 
 TRIPS_PER_FILE = 50_000
 
 # Hashing fills files unevenly, so they are planned this full to leave room.
 _PLANNED_FILL = 0.9
 
-_LINES = schemas.schema(value=schemas.TEXT)
+# A trip with more than this share of the events, and this many, is written by a task of its own.
+_HOT_SHARE = 0.001
+HOT_TRIP_EVENTS = 10_000
+
+QUEUE_FILES = schemas.schema(
+    path=schemas.TEXT, uri=schemas.TEXT, source_file=schemas.TEXT, received_at=schemas.TIME
+)
+
+_ANY_DEPTH = {"recursiveFileLookup": True, "pathGlobFilter": "*.jsonl"}
+_LISTED = "path string, modificationTime timestamp, length bigint, content binary"
 _ENVELOPES = schemas.schema(
     event_id=schemas.TEXT,
     trip_id=schemas.TEXT,
@@ -25,13 +38,31 @@ _ENVELOPES = schemas.schema(
 )
 
 
-def scan_queue_files(spark: SparkSession, root: str, pattern: str = "*.jsonl") -> DataFrame:
-    """Every line, as ``raw_line`` with its ``source_file``, of matching files at any depth.
+def list_queue_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``.jsonl`` files at any depth, each with the time, in UTC, at which it was last written."""
+    return _described(spark.read, spark, root)
 
-    Of a folder that :func:`export_queue` wrote, only the current export is read.
-    """
-    exported = [f"{root}/{folder}" for folder in _line_files(spark, root).snapshot().folders]
-    lines = spark.read.text(exported or root, recursiveFileLookup=True, pathGlobFilter=pattern)
+
+def stream_queue_files(
+    spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Like :func:`list_queue_files`, as a stream of the files that appear."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+    return _described(reader, spark, root)
+
+
+def _described(reader: DataFrameReader | DataStreamReader, spark: SparkSession, root: str) -> DataFrame:
+    if not Folder(spark, root).exists():
+        raise FileNotFoundError(f"There is no queue folder {root}.")
+    files = reader.load(literal_path(root), "binaryFile", _LISTED, **_ANY_DEPTH)
+    written = plus_microseconds(wall_time("1970-01-01"), F.unix_micros("modificationTime"))
+    columns = "path", "_metadata.file_path", F.substring_index("path", "/", -1), written
+    return files.select(*columns).toDF(*QUEUE_FILES.names)
+
+
+def scan_queue_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every line, as ``raw_line`` with its ``source_file``, of the ``.jsonl`` files at any depth."""
+    lines = spark.read.text(literal_path(root), **_ANY_DEPTH)
     return lines.select(
         F.col("value").alias("raw_line"), F.col("_metadata.file_name").alias("source_file")
     )
@@ -46,46 +77,53 @@ def export_queue(
     """Write events as ``events_00000.jsonl`` and so on, replacing an earlier export.
 
     All events of a trip share a file, so each file can be replayed by itself, and no file holds
-    more than ``trips_per_file`` trips. ``trip_ids`` is any table that names at least the trips of
-    ``events``; give it if it is cheaper to read than they are.
+    more than ``trips_per_file`` trips. A stuck terminal gets a file to itself. ``trip_ids`` is any
+    table that names at least the trips of ``events``; give it if it is cheaper to read than they
+    are. An export that stopped is incomplete until it is run again.
     """
-    files = _files_needed(events if trip_ids is None else trip_ids, trips_per_file)
+    spark = events.sparkSession
+    folder = Folder(spark, root)
+    folder.require_only(r"events_\d+\.jsonl|part-.*\.txt")
+    with temporary_scratch(spark) as scratch:
+        named = events if trip_ids is None else trip_ids
+        trips = scratch.materialize(named.groupBy("trip_id").count())
+        trip_count, event_count = trips.agg(F.count("*"), sum_or_zero("count")).first()
+        shared = _files_needed(trips, trip_count, trips_per_file)
+        is_hot = F.col("count") > max(HOT_TRIP_EVENTS, _HOT_SHARE * event_count)
+        hot = sorted(row.trip_id for row in trips.where(is_hot).dropna().collect())
+
+    place = F.array_position(F.lit(hot).cast("array<string>"), F.col("trip_id")).cast("int")
+    file = F.when(place > 0, shared + place - 1).otherwise(_file_number(shared))
     # Lines are made before the shuffle, so the file of a huge trip only has to copy them.
-    lines = events.select(_file_number(files).alias("file"), _line().alias("value"))
-    stored = _line_files(events.sparkSession, root).snapshot()
-    stored.overwrite(lines.repartitionById(files, "file")).publish()
+    lines = events.select(file.alias("file"), _line().alias("value"))
+    lines.repartitionById(shared + len(hot), "file").drop("file").write.mode("overwrite").text(root)
+    # Spark has no option for the names of its files.
+    folder.rename_files(lambda name: f"events_{name.split('-')[1]}.jsonl")
 
 
 def read_exported_queue(spark: SparkSession, root: str) -> DataFrame:
-    """The events of the current export, each with its ``source_file``; fails on a damaged line."""
-    stored = Table(spark, root, _ENVELOPES, file_format="json").snapshot()
+    """The events of an export, each with its ``source_file``; fails on a damaged line."""
     return (
-        stored.read(source_file=F.col("_metadata.file_name"))
+        spark.read.json(literal_path(root), _ENVELOPES, mode="FAILFAST", **_ANY_DEPTH)
         .withColumn("event_timestamp", F.col("timestamp").cast("timestamp_ntz"))
-        .select(*schemas.EVENTS.names, "source_file")
+        .select(*schemas.EVENTS.names, F.col("_metadata.file_name").alias("source_file"))
     )
 
 
-def _line_files(spark: SparkSession, root: str) -> Table:
-    def numbered(part_name: str) -> str:
-        return f"events_{part_name.split('-')[1]}.jsonl"
-
-    return Table(spark, root, _LINES, file_format="text", file_name=numbered)
-
-
 def _file_number(files: int) -> Column:
     return F.pmod(F.xxhash64("trip_id"), F.lit(files)).cast("int")
 
 
-def _files_needed(rows: DataFrame, trips_per_file: int) -> int:
+def _files_needed(trips: DataFrame, trip_count: int, trips_per_file: int) -> int:
     """A number of files that keeps all cores busy, and of which hashing overfills none."""
-    trips = rows.select("trip_id").distinct()
-    files = rows.sparkSession.sparkContext.defaultParallelism
-    while True:
-        fullest = trips.groupBy(_file_number(files)).count().agg(F.max("count")).first()[0] or 0
+    planned = trips_per_file * _PLANNED_FILL
+    files = max(trips.sparkSession.sparkContext.defaultParallelism, math.ceil(trip_count / planned))
+    while trip_count > trips_per_file:
+        fullest = trips.groupBy(_file_number(files)).count().agg(F.max("count")).first()[0]
         if fullest <= trips_per_file:
-            return files
-        files = math.ceil(files * fullest / (trips_per_file * _PLANNED_FILL))
+            break
+        files = math.ceil(files * fullest / planned)
+    return files
 
 
 def _line() -> Column:

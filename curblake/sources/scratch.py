@@ -24,7 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="curblake-"))
+    own = Folder(spark, f"file:{tempfile.gettempdir()}").new_subfolder("curblake-")
+    own.remove_at_exit()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 
@@ -59,6 +61,21 @@ def lasting_scratch(spark: SparkSession) -> Scratch:
     return scratch
 
 
+class Passes:
+    """The state of a loop in scratch space. Storing a pass removes the one before it."""
+
+    def __init__(self) -> None:
+        self._last: Scratch | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now; the result can be read until the next pass is stored."""
+        earlier, self._last = self._last, lasting_scratch(rows.sparkSession)
+        stored = self._last.materialize(rows)
+        if earlier:
+            earlier.folder.remove()
+        return stored
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in lasting scratch space."""
     return f"{lasting_scratch(spark).folder.path}/{name}"

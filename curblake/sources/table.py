@@ -1,68 +1,52 @@
-"""Tables that are changed by writing beside them and then switching a pointer.
+"""Plain tables at fixed paths, which any Parquet reader can use::
 
-Overwriting a folder in place destroys the old rows before the new ones are safe, and shows readers
-whatever happens to be there meanwhile. So every write goes to a folder of its own, and a small
-numbered file lists the folders that make up the table::
+    lake/silver/event_date=2024-01-16/part-....parquet
+    lake/_silver/          the work of the jobs that write it; readers never need it
 
-    silver/batch=w9f2c.../event_date=2024-01-16/part-....parquet
-    silver/batch=w41d7.../event_date=2024-01-16/part-....parquet
-    silver/_versions/0000000002.json
+Spark's overwrite removes old files before the new ones are in place, so a stop could lose a day.
+New rows for an existing table are therefore written beside it first and then copied in. The copy
+is kept until that has succeeded, and the next job to write the table finishes what a stop left.
 
-Creating that file is the only step that readers can see. A job that stops earlier has changed
-nothing, and no published file is ever moved. A plain folder of ``event_date=...`` folders that
-another tool wrote is taken as version 0.
-
-Writers in one application take turns at the switch. Writers in several applications need a store
-whose rename refuses to overwrite, such as HDFS.
+One application writes a table at a time.
 """
 
-import json
 import logging
-import threading
-import time
-import uuid
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import suppress
-from dataclasses import dataclass, replace
+import secrets
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
-from functools import reduce
-from typing import TypeVar
+from functools import cached_property
+from threading import RLock
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from curblake import schemas
 from curblake.functions.columns import no_rows
-from curblake.sources.files import Folder, OwnFolder
+from curblake.session import with_settings
+from curblake.sources.files import Folder, literal_path
 from curblake.sources.layout import gather_days
 
 log = logging.getLogger(__name__)
 
 Day = date | None
-T = TypeVar("T")
 
-_BATCH = "batch="
-_VERSIONS = "_versions"
 _LISTED = "path string, modificationTime timestamp, length bigint, content binary"
-_PARQUET_ONLY = {"pathGlobFilter": "*.parquet"}
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-_switch = threading.Lock()
-
-
-class ConcurrentChange(RuntimeError):
-    """Another writer changed what a draft was based on. Start again from a new snapshot."""
+_ONE_FILE_PER_TASK = dict.fromkeys(
+    ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], "1t"
+)
 
 
 class VerificationFailed(RuntimeError):
-    """A draft did not hold the rows it should, and was not published."""
+    """A staged copy did not hold the rows it should, and was not swapped in."""
 
 
 class Table:
-    """A stored table, optionally in folders by the date column ``day``.
+    """A stored table, optionally in folders by the date column ``day``, in ``order`` within files.
 
-    Rows are written in ``order`` within each file. ``file_name`` turns the names that Spark gives
-    the files of a table without day folders into the names that they should have.
+    Threads that share this object hold ``writing`` from reading the table to changing it. ``steady``
+    is held while files change, so a reader that takes it sees whole days.
     """
 
     def __init__(
@@ -73,7 +57,6 @@ class Table:
         day: str | None = None,
         order: Sequence[str] = (),
         file_format: str = "parquet",
-        file_name: Callable[[str], str] | None = None,
     ):
         self.spark = spark
         self.root = Folder(spark, root)
@@ -81,269 +64,188 @@ class Table:
         self.day = day
         self.order = order
         self.file_format = file_format
-        self.file_name = file_name
-        self._last_seen = 0
-        self._own_batches: dict[str, OwnFolder] = {}
-        self._retired_at: dict[str, float] = {}
+        self.writing = RLock()
+        self.steady = RLock()
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, day: str, order: Sequence[str] = ()) -> "Table":
         """An existing Parquet table in day folders, with all the columns that its files hold."""
         table = cls(spark, root, schemas.schema(**{day: schemas.DATE}), day).existing()
-        paths = [f"{table.root.path}/{name}" for name in table.snapshot().folders]
-        if paths:
-            options = {"mergeSchema": True, "recursiveFileLookup": True, **_PARQUET_ONLY}
-            stored = spark.read.parquet(*paths, **options).drop(day).schema
+        if table.days():
+            options = {"mergeSchema": True, "recursiveFileLookup": True, **table._data_files()}
+            stored = spark.read.parquet(literal_path(root), **options).drop(day).schema
             table.schema = schemas.schema(stored, table.schema)
             table.order = [name for name in order if name in stored.names]
         return table
 
-    def snapshot(self, version: int | None = None) -> "Snapshot":
-        """The table as it is now, or as it was at ``version``."""
-        if version is None:
-            version = self._latest_version()
-        if version:
-            state = json.loads(self.root.read_text(_version_file(version)))
-            folders, edition = frozenset(state["folders"]), state["edition"]
-        else:
-            plain = (name for name in self.root.names() if name.startswith(f"{self.day}="))
-            folders, edition = frozenset(plain), ""
-        return Snapshot(self, version, edition, folders, folders)
+    def at(self, root: str, spark: SparkSession | None = None) -> "Table":
+        """A table of the same kind in another folder."""
+        return Table(spark or self.spark, root, self.schema, self.day, self.order, self.file_format)
+
+    @cached_property
+    def workspace(self) -> Folder:
+        """The hidden folder beside the table in which its writers keep their work."""
+        return self.root.sibling("_")
 
     def existing(self) -> "Table":
         """This table, or an error if it was never written, as when its path is mistyped."""
-        stored = self.snapshot()
-        if not stored.version and not stored.folders:
+        days = self.days()
+        if not self.root.exists() or self.day and not days and self.root.names():
             raise FileNotFoundError(f"There is no table at {self.root.path}.")
-        if not stored.version:
-            sample = f"{self.root.path}/{max(stored.folders)}"
-            found = {self.day, *self.spark.read.parquet(sample, **_PARQUET_ONLY).columns}
-            if missing := [name for name in self.schema.names if name not in found]:
-                log.warning("%s lacks the columns %s, which are read as null.", sample, missing)
+        if days:
+            sample = self.spark.read.parquet(self._folder(days[-1]), **self._data_files())
+            if missing := [n for n in self.schema.names if n not in (self.day, *sample.columns)]:
+                log.warning("%s lacks the columns %s; they are read as null.", self.root.path, missing)
         return self
 
-    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
-        """The current rows, of all days or only the given ones."""
-        return self.snapshot().read(days)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        self.snapshot().overwrite(self.arrange(rows)).publish()
-
-    def arrange(
-        self,
-        rows: DataFrame,
-        order: Sequence[Column | str] | None = None,
-        gather: Callable[[DataFrame, str], DataFrame] = gather_days,
-    ) -> DataFrame:
-        """Lay rows out for writing: small days get one sorted file, and large days several."""
-        rows = rows.select(self.schema.names)
-        order = self.order if order is None else order
-        if self.day:
-            return gather(rows, self.day).sortWithinPartitions(self.day, *order)
-        return rows.orderBy(*order) if order else rows
+    def days(self) -> list[Day]:
+        """The days that have a folder."""
+        prefix = f"{self.day}="
+        values = (name.removeprefix(prefix) for name in self.root.names() if name.startswith(prefix))
+        return [_parse_day(value) for value in values]
 
     def days_of(self, rows: DataFrame) -> list[Day]:
         """The folders that ``rows`` belong in; there are no more of them than calendar days."""
         return [row[0] for row in rows.select(self.day).distinct().collect()]
 
-    def remove_retired(self, grace_seconds: float = 0) -> None:
-        """Remove the folders that this object wrote and, ``grace_seconds`` ago or more, replaced.
-
-        The grace lets readers of older snapshots finish. Folders from other runs are never
-        removed; :func:`leftovers` lists them.
-        """
-        with _switch:
-            now = time.monotonic()
-            due = [name for name, at in self._retired_at.items() if now - at >= grace_seconds]
-            for folder in due:
-                del self._retired_at[folder]
-        for folder in due:
-            batch, _, day_folder = folder.partition("/")
-            self._own_batches[batch].remove(day_folder)
-            self._remove_if_empty(batch)
-
-    def _latest_version(self) -> int:
-        """List the versions once, and from then on only look for the next."""
-        version = self._last_seen
-        if not self.root.exists(_version_file(version)):
-            version = int(self.root.last_name(_VERSIONS, "[0-9]*.json").partition(".")[0] or 0)
-        while self.root.exists(_version_file(version + 1)):
-            version += 1
-        self._last_seen = version
-        return version
-
-    def _write(self, rows: DataFrame) -> frozenset[str]:
-        # Without the letter, Spark could take a name for a number such as 12e34567890 and hang.
-        batch = self.root.new_subfolder(f"{_BATCH}w")
-        self._own_batches[batch.name] = batch
-        writer = rows.select(self.schema.names).write
-        writer.save(batch.path, self.file_format, partitionBy=self.day)
-        if self.file_name:
-            batch.rename_files(self.file_name)
-        if not self.day:
-            return frozenset([batch.name])
-        return frozenset(f"{batch.name}/{name}" for name in self._remove_if_empty(batch.name))
-
-    def _remove_if_empty(self, batch: str) -> list[str]:
-        """Remove a batch that this object wrote if nothing is in it; return what is."""
-        names = self.root.names(batch)
-        if not names and (own := self._own_batches.pop(batch, None)):
-            own.remove()
-        return names
-
-    def _switch_to(self, draft: "Snapshot", edition: str | None) -> None:
-        dropped, added = draft.base - draft.folders, draft.folders - draft.base
-        with _switch:
-            latest = self.snapshot()
-            if not dropped <= latest.folders or (edition and latest.edition != draft.edition):
-                raise ConcurrentChange(f"{self.root.path} changed after version {draft.version}.")
-            state = {
-                "edition": edition or latest.edition,
-                "folders": sorted((latest.folders - dropped) | added),
-            }
-            name = _version_file(latest.version + 1)
-            if not self.root.create_text(name, json.dumps(state, indent=1)):
-                raise ConcurrentChange(f"Another writer created {self.root.path}/{name} first.")
-            for folder in dropped:
-                if folder.partition("/")[0] in self._own_batches:
-                    self._retired_at[folder] = time.monotonic()
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One unchanging state of a table: a published version, or a draft on top of one.
-
-    ``edition`` names the rows. It stays the same when only their files are rearranged.
-    """
-
-    table: Table
-    version: int
-    edition: str
-    base: frozenset[str]
-    folders: frozenset[str]
-
     def read(self, days: Iterable[Day] | None = None, **extra: Column) -> DataFrame:
         """The rows of all days, or of the given ones; other days are not even listed.
 
-        ``extra`` columns may refer to the ``_metadata`` of the files.
+        ``extra`` columns may refer to the ``_metadata`` of the files. The result can be used until
+        one of its days is rewritten.
         """
-        table, folders = self.table, self._folders_for(days)
-        if not folders and not extra:
-            return no_rows(table.spark, table.schema)
-        reader = table.spark.read.format(table.file_format).schema(table.schema)
-        stored = [name for name in table.schema.names if name not in extra]
+        paths = self._paths(days)
+        if not paths and not extra:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        stored = [name for name in self.schema.names if name not in extra]
         columns = [*stored, *(value.alias(name) for name, value in extra.items())]
-        return self._scan(reader.option("mode", "FAILFAST"), folders, columns)
+        return self._scan(reader.option("mode", "FAILFAST"), paths, columns)
 
-    def files(self) -> DataFrame:
+    def files(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The day, path, size and age of each data file, from the listing alone."""
-        day = [self.table.day] if self.table.day else []
+        day = [self.day] if self.day else []
         listed = ", ".join([_LISTED, *(f"{name} date" for name in day)])
-        reader = self.table.spark.read.format("binaryFile").schema(listed)
-        found = self._scan(reader, self.folders, [*day, "path", "length", "modificationTime"])
+        reader = self.spark.read.format("binaryFile").schema(listed)
+        found = self._scan(reader, self._paths(days), [*day, "path", "length", "modificationTime"])
         return found.toDF(*day, *schemas.LISTING.names)
 
-    def folders_by_day(self) -> dict[Day, list[str]]:
-        """The folders that hold each day's rows: one for every write that is still in effect."""
-        grouped = defaultdict(list)
-        for folder in self.folders:
-            grouped[_day_of_folder(folder)].append(folder)
-        return dict(grouped)
-
-    def part(self, folders: Iterable[str]) -> "Snapshot":
-        """Some of the folders, to be read by themselves."""
-        chosen = frozenset(folders)
-        return replace(self, base=chosen, folders=chosen)
-
-    def append(self, rows: DataFrame) -> "Snapshot":
-        """A draft that holds ``rows`` and all earlier rows."""
-        return self.exchange((), rows)
-
-    def overwrite(self, rows: DataFrame, days: Iterable[Day] | None = None) -> "Snapshot":
-        """A draft that holds ``rows`` in place of ``days``, or of everything."""
-        return self.exchange(self._folders_for(days), rows)
-
-    def exchange(self, folders: Iterable[str], rows: DataFrame) -> "Snapshot":
-        """Write ``rows`` as they are laid out; the draft holds them in place of ``folders``."""
-        return replace(self, folders=self.folders.difference(folders) | self.table._write(rows))
+    def read_files(self, paths: Iterable[str]) -> DataFrame:
+        """The rows of some of the files that :meth:`files` lists."""
+        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        return self._scan(reader, list(map(literal_path, paths)), self.schema.names)
 
-    def added(self) -> "Snapshot":
-        """The part of this draft that it wrote itself."""
-        return self.part(self.folders - self.base)
-
-    def changed_days(self) -> frozenset[Day]:
-        """The days whose folders this draft adds or drops."""
-        return frozenset(map(_day_of_folder, self.folders ^ self.base))
-
-    def publish(self, edition: str | None = None) -> None:
-        """Make this draft the current version, unless the table's rows changed meanwhile."""
-        self.table._switch_to(self, edition or new_edition())
-
-    def publish_same_rows(self) -> None:
-        """Swap in a draft that only rearranged files, keeping what others added meanwhile."""
-        self.table._switch_to(self, None)
+    def arrange(
+        self,
+        rows: DataFrame,
+        order: Sequence[Column | str] | None = None,
+        gather: Callable[[DataFrame, str], DataFrame] = gather_days,
+    ) -> DataFrame:
+        """Lay rows out for writing: small days get one sorted file, and large days several."""
+        rows = rows.select(self.schema.names)
+        order = self.order if order is None else order
+        if self.day:
+            return gather(rows, self.day).sortWithinPartitions(self.day, *order)
+        return rows.orderBy(*order) if order else rows
 
-    def _folders_for(self, days: Iterable[Day] | None) -> frozenset[str]:
+    def append(self, arranged: DataFrame) -> None:
+        """Add rows as they are laid out. A stop may leave some of them, in whole files."""
+        # Under the usual attempt id, the commit would also take in what a killed job left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(30)}
+        with self.writing, self.steady:
+            self.recover()
+            self._writer(arranged).options(**attempt).save(self.root.path, mode="append")
+
+    def overwrite(self, rows: DataFrame, days: Collection[Day] | None = None) -> None:
+        """Arrange ``rows`` and put them in place of all rows, or of ``days``, in which they lie."""
+        self.replace(self.arrange(rows), days)
+
+    def replace(self, arranged: DataFrame, days: Collection[Day] | None = None) -> None:
+        """Like :meth:`overwrite`, for rows that are already laid out."""
+        with self.writing:
+            self.recover()
+            if not self.root.names():
+                self.append(arranged)
+                return
+            with self.staging() as copy:
+                copy.append(arranged)
+                if days is not None and (others := set(copy.days()).difference(days)):
+                    raise ValueError(f"Rows lie outside the days to be replaced: {others}")
+                self.swap_in(copy, days)
+
+    @contextmanager
+    def staging(self) -> Iterator["Table"]:
+        """An empty table beside this one, which is removed afterwards unless a swap still needs it."""
+        folder = self.workspace.new_subfolder("staged-")
+        try:
+            yield self.at(folder.path)
+        finally:
+            if self.workspace.read_note("swap").get("copy") != folder.name:
+                folder.remove()
+
+    def swap_in(self, copy: "Table", days: Collection[Day] | None = None) -> None:
+        """Make the whole table, or ``days``, hold what a copy from :meth:`staging` holds there."""
         if days is None:
-            return self.folders
-        wanted = set(days)
-        return frozenset(name for name in self.folders if _day_of_folder(name) in wanted)
+            self.root.require_only(f"{self.day}=.*" if self.day else "part-.*")
+        with self.writing:
+            self.recover()
+            name = copy.root.path.rpartition("/")[2]
+            listed = None if days is None else list(map(_day_text, days))
+            self.workspace.write_note("swap", copy=name, days=listed, schema=self.schema.jsonValue())
+            self.recover()
+
+    def recover(self) -> "Table":
+        """This table, after finishing a swap that was begun and not completed."""
+        with self.writing, self.steady:
+            if swap := self.workspace.read_note("swap"):
+                session = with_settings(self.spark, _ONE_FILE_PER_TASK)
+                copy = self.at(f"{self.workspace.path}/{swap['copy']}", session)
+                copy.schema = StructType.fromJson(swap["schema"])
+                if not copy.root.exists():
+                    raise FileNotFoundError(f"{copy.root.path} is needed to finish a swap.")
+                copy._copy_over(self, swap["days"] and list(map(_parse_day, swap["days"])))
+                self.workspace.write_note("swap")
+        return self
 
-    def _scan(
-        self, reader: DataFrameReader, folders: frozenset[str], columns: list[Column | str]
-    ) -> DataFrame:
-        root = self.table.root.path
-        if self.table.file_format == "parquet":
-            reader = reader.options(**_PARQUET_ONLY)
-        if not folders:
+    def _copy_over(self, target: "Table", days: list[Day] | None) -> None:
+        """Have Spark overwrite ``target`` file for file, without a shuffle. Repeating it is harmless."""
+        rows = self.read(days)
+        if self.day:
+            rows = rows.sortWithinPartitions(self.day, *self.order)
+        elif self.order:
+            rows = self.arrange(rows)
+        scope = "static" if days is None else "dynamic"
+        self._writer(rows).save(target.root.path, mode="overwrite", partitionOverwriteMode=scope)
+        # Spark leaves alone the days for which it gets no rows, so these are overwritten with none.
+        for day in set(days or ()).difference(self.days()).intersection(target.days()):
+            folder = f"{target.root.path}/{self.day}={_day_text(day)}"
+            no_rows(self.spark, self.schema).drop(self.day).write.parquet(folder, "overwrite")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.select(self.schema.names).write.format(self.file_format)
+        return writer.partitionBy(self.day) if self.day else writer
+
+    def _folder(self, day: Day) -> str:
+        return literal_path(f"{self.root.path}/{self.day}={_day_text(day)}")
+
+    def _paths(self, days: Iterable[Day] | None) -> list[str]:
+        if days is not None:
+            return sorted(map(self._folder, set(days).intersection(self.days())))
+        filled = self.days() if self.day else self.root.names()
+        return [literal_path(self.root.path)] if filled else []
+
+    def _data_files(self) -> dict[str, str]:
+        return {"pathGlobFilter": f"*.{self.file_format}"}
+
+    def _scan(self, reader: DataFrameReader, paths: list[str], columns: list) -> DataFrame:
+        if not paths:
             return reader.load([]).select(columns).limit(0)
-        # Spark cannot read folders of two depths in one scan.
-        batched = {name for name in folders if name.startswith(_BATCH)}
-        scans = [
-            reader.load([f"{root}/{name}" for name in sorted(names)], basePath=root).select(columns)
-            for names in (batched, folders - batched)
-            if names
-        ]
-        return reduce(DataFrame.unionByName, scans)
-
-
-def leftovers(spark: SparkSession, root: str) -> Iterator[str]:
-    """The data folders that no table at or below ``root`` uses any more, or not yet.
-
-    They may be deleted while no job is running on the lake.
-    """
-    table = Table(spark, root, StructType())
-    used = table.snapshot()
-    for name in table.root.names():
-        path = f"{table.root.path}/{name}"
-        if not used.version and not name.startswith(_BATCH):
-            if "=" not in name and table.root.is_folder(name):
-                yield from leftovers(spark, path)
-        elif any(folder.startswith(f"{name}/") for folder in used.folders):
-            days = (day for day in table.root.names(name) if f"{name}/{day}" not in used.folders)
-            yield from (f"{path}/{day}" for day in days)
-        elif "=" in name and name not in used.folders:
-            yield path
-
-
-def retry_on_conflict(change: Callable[[], T], attempts: int = 5) -> T:
-    """Run a change that takes its own snapshot, again whenever another writer gets in first."""
-    for _ in range(attempts - 1):
-        with suppress(ConcurrentChange):
-            return change()
-    return change()
-
-
-def new_edition() -> str:
-    """A name for a new state of rows. Tables that are published together share one."""
-    return uuid.uuid4().hex
+        return reader.load(paths, basePath=self.root.path, **self._data_files()).select(columns)
 
 
-def _day_of_folder(folder: str) -> Day:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_DAY else date.fromisoformat(value)
+def _day_text(day: Day) -> str:
+    return _NULL_DAY if day is None else day.isoformat()
 
 
-def _version_file(version: int) -> str:
-    return f"{_VERSIONS}/{version:010d}.json"
+def _parse_day(text: str) -> Day:
+    return None if text == _NULL_DAY else date.fromisoformat(text)

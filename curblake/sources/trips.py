@@ -1,32 +1,58 @@
 """The monthly files of finished trips."""
 
+import posixpath
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curblake import schemas
 from curblake.functions.columns import no_rows
+from curblake.sources.files import Folder
 
 
-def read_trip_sources(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_trip_sources(
+    spark: SparkSession, paths: Sequence[str], root: str | None = None
+) -> DataFrame:
     """Read monthly Parquet files or folders as one table of the lake's trip schema.
 
     Publishers change number types and letter case from month to month, so each source is read
-    with its own schema and widened by column name. A column that a source lacks is null, except
-    that ``source_file`` falls back on the source's name and ``trip_id`` on the row's place in it.
+    with its own schema and widened by column name. A column that a source lacks is null, except:
+
+    - ``source_file`` is the source's path below ``root``, or else below what all sources share.
+    - ``trip_id`` is a hash of the file's path and the record's place in it. So equal records and
+      equal file names get different ids, and adding sources changes none. With ``root``, only the
+      path below it counts, and the ids also outlast a move of that folder.
     """
     if not paths:
         return no_rows(spark, schemas.TRIPS)
-    return reduce(DataFrame.unionByName, (_read_source(spark, path) for path in paths))
+    sources = {Folder(spark, path).uri: path for path in paths}
+    parents = [posixpath.dirname(_plain(uri)) for uri in sources]
+    top = _plain(Folder(spark, root).uri) if root else posixpath.commonpath(parents)
+    if posixpath.commonpath([top, *parents]) != top:
+        raise ValueError(f"Not all sources lie below {root}.")
+
+    file = F.col("_metadata.file_path")
+    if root:
+        below_host = F.regexp_replace(file, "^[^/]*(//[^/]*)?", "")
+        file = F.regexp_replace(below_host, f"^(/[^/]+){{{top.rstrip('/').count('/')}}}", "")
+    trip_id = F.md5(F.concat_ws("#", file, "_metadata.row_index"))
+    tables = (
+        _read_source(spark, path, trip_id, posixpath.relpath(_plain(uri), top))
+        for uri, path in sources.items()
+    )
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _plain(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
 
 
-def _read_source(spark: SparkSession, path: str) -> DataFrame:
+def _read_source(spark: SparkSession, path: str, trip_id: Column, name: str) -> DataFrame:
     source = spark.read.parquet(path)
-    name = F.lit(path.rstrip("/").rpartition("/")[2])
-    place = F.concat_ws("/", name, "_metadata.file_name", "_metadata.row_index")
-    values: dict[str, Column] = {"trip_id": F.md5(place), "source_file": name}
+    values = {"trip_id": trip_id, "source_file": F.lit(name)}
     values |= {stored.lower(): F.col(f"`{stored}`") for stored in source.columns}
     return source.select(
         *(

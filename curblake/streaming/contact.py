@@ -9,11 +9,10 @@ from curblake.functions.times import day_of
 from curblake.operators.sessions import join_sessions, slot_spans
 from curblake.plans.lake import Lake
 from curblake.plans.upsert import upsert
-from curblake.plans.views import publish_together
 from curblake.schemas import DATE, LONG, TEXT, TIME, schema
 from curblake.sources.scratch import temporary_scratch
 from curblake.sources.table import Table
-from curblake.streaming.memory import remember
+from curblake.streaming.memory import unseen
 from curblake.streaming.runner import batch_writer, start
 
 # Pings come once a minute, so a session survives the loss of one but not of two in a row.
@@ -36,17 +35,16 @@ def track_ping_sessions(
 
     def revise(batch: DataFrame) -> None:
         dated = batch.where(F.col("event_type") == PING).dropna(subset="event_timestamp")
-        pings = remember(seen, dated.withColumn("event_date", day_of("event_timestamp")))
-        days = pings.changed_days()
-        if not days:
-            return
         with temporary_scratch(lake.spark) as scratch:
-            touched = scratch.materialize(pings.added().read().select(_KEY).distinct())
-            spans = slot_spans(pings.read(days), _KEY, CONTACT_GAP_SECONDS)
+            new = unseen(seen, dated.withColumn("event_date", day_of("event_timestamp")), scratch)
+            if not (days := seen.days_of(new)):
+                return
+            touched = scratch.materialize(new.select(_KEY).distinct())
+            spans = slot_spans(seen.read(days).unionByName(new), _KEY, CONTACT_GAP_SECONDS)
             spans = spans.join(touched, _KEY, "left_semi")
-            revised = join_sessions(spans, _KEY, CONTACT_GAP_SECONDS)
-            sessions = upsert(_daily_sessions(lake).snapshot(), touched, revised, days)
-        publish_together([sessions, pings])
+            revised = scratch.materialize(join_sessions(spans, _KEY, CONTACT_GAP_SECONDS))
+            upsert(_daily_sessions(lake), touched, revised, days)
+            seen.append(seen.arrange(new))
 
     return start(batch_writer(deliveries, revise, lake), lake.checkpoint("ping_sessions"), every)
 

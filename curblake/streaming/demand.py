@@ -13,11 +13,10 @@ from curblake.operators.payloads import with_payload
 from curblake.operators.zones import with_zone
 from curblake.plans.lake import Lake
 from curblake.plans.upsert import upsert
-from curblake.plans.views import publish_together
 from curblake.schemas import DATE, LONG, TEXT, TIME, schema
 from curblake.sources.scratch import temporary_scratch
 from curblake.sources.table import Table
-from curblake.streaming.memory import remember
+from curblake.streaming.memory import unseen
 from curblake.streaming.runner import batch_writer, start
 
 WINDOW = "1 hour"
@@ -38,15 +37,13 @@ def track_zone_demand(
     demand = _demand(lake)
 
     def revise(batch: DataFrame) -> None:
-        requests = remember(seen, _requests(batch, zones))
-        if not requests.changed_days():
-            return
         with temporary_scratch(lake.spark) as scratch:
-            windows = _in_windows(requests.added().read()).select(_KEY)
-            touched = scratch.materialize(windows.distinct())
-            days = demand.days_of(_dated(touched))
+            new = unseen(seen, _requests(batch, zones), scratch)
+            touched = scratch.materialize(_in_windows(new).select(_KEY).distinct())
+            if not (days := demand.days_of(_dated(touched))):
+                return
             # A window that starts late in the day reaches into the next.
-            nearby = requests.read({*days, *(day + timedelta(days=1) for day in days)})
+            nearby = seen.read({*days, *(day + timedelta(days=1) for day in days)}).unionByName(new)
             counts = (
                 _in_windows(nearby)
                 .groupBy(_KEY)
@@ -54,8 +51,8 @@ def track_zone_demand(
                 .join(touched, _KEY, "left_semi")
             )
             named = with_zone(counts, zones, "locationid", zone_name="zone_name")
-            revised = upsert(demand.snapshot(), touched, _dated(named), days)
-        publish_together([revised, requests])
+            upsert(demand, touched, scratch.materialize(_dated(named)), days)
+            seen.append(seen.arrange(new))
 
     return start(batch_writer(deliveries, revise, lake), lake.checkpoint("zone_demand"), every)
 

@@ -14,8 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from curblake.plans.bronze import land_lines
 from curblake.plans.builds import advance
 from curblake.plans.lake import Lake
+from curblake.plans.queue_folder import Lander, land_files
 from curblake.plans.silver import apply_deliveries
 from curblake.plans.views import View
+from curblake.sources.queue import stream_queue_files
 from curblake.streaming.runner import batch_writer, start
 
 
@@ -25,6 +27,15 @@ def stream_into_bronze(lake: Lake, lines: DataFrame, every: str | None = None) -
     return start(writer, lake.checkpoint("bronze"), every)
 
 
+def stream_queue_folder(
+    lake: Lake, folder: str, land: Lander = land_lines, every: str | None = None
+) -> StreamingQuery:
+    """Land the files that appear in a queue folder, as ``land_folder`` does; the two may take turns."""
+    files = stream_queue_files(lake.spark, folder)
+    writer = batch_writer(files, partial(land_files, lake, land=land), lake)
+    return start(writer, lake.checkpoint("queue_folder"), every)
+
+
 def stream_into_silver(
     lake: Lake, deliveries: DataFrame, views: Sequence[View] = (), every: str | None = None
 ) -> StreamingQuery:

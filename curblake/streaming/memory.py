@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from curblake.sources.table import Snapshot, Table
+from curblake.sources.scratch import Scratch
+from curblake.sources.table import Table
 
 
-def remember(seen: Table, rows: DataFrame) -> Snapshot:
-    """A draft that adds the rows, which hold no nulls, that ``seen`` lacks on their own days.
+def unseen(seen: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """The distinct rows, which hold no nulls, that ``seen`` lacks on their own days.
 
-    Publish it after whatever is derived from it. A batch that is delivered again after a stop then
-    finds the same rows new as the first time.
+    Append them only after whatever is derived from them is stored. A batch that is delivered again
+    after a stop then finds every row new whose effects may be missing.
     """
-    stored, new = seen.snapshot(), rows.select(seen.schema.names).distinct()
-    if stored.folders:
-        new = new.join(stored.read(seen.days_of(rows)), new.columns, "left_anti")
-    return stored.append(seen.arrange(new))
+    new = scratch.materialize(rows.select(seen.schema.names).distinct())
+    if not seen.recover().days():
+        return new
+    return scratch.materialize(new.join(seen.read(seen.days_of(new)), new.columns, "left_anti"))

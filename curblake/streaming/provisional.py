@@ -1,31 +1,38 @@
-"""Provisional daily trips and revenue, from the timely events alone.
+"""Provisional daily trips and revenue, from the timely deliveries alone.
 
-Gold waits for an exact merge, which searches all of silver. These figures leave out the few events
-beyond the lateness limit, and in return a batch costs the same however large the lake has grown.
+Gold restates a day whenever a late event turns up. These figures leave out what arrives beyond the
+lateness limit, so a day stops changing about two days after its end and can be handed on then.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curblake import schemas
-from curblake.functions.times import day_of
+from curblake.event_types import PAID
+from curblake.operators.dedup import blank_other_types
 from curblake.operators.gold import daily_metrics
-from curblake.plans.lake import Lake
+from curblake.plans.lake import SILVER_ORDER, Lake
+from curblake.plans.silver import apply_deliveries
+from curblake.plans.views import DayView
 from curblake.sources.table import Table
-from curblake.streaming.runner import revision_writer, start
-from curblake.streaming.timely import stream_timely
+from curblake.streaming.runner import batch_writer, start
+from curblake.streaming.timely import LATENESS_LIMIT_HOURS, is_timely
 
 
-def track_provisional_metrics(lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Total what ``deduplicate_stream`` lets through in one-day windows, revising past days.
+def track_provisional_metrics(
+    lake: Lake,
+    deliveries: DataFrame,
+    limit_hours: int = LATENESS_LIMIT_HOURS,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Total the earliest timely delivery of each event id, in whatever order the stream brings them."""
+    events = lake.table("live/timely_events", schemas.SILVER, "event_date", SILVER_ORDER)
+    timely = blank_other_types(deliveries.where(is_timely(limit_hours)), [PAID], ["payload"])
 
-    Start that stream first.
-    """
-    window = F.window("event_timestamp", "1 day")
-    totals = daily_metrics(stream_timely(lake).withColumn("event_date", day_of(window["start"])))
-    writer = revision_writer(totals, _days(lake), "event_date", lake)
-    return start(writer, lake.checkpoint("provisional_metrics"), every)
+    def merge(batch: DataFrame) -> None:
+        apply_deliveries(events, batch, [DayView(_days(lake), daily_metrics)])
+
+    return start(batch_writer(timely, merge, lake), lake.checkpoint("provisional_metrics"), every)
 
 
 def read_provisional_metrics(lake: Lake) -> DataFrame:

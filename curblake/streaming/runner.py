@@ -14,13 +14,11 @@ from curblake.plans.compaction import compact
 from curblake.plans.lake import Lake
 from curblake.plans.upsert import upsert
 from curblake.sources.scratch import temporary_scratch
-from curblake.sources.table import Table, retry_on_conflict
+from curblake.sources.table import Table
 
-# How long replaced files stay, so that readers of an older snapshot can finish.
-READER_GRACE_SECONDS = 6 * 3_600
-
-# A day is compacted once this many batches have added files to it.
-WRITES_PER_COMPACTION = 32
+# Every so many batches, the days that have gathered so many files are compacted.
+BATCHES_PER_TIDYING = 16
+FILES_PER_COMPACTION = 32
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -36,15 +34,15 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
 def batch_writer(
     stream: DataFrame, apply: Callable[[DataFrame], object], lake: Lake
 ) -> DataStreamWriter:
-    """A writer that calls ``apply`` on each micro-batch and then tidies ``lake``.
+    """A writer that calls ``apply`` on each micro-batch, and tidies ``lake`` now and then.
 
-    A batch is applied again if the stream stopped in it, or if a compaction got in its way, so
-    ``apply`` must be idempotent.
+    A batch is applied again if the stream stopped in it, so ``apply`` must be idempotent.
     """
 
-    def handle(batch: DataFrame, _batch_number: int) -> None:
-        retry_on_conflict(lambda: apply(batch))
-        tidy(lake)
+    def handle(batch: DataFrame, batch_number: int) -> None:
+        apply(batch)
+        if (batch_number + 1) % BATCHES_PER_TIDYING == 0:
+            tidy(lake)
 
     return stream.writeStream.foreachBatch(handle)
 
@@ -55,16 +53,13 @@ def revision_writer(totals: DataFrame, table: Table, key: str, lake: Lake) -> Da
     def publish(batch: DataFrame) -> None:
         with temporary_scratch(lake.spark) as scratch:
             revised = scratch.materialize(batch)
-            upsert(table.snapshot(), revised.select(key), revised).publish()
+            upsert(table, revised.select(key), revised)
 
     return batch_writer(totals, publish, lake).outputMode("update")
 
 
 def tidy(lake: Lake) -> None:
-    """Keep a stream that runs for months from burying its tables under small and replaced files."""
+    """Keep a stream that runs for months from burying its tables under small files."""
     for table in lake.tables():
-        writes = table.snapshot().folders_by_day() if table.day else {}
-        crowded = [day for day, folders in writes.items() if len(folders) >= WRITES_PER_COMPACTION]
-        if crowded:
-            compact(table, days=crowded)
-        table.remove_retired(READER_GRACE_SECONDS)
+        if table.day:
+            compact(table, least_files=FILES_PER_COMPACTION)

@@ -1,6 +1,7 @@
 """Dropping retries from a live stream with bounded memory, by setting a limit on lateness."""
 
 import logging
+from threading import Thread
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,13 +68,16 @@ def deduplicate_stream(
     """Write both routes of a stream that comes in arrival order, exactly once.
 
     Each batch's progress reports the rows that it set aside, in the observed metrics ``routes``.
-    Whoever watches a stream that keeps running should call :func:`require_no_drops` now and then.
+    A feed that is out of order loses rows to the watermark. That raises an error or, in a stream
+    that keeps running, is logged as one and stops the stream.
     """
     set_aside = F.count_if(F.col("route") == "set_aside").alias("set_aside")
     routed = route_deliveries(deliveries, limit_hours).observe("routes", set_aside)
     writer = routed.writeStream.format("parquet").partitionBy("route").option("path", _output(lake))
     query = start(writer, lake.checkpoint("timely"), every)
-    if not query.isActive:
+    if every:
+        Thread(target=_stop_at_first_drop, args=[query], daemon=True).start()
+    else:
         require_no_drops(query)
         log.info("%d deliveries are set aside so far.", read_route(lake, "set_aside").count())
     return query
@@ -87,6 +91,15 @@ def require_no_drops(query: StreamingQuery) -> None:
         raise RuntimeError(f"{dropped} timely rows were dropped: the feed is not in arrival order.")
 
 
+def _stop_at_first_drop(query: StreamingQuery) -> None:
+    try:
+        while not query.awaitTermination(1):
+            require_no_drops(query)
+    except RuntimeError as drop:
+        log.error("%s", drop)
+        query.stop()
+
+
 def read_route(lake: Lake, route: str) -> DataFrame:
     """The rows written so far to ``timely`` or ``set_aside``."""
     reader = lake.spark.read.schema(_OUTPUT)
@@ -94,11 +107,5 @@ def read_route(lake: Lake, route: str) -> DataFrame:
     return reader.parquet(*written).where(F.col("route") == route).drop("route")
 
 
-def stream_timely(lake: Lake) -> DataFrame:
-    """The timely rows as a stream of their own, each once, for further jobs to build on."""
-    routed = lake.spark.readStream.schema(_OUTPUT).parquet(_output(lake))
-    return routed.where(F.col("route") == "timely").drop("route")
-
-
 def _output(lake: Lake) -> str:
     return f"{lake.root}/live/deliveries"

@@ -22,6 +22,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -55,14 +57,27 @@ def lake(spark, tmp_path) -> Lake:
 
 @pytest.fixture
 def stop_before_publishing(monkeypatch) -> Callable[[str], None]:
-    """Arms a stop that strikes once, when the table of the given name is about to be published."""
+    """Arms a stop that strikes once, when the table of the given name is about to get new rows.
+
+    In a swap it strikes at the worst moment: the old rows are gone and the new ones not yet there.
+    """
     armed = []
-    switch = Table._switch_to
+    append, copy_over = Table.append, Table._copy_over
+
+    def is_due(table: Table) -> bool:
+        return bool(armed) and table.root.path.endswith(armed[0])
+
+    def append_or_stop(table: Table, rows) -> None:
+        if is_due(table):
+            raise Stop(armed.pop(0))
+        append(table, rows)
 
-    def switch_or_stop(table: Table, *arguments) -> None:
-        if armed and table.root.path.endswith(armed[0]):
+    def copy_or_stop(copy: Table, target: Table, days) -> None:
+        if is_due(target):
+            copy_over(copy.at(f"{copy.root.path}-nothing"), target, days)
             raise Stop(armed.pop(0))
-        switch(table, *arguments)
+        copy_over(copy, target, days)
 
-    monkeypatch.setattr(Table, "_switch_to", switch_or_stop)
+    monkeypatch.setattr(Table, "append", append_or_stop)
+    monkeypatch.setattr(Table, "_copy_over", copy_or_stop)
     return armed.append

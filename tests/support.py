@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from curblake import schemas
 from curblake.event_types import PING
 from curblake.sources.inputs import INPUT_SCHEMAS
+from curblake.sources.table import Table
 
 
 class Stop(Exception):
@@ -78,6 +79,16 @@ def duck_rows(data_dir: str, statement: str) -> list[tuple]:
     return _sorted(_tuples(duck(data_dir, statement)))
 
 
+def assert_plain_readers_agree(*tables: Table) -> None:
+    """Spark and DuckDB, given only a table's folder, find exactly the rows that the library reads."""
+    for table in tables:
+        current, names = table.read().toArrow(), table.schema.names
+        assert_same_table(table.spark.read.parquet(table.root.path).select(names).toArrow(), current)
+        with duckdb.connect() as database:
+            stored = database.sql(f"SELECT count(*) FROM '{table.root.path}/**/*.parquet'")
+            assert stored.fetchall() == [(current.num_rows,)]
+
+
 def assert_same_table(
     actual: pa.Table, expected: pa.Table, ordered: bool = False, as_json: Sequence[str] = ()
 ) -> None:

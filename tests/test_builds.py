@@ -1,5 +1,6 @@
 """Whole runs, from the library and from the command line."""
 
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -14,19 +15,30 @@ from curblake.queries import common
 from curblake.queries.gold_sql import LAKEHOUSE_CATCH_UP, LAKEHOUSE_END_TO_END
 from curblake.sources.inputs import read_input
 from curblake.sources.queue import scan_queue_files
-from tests.support import Stop, assert_same_table, bronze_of, delivery, duck, rows_of
+from tests.support import (
+    Stop,
+    assert_plain_readers_agree,
+    assert_same_table,
+    bronze_of,
+    delivery,
+    duck,
+    rows_of,
+)
 
 
 def test_a_build_survives_a_stop_after_any_stage(spark, lake, awkward_dir, stop_before_publishing):
     trips = common.trips_of_year(spark, awkward_dir)
-    for table in ["queue", "bronze", "silver", "fact_trips"]:
+    for table in ["manifest", "bronze", "silver", "fact_trips"]:
         stop_before_publishing(table)
         with pytest.raises(Stop):
             build_from_trips(Lake(spark, lake.root), trips)
     assert build_from_trips(lake, trips).first().status == "PASS"
     assert_same_table(lake.daily_metrics.read().toArrow(), duck(awkward_dir, LAKEHOUSE_END_TO_END))
 
+    assert_plain_readers_agree(lake.bronze, lake.silver, lake.daily_metrics, lake.fact_trips)
     bronze, silver = lake.bronze.read(), lake.silver.read()
+    assert spark.read.text(lake.queue).count() == silver.count()
+    assert spark.read.json(lake.manifest).count() == 1
     late = silver.where("ingest_timestamp > event_timestamp + INTERVAL 1 HOUR")
     assert bronze.count() / silver.count() == pytest.approx(1.01, abs=0.003)
     assert late.count() / silver.count() == pytest.approx(0.05, abs=0.007)
@@ -40,6 +52,7 @@ def test_catching_up_twice_doubles_nothing(spark, lake, awkward_dir, stop_before
         catch_up(lake, *inputs)
     report = catch_up(Lake(spark, lake.root), *inputs)
     assert_same_table(report.toArrow(), duck(awkward_dir, LAKEHOUSE_CATCH_UP))
+    assert_plain_readers_agree(lake.bronze, lake.quarantine, lake.silver, lake.daily_metrics)
 
 
 @pytest.fixture
@@ -65,10 +78,9 @@ def test_a_lake_is_run_from_the_command_line(spark, command, lake, awkward_dir,
     capsys.readouterr()
     assert command("dashboard", lake.root, "--zones", tmp_path / "zones.csv") == 0
     assert command("lateness", lake.root) == 0
-    assert command("leftovers", lake.root) == 0
     assert command("query", "small_file_audit", awkward_dir) == 0
     printed = capsys.readouterr().out
-    for text in ("Docks", "0. Instant (< 1 hr)", f"{lake.root}/silver/batch=", "silver_tmp"):
+    for text in ("Docks", "0. Instant (< 1 hr)", "silver_tmp"):
         assert text in printed
 
 
@@ -91,6 +103,23 @@ def test_queue_files_are_taken_through_the_stages_one_by_one(spark, command, lak
     assert lake.daily_metrics.read().agg(F.sum("total_revenue")).first()[0] == 12.5
 
 
+def test_a_queue_folder_is_landed_followed_and_withdrawn(command, lake, tmp_path):
+    def send(name, amount):
+        (tmp_path / f"{name}.jsonl").write_text(
+            f'{{"event_id": "{name}", "trip_id": "t", "event_type": "PAYMENT_COMPLETED",'
+            f' "timestamp": "2024-01-16T10:00:00", "payload": {{"total_amount": {amount}}}}}\n'
+        )
+        os.utime(tmp_path / f"{name}.jsonl", (0, 86_400 * amount))
+
+    send("a", 5)
+    assert command("land", lake.root, "--queue", tmp_path) == command("backfill", lake.root) == 0
+    send("b", 7)
+    assert command("follow", lake.root, "--queue", tmp_path) == 0
+    assert rows_of(lake.daily_metrics.read(), "total_revenue") == [(12.0,)]
+    assert command("withdraw", lake.root, "1970-01-06") == 0
+    assert rows_of(lake.daily_metrics.read(), "total_revenue") == [(7.0,)]
+
+
 def test_a_lake_that_another_tool_landed_is_adopted_and_exported(spark, command, lake, tmp_path):
     for day, amount in [("2024-01-17", 5), ("2024-01-18", 7)]:
         rows = bronze_of(spark, delivery("e", arrived=day, kind=PAID, total_amount=amount))

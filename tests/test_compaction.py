@@ -1,22 +1,29 @@
 from datetime import date
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
 
 from curblake import schemas
-from curblake.operators.gold import daily_metrics
 from curblake.operators.storage import plan_compaction
-from curblake.plans import compaction
+from curblake.plans import compaction, online_compaction
 from curblake.plans.checks import audit_silver
-from curblake.plans.compaction import compact, draft_compaction
+from curblake.plans.compaction import compact, compact_into
 from curblake.plans.lake import silver_table
 from curblake.plans.online_compaction import compact_while_landing
 from curblake.plans.silver import apply_deliveries
-from curblake.plans.views import DayView
-from curblake.sources.table import ConcurrentChange, VerificationFailed
+from curblake.sources.table import Table, VerificationFailed
 from curblake.streaming import runner
-from tests.support import Stop, bronze_of, delivery, files_under, frame, rows_of
+from tests.support import (
+    Stop,
+    assert_plain_readers_agree,
+    bronze_of,
+    delivery,
+    files_under,
+    frame,
+    rows_of,
+)
 
 DAY, NEXT_DAY = date(2024, 1, 16), date(2024, 1, 17)
 LOADS = [
@@ -34,50 +41,76 @@ LOADS = [
 def silver(spark, lake):
     for load in LOADS:
         rows = frame(spark, schemas.SILVER, [{**row, "event_date": day} for row, day in load])
-        lake.silver.snapshot().append(rows.coalesce(1)).publish()
+        rows.coalesce(1).write.parquet(lake.silver.root.path, "append", "event_date")
     return lake.silver
 
 
 def files_per_day(table):
-    return dict(rows_of(table.snapshot().files().groupBy("event_date").count()))
+    return dict(rows_of(table.files().groupBy("event_date").count()))
+
+
+def assert_compacting_again_changes_nothing(table, **options):
+    files = files_under(table.root.path)
+    compact(table, **options)
+    assert files_under(table.root.path) == files
+
+
+@pytest.fixture
+def before_the_swap(monkeypatch):
+    """Has something happen once, after a compacted copy is written and before it is swapped in."""
+    waiting, write_copy = [], compaction._write_copy
+
+    def write_and_interfere(*arguments):
+        fingerprints = write_copy(*arguments)
+        while waiting:
+            waiting.pop()()
+        return fingerprints
+
+    monkeypatch.setattr(compaction, "_write_copy", write_and_interfere)
+    return waiting.append
 
 
 def test_compaction_keeps_every_row_and_then_removes_the_old_files(silver):
     rows, tidy_day = rows_of(silver.read()), silver.read([NEXT_DAY]).inputFiles()
     compact(silver)
-    silver.remove_retired()
     assert rows_of(silver.read()) == rows
     assert files_per_day(silver) == {DAY: 1, NEXT_DAY: 1, None: 1}
     assert len(list(Path(silver.root.path).rglob("*.parquet"))) == 3
     assert silver.read([NEXT_DAY]).inputFiles() == tidy_day
 
-    compacted = silver.snapshot()
-    compact(silver)
-    assert silver.snapshot() == compacted
+    assert_plain_readers_agree(silver)
+    assert_compacting_again_changes_nothing(silver)
 
 
 def test_a_day_of_copies_is_dealt_over_several_files(spark, silver, monkeypatch):
     copies = silver.read([NEXT_DAY]).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(2_999))))
-    silver.snapshot().append(copies.repartition(8)).publish()
+    silver.append(copies.repartition(8))
     monkeypatch.setattr(compaction, "MAX_FILE_ROWS", 1_000)
     compact(silver)
-    files = silver.snapshot().read([NEXT_DAY], file=F.col("_metadata.file_name"))
+    files = silver.read([NEXT_DAY], file=F.col("_metadata.file_name"))
     assert [n for _, n in rows_of(files.groupBy("file").count())] == pytest.approx([1_000] * 3, 0.2)
+    assert_compacting_again_changes_nothing(silver)
 
 
-def test_of_a_large_day_only_the_small_files_are_rewritten(spark, silver):
-    events = spark.range(40_000, numPartitions=4).select(F.md5(F.hex("id")).alias("event_id"))
-    bulk = silver.read().limit(0).unionByName(events, allowMissingColumns=True)
-    draft = silver.snapshot().append(bulk.withColumn("event_date", F.lit(DAY)))
-    draft.publish()
-    rows, well_filled = rows_of(silver.read()), set(draft.added().read().inputFiles())
-    compact(silver, target_bytes=400_000)
-    assert well_filled < set(silver.read([DAY]).inputFiles())
-    assert files_per_day(silver)[DAY] == len(well_filled) + 1 and rows_of(silver.read()) == rows
+def test_tiny_files_beside_large_ones_become_files_that_follow_one_another_in_time(spark, lake):
+    time = F.expr("TIMESTAMP_NTZ '2024-01-16 00:00:00' + INTERVAL 2 SECOND * id")
+    events = spark.range(40_000).select(F.md5(F.hex("id")), time, F.lit(DAY))
+    rows = lake.silver.read().unionByName(
+        events.toDF("event_id", "event_timestamp", "event_date"), allowMissingColumns=True
+    )
+    lake.silver.append(rows.repartition(4))
+    lake.silver.append(rows.limit(10).repartition(5))
+    stored = rows_of(lake.silver.read())
+    compact(lake.silver, target_bytes=450_000)
+    files = lake.silver.read(file=F.col("_metadata.file_name")).groupBy("file")
+    spans = rows_of(files.agg(F.min("event_timestamp"), F.max("event_timestamp")).drop("file"))
+    assert len(spans) == 4 and rows_of(lake.silver.read()) == stored
+    assert all((end - start).total_seconds() < 60 for (_, end), (start, _) in zip(spans, spans[1:]))
+    assert_compacting_again_changes_nothing(lake.silver, target_bytes=450_000)
 
 
 def test_streams_compact_only_the_days_that_many_batches_wrote_to(lake, silver, monkeypatch):
-    monkeypatch.setattr(runner, "WRITES_PER_COMPACTION", 3)
+    monkeypatch.setattr(runner, "FILES_PER_COMPACTION", 3)
     runner.tidy(lake)
     assert files_per_day(silver) == {DAY: 1, NEXT_DAY: 1, None: 2}
 
@@ -91,18 +124,31 @@ def test_the_lakes_own_listing_shows_which_days_need_compaction(lake, silver):
     assert due() == [(2,)]
 
 
-def test_plain_day_folders_are_compacted_but_never_removed(spark, tmp_path):
-    for name in "ab":
-        rows = bronze_of(spark, delivery(name)).coalesce(1)
-        rows.write.parquet(f"{tmp_path}/event_date={DAY}", mode="append")
-    plain, table = files_under(tmp_path), silver_table(spark, str(tmp_path))
+def test_another_tools_table_stays_plain_and_a_day_added_later_is_seen(spark, tmp_path):
+    def add(name, day):
+        rows = bronze_of(spark, delivery(name, f"{day} 10:00")).coalesce(1)
+        rows.write.parquet(f"{tmp_path}/event_date={day}", mode="append")
+
+    add("a", DAY)
+    add("b", DAY)
+    table = silver_table(spark, str(tmp_path))
     report = compaction.compact_and_report(table)
     assert rows_of(report, "row_count", "files_before", "files_after") == [(2, 2, 1)]
-    assert plain.items() <= files_under(tmp_path).items()
+    add("c", NEXT_DAY)
+    assert table.read().count() == 3 and len(list(tmp_path.rglob("*.parquet"))) == 2
+    assert audit_silver(spark, str(tmp_path)).first().total_files == 2
+    assert_plain_readers_agree(table)
+
+
+def test_a_table_that_may_not_change_is_compacted_into_another_folder(silver, tmp_path):
+    files = files_under(silver.root.path)
+    copy = compact_into(silver, str(tmp_path / "copy"))
+    assert rows_of(copy.read()) == rows_of(silver.read()) and files_under(silver.root.path) == files
+    assert files_per_day(copy) == {DAY: 1, NEXT_DAY: 1, None: 1}
 
 
 def test_a_copy_with_other_rows_is_never_swapped_in(silver, monkeypatch):
-    arrange, before = compaction._one_partition_per_file, silver.snapshot()
+    arrange, before = compaction._one_partition_per_file, files_under(silver.root.path)
     monkeypatch.setattr(
         compaction,
         "_one_partition_per_file",
@@ -110,7 +156,7 @@ def test_a_copy_with_other_rows_is_never_swapped_in(silver, monkeypatch):
     )
     with pytest.raises(VerificationFailed):
         compact(silver)
-    assert silver.snapshot() == before
+    assert files_under(silver.recover().root.path) == before
 
 
 def test_a_compaction_that_stopped_is_simply_run_again(spark, silver, stop_before_publishing):
@@ -119,36 +165,45 @@ def test_a_compaction_that_stopped_is_simply_run_again(spark, silver, stop_befor
     with pytest.raises(Stop):
         compact(silver)
     restarted = silver_table(spark, silver.root.path)
-    assert rows_of(restarted.read()) == rows
     compact(restarted)
     assert rows_of(restarted.read()) == rows and files_per_day(restarted)[DAY] == 1
 
 
-def test_an_arrival_during_compaction_survives_the_swap(spark, silver):
-    reader, draft = silver.read(), draft_compaction(silver.snapshot())
-    apply_deliveries(silver, bronze_of(spark, delivery("late")))
-    rows = rows_of(silver.read())
-    draft.publish_same_rows()
-    assert rows_of(silver.read()) == rows and files_per_day(silver)[DAY] == 2
-    assert reader.count() == len(rows) - 1
+def test_an_arrival_during_compaction_survives_the_swap(spark, silver, before_the_swap):
+    ids = rows_of(silver.read(), "event_id")
+    before_the_swap(lambda: apply_deliveries(silver, bronze_of(spark, delivery("late"))))
+    compact(silver)
+    assert rows_of(silver.read(), "event_id") == sorted([*ids, ("late",)])
+    assert files_per_day(silver) == {DAY: 1, NEXT_DAY: 1, None: 1}
 
 
-def test_compaction_cannot_bring_back_a_row_that_was_replaced_meanwhile(spark, silver):
-    draft = draft_compaction(silver.snapshot())
-    apply_deliveries(silver, bronze_of(spark, delivery("a", "2024-01-15 10:00")))
-    with pytest.raises(ConcurrentChange):
-        draft.publish_same_rows()
+def test_compaction_cannot_bring_back_a_row_that_was_replaced_meanwhile(spark, silver, before_the_swap):
+    earlier = bronze_of(spark, delivery("a", "2024-01-15 10:00"))
+    before_the_swap(lambda: apply_deliveries(silver, earlier))
+    compact(silver)
+    found = silver.read().where("event_id = 'a'")
+    assert rows_of(found, "event_date") == [(date(2024, 1, 15),)] and silver.read().count() == 6
 
 
-def test_a_merge_starts_again_if_compaction_rewrote_its_day(spark, lake, silver):
-    def compact_meanwhile(events):
-        compact(silver)
-        return daily_metrics(events)
+def test_a_reader_that_comes_during_a_swap_waits_for_whole_days(silver, monkeypatch):
+    copy_over, count, gap, counted_in_gap = Table._copy_over, online_compaction._per_day, Event(), []
+
+    def copy_after_a_gap(copy, target, days):
+        gap.set()
+        copy_over(copy.at(f"{copy.root.path}-nothing"), target, days)
+        Event().wait(1)
+        copy_over(copy, target, days)
+        gap.clear()
+
+    def count_and_tell(rows):
+        counted_in_gap.append(gap.is_set())
+        return count(rows)
 
-    earlier = bronze_of(spark, delivery("undated", "2024-01-15 10:00"))
-    apply_deliveries(silver, earlier, [DayView(lake.daily_metrics, compact_meanwhile)])
-    found = silver.read().where("event_id = 'undated'")
-    assert rows_of(found, "event_date") == [(date(2024, 1, 15),)] and silver.read().count() == 7
+    monkeypatch.setattr(Table, "_copy_over", copy_after_a_gap)
+    monkeypatch.setattr(online_compaction, "_per_day", count_and_tell)
+    report = compact_while_landing(silver, [], read_every=0.05)
+    assert set(rows_of(report, "files_after", "wrong_reads", "status")) == {(1, 0, "PASS")}
+    assert report.first().reads > 2 and not any(counted_in_gap)
 
 
 def test_reports_read_during_compaction_see_whole_days(spark, silver):
@@ -161,9 +216,9 @@ def test_reports_read_during_compaction_see_whole_days(spark, silver):
         (None, 2, 0, 2, "PASS"),
     ]
     assert files_per_day(silver)[None] == 1
-    assert rows_of(report, "event_date", "files_before", "files_landed", "files_after")[::3] == [
-        (date(2024, 1, 15), 0, 1, 1),
-        (None, 2, 0, 1),
+    assert rows_of(report, "event_date", "files_before", "files_after")[::3] == [
+        (date(2024, 1, 15), 0, 1),
+        (None, 2, 1),
     ]
 
 

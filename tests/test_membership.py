@@ -1,21 +1,12 @@
-import pytest
 from pyspark.sql import functions as F
 
-from curblake.operators import membership
-from curblake.operators.membership import KeySet
-from tests.support import plan_of, rows_of
+from curblake.operators.membership import bloom_filter, mark_members
+from tests.support import rows_of
 
 
-@pytest.mark.parametrize(
-    ("fewest", "most", "filtered"), [(1_000, 1_000, True), (1_001, 2_000, False), (1, 999, False)]
-)
-def test_keys_are_matched_exactly_and_filtered_only_within_the_size_limits(
-    without_broadcasts, monkeypatch, fewest, most, filtered
-):
-    monkeypatch.setattr(membership, "FEWEST_FILTERED_KEYS", fewest)
-    monkeypatch.setattr(membership, "MOST_FILTERED_KEYS", most)
-    key = F.when(F.col("id") != 1, F.hex("id")).alias("key")
-    keys = KeySet(without_broadcasts.range(0, 100_000, 100).select(key), "key")
-    found = keys.select_from(without_broadcasts.range(100_000).select("id", key))
-    assert ("BroadcastHashJoin" in plan_of(found).partition("Exchange hash")[2]) == filtered
-    assert rows_of(found, "id") == [(n,) for n in range(0, 100_000, 100)]
+def test_every_key_of_a_filter_is_marked_and_few_others(without_broadcasts):
+    key = F.hex("id").alias("key")
+    summary = bloom_filter(without_broadcasts.range(0, 100_000, 100).select(key), "key", 1_000)
+    rows = mark_members(without_broadcasts.range(100_000).select("id", key), "key", summary, "marked")
+    marked = {n for (n,) in rows_of(rows.where("marked"), "id")}
+    assert marked >= set(range(0, 100_000, 100)) and len(marked) < 1_300

@@ -14,6 +14,7 @@ from curblake.operators.landing import parse_lines, require_events, summarize_qu
 from curblake.operators.zones import with_name_counts
 from curblake.queries.common_sql import SILVER, json_object
 from curblake.queries.ingest import event_queue_export
+from curblake.sources import queue
 from curblake.sources.manifest import read_manifest, write_manifest
 from curblake.sources.queue import export_queue, read_exported_queue, scan_queue_files
 from curblake.sources.trips import read_trip_sources
@@ -34,7 +35,7 @@ HEAD = '"event_id": "e", "trip_id": "t", "event_type": "X", "timestamp": "2024-0
 
 
 def test_a_manifest_replaces_the_earlier_one_and_keeps_every_cent(spark, tmp_path):
-    totals = (7, Decimal("123456789012345678.91"))
+    totals = (7, Decimal("123456789012345678.91"), 1e30)
     for row in [(1, Decimal(1)), totals]:
         write_manifest(frame(spark, schemas.MANIFEST, [row]), str(tmp_path))
     assert rows_of(read_manifest(spark, str(tmp_path))) == [totals]
@@ -45,7 +46,7 @@ def test_a_manifest_may_be_a_single_file_but_not_missing(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no manifest"):
         read_manifest(spark, str(path))
     path.write_text('{"total_trips": 3,\n "total_revenue": 30.299999999999997}')
-    assert rows_of(read_manifest(spark, str(path))) == [(3, Decimal("30.30"))]
+    assert rows_of(read_manifest(spark, str(path))) == [(3, Decimal("30.30"), None)]
 
 
 def test_monthly_files_are_matched_by_name_and_widened(spark, tmp_path):
@@ -65,6 +66,23 @@ def test_monthly_files_are_matched_by_name_and_widened(spark, tmp_path):
     assert len(set(rows_of(trips, "trip_id") + rows_of(trips, "trip_id"))) == 3
 
 
+def test_equal_records_in_files_of_equal_names_get_distinct_and_lasting_ids(spark, tmp_path):
+    sources = ["2024/01/trips.parquet", "2024/02/trips.parquet", "2025/01/trips.parquet"]
+    for root in ("a b", "moved/to"):
+        for source in sources:
+            (tmp_path / root / source).parent.mkdir(parents=True)
+            pq.write_table(pa.table({"total_amount": [5.0, 5.0]}), tmp_path / root / source)
+
+    def ids(folder, count, root=None):
+        paths = [f"{tmp_path}/{folder}/{source}" for source in sources[:count]]
+        return dict(rows_of(read_trip_sources(spark, paths * 2, root), "trip_id", "source_file"))
+
+    assert sorted(ids("a b", 3).values()) == sorted(sources * 2)
+    assert ids("a b", 1).keys() < ids("a b", 3).keys()
+    assert ids("a b", 3, f"{tmp_path}/a b") == ids("moved/to", 3, f"{tmp_path}/moved/to/")
+    assert len(ids("a b", 3, f"{tmp_path}/a b")) == 6
+
+
 @pytest.mark.parametrize("line_end", ["\r\n", "\n"])
 def test_zone_names_survive_the_csv_form(spark, tmp_path, line_end):
     names = ['A, "B"', " pad ", "NA", "null", "Čelna 信", "back\\", "a\nb", "a\r\nb", "a\rb", '"']
@@ -141,6 +159,13 @@ def test_payloads_stay_json_text(spark):
     ]
 
 
+@pytest.mark.parametrize("payload", ['{"a":1e999,"b":[12345678901234567.5,-0],"c":"1.0"}', "1.10"])
+def test_numbers_keep_every_digit_wherever_the_payload_stands(spark, payload):
+    lines = [f'{{"payload": {payload}, {HEAD}}}', f' {{{HEAD}, "payload": {payload}, "x": 1}} ']
+    parsed = parse_lines(frame(spark, "raw_line string", zip(lines)))
+    assert rows_of(parsed, "payload") == [(payload,)] * 2
+
+
 def test_queue_files_are_found_at_any_depth(spark, tmp_path):
     line = f'{{{HEAD}, "payload": {{}}}}'
     (tmp_path / "a" / "b=1").mkdir(parents=True)
@@ -184,7 +209,7 @@ def test_export_files_hold_whole_trips_up_to_the_limit_and_a_rerun_doubles_nothi
 
     exported = read_exported_queue(spark, str(tmp_path))
     trips_per_file = rows_of(exported.groupBy("source_file").agg(F.count_distinct("trip_id")))
-    assert exported.count() == 200
+    assert exported.count() == spark.read.text(str(tmp_path)).count() == 200
     assert sum(n for _, n in trips_per_file) == 40 and max(n for _, n in trips_per_file) <= 5
 
     replayed = require_events(scan_queue_files(spark, str(tmp_path)))
@@ -195,3 +220,15 @@ def test_export_files_hold_whole_trips_up_to_the_limit_and_a_rerun_doubles_nothi
     line = json.loads(text.splitlines()[0])
     assert list(line) == ["event_id", "trip_id", "event_type", "timestamp", "payload"]
     assert (line["timestamp"], line["payload"]) == ("2024-03-10T02:30:00.000001", {"a": "é\n"})
+
+
+def test_a_stuck_terminal_gets_its_own_file_and_foreign_files_are_safe(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queue, "HOT_TRIP_EVENTS", 50)
+    rows = [delivery(f"e{n}", trip=f"t{min(n, 100)}") for n in range(200)]
+    export_queue(frame(spark, schemas.EVENTS, rows), str(tmp_path))
+    files = read_exported_queue(spark, str(tmp_path)).groupBy("source_file")
+    assert (["t100"], 100) in rows_of(files.agg(F.collect_set("trip_id"), F.count("*")).drop("source_file"))
+
+    (tmp_path / "thesis.txt").write_text("not the export's")
+    with pytest.raises(FileExistsError):
+        export_queue(frame(spark, schemas.EVENTS, rows), str(tmp_path))

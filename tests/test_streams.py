@@ -9,12 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from curblake.functions.times import day_of
-from curblake.operators.gold import daily_metrics
 from curblake.plans.gold import gold_views, read_gold
 from curblake.plans.lake import Lake
 from curblake.queries import common, silver_sql, streams_sql
 from curblake.queries.ingest_sql import QUEUE_QUARANTINE
+from curblake.session import with_settings
 from curblake.sources.inputs import stream_input
 from curblake.streaming.contact import read_ping_sessions, track_ping_sessions
 from curblake.streaming.demand import read_zone_demand, track_zone_demand
@@ -150,21 +149,15 @@ def test_timely_pairs_pass_once_and_other_rows_are_set_aside(spark, lake, tmp_pa
     assert progress[-1].stateOperators[0].numRowsTotal < passed.count() / 2
 
 
-def test_provisional_days_are_revised_as_timely_events_pass(
-    spark, lake, tmp_path, awkward_dir, stop_before_publishing
+def test_provisional_days_are_exact_in_any_batches_and_partitions(
+    spark, lake, tmp_path, awkward_dir, run_with_stop, assert_equals_sql
 ):
-    rows = pq.read_table(f"{awkward_dir}/bronze_events.parquet").sort_by("ingest_timestamp")
-    feed = Feed(spark, tmp_path)
-    for half in (rows.slice(0, 500), rows.slice(500)):
-        feed.add(half)
-        deduplicate_stream(lake, feed.stream())
-        stop_before_publishing("provisional_metrics")
-        with pytest.raises(StreamingQueryException, match="Stop"):
-            track_provisional_metrics(lake)
-        track_provisional_metrics(lake)
+    run_with_stop(track_provisional_metrics, "provisional_metrics")
+    assert_equals_sql(read_provisional_metrics(lake), streams_sql.STREAM_PROVISIONAL_METRICS)
 
-        passed = read_route(lake, "timely").withColumn("event_date", day_of("event_timestamp"))
-        assert_same_table(read_provisional_metrics(lake).toArrow(), daily_metrics(passed).toArrow())
+    other = Lake(with_settings(spark, {"spark.sql.shuffle.partitions": "7"}), f"{tmp_path}/other")
+    track_provisional_metrics(other, stream_input(other.spark, awkward_dir, "bronze_events"))
+    assert_equals_sql(read_provisional_metrics(other), streams_sql.STREAM_PROVISIONAL_METRICS)
 
 
 def test_a_clock_that_runs_ahead_neither_drops_others_nor_is_forgotten(spark, lake, tmp_path):
@@ -186,9 +179,12 @@ def test_times_from_before_the_first_watermark_are_kept_apart(spark, lake, tmp_p
     assert rows_of(read_route(lake, "timely"), "event_timestamp") == [(at(t),) for t in times]
 
 
-def test_a_feed_out_of_arrival_order_is_reported(spark, lake, tmp_path):
+def test_a_feed_out_of_arrival_order_is_reported(spark, lake, tmp_path, caplog):
     feed = Feed(spark, tmp_path)
     for month in (3, 2, 1):
         feed.add(bronze_of(spark, delivery(f"e{month}", f"2024-0{month}-01 00:00")).toArrow())
     with pytest.raises(RuntimeError, match="not in arrival order"):
         deduplicate_stream(lake, feed.stream())
+
+    running = deduplicate_stream(Lake(spark, f"{tmp_path}/live"), feed.stream(), every="1 second")
+    assert running.awaitTermination(120) and "not in arrival order" in caplog.text

@@ -1,5 +1,3 @@
-import shutil
-import uuid
 from datetime import date
 from pathlib import Path
 
@@ -10,9 +8,9 @@ from pyspark.sql import functions as F
 from curblake.plans.upsert import upsert
 from curblake.schemas import DATE, LONG, schema
 from curblake.sources import layout
-from curblake.sources.scratch import materialize, shared_folder, temporary_scratch
-from curblake.sources.table import ConcurrentChange, Table, leftovers, retry_on_conflict
-from tests.support import files_under, frame, rows_of
+from curblake.sources.scratch import Passes, materialize, shared_folder, temporary_scratch
+from curblake.sources.table import Table
+from tests.support import Stop, assert_plain_readers_agree, files_under, frame, rows_of
 
 ROWS = schema(n=LONG, day=DATE)
 MONDAY, TUESDAY = date(2024, 1, 15), date(2024, 1, 16)
@@ -30,7 +28,7 @@ def numbers(state, days=None):
 
 
 def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
-    stored = Table(spark, str(tmp_path / "none"), ROWS, "day").snapshot()
+    stored = Table(spark, str(tmp_path / "none"), ROWS, "day")
     assert stored.read().schema == ROWS
     assert stored.read().count() == stored.files().count() == 0
 
@@ -42,71 +40,52 @@ def test_a_day_is_read_from_its_own_files_alone(table):
     ]
 
 
-def test_a_draft_is_invisible_until_published_and_old_snapshots_stay(spark, table):
-    before = table.snapshot()
-    draft = before.overwrite(frame(spark, ROWS, [(4, MONDAY), (5, TUESDAY)]), days=[MONDAY, None])
-    assert numbers(table) == [1, 2, 3]
-    draft.publish()
-    assert numbers(table) == [2, 4, 5]
-    assert numbers(before) == numbers(table.snapshot(before.version)) == [1, 2, 3]
-
-
-def test_the_latest_of_many_versions_is_found(table):
-    for version in range(2, 20):
-        table.snapshot().publish()
-        assert table.snapshot().version == version
-
-
-def test_old_version_files_are_not_needed(spark, table, tmp_path):
-    for _ in range(11):
-        table.snapshot().publish()
-    copy = tmp_path / "copy"
-    shutil.copytree(table.root.path, copy, ignore=shutil.ignore_patterns("000000000?.json"))
-    pruned = Table(spark, str(copy), ROWS, "day")
-    assert pruned.snapshot().version == 12 and numbers(pruned) == [1, 2, 3]
-
-
-def test_no_folder_name_can_be_taken_for_an_enormous_number(spark, table, monkeypatch):
-    monkeypatch.setattr(uuid, "uuid4", lambda: uuid.UUID("1234567e32345678" * 2))
-    draft = table.snapshot().overwrite(frame(spark, ROWS, [(4, MONDAY)]))
-    (folder,) = draft.folders
-    with pytest.raises(ValueError):
-        float(Path(folder).parent.name.partition("=")[2])
-    assert numbers(draft) == [4]
+def test_every_rewrite_leaves_only_the_current_rows_for_any_reader(spark, table):
+    untouched = table.read([TUESDAY]).inputFiles()
+    table.at(table.root.path).overwrite(frame(spark, ROWS, [(4, MONDAY)]), [MONDAY, None])
+    assert numbers(table) == [2, 4] and table.read([TUESDAY]).inputFiles() == untouched
+    assert_plain_readers_agree(table)
 
+    table.at(table.root.path).overwrite(frame(spark, ROWS, [(5, TUESDAY)]))
+    assert numbers(table) == [5] and table.days() == [TUESDAY]
+    assert_plain_readers_agree(table)
+    assert table.workspace.names() == ["swap.json"]
 
-def test_a_write_of_no_rows_leaves_nothing_behind(spark, table):
-    table.snapshot().append(frame(spark, ROWS, [])).publish()
-    assert not list(leftovers(spark, table.root.path))
 
+@pytest.mark.parametrize(("days", "left"), [(None, [11]), ([MONDAY, None], [2, 11])])
+def test_the_next_writer_finishes_a_swap_that_stopped(spark, table, stop_before_publishing, days, left):
+    stop_before_publishing("table")
+    with pytest.raises(Stop):
+        table.overwrite(table.read([MONDAY]).withColumn("n", F.col("n") + 10), days)
+    assert numbers(table, [MONDAY]) == []
+    table.at(table.root.path).append(frame(spark, ROWS, [(20, MONDAY)]))
+    assert numbers(table.recover()) == [*left, 20]
+    assert_plain_readers_agree(table)
 
-def test_the_second_of_two_writers_must_start_again(spark, table):
-    stale = [table.snapshot().append(frame(spark, ROWS, [(4, MONDAY)]))]
-    table.snapshot().append(frame(spark, ROWS, [(5, MONDAY)])).publish()
-    with pytest.raises(ConcurrentChange):
-        stale[0].publish()
 
-    def write():
-        draft = stale.pop() if stale else table.snapshot().append(frame(spark, ROWS, [(4, MONDAY)]))
-        draft.publish()
+def test_a_write_that_fails_or_strays_from_its_days_changes_nothing(spark, table):
+    files = files_under(table.root.path)
+    with pytest.raises(Exception, match="broken"):
+        table.overwrite(table.read().withColumn("n", F.raise_error("broken").cast("long")))
+    with pytest.raises(ValueError, match="outside the days"):
+        table.overwrite(table.read(), [MONDAY])
+    assert files_under(table.root.path) == files and not table.workspace.names()
 
-    retry_on_conflict(write)
-    assert numbers(table) == [1, 2, 3, 4, 5]
 
+@pytest.mark.parametrize("name", ["notes.txt", ".private"])
+def test_a_folder_that_holds_anything_else_is_never_overwritten(spark, table, name):
+    Path(table.root.path, name).write_text("not the table's")
+    with pytest.raises(FileExistsError, match=name):
+        table.overwrite(frame(spark, ROWS, []))
+    assert numbers(table.recover()) == [1, 2, 3] and Path(table.root.path, name).exists()
 
-def test_only_folders_written_by_this_run_are_removed(spark, table, tmp_path):
-    earlier_files = files_under(tmp_path).keys()
-    this_run = Table(spark, table.root.path, ROWS, "day")
-    for n in (4, 5):
-        this_run.snapshot().overwrite(frame(spark, ROWS, [(n, MONDAY)]), [MONDAY]).publish()
-    this_run.remove_retired(grace_seconds=3_600)
-    assert len(list(leftovers(spark, str(tmp_path)))) == 2
 
-    this_run.remove_retired()
-    assert numbers(table) == [2, 3, 5]
-    assert earlier_files <= files_under(tmp_path).keys()
-    (unused,) = leftovers(spark, str(tmp_path))
-    assert rows_of(spark.read.parquet(unused)) == [(1,)]
+def test_what_a_killed_append_left_is_not_committed_by_the_next(spark, table):
+    left = f"{table.root.path}/_temporary/0/task_202401010000000000000_0001_m_000000/day={MONDAY}"
+    frame(spark, "n long", [(4,)]).write.parquet(left)
+    table.append(frame(spark, ROWS, [(4, MONDAY)]))
+    assert numbers(table) == [1, 2, 3, 4]
+    assert_plain_readers_agree(table)
 
 
 def test_plain_day_folders_are_taken_over_with_all_their_columns(spark, tmp_path):
@@ -115,10 +94,9 @@ def test_plain_day_folders_are_taken_over_with_all_their_columns(spark, tmp_path
     rows.write.partitionBy("day").parquet(root)
     rows.withColumn("note", F.lit("x")).write.partitionBy("day").parquet(root, mode="append")
     (tmp_path / "plain" / "day=2024-01-15" / "half.parquet.inprogress").write_text("cut off")
-    assert not list(leftovers(spark, str(tmp_path)))
 
     table = Table.open(spark, root, "day")
-    table.snapshot().append(frame(spark, table.schema, [(2, "y", TUESDAY)])).publish()
+    table.append(frame(spark, table.schema, [(2, "y", TUESDAY)]))
     assert rows_of(table.read()) == [(1, "x", MONDAY), (1, None, MONDAY), (2, "y", TUESDAY)]
 
 
@@ -132,7 +110,7 @@ def test_upsert_moves_and_deletes_rows_and_spares_other_days(spark, table):
     untouched = table.read([TUESDAY]).inputFiles()
     keys, rows = frame(spark, "n long", [(1,), (3,), (9,)]), [(1, None), (9, None)]
     for _ in range(2):
-        upsert(table.snapshot(), keys, frame(spark, ROWS, rows)).publish()
+        upsert(table, keys, frame(spark, ROWS, rows))
         assert rows_of(table.read()) == [(1, None), (2, TUESDAY), (9, None)]
     assert table.read([TUESDAY]).inputFiles() == untouched
 
@@ -175,6 +153,14 @@ def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):
     assert materialize(spark.range(0)).count() == 0
 
 
+def test_a_loop_keeps_only_its_last_pass(spark):
+    passes = Passes()
+    first = passes.store(spark.range(3))
+    files = first.inputFiles()
+    assert passes.store(first.where("id > 0")).count() == 2
+    assert not any(Path(file.removeprefix("file:")).exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(SparkContext, "getCheckpointDir", lambda _: None)
