@@ -18,7 +18,7 @@ from curblake.llm.quality import filter_quality
 from curblake.llm.queries import read_table, training_vocabulary
 from curblake.llm.simhash import drop_near_duplicates
 from curblake.llm.tokens import ids_crc32
-from curblake.sources.scratch import materialize
+from curblake.sources.scratch import Passes
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,11 +27,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines. A document goes only if that leaves nothing of it."""
-    edited = delete_repeated_runs(docs.select("doc_id", "text", _without_text(docs).alias("rest")))
-    left = edited.where((F.col("n_deleted_lines") == 0) | F.col("text").rlike(r"\S"))
-    restored = left.select(F.col("rest").withField("text", F.col("text")).alias("row"))
-    return _recounted(restored.select("row.*"))
+    """Delete later copies of runs of lines. Emptied documents are one group for the next stage."""
+    return _recounted(delete_repeated_runs(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,17 +59,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the table ``documents`` in ``sf_dir`` through all stages."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, outputs = read_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = outputs.store(stage(spark, docs, sf_dir))
     return docs
 
 
-def _without_text(docs: DataFrame):
-    """A row with its text blanked, to carry any other columns past an operator unharmed."""
-    return F.struct(docs["*"]).withField("text", F.lit(None).cast("string"))
-
-
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, if there is such a column, in line with edited texts."""
     if "n_chars" not in docs.columns:

@@ -104,7 +104,8 @@ class DualTreeSearch:
     def matches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query ids, data ids and scores of all matches."""
         found = self._scores > self._nothing
-        return np.repeat(self._queries.ids, found.sum(axis=1)), self._ids[found], self._scores[found]
+        asking = np.repeat(self._queries.ids, found.sum(axis=1))
+        return asking, self._ids[found], self._scores[found]
 
     def _descend(self, group: int, nodes: np.ndarray, floor: float):
         """Prune data nodes against a query node, opening those that are wider than it.
@@ -130,7 +131,7 @@ class DualTreeSearch:
         return np.concatenate(kept)[np.concatenate(kept_bounds) >= floor], floor
 
     def _scan(self, group: int, leaves: np.ndarray) -> None:
-        """Score a query leaf against data leaves, the most promising first, until none can matter."""
+        """Score a query leaf against data leaves, the likeliest first, until none can matter."""
         data, rows = self._data, slice(self._queries.start[group], self._queries.end[group])
         points = self._queries.points[rows].astype(np.float64)
         reach = data.radius[leaves] + _ROUNDING * (data.norm[leaves] + data.radius[leaves])

@@ -42,7 +42,8 @@ _FURNITURE_ROLES = frozenset(
 _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
     cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies share sidebar social sponsor sponsored subscribe""".split()
+    pagination popup promo related replies share sidebar social sponsor sponsored
+    subscribe""".split()
 )
 # A class such as "has-sidebar" describes its element's surroundings or topic, not the element.
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -192,6 +193,7 @@ def _settle_furniture(elements: list[Element]) -> None:
     for element in elements[1:]:
         at, parent = element.index, elements[element.parent]
         element.furniture = (element.furniture or parent.furniture) and not wraps_content[at]
-        in_article[at] = not element.furniture if element.tag == "article" else in_article[parent.index]
+        is_article = element.tag == "article"
+        in_article[at] = not element.furniture if is_article else in_article[parent.index]
         if element.tag == "h1" and in_article[at]:
             element.furniture = False

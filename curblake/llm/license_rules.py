@@ -73,14 +73,14 @@ SENTENCES = {
     "mit_notice": "the above copyright notice and this permission notice shall be included",
     "mit_as_is": "the software is provided as is without warranty of any kind",
     "mit_name": f"{_UNDER} (?:mit|expat)(?= license| $| or | and )",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any",
     "isc_as_is": "the software is provided as is and the authors? disclaims? all warranties",
     "isc_name": f"{_UNDER} isc",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
     "bsd_advertising": "of this software must display the following acknowledge?ment",
-    "bsd_endorsement": "products derived from this software without specific prior written permission",
+    "bsd_endorsement": "derived from this software without specific prior written permission",
     "bsd_as_is": "as is and any express(?:ed)? or implied warranties",
     "bsd2_name": f"{_UNDER} (?:bsd 2 clause|(?:2 clause|simplified) bsd)",
     "bsd3_name": f"{_UNDER} (?:bsd 3 clause|(?:3 clause|new|modified) bsd)",
@@ -122,7 +122,8 @@ SENTENCES = {
 class Rule(NamedTuple):
     """Sentence identifiers that make a licence when they follow one another.
 
-    ``a?`` may be missing and ``a|b`` is either. A ``fallback`` counts only where no other rule does.
+    ``a?`` may be missing and ``a|b`` is either. A ``fallback`` counts only where no other rule
+    does.
     """
 
     license: str

@@ -52,8 +52,12 @@ def scan_licenses(
         )
 
     identifiers = bind(F.lower(text_or_empty()), lambda text: _identifiers(text, sentences, cues))
-    scanned = docs.select(F.struct("*").alias("row"), F.inline(F.array(bind(identifiers, findings))))
-    row = reduce(lambda row, name: row.withField(name, F.col(name)), scanned.columns[1:], F.col("row"))
+    scanned = docs.select(
+        F.struct("*").alias("row"), F.inline(F.array(bind(identifiers, findings)))
+    )
+    row = reduce(
+        lambda row, name: row.withField(name, F.col(name)), scanned.columns[1:], F.col("row")
+    )
     return scanned.select(row.alias("row")).select("row.*")
 
 
@@ -93,7 +97,7 @@ def _known_sentences(words: Column, sentences: Mapping[str, str]) -> Column:
 
 
 def _matching_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
-    """The ``license`` and category ``rank`` of the rules that match, each using up its sentences."""
+    """The ``license`` and category ``rank`` of each matching rule, which uses up its sentences."""
     table = F.array(
         *(
             F.struct(

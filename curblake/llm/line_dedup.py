@@ -27,13 +27,17 @@ _PADDING = " \t\r\x0b\x0c"
 
 
 def delete_repeated_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    count_as: str | None = None,
 ) -> DataFrame:
-    """Delete from ``text`` every later copy of a run of ``min_lines`` lines or ``min_chars`` characters.
+    """Delete every later copy of a run of ``min_lines`` lines or of ``min_chars`` characters.
 
-    Returns all rows and columns, and ``n_deleted_lines``. Earlier means a smaller ``doc_id``, or
-    further up in the same document, so the first copy of a line always stays. Lines compare without
-    the white space around them. Blank lines are skipped, and are deleted only inside a run.
+    Returns all rows and columns, and the number of deleted lines as ``count_as`` if that is given.
+    Earlier means a smaller ``doc_id``, or further up in the same document, so the first copy of a
+    line always stays. Lines compare without the white space around them. Blank lines are skipped,
+    and are deleted only inside a run.
 
     A text without repeats, also a null or empty one, comes back unchanged. Rows without an id come
     last. Rows equal in id and text are one document and get the same result; other rows that share
@@ -49,7 +53,7 @@ def delete_repeated_runs(
         positions = scratch.materialize(_winnow(scratch.materialize(hashed), min_lines, min_chars))
         runs = scratch.materialize(_extend(_matched(positions), min_lines, min_chars))
         cuts = materialize(_later_copies(runs))
-    return _apply(docs, cuts)
+    return _apply(docs, cuts, count_as)
 
 
 def _hashed_lines() -> Column:
@@ -58,7 +62,9 @@ def _hashed_lines() -> Column:
     described = F.transform(
         lines,
         lambda line, index: F.struct(
-            (index + 1).alias("number"), F.xxhash64(line).alias("hash"), F.length(line).alias("chars")
+            (index + 1).alias("number"),
+            F.xxhash64(line).alias("hash"),
+            F.length(line).alias("chars"),
         ),
     )
     return F.filter(described, lambda line: line.chars > 0)
@@ -73,7 +79,7 @@ def _worth_deleting(run: Column, min_lines: int, min_chars: int) -> Column:
 
 
 def _winnow(hashed: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """A row per selected line: its ``fingerprint``, the lines ``around`` it and its place ``at``."""
+    """Per selected line, its ``fingerprint``, the lines ``around`` it and its place ``at``."""
 
     def least_of_window(start: Column) -> Column:
         """The place of the least hash, the rightmost of equals; null if no window starts here."""
@@ -103,7 +109,7 @@ def _matched(positions: DataFrame) -> DataFrame:
 
 
 def _extend(matches: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Each way to grow a match, left and right, into a run of up to ``min_lines`` worth deleting."""
+    """Each way to grow a match, left and right, into a short run that is worth deleting."""
     at = F.col("at")
     extensions = F.array(
         *(
@@ -135,13 +141,16 @@ def _later_copies(runs: DataFrame) -> DataFrame:
     return later.groupBy("key").agg(numbers.alias("cut"))
 
 
-def _apply(docs: DataFrame, cuts: DataFrame) -> DataFrame:
+def _apply(docs: DataFrame, cuts: DataFrame, count_as: str | None) -> DataFrame:
     def without_cut(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), "cut")
         return F.array_join(F.transform(kept, lambda number: F.element_at(lines, number)), "\n")
 
     row, untouched = F.col("row"), F.col("cut").isNull()
     text = F.when(untouched, row.text).otherwise(bind(F.split(row.text, "\n"), without_cut))
-    deleted = F.when(untouched, 0).otherwise(F.size("cut")).cast("long")
-    edited = row.withField("text", text).withField("n_deleted_lines", deleted)
-    return join_by_key(docs, document_key(), cuts, "left").select(edited.alias("row")).select("row.*")
+    edited = row.withField("text", text)
+    if count_as:
+        deleted = F.when(untouched, 0).otherwise(F.size("cut"))
+        edited = edited.withField(count_as, deleted.cast("long"))
+    joined = join_by_key(docs, document_key(), cuts, "left")
+    return joined.select(edited.alias("row")).select("row.*")

@@ -25,9 +25,10 @@ _MENU_LINKS = 3
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text of ``html``.
 
-    Character references are decoded, white space in a block becomes one space, and blocks are joined
-    in page order by a line break. Each row is handled by itself, whatever its other columns hold. A
-    page that is null, empty or all furniture has an empty text. Of equal sums, the first wins.
+    Character references are decoded, white space in a block becomes one space, and blocks are
+    joined in page order by a line break. Each row is handled by itself, whatever its other columns
+    hold. A page that is null, empty or all furniture has an empty text. Of equal sums, the first
+    wins.
     """
     extract = per_value(pages.sparkSession, lambda: main_text, "string")
     return pages.withColumn("text", extract(text_or_empty("html")))
@@ -51,7 +52,9 @@ def main_text(html: str) -> str:
     return "\n".join(" ".join(words) for words in blocks if words)
 
 
-def composite_density(chars: int, link_chars: int, tags: int, links: int, page_share: float) -> float:
+def composite_density(
+    chars: int, link_chars: int, tags: int, links: int, page_share: float
+) -> float:
     """Characters per tag, scaled down by links. ``page_share`` is the page's share of link text."""
     if chars == link_chars:
         return 0.0
@@ -104,7 +107,8 @@ class Densities:
     def is_menu(self, element: Element) -> bool:
         """Whether an element is a list of nothing but links."""
         at = element.index
-        return element.tag in ("ol", "ul") and self._links[at] >= _MENU_LINKS and not self.density[at]
+        only_links = self._links[at] >= _MENU_LINKS and not self.density[at]
+        return only_links and element.tag in ("ol", "ul")
 
     def _best_subtrees(self) -> list[int]:
         """For each element, the subtree in it with the greatest sum.

@@ -40,7 +40,9 @@ class Slots(NamedTuple):
     stride: int
 
 
-def plan_slots(histogram: Mapping[int, int], capacity: int, max_slack: float) -> tuple[list[Slots], int]:
+def plan_slots(
+    histogram: Mapping[int, int], capacity: int, max_slack: float
+) -> tuple[list[Slots], int]:
     """The places of all tails, and the number of sequences that they take."""
     least_fill = capacity * (1 - max_slack)
     patterns = sorted(fill_windows(histogram, capacity), key=lambda p: p.fill < least_fill)
@@ -63,9 +65,10 @@ def pack_documents(
     """Cut documents into pieces and give each a place in a sequence of at most ``capacity`` tokens.
 
     Returns per piece ``doc_id``, ``start`` and ``length`` in the document, ``doc_tokens``,
-    ``sequence_id``, ``offset`` and the packed ``ids``. Sequences are numbered from 0 and filled from
-    offset 0 without gaps. Where even the best fill leaves more than the share ``max_slack`` empty,
-    as many equal lengths can, those tails are laid end to end instead and cut where a sequence ends.
+    ``sequence_id``, ``offset`` and the packed ``ids``. Sequences are numbered from 0 and filled
+    from offset 0 without gaps. Where even the best fill leaves more than the share ``max_slack``
+    empty, as many equal lengths can, those tails are laid end to end instead and cut where a
+    sequence ends.
 
     Every row is packed, also if it is repeated or has no id, and an empty text is its end id alone.
     Tails of equal length are placed by their ``doc_id``, whatever the order of the rows.

@@ -9,6 +9,7 @@ A crowded bucket is never compared pair by pair. The bits in which its values ma
 a ring of their own, which divides it again and loses no link.
 """
 
+import json
 from collections.abc import Iterator
 from functools import reduce
 
@@ -27,7 +28,7 @@ _BUCKET = ["free", "fixed", "chains"]
 
 
 def ring_chains(free: int, max_distance: int) -> list[list[int]]:
-    """For each start in the ring of the bits ``free``, the masks of its chains of 1, 2, ... segments."""
+    """For each start in the ring of the bits ``free``, the masks of its ever longer chains."""
     bits = [1 << place if place < 63 else -(1 << 63) for place in range(64) if free >> place & 1]
     size = max_distance + 1
     segments = [sum(bits[len(bits) * i // size : len(bits) * (i + 1) // size]) for i in range(size)]
@@ -50,7 +51,8 @@ def near_links(
     bound_batches(values.sparkSession)
     # A bucket beyond this size has enough free bits to give every segment one.
     limit = max(max_bucket, 2**max_distance)
-    waiting, rings, settled = values.select("value", F.lit(_ALL_BITS).alias("free")), [_ALL_BITS], []
+    waiting = values.select("value", F.lit(_ALL_BITS).alias("free"))
+    rings, settled = [_ALL_BITS], []
     while rings:
         dealt = _deal(waiting, rings, max_distance)
         sizes = dealt.groupBy(*_BUCKET).count()
@@ -73,10 +75,11 @@ def near_links(
 
 def _deal(waiting: DataFrame, rings: list[int], max_distance: int) -> DataFrame:
     """Put each value in one bucket per start of its ring, with that first segment fixed."""
-    starts = [(free, chains) for free in rings for chains in ring_chains(free, max_distance)]
-    table = pa.table(list(zip(*starts)), names=["free", "chains"])
+    table = json.dumps({free: ring_chains(free, max_distance) for free in rings})
+    starts = F.from_json(F.lit(table), "map<string, array<array<long>>>")
+    dealt = waiting.withColumn("chains", F.explode(starts[F.col("free").cast("string")]))
     still_free = F.col("free").bitwiseXOR(F.col("chains")[0])
-    return waiting.join(F.broadcast(waiting.sparkSession.createDataFrame(table)), "free").select(
+    return dealt.select(
         "value",
         still_free.alias("free"),
         F.col("value").bitwiseAND(F.bitwise_not(still_free)).alias("fixed"),

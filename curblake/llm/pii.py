@@ -2,8 +2,8 @@
 
 Patterns find the e-mail addresses, IPv4 addresses, card numbers and international phone numbers
 that they can vouch for. The model adds what needs context or has many forms: names, street
-addresses, birth dates, account and identity numbers, secrets, and other spellings of the first four.
-It is fitted on a bounded sample and then runs in every task, in one pass without a shuffle.
+addresses, birth dates, account and identity numbers, secrets, and other spellings of the first
+four. It is fitted on a bounded sample and then runs in every task, in one pass without a shuffle.
 """
 
 from collections.abc import Iterable, Sequence
@@ -45,14 +45,14 @@ def fit_on_labels(labelled: DataFrame, max_lines: int = TRAINING_LINES) -> SemiC
 def fit_on_corpus(
     docs: DataFrame, lines: int = TRAINING_LINES, max_documents: int = PROSE_SAMPLE
 ) -> SemiCrf:
-    """Fit without labels, on ``lines`` of generated values in prose of at most ``max_documents``."""
+    """Fit on ``lines`` of generated values, set in prose of at most ``max_documents``."""
     sample = _sample(docs.select(text_or_empty().alias("text")), max_documents)
     passages = sample.select(F.regexp_extract("text", _PROSE, 0).alias("prose")).collect()
     return fit_on_lines(planted_examples(sorted({row.prose for row in passages} - {""}), lines))
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct rows, chosen by the hash of their text and so the same every time."""
+    """At most ``size`` distinct rows, chosen by a hash of their text and so always the same."""
     draw = F.xxhash64("text")
     drawn = rows.where(F.pmod(draw, F.lit(rows.count() // size + 1)) == 0)
     return drawn.distinct().orderBy(draw).limit(size)
@@ -68,7 +68,9 @@ def spans_in(text: str, model: SemiCrf) -> list[tuple[str, int, int, bool]]:
         certain, covered = base_spans(line), bytearray(len(line))
         for _, start, end in certain:
             covered[start:end] = b"\1" * (end - start)
-        added = [span for span in model.decode(candidates(line)) if 0 in covered[span.start : span.end]]
+        added = [
+            span for span in model.decode(candidates(line)) if 0 in covered[span.start : span.end]
+        ]
         for base, spans in ((True, certain), (False, added)):
             found += ((kind, offset + start, offset + end, base) for kind, start, end in spans)
     kinds = [*BASE_KINDS, *model.kinds]
@@ -76,7 +78,7 @@ def spans_in(text: str, model: SemiCrf) -> list[tuple[str, int, int, bool]]:
 
 
 def redacted(text: str | None, model: SemiCrf) -> str | None:
-    """A text with each span replaced by its kind, as in ``<EMAIL>``. Overlapping spans go as one."""
+    """A text with each span replaced by its kind, as in ``<EMAIL>``. Overlaps go as one."""
     if text is None:
         return None
     parts, reached = [], 0
@@ -88,7 +90,7 @@ def redacted(text: str | None, model: SemiCrf) -> str | None:
 
 
 def find_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
-    """Add ``spans``, a list of ``kind``, ``start``, ``end`` and ``base`` as ``spans_in`` gives them.
+    """Add ``spans``: the ``kind``, ``start``, ``end`` and ``base`` that ``spans_in`` gives.
 
     Offsets count code points from 0, the end excluded. Each row is scanned by itself, whatever its
     other columns hold. A null or empty text has no spans, and a tie between an entity and none goes

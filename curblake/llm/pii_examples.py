@@ -17,20 +17,58 @@ from curblake.llm.semi_crf import Span
 # Templates: # is a digit, % a hexadecimal digit, ^ a capital, * a letter or digit, {N} a name,
 # {n} a word, {d} a day, {m} a month, {M} a month's name, {y} a year and {b} a byte.
 _DATES = ("{y}-{m}-{d}", "{d}.{m}.{y}", "{m}/{d}/{y}", "{d} {M} {y}", "{M} {d}, {y}")
-_CARDS = ("4" + "#" * 15, "5" + "#" * 15, "4### #### #### ####", "5###-####-####-####", "3" + "#" * 14)
+_CARDS = (
+    "4" + "#" * 15,
+    "5" + "#" * 15,
+    "4### #### #### ####",
+    "5###-####-####-####",
+    "3" + "#" * 14,
+)
 
 # Each row has a kind, the words that may announce a value, and the forms of the value.
 _PERSONAL = (
-    ("email", "|email: |write to |contact ", ("{n}.##@{n}#.{n}.com", "{n}@{n}.org", "{N}.{N}@{n}.de")),
-    ("email", "|email: |write to ", ("{n} [at] {n} [dot] com", "{n}.{n}(at){n}.org", "{n}[at]{n}.net")),
-    ("ip", "|host |from ", ("{b}.{b}.{b}.{b}", "2001:db8:%%%%:%%:%%%%:%%%:%%%%:%%%%", "fe80::%%%:%%%%:%%%%")),
+    (
+        "email",
+        "|email: |write to |contact ",
+        ("{n}.##@{n}#.{n}.com", "{n}@{n}.org", "{N}.{N}@{n}.de"),
+    ),
+    (
+        "email",
+        "|email: |write to ",
+        ("{n} [at] {n} [dot] com", "{n}.{n}(at){n}.org", "{n}[at]{n}.net"),
+    ),
+    (
+        "ip",
+        "|host |from ",
+        ("{b}.{b}.{b}.{b}", "2001:db8:%%%%:%%:%%%%:%%%:%%%%:%%%%", "fe80::%%%:%%%%:%%%%"),
+    ),
     ("card", "||card |card number: ", _CARDS),
-    ("phone", "||call |phone: ", ("+1 (###) ###-####", "+## ## #### ####", "+## # ## ## ## ##", "+###########")),
-    ("phone", "|call |phone: |tel. ", ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##")),
-    ("phone", "call |phone: |tel. |Telefon |teléfono |mobile ", ("0## #######", "0#### ######", "### ### ###")),
-    ("iban", "|IBAN |account ", ("DE" + "#" * 20, "DE## #### #### #### #### ##", "GB## ^^^^ #### #### #### ##")),
+    (
+        "phone",
+        "||call |phone: ",
+        ("+1 (###) ###-####", "+## ## #### ####", "+## # ## ## ## ##", "+###########"),
+    ),
+    (
+        "phone",
+        "|call |phone: |tel. ",
+        ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##"),
+    ),
+    (
+        "phone",
+        "call |phone: |tel. |Telefon |teléfono |mobile ",
+        ("0## #######", "0#### ######", "### ### ###"),
+    ),
+    (
+        "iban",
+        "|IBAN |account ",
+        ("DE" + "#" * 20, "DE## #### #### #### #### ##", "GB## ^^^^ #### #### #### ##"),
+    ),
     ("national_id", "|SSN |social security number: ", ("###-##-####",)),
-    ("national_id", "passport |passport number: |DNI |tax id ", ("^########", "########^", "^^#######")),
+    (
+        "national_id",
+        "passport |passport number: |DNI |tax id ",
+        ("^########", "########^", "^^#######"),
+    ),
     ("birth_date", "born |born on |date of birth: |DOB |geboren am |né le |nacido el ", _DATES),
     (
         "secret",
@@ -46,14 +84,29 @@ _PERSONAL = (
     (
         "address",
         "|lives at |address: ",
-        ("### {N} Street", "## {N} Road", "#### {N} {N} Avenue", "{N}straße ##", "## rue {N}", "Calle {N} ##"),
+        (
+            "### {N} Street",
+            "## {N} Road",
+            "#### {N} {N} Avenue",
+            "{N}straße ##",
+            "## rue {N}",
+            "Calle {N} ##",
+        ),
     ),
 )
 _HARMLESS = (
     (None, "||order |invoice |ref. ", ("#" * 16, "#" * 13, "#" * 10, "#" * 7, "^^-#####", *_CARDS)),
     (None, "|on |published |updated on |am |le |el ", _DATES),
-    (None, "|about |page |in |$|version ", ("#", "##", "###", "{y}", "#,###", "##.##", "#.#.##", "##:##", "{y}-{y}")),
-    (None, "|commit |checksum |id ", ("%" * 40, "%" * 32, "%" * 8, "978-#-###-#####-#", "{n}#", "## ## ##")),
+    (
+        None,
+        "|about |page |in |$|version ",
+        ("#", "##", "###", "{y}", "#,###", "##.##", "#.#.##", "##:##", "{y}-{y}"),
+    ),
+    (
+        None,
+        "|commit |checksum |id ",
+        ("%" * 40, "%" * 32, "%" * 8, "978-#-###-#####-#", "{n}#", "## ## ##"),
+    ),
     (None, "|||the |in |. |, ", ("{N} {N}", "{N} {N} {N}", "{N} ##", "## {N} {N}")),
 )
 
@@ -67,7 +120,9 @@ _ALPHABETS = {
 _SIDE_WORDS = 6
 
 
-def planted_examples(prose: Sequence[str], count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
+def planted_examples(
+    prose: Sequence[str], count: int, seed: int = 0
+) -> Iterator[tuple[str, list[Span]]]:
     """``count`` lines with their spans. ``prose`` holds passages that are free of personal data."""
     random = Random(seed)
     passages = [passage.split() for passage in prose]

@@ -66,7 +66,9 @@ def candidates(line: str) -> Iterator[Candidate]:
     ends = [end for _, end in bounds]
     anchors = sorted({bisect_right(ends, anchor.end() - 1) for anchor in _ANCHOR.finditer(line)})
     near = {at + step for at in anchors for step in range(1 - MAX_TOKENS, MAX_TOKENS)}
-    edges = sorted(at for at in near if 0 <= at < len(bounds) and _SALIENT.search(line, *bounds[at]))
+    edges = sorted(
+        at for at in near if 0 <= at < len(bounds) and _SALIENT.search(line, *bounds[at])
+    )
 
     def tokens(first: int, end: int) -> list[str]:
         return [line[start:stop] for start, stop in bounds[max(first, 0) : end]]

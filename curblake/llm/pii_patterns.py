@@ -53,8 +53,12 @@ def _emails(text: str) -> Iterator[Span]:
 
 
 def base_spans(text: str) -> list[Span]:
-    """The leftmost disjoint matches of each kind. One that fails its check is dropped, not retried."""
+    """The leftmost disjoint matches of each kind, less those that fail their check."""
     spans = list(_emails(text))
-    for kind, pattern, check in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+    for kind, pattern, check in (
+        ("ip", _IP, _is_ip),
+        ("card", _CARD, _is_card),
+        ("phone", _PHONE, _is_phone),
+    ):
         spans += (Span(kind, *match.span()) for match in pattern.finditer(text) if check(match[0]))
     return spans

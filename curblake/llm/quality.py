@@ -85,7 +85,7 @@ class Rules:
 
 
 def count_text(text: bytes) -> tuple[int, ...]:
-    """The ``COUNTS`` of a UTF-8 text. Words end at ASCII white space; lines count if they have one."""
+    """The ``COUNTS`` of a UTF-8 text. Words end at ASCII white space; blank lines are skipped."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     octets = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
@@ -112,8 +112,10 @@ def _repeated_words(words: list[bytes]) -> int:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id``, its ``COUNTS``, and the keys of the row, its language and its group."""
-    counter = per_value(docs.sparkSession, lambda: count_text, ", ".join(f"{c} long" for c in COUNTS))
+    """Each row's ``doc_id`` and ``COUNTS``, with keys for the row, its language and its group."""
+    counter = per_value(
+        docs.sparkSession, lambda: count_text, ", ".join(f"{c} long" for c in COUNTS)
+    )
     measured = docs.select(
         "doc_id",
         _row_key().alias("key"),

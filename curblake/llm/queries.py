@@ -42,13 +42,16 @@ def training_vocabulary() -> Vocabulary:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the runs of lines that stood earlier in the corpus."""
-    return delete_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return delete_repeated_runs(docs, count_as="n_deleted_lines")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +59,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * QUANTISATION_STEPS))
     finite = read_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
     vectors = finite.select("vec_id", steps.alias("embedding"))
-    return top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+    return top_inner_products(
+        vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS
+    )
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +74,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's spans of personal data, with counts and a digest of the certain ones."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(
+            F.filter(base, lambda span: span.kind == kind)
+        ).cast("long").alias(f"n_{kind}")
 
     docs = read_table(spark, data_dir, "documents")
     base = F.filter("spans", lambda span: span.base)
@@ -101,7 +110,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = training_vocabulary()
     pieces = pack_documents(read_table(spark, data_dir, "documents"), vocabulary)
     checksum = ids_crc32(spark, F.col("ids"), vocabulary.id_bytes).alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def top_inner_products(
     exclude_self: bool = True,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Each query's ``k`` highest inner products, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
+    """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have a ``vec_id`` and an ``embedding``. Ties go to the smaller ``vec_id``, and with
     ``exclude_self`` a query never finds its own id. If both hold integers the scores are exact
@@ -58,7 +58,9 @@ def top_inner_products(
     paired = cells(queries, *_CELL).cogroup(cells(data, *reversed(_CELL)))
     matches = paired.applyInArrow(search, f"query_id long, vec_id long, score {kind}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return matches.select(
+        "query_id", rank.alias("rank"), "vec_id", "score"
+    ).where(F.col("rank") <= k)
 
 
 def is_finite_vector(name: str):
@@ -97,7 +99,9 @@ def _distinct_vectors(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _exact_type(queries: np.ndarray, data: np.ndarray) -> type:
     """Doubles, which multiply fastest, unless sums of integers could outgrow their 53 bits."""
-    largest = math.prod(np.linalg.norm(side.astype(float), axis=1).max() for side in (queries, data))
+    largest = math.prod(
+        np.linalg.norm(side.astype(float), axis=1).max() for side in (queries, data)
+    )
     if data.dtype.kind == "f" or largest < 2**52:
         return np.float64
     if largest >= 2**63:

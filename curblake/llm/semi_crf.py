@@ -37,27 +37,9 @@ class Span(NamedTuple):
     end: int
 
 
-class _Lattice:
-    """Candidates as edges between their numbered boundaries, with their features as numbers."""
-
-    def __init__(self, candidates: Sequence[Candidate], feature_ids: dict[str, int]):
-        boundaries = sorted({place for c in candidates for place in (c.start, c.end)})
-        self.node = {place: number for number, place in enumerate(boundaries)}
-        self.source = np.array([self.node[c.start] for c in candidates])
-        self.target = np.array([self.node[c.end] for c in candidates])
-        self.sizes = np.array([len(c.features) for c in candidates])
-        self.features = np.array([feature_ids.get(f, 0) for c in candidates for f in c.features])
-
-    def scores(self, weights: np.ndarray) -> np.ndarray:
-        """The score of every candidate under every label."""
-        scores = np.add.reduceat(weights[self.features], np.cumsum(self.sizes) - self.sizes)
-        scores[:, 0] = _IMPOSSIBLE
-        return scores
-
-
 @dataclass
 class SemiCrf:
-    """``weights[feature, label]`` and ``transitions[label, next]``. Feature 0 is any unknown one."""
+    """``weights[feature, label]`` and ``transitions[label, next]``. Unknown features are 0."""
 
     kinds: Sequence[str]
     feature_ids: dict[str, int]
@@ -139,11 +121,21 @@ def train(
     return model
 
 
-class _Lesson(_Lattice):
-    """A lattice with its right answer: the ``chosen`` labels and the ``steps`` between labels."""
+class _Lesson:
+    """An example's candidates as edges between their numbered boundaries, and its right answer.
+
+    That is the label ``chosen`` for each candidate, and the number of ``steps`` between labels.
+    """
 
     def __init__(self, model: SemiCrf, candidates: Sequence[Candidate], spans: Sequence[Span]):
-        super().__init__(candidates, model.feature_ids)
+        boundaries = sorted({place for c in candidates for place in (c.start, c.end)})
+        self.node = {place: number for number, place in enumerate(boundaries)}
+        self.source = np.array([self.node[c.start] for c in candidates])
+        self.target = np.array([self.node[c.end] for c in candidates])
+        self.sizes = np.array([len(c.features) for c in candidates])
+        names = (name for candidate in candidates for name in candidate.features)
+        self.features = np.array([model.feature_ids.get(name, 0) for name in names])
+
         size = len(model.transitions)
         self.chosen, self.steps = np.zeros((len(candidates), size)), np.zeros((size, size))
         edges = {(c.start, c.end): number for number, c in enumerate(candidates)}
@@ -155,6 +147,12 @@ class _Lesson(_Lattice):
                 reached = end
         np.add.at(self.steps, (path, [*path[1:], 0]), 1)
 
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """The score of every candidate under every label."""
+        scores = np.add.reduceat(weights[self.features], np.cumsum(self.sizes) - self.sizes)
+        scores[:, 0] = _IMPOSSIBLE
+        return scores
+
 
 def _gradient(model: SemiCrf, lessons: Sequence[_Lesson]) -> tuple[np.ndarray, np.ndarray]:
     """Observed less expected counts of features and transitions, by the forward-backward method.
@@ -173,7 +171,9 @@ def _gradient(model: SemiCrf, lessons: Sequence[_Lesson]) -> tuple[np.ndarray, n
     for node in range(nodes):
         ended[node, :, 0] = entering[node - 1, :, 0] if node else 0
         edges = np.flatnonzero(target == node)
-        np.logaddexp.at(ended[node], row[edges], entering[source[edges], row[edges]] + scores[edges])
+        np.logaddexp.at(
+            ended[node], row[edges], entering[source[edges], row[edges]] + scores[edges]
+        )
         entering[node] = _log_sum(ended[node][:, :, None] + transitions, axis=1)
     # The same for all ways on from a node.
     after_end, after_entry = np.full((2, *ended.shape), _IMPOSSIBLE)

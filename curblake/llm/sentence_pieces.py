@@ -45,7 +45,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
-    """Add ``decoded``, the text of each row's ``ids``. A null list is empty; null ids are skipped."""
+    """Add ``decoded``, the text of ``ids``. A null list is empty, and null ids are skipped."""
     model = Path(model_path).read_bytes()
     decode = per_value(encoded.sparkSession, partial(piece_decoder, model), "string")
     return encoded.withColumn("decoded", decode(F.col("ids")))

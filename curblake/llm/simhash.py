@@ -73,7 +73,9 @@ def drop_near_duplicates(
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
-    hasher = per_value(docs.sparkSession, lambda: partial(simhash, shingle_words=shingle_words), "long")
+    hasher = per_value(
+        docs.sparkSession, lambda: partial(simhash, shingle_words=shingle_words), "long"
+    )
     fingerprint = hasher(text_or_empty().cast("binary")).alias("fingerprint")
     return materialize(docs.select("doc_id", document_key().alias("key"), fingerprint))
 

@@ -130,7 +130,12 @@ def _write_shard(
         listing = np.array(listed, _LISTED)
         writer.finish(bytes([id_bytes]) + listing.tobytes())
     store.move(draft, f"{folder}/{name}")
-    columns = [_doc_ids(listing), [name] * len(listing), np.arange(len(listing)), listing["n_tokens"]]
+    columns = [
+        _doc_ids(listing),
+        [name] * len(listing),
+        np.arange(len(listing)),
+        listing["n_tokens"],
+    ]
     return pa.record_batch(columns, ["doc_id", "shard", "slot", "n_tokens"])
 
 

@@ -25,7 +25,7 @@ _MARKS = '.,:;!?)"#$%&*'
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]*+)([{_MARKS}]*+)")
 
 # A shortcut is taken only with a vocabulary that gives this text the same ids either way.
-_PROBE = f" Of the  END,\nit's\t12 34\r\n\x0b\x0c(so) . McÉtre {_LETTERS} word{' word'.join(_MARKS)} "
+_PROBE = f" Of the  END,\nit's\t12 34\r\n\x0b\x0c(so) . McÉtre {_LETTERS} a{' word'.join(_MARKS)} "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

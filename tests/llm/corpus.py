@@ -14,7 +14,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 # Names that the operators use for their results or along the way.
 CLASHING = (
-    "row key rest cut count ids spans decoded licenses fingerprint n_tokens n_words kept group tail "
+    "row key cut count ids spans decoded licenses fingerprint n_tokens n_words kept group tail "
     "start length n_deleted_lines _salt value rank score query_block"
 ).split() + ["with.dot"]
 
@@ -36,7 +36,9 @@ ODD_TEXTS = [
 def prose(seed: int, words: int = 80, longest: int = 8) -> str:
     """Random words in sentences, on one line."""
     draw = random.Random(seed)
-    drawn = ["".join(draw.choices("etaoinshrdlu", k=draw.randint(2, longest))) for _ in range(words)]
+    drawn = [
+        "".join(draw.choices("etaoinshrdlu", k=draw.randint(2, longest))) for _ in range(words)
+    ]
     return " ".join(" ".join(drawn[at : at + 10]).capitalize() + "." for at in range(0, words, 10))
 
 

@@ -16,13 +16,14 @@ BSD_GRANT = """# Copyright 2020 Nobody. All rights reserved.
 """
 BSD_SOURCE = "# 1. Redistributions of source code must retain the above copyright notice.\n"
 BSD_BINARY = "# 2. Redistributions in binary form must reproduce the above copyright notice.\n"
-BSD_ADVERTS = "# 3. Ads mentioning use of this software must display the following acknowledgement.\n"
+BSD_ADVERTS = "# 3. Ads for use of this software must display the following acknowledgement.\n"
 BSD_NAMES = """# 4. Neither the name of Nobody Inc. nor others may be used to endorse or promote
 # products derived from this software without specific prior written permission.
 """
 BSD = BSD_GRANT + BSD_SOURCE + BSD_BINARY
 GPL = """You can redistribute it under the terms of the GNU General Public License as published by
-the Free Software Foundation; either version 2 of the License, or (at your option) any later version."""
+the Free Software Foundation; either version 2 of the License, or (at your option) any later
+version."""
 
 EXPECTED = {
     MIT_GRANT + MIT_NOTICE + MIT_AS_IS: (["MIT"], "permissive"),
@@ -33,7 +34,7 @@ EXPECTED = {
     BSD_GRANT + BSD_BINARY + BSD_SOURCE: (["Unknown"], "unknown"),
     BSD_GRANT + prose(1) + BSD_SOURCE + BSD_BINARY: (["Unknown"], "unknown"),
     GPL: (["GPL-2.0-or-later"], "copyleft"),
-    "Distributed under the GNU Lesser General Public Licence v2.1.": (["LGPL-2.1"], "weak-copyleft"),
+    "Under the GNU Lesser General Public Licence v2.1.": (["LGPL-2.1"], "weak-copyleft"),
     "// SPDX-License-Identifier: AGPL-3.0-only": (["AGPL-3.0"], "copyleft"),
     "Released under GPLv3.": (["GPL-3.0"], "copyleft"),
     "Released under MIT.": (["MIT"], "permissive"),
@@ -59,7 +60,8 @@ def test_licences_are_told_apart_by_their_sentences_and_their_order(spark):
     scanned = scan_licenses(documents(spark, enumerate(EXPECTED)))
     found = {row.doc_id: (row.licenses, row.license_category) for row in scanned.collect()}
     assert found == dict(enumerate(EXPECTED.values()))
-    assert scanned.where("doc_id = 0").first().license_sentences == ["mit_grant", "mit_notice", "mit_as_is"]
+    evidence = scanned.where("doc_id = 0").first().license_sentences
+    assert evidence == ["mit_grant", "mit_notice", "mit_as_is"]
 
 
 def test_rules_use_exactly_the_known_sentences():
@@ -75,7 +77,7 @@ def test_odd_rows_have_no_licence(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 
 
-def test_every_notice_in_the_sample_is_found_without_python_or_a_shuffle(spark, sample_dir, sample_texts):
+def test_every_notice_in_the_sample_is_found_natively(spark, sample_dir, sample_texts):
     notices = {
         "Apache-2.0": "licensed under the apache license version 2 0",
         "CC-BY-NC-4.0": "cc by nc 4 0",

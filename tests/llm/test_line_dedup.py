@@ -26,7 +26,7 @@ def by_brute_force(rows, min_lines=3, min_chars=200):
 
 
 def deduplicated(spark, rows, *limits):
-    result = delete_repeated_runs(documents(spark, rows), *limits)
+    result = delete_repeated_runs(documents(spark, rows), *limits, count_as="n_deleted_lines")
     return bag(result, "doc_id", "text", "n_deleted_lines")
 
 
@@ -59,7 +59,7 @@ def test_a_flood_of_copies_and_a_very_long_text_keep_their_first(without_broadca
 
 def test_odd_rows_stay_and_rows_without_an_id_come_last(spark):
     rows = odd_rows()
-    result = delete_repeated_runs(documents(spark, [*rows, (None, prose(2))]))
+    result = delete_repeated_runs(documents(spark, [*rows, (None, prose(2))]), count_as="count")
     assert bag(result, "doc_id", "text") == bag([*rows, (None, "")])
-    assert_extras_survive(result, "n_deleted_lines")
+    assert_extras_survive(result, "count")
     assert not deduplicated(spark, [])

@@ -24,7 +24,8 @@ def test_density_follows_its_formula_and_falls_with_links():
     noise = 100 / 80 * 20 + 0.25 * 100
     expected = 100 / 4 * math.log(100 / 20 * 4 / 2) / math.log(math.log(noise + math.e))
     assert composite_density(100, 20, 4, 2, 0.25) == pytest.approx(expected)
-    assert composite_density(100, 0, 4, 0, 0.25) > expected > composite_density(100, 100, 4, 4, 0.25)
+    assert composite_density(100, 0, 4, 0, 0.25) > expected
+    assert composite_density(100, 100, 4, 4, 0.25) == 0
 
 
 def test_density_alone_finds_the_content_of_a_page_without_any_hints():
@@ -72,7 +73,10 @@ def test_an_article_stays_whole_but_for_its_furniture():
     ("markup", "text"),
     [
         ("<p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F600; &amp;lt; </p>", "a&b <i> é😀 &lt;"),
-        ("<p>un<b>bro</b>ken <a href='a>b'>link</a><p><b>open<br><P>next", "unbroken link\nopen\nnext"),
+        (
+            "<p>un<b>bro</b>ken <a href='a>b'>link</a><p><b>open<br><P>next",
+            "unbroken link\nopen\nnext",
+        ),
         ("<table><tr><td>a<td>b<tr><td>c</table>1 < 2 <3", "a\nb\nc\n1 < 2 <3"),
         ("<b><p>mis</b>nested</p></span><![odd[ x ]]><?php y ?>", "misnested"),
         ("<svg/>kept<p>cut <a href='never closed", "kept\ncut"),
@@ -85,7 +89,9 @@ def test_blocks_references_and_broken_markup(markup, text):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ / ' \" = <!-- p li a h1 body nav article script x &".split())))
+@given(
+    st.lists(st.sampled_from("< > </ / ' \" = <!-- p li a h1 body nav article script x &".split()))
+)
 def test_any_markup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

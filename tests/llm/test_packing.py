@@ -41,7 +41,9 @@ def test_the_subset_is_the_fullest_of_all():
     for _ in range(300):
         stock = {length: draw.randrange(7) for length in draw.sample(range(1, 40), 4)}
         room = draw.randrange(100)
-        choices = itertools.product(*([size * n for n in range(most + 1)] for size, most in stock.items()))
+        choices = itertools.product(
+            *([size * n for n in range(most + 1)] for size, most in stock.items())
+        )
         taken = fullest_subset(stock.items(), room)
         assert sum(taken.elements()) == max(fill for fill in map(sum, choices) if fill <= room)
         assert taken <= Counter(stock)
@@ -58,7 +60,7 @@ def test_patterns_use_up_the_stock_and_their_number_does_not_grow_with_it():
 
 
 def fills_of(pieces, capacity):
-    """The tokens in each sequence, after checking that sequences are numbered and filled without gaps."""
+    """The tokens in each sequence, after checking that none has a gap or is missing."""
     fills = Counter()
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
         assert piece.offset == fills[piece.sequence_id] and piece.length > 0
@@ -94,7 +96,11 @@ def test_odd_rows_are_packed_alike_in_any_order_and_assembled(spark, vocabulary,
     for sequence in assemble_sequences(pieces, 2, pad_id=65_000, capacity=64).collect():
         ids, fill = unpack_ids(sequence.ids, 2).tolist(), fills[sequence.sequence_id]
         assert ids[fill:] == [65_000] * (64 - fill) * (fill.bit_count() > 1)
-        for doc_id, start, end in zip(sequence.doc_ids, sequence.offsets, [*sequence.offsets[1:], fill]):
+        for doc_id, start, end in zip(
+            sequence.doc_ids, sequence.offsets, [*sequence.offsets[1:], fill]
+        ):
             stored.update((doc_id, token) for token in ids[start:end])
-    assert stored == Counter((doc_id, token) for doc_id, text in rows for token in library_ids(text))
+    assert stored == Counter(
+        (doc_id, token) for doc_id, text in rows for token in library_ids(text)
+    )
     assert pack_documents(documents(spark, []), vocabulary).collect() == []

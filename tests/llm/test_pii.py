@@ -30,7 +30,10 @@ def by_plain_patterns(text):
         luhn = sum(sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(reversed(digits)))
         if kind == "ip":
             return all(int(part) <= 255 for part in match.split("."))
-        limits = {"card": 12 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}
+        limits = {
+            "card": 12 <= len(digits) <= 19 and luhn % 10 == 0,
+            "phone": 9 <= len(digits) <= 15,
+        }
         return limits.get(kind, True)
 
     spans = [

@@ -18,6 +18,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, library_ids):
         (101, f"{prose(23)}\n{shared}"),
         (102, f"{shared}\n{prose(24)}"),
         (103, shared),
+        (107, shared),
         (104, long),
         (105, f"{long} Indeed."),
         (106, f"{prose(25)} Ask a.b@example.com now."),
@@ -29,10 +30,11 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, library_ids):
         gone.append({doc_id for (doc_id,) in before - bag(docs, "doc_id")})
         assert docs.dtypes == schema and docs.where("n_chars <> length(text)").isEmpty()
         assert_extras_survive(docs)
-    assert gone == [{*range(11), -7, None, 100}, {103}, {50, 105}, set()]
+    assert gone == [{*range(11), -7, None, 100}, set(), {50, 105, 107}, set()]
 
     texts = dict(docs.select("doc_id", "text").collect())
-    assert texts[102] == prose(24) and texts[106] == f"{prose(25)} Ask <EMAIL> now."
+    assert (texts[102], texts[103]) == (prose(24), "")
+    assert texts[106] == f"{prose(25)} Ask <EMAIL> now."
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "").orderBy("start").collect()
     for doc_id in (102, 104, 106):
         packed = b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id)

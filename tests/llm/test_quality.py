@@ -12,17 +12,28 @@ from curblake.llm.quality import filter_quality, judge_quality
 from tests.llm.corpus import assert_extras_survive, bag, documents, odd_rows, prose, words_of
 from tests.support import frame, rows_of
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = (
+    "doc_id",
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_dup_lines",
+    "n_repeat_words",
+    "base_failed",
+)
 
 
 def counted_by_hand(doc_id, text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)})
+    repeats = len(
+        {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
+    )
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
+    copies = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, copies, repeats, failed
 
 
 def tagged(seed):
@@ -51,7 +62,10 @@ def test_the_same_text_passes_in_one_group_and_fails_in_another(spark):
     rows += [(n, tagged(n), "en", "tags") for n in range(40, 75)]
     rows += [(n, prose(n, longest=18), None, None) for n in range(80, 120)]
     rows += [(200, tagged(1), "en", "news"), (201, prose(1), None, None)]
-    small_groups = [(202, prose(1, longest=18), None, "new"), (203, prose(1, longest=18), "en", "new")]
+    small_groups = [
+        (202, prose(1, longest=18), None, "new"),
+        (203, prose(1, longest=18), "en", "new"),
+    ]
     expected = {200: ["symbols"], 201: ["word_length"], 203: ["word_length"]}
     assert rejected(spark, rows + small_groups) == expected
 
@@ -65,16 +79,21 @@ def test_neither_a_flood_of_copies_nor_a_third_of_junk_moves_the_limits(without_
 def test_odd_rows_are_counted_as_by_hand(spark):
     half = prose(5, 20)
     rows = [*odd_rows(), (60, f"{half}\n \n{half}\n \n{prose(6, 40)}"), (61, "a a a a\n" * 20)]
-    assert bag(judge_quality(documents(spark, rows)), *BASE) == bag(counted_by_hand(*r) for r in rows)
+    judged = judge_quality(documents(spark, rows))
+    assert bag(judged, *BASE) == bag(counted_by_hand(*row) for row in rows)
     kept = filter_quality(documents(spark, rows))
-    assert bag(kept, "doc_id", "text") == bag(row for row in odd_rows() if len(words_of(row[1])) >= 50)
+    assert bag(kept, "doc_id", "text") == bag(
+        row for row in odd_rows() if len(words_of(row[1])) >= 50
+    )
     assert_extras_survive(kept)
     assert filter_quality(documents(spark, [])).collect() == []
 
 
 def test_the_sample_is_counted_as_by_hand_and_judged_as_labelled(spark, sample_dir, sample_texts):
     verdicts = queries.quality_verdicts(spark, sample_dir).collect()
-    assert bag(row[:7] for row in verdicts) == bag(counted_by_hand(*r) for r in sample_texts.items())
+    assert bag(row[:7] for row in verdicts) == bag(
+        counted_by_hand(*r) for r in sample_texts.items()
+    )
     kept = {row.doc_id: row.kept for row in verdicts if not row.base_failed}
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
     agreed = [kept[row["doc_id"]] == row["quality"] for row in labels if row["doc_id"] in kept]

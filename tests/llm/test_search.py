@@ -13,7 +13,9 @@ INTEGERS = "vec_id long, embedding array<long>"
 
 def by_brute_force(queries, data, k):
     for query_id, query in sorted(queries):
-        scores = [(-sum(a * b for a, b in zip(query, vector)), n) for n, vector in data if n != query_id]
+        scores = [
+            (-sum(a * b for a, b in zip(query, vector)), n) for n, vector in data if n != query_id
+        ]
         for rank, (score, n) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, n, -score
 
@@ -21,7 +23,8 @@ def by_brute_force(queries, data, k):
 def clustered(count, width, spread, seed=0):
     draw = np.random.default_rng(seed)
     centres = draw.integers(-200, 200, (30, width))
-    return centres[draw.integers(30, size=count)] + draw.integers(-spread, spread + 1, (count, width))
+    chosen = centres[draw.integers(30, size=count)]
+    return chosen + draw.integers(-spread, spread + 1, (count, width))
 
 
 def test_the_tree_nests_covers_and_separates():
@@ -35,7 +38,9 @@ def test_the_tree_nests_covers_and_separates():
         assert (gaps + reach * np.eye(len(children))).min() >= reach - 1e-9
 
 
-@pytest.mark.parametrize(("width", "spread", "leaf_size"), [(2, 0, 3), (4, 2, 1), (8, 9, 8), (32, 300, 64)])
+@pytest.mark.parametrize(
+    ("width", "spread", "leaf_size"), [(2, 0, 3), (4, 2, 1), (8, 9, 8), (32, 300, 64)]
+)
 def test_the_search_is_exact_and_prunes_clustered_data(width, spread, leaf_size):
     points, ids = clustered(1_200, width, spread), np.random.default_rng(1).permutation(1_200)
     trees = CoverTree(ids[:90], points[:90], leaf_size), CoverTree(ids, points, leaf_size)

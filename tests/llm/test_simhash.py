@@ -25,7 +25,9 @@ def fingerprint_by_hand(text):
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [words[at : at + 3] for at in range(max(len(words) - 2, bool(words)))]
     hashes = [xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    counts = (np.array(hashes, np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1).sum(axis=0)
+    counts = (
+        np.array(hashes, np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1
+    ).sum(axis=0)
     return sum(1 << bit for bit in range(64) if 2 * counts[bit] > len(hashes))
 
 
@@ -76,7 +78,9 @@ def test_links_connect_what_all_pairs_would(without_broadcasts, distance, max_bu
 
 def test_the_sample_is_grouped_as_by_brute_force(spark, sample_dir, sample_texts):
     prints = {doc_id: fingerprint_by_hand(text) for doc_id, text in sample_texts.items()}
-    least = groups_of(prints, [(a, b) for a in prints for b in prints if near(prints[a], prints[b])])
+    least = groups_of(
+        prints, [(a, b) for a in prints for b in prints if near(prints[a], prints[b])]
+    )
     expected = [(doc_id, f"{prints[doc_id]:016x}", least[doc_id]) for doc_id in prints]
     assert bag(queries.simhash_groups(spark, sample_dir)) == bag(expected)
 
@@ -90,6 +94,8 @@ def test_odd_rows_and_a_flood_of_copies_leave_one_of_each_group(without_broadcas
     assert all(groups[pair] == 1 for pair in [(3, 0), (None, 0), (None, None), (70, 11), (999, 50)])
 
     kept = drop_near_duplicates(docs)
-    assert bag(kept, "doc_id", "text") == bag({(0, None), *(r for r in odd_rows() if words_of(r[1]))})
+    assert bag(kept, "doc_id", "text") == bag(
+        {(0, None), *(r for r in odd_rows() if words_of(r[1]))}
+    )
     assert_extras_survive(kept)
     assert drop_near_duplicates(docs.limit(0)).collect() == []

@@ -54,7 +54,9 @@ def test_the_file_has_the_standard_seek_table_and_any_decoder_reads_it():
 
     reader = SeekableReader(io.BytesIO(content))
     assert reader.note() == b"note"
-    assert all(reader.read(start, start + 130) == whole[start : start + 130] for start in range(440))
+    assert all(
+        reader.read(start, start + 130) == whole[start : start + 130] for start in range(440)
+    )
 
 
 def test_damage_is_reported():
@@ -67,7 +69,9 @@ def test_damage_is_reported():
 
 def test_odd_rows_come_back_in_order_from_many_shards(spark, tmp_path, vocabulary, library_ids):
     rows, path = odd_rows(3_000) + [(n, prose(n)) for n in range(100, 160)], tmp_path / "a b%"
-    write_token_store(documents(spark, rows), vocabulary, str(path), frame_bytes=900, shard_bytes=4_000)
+    write_token_store(
+        documents(spark, rows), vocabulary, str(path), frame_bytes=900, shard_bytes=4_000
+    )
     expected = list(in_store_order(rows, library_ids))
     assert bag(read_token_store(spark, str(path))) == bag(expected)
     shards = sorted((path / "shards").iterdir())
