@@ -54,7 +54,9 @@ ARGUMENTS = {
     "day": {"type": date.fromisoformat, "help": "an arrival day"},
     "--into": {"help": "write to this new folder and leave the table as it is"},
     "--model": {"help": "a new folder in which a query that trains a model saves it"},
-    "--trips-root": {"help": "the folder of all trip files; ids then depend only on paths below it"},
+    "--trips-root": {
+        "help": "the folder of all trip files; ids then depend only on paths below it"
+    },
     "--trips": {"nargs": "+", "required": True, "help": "monthly Parquet files of trip records"},
     "--year": {"type": int, "default": SOURCE_YEAR, "help": "the year of the pickups to take"},
     "--sample": {"type": int, "help": "take this many trips from each monthly file"},

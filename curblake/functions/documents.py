@@ -83,7 +83,8 @@ def parsed_members(document: Column, keys: Sequence[str]) -> Column:
         def member(key: str) -> Column:
             text, is_string = read["texts"][key], read["tagged"][_TAG + key].startswith(_TAG)
             with_numbers = F.regexp_replace(text, f'"?{_END_MARK}([^"]*+)"?', "$1")
-            return F.when(is_string, F.to_json(text.cast("variant"))).otherwise(with_numbers).alias(key)
+            quoted = F.to_json(text.cast("variant"))
+            return F.when(is_string, quoted).otherwise(with_numbers).alias(key)
 
         return F.when(read["tagged"].isNotNull(), F.struct(*map(member, keys)))
 

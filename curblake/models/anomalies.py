@@ -27,8 +27,8 @@ def anomaly_signals(
 ) -> DataFrame:
     """Per trip record, signals that are steady on honest trips.
 
-    Four are logarithms of ratios, null if unknown. ``missing_readings`` counts what the meter failed
-    to record, and ``bad_clock`` is 1 for a trip outside ``year`` or one that takes no time.
+    Four are logarithms of ratios, null if unknown. ``missing_readings`` counts what the meter
+    failed to record, and ``bad_clock`` is 1 for a trip outside ``year`` or one that takes no time.
     """
     miles, amount = finite("trip_distance"), finite("total_amount")
     minutes = seconds_between(PICKUP, DROPOFF) / MINUTE

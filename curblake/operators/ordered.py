@@ -39,7 +39,9 @@ class Ordered:
         chunked, chunk = chunked.withColumn("_chunk", F.lit(0)), F.col("_chunk")
         for bit in reversed(range(self._tasks.bit_length())):
             is_beyond = F.get("_cuts", chunk + (2**bit - 1)) < self._order
-            chunked = chunked.withColumn("_chunk", F.when(is_beyond, chunk + 2**bit).otherwise(chunk))
+            chunked = chunked.withColumn(
+                "_chunk", F.when(is_beyond, chunk + 2**bit).otherwise(chunk)
+            )
         self._chunks = chunked.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")
 
     def numbered(self, name: str) -> DataFrame:
@@ -63,12 +65,14 @@ class Ordered:
         return self._scan(last_known, value, last_of_chunk, previous, up_to=-1)
 
     def _cuts(self, keyed: DataFrame) -> DataFrame:
-        """For each group that is larger than a task's share, the sorted places at which it is cut."""
+        """For each group that is larger than a task's share, the places at which it is cut."""
         share = min(1.0, self._tasks * _SAMPLES_PER_CHUNK / max(keyed.count(), 1))
         sample = keyed.sample(share, seed=0).select("_group", self._order.alias("cut"))
         place = F.row_number().over(Window.partitionBy("_group").orderBy("cut"))
         cuts = sample.withColumn("place", place).where(F.col("place") % _SAMPLES_PER_CHUNK == 0)
-        return materialize(cuts.groupBy("_group").agg(F.sort_array(F.collect_list("cut")).alias("_cuts")))
+        return materialize(
+            cuts.groupBy("_group").agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+        )
 
     def _scan(
         self,
@@ -93,10 +97,13 @@ class Ordered:
         )
         # The chunks of a group go to consecutive tasks, where hashing would pile some of them up.
         task = F.pmod(F.xxhash64("_group") % self._tasks + F.col("_chunk"), F.lit(self._tasks))
-        dealt = self._chunks.withColumn("_task", task.cast("int")).repartitionById(self._tasks, "_task")
-        own_chunk = Window.partitionBy("_task", *piece).orderBy(self._order).rowsBetween(start, up_to)
+        dealt = self._chunks.withColumn("_task", task.cast("int"))
+        dealt = dealt.repartitionById(self._tasks, "_task")
+        in_order = Window.partitionBy("_task", *piece).orderBy(self._order)
+        own_chunk = in_order.rowsBetween(start, up_to)
         scanned = dealt.withColumn("_within", combine(value).over(own_chunk))
-        return scanned.join(F.broadcast(handed_on), piece, "left").select(*self.rows.columns, result)
+        joined = scanned.join(F.broadcast(handed_on), piece, "left")
+        return joined.select(*self.rows.columns, result)
 
 
 def exact_percentiles(

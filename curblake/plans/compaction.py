@@ -31,7 +31,7 @@ Fingerprints = dict[Day, tuple[int, int]]
 
 
 class _Stock(NamedTuple):
-    """The data files of one day: how many, how many are small, their bytes and a hash of their names."""
+    """One day's files: how many, how many are small, their bytes and a hash of their names."""
 
     files: int
     small: int
@@ -67,7 +67,7 @@ def compact(
 
 
 def compact_into(table: Table, root: str, target_bytes: int = TARGET_FILE_BYTES) -> Table:
-    """Write a compacted copy of a whole table to the new folder ``root``, and leave the table alone."""
+    """Write a compacted copy of a whole table to the new folder ``root``; the table stays."""
     copy = table.at(root)
     if copy.root.names():
         raise FileExistsError(f"{root} is not empty.")
@@ -77,7 +77,7 @@ def compact_into(table: Table, root: str, target_bytes: int = TARGET_FILE_BYTES)
 
 
 def compact_and_report(silver: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Compact a silver table, and tell per day what it then holds and its files before and after."""
+    """Compact a silver table, and tell per day what it holds and its files before and after."""
 
     def file_counts(name: str) -> DataFrame:
         return silver.files().groupBy("event_date").agg(F.count("*").alias(name))
@@ -143,7 +143,8 @@ def _take_stock(table: Table, days: Collection[Day] | None, target_bytes: int) -
     with table.steady:
         size = F.col("size_bytes")
         figures = F.count("*"), F.count_if(size * 2 < target_bytes), F.sum(size)
-        counted = table.files(days).groupBy(table.day).agg(*figures, F.bit_xor(F.xxhash64("file_path")))
+        names = F.bit_xor(F.xxhash64("file_path"))
+        counted = table.files(days).groupBy(table.day).agg(*figures, names)
         return {day: _Stock(*stock) for day, *stock in counted.collect()}
 
 
@@ -152,7 +153,10 @@ def _checksum(rows: DataFrame) -> Column:
 
 
 def _fingerprints(rows: DataFrame, day: str) -> Fingerprints:
-    return {day: tuple(rest) for day, *rest in rows.groupBy(day).agg(F.count("*"), _checksum(rows)).collect()}
+    return {
+        day: tuple(rest)
+        for day, *rest in rows.groupBy(day).agg(F.count("*"), _checksum(rows)).collect()
+    }
 
 
 def _write_copy(
@@ -163,7 +167,8 @@ def _write_copy(
     with table.steady:
         rows = table.read(stocks, _place=place).withColumn("_minute", _minute_of_day(table))
     with temporary_scratch(table.spark) as scratch:
-        totals = F.count("*").alias("_rows"), _checksum(rows.select(table.schema.names)).alias("_sum")
+        hashes = _checksum(rows.select(table.schema.names))
+        totals = F.count("*").alias("_rows"), hashes.alias("_sum")
         minutes = scratch.materialize(rows.groupBy(table.day, "_minute").agg(*totals))
         by_day = minutes.groupBy(table.day).agg(F.sum("_rows"), F.sum("_sum")).collect()
         expected = {
@@ -177,7 +182,7 @@ def _write_copy(
 
 
 def _minute_of_day(table: Table) -> Column:
-    """The minute of the time by which a table is ordered; the same for all rows if there is none."""
+    """The minute of the time by which a table is ordered; a constant if there is none."""
     times = [name for name in table.order[:1] if table.schema[name].dataType == schemas.TIME]
     return F.coalesce(*(F.hour(time) * 60 + F.minute(time) for time in times), F.lit(-1))
 
@@ -187,7 +192,8 @@ def _one_partition_per_file(
 ) -> DataFrame:
     """Cut each day into even files that follow one another in time, so time filters skip most.
 
-    The rows of one minute are dealt by where they lie now, so even a frozen clock fills no one file.
+    The rows of one minute are dealt by where they lie now, so even a frozen clock fills no one
+    file.
     """
     *firsts, total = accumulate(files.values(), initial=0)
     layout = pa.table(

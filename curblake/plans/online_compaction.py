@@ -26,8 +26,8 @@ def compact_while_landing(
     The reader counts the rows of each day every ``read_every`` seconds, until after the last swap.
     A count is right if the day had it at the start or after some batch. The result has one row per
     day: its rows and files before and after, the rows that landed (net of beaten retries), the
-    number of ``reads`` and of ``wrong_reads``, and a ``status``, PASS if none was wrong and the last
-    one saw every batch.
+    number of ``reads`` and of ``wrong_reads``, and a ``status``, PASS if none was wrong and the
+    last one saw every batch.
     """
     states, reads = [_per_day(silver.recover().read())], []
     files_before, finished = _per_day(silver.files()), Event()

@@ -1,8 +1,8 @@
 """Landing the JSON-lines files of a growing folder, each line once.
 
 New files are numbered and noted in a journal before they are read. A line's id is its file's number
-and its place in the file, and it arrived when the file was last written. A wave of files that a stop
-interrupted therefore gives the same ids and days again, and only its missing lines are added.
+and its place in the file, and it arrived when the file was last written. A wave of files that a
+stop interrupted therefore gives the same ids and days again, and only its missing lines are added.
 
 A file must be complete when it gets its ``.jsonl`` name; it is read once.
 """
@@ -63,7 +63,9 @@ def _note_new_files(journal: Journal, files: DataFrame, files_per_wave: int) ->
             first = known.agg(F.coalesce(F.max("file_number"), F.lit(0))).first()[0] + 1
             numbered = new.withColumn("file_number", F.col("place").cast("long") + first)
             for start in range(0, count, files_per_wave):
-                journal.add(numbered.where(F.col("place").between(start, start + files_per_wave - 1)))
+                journal.add(
+                    numbered.where(F.col("place").between(start, start + files_per_wave - 1))
+                )
 
 
 def _numbered_lines(files: DataFrame, scratch: Scratch) -> DataFrame:

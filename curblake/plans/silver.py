@@ -128,7 +128,8 @@ def _merge(silver: Table, events: DataFrame, scratch: Scratch) -> SilverChange:
 def _rivals(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """Where the candidates' ids are stored; ``is_beaten`` if the candidate arrived before all."""
     arrival = F.struct(*ARRIVAL_ORDER)
-    offers = candidates.select("event_id", arrival, "event_date").toDF("event_id", "offered", "new_date")
+    new_date = F.col("event_date").alias("new_date")
+    offers = candidates.select("event_id", arrival.alias("offered"), new_date)
     return (
         stored.join(offers, "event_id")
         .groupBy(*_PLACE, "new_date")

@@ -13,8 +13,8 @@ def upsert(
 ) -> None:
     """Put ``rows`` in the place of the stored rows that match ``keys``.
 
-    A key without a new row is deleted, and applying the same change twice is harmless. Of a table in
-    day folders, only those are rewritten that hold one of the keys or get one of the rows, which
+    A key without a new row is deleted, and applying the same change twice is harmless. Of a table
+    in day folders, only those are rewritten that hold one of the keys or get one of the rows, which
     are read twice for that. Keys are looked for on the days ``within``, or on all.
     """
 

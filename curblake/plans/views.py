@@ -103,7 +103,8 @@ class TripView(View):
         with temporary_scratch(self.table.spark) as scratch:
             trips = scratch.materialize(touched.select("trip_id").distinct())
             days = index.days_with(trips, "trip_id")
-            rows = self.derive(silver.read(days).where(relevant)).join(trips, "trip_id", "left_semi")
+            derived = self.derive(silver.read(days).where(relevant))
+            rows = derived.join(trips, "trip_id", "left_semi")
             upsert(self.table, trips, scratch.materialize(rows), {*days, *touched_days, None})
 
 

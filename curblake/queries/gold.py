@@ -104,7 +104,9 @@ def lakehouse_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def lakehouse_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdraw a bad arrival day from a built lake, and show each layer's days before and after."""
     lake, landed = Lake.in_scratch(spark), bronze(spark, data_dir)
-    run_together(spark, lambda: load_bronze(lake, landed), lambda: build_silver(lake.silver, landed))
+    run_together(
+        spark, lambda: load_bronze(lake, landed), lambda: build_silver(lake.silver, landed)
+    )
     gold.build_gold(lake)
     before = materialize(_days_of_layers(lake, "rows_before").drop("trips", "revenue"))
     withdraw_ingest_day(Lake(spark, lake.root), WITHDRAWN_DAY)

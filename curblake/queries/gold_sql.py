@@ -84,7 +84,8 @@ def _days_of_layers(deliveries: str) -> str:
            NULL::BIGINT AS trips, NULL::DOUBLE AS revenue
     FROM bronze GROUP BY ingest_date
     UNION ALL SELECT 'silver', event_date, count(*), NULL, NULL FROM silver GROUP BY event_date
-    UNION ALL SELECT 'gold_daily', event_date, 1, total_trips, total_revenue FROM {daily_of("events")}
+    UNION ALL SELECT 'gold_daily', event_date, 1, total_trips, total_revenue
+    FROM {daily_of("events")}
     UNION ALL SELECT 'gold_fact', start_time::DATE, count(*), count(*), sum(total_amount)
     FROM {facts_of("events")} GROUP BY start_time::DATE)"""
 
@@ -93,7 +94,8 @@ LAKEHOUSE_LOAD_ROLLBACK = f"""
 SELECT layer, layer_date,
        coalesce(sum(row_count) FILTER (NOT is_after), 0)::BIGINT AS rows_before,
        coalesce(sum(row_count) FILTER (is_after), 0)::BIGINT AS rows_after,
-       if(layer LIKE 'gold%', coalesce(sum(trips) FILTER (is_after), 0), NULL)::BIGINT AS trips_after,
+       if(layer LIKE 'gold%', coalesce(sum(trips) FILTER (is_after), 0), NULL)::BIGINT
+           AS trips_after,
        if(layer LIKE 'gold%', coalesce(sum(revenue) FILTER (is_after), 0), NULL) AS revenue_after
 FROM (SELECT *, false AS is_after FROM {_days_of_layers("FROM bronze_events")}
       UNION ALL

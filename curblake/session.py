@@ -45,7 +45,7 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
 
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A copy of a session with some settings changed, which leaves other threads' jobs as they are."""
+    """A copy of a session with some settings changed, so other threads' jobs are not affected."""
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     for name, value in settings.items():
         session.conf.set(name, value)

@@ -56,7 +56,9 @@ class DayIndex:
         files = table.files().select(_INDEXED_FILES.names)
         if state and state["additions"] < MAX_ADDITIONS:
             known, size = F.col("known_bytes"), F.col("size_bytes")
-            both = files.join(self._indexed.read().toDF("file_path", "known_bytes"), "file_path", "full")
+            both = files.join(
+                self._indexed.read().toDF("file_path", "known_bytes"), "file_path", "full"
+            )
             # The driver holds these paths for any scan of the table.
             new, mostly_gone = both.agg(
                 F.collect_list(F.when(known.isNull(), F.col("file_path"))),

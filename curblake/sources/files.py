@@ -55,14 +55,14 @@ class Folder:
         return self._store.getFileStatus(self._at(name)).isDirectory()
 
     def names(self, subfolder: str = "", hidden: bool = False) -> list[str]:
-        """The sorted names in a folder, the ``hidden`` ones only if asked; none if it is missing."""
+        """The sorted names in a folder, ``hidden`` ones only if asked; none if it is missing."""
         if not self.exists(subfolder):
             return []
         names = (entry.getPath().getName() for entry in self._store.listStatus(self._at(subfolder)))
         return sorted(name for name in names if hidden or not name.startswith((".", "_")))
 
     def require_only(self, pattern: str) -> None:
-        """Refuse as output a folder that holds anything but earlier output, named as in ``pattern``."""
+        """Refuse a folder that holds anything but earlier output, named as in ``pattern``."""
         for name in self.names(hidden=True):
             if not re.fullmatch(f"{pattern}|{_LEFT_BY_SPARK}", name):
                 raise FileExistsError(f"{self.path} is not overwritten, because it holds {name}.")

@@ -39,7 +39,7 @@ _ENVELOPES = schemas.schema(
 
 
 def list_queue_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``.jsonl`` files at any depth, each with the time, in UTC, at which it was last written."""
+    """The ``.jsonl`` files at any depth, each with the time in UTC of its last change."""
     return _described(spark.read, spark, root)
 
 
@@ -51,7 +51,9 @@ def stream_queue_files(
     return _described(reader, spark, root)
 
 
-def _described(reader: DataFrameReader | DataStreamReader, spark: SparkSession, root: str) -> DataFrame:
+def _described(
+    reader: DataFrameReader | DataStreamReader, spark: SparkSession, root: str
+) -> DataFrame:
     if not Folder(spark, root).exists():
         raise FileNotFoundError(f"There is no queue folder {root}.")
     files = reader.load(literal_path(root), "binaryFile", _LISTED, **_ANY_DEPTH)
@@ -61,7 +63,7 @@ def _described(reader: DataFrameReader | DataStreamReader, spark: SparkSession,
 
 
 def scan_queue_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every line, as ``raw_line`` with its ``source_file``, of the ``.jsonl`` files at any depth."""
+    """Every line, as ``raw_line`` with its ``source_file``, of ``.jsonl`` files at any depth."""
     lines = spark.read.text(literal_path(root), **_ANY_DEPTH)
     return lines.select(
         F.col("value").alias("raw_line"), F.col("_metadata.file_name").alias("source_file")

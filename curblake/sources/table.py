@@ -45,8 +45,8 @@ class VerificationFailed(RuntimeError):
 class Table:
     """A stored table, optionally in folders by the date column ``day``, in ``order`` within files.
 
-    Threads that share this object hold ``writing`` from reading the table to changing it. ``steady``
-    is held while files change, so a reader that takes it sees whole days.
+    Threads that share this object hold ``writing`` from reading the table to changing it.
+    ``steady`` is held while files change, so a reader that takes it sees whole days.
     """
 
     def __init__(
@@ -95,13 +95,17 @@ class Table:
         if days:
             sample = self.spark.read.parquet(self._folder(days[-1]), **self._data_files())
             if missing := [n for n in self.schema.names if n not in (self.day, *sample.columns)]:
-                log.warning("%s lacks the columns %s; they are read as null.", self.root.path, missing)
+                log.warning(
+                    "%s lacks the columns %s; they are read as null.", self.root.path, missing
+                )
         return self
 
     def days(self) -> list[Day]:
         """The days that have a folder."""
         prefix = f"{self.day}="
-        values = (name.removeprefix(prefix) for name in self.root.names() if name.startswith(prefix))
+        values = (
+            name.removeprefix(prefix) for name in self.root.names() if name.startswith(prefix)
+        )
         return [_parse_day(value) for value in values]
 
     def days_of(self, rows: DataFrame) -> list[Day]:
@@ -175,7 +179,7 @@ class Table:
 
     @contextmanager
     def staging(self) -> Iterator["Table"]:
-        """An empty table beside this one, which is removed afterwards unless a swap still needs it."""
+        """An empty table beside this one, removed afterwards unless a swap still needs it."""
         folder = self.workspace.new_subfolder("staged-")
         try:
             yield self.at(folder.path)
@@ -191,7 +195,9 @@ class Table:
             self.recover()
             name = copy.root.path.rpartition("/")[2]
             listed = None if days is None else list(map(_day_text, days))
-            self.workspace.write_note("swap", copy=name, days=listed, schema=self.schema.jsonValue())
+            self.workspace.write_note(
+                "swap", copy=name, days=listed, schema=self.schema.jsonValue()
+            )
             self.recover()
 
     def recover(self) -> "Table":
@@ -208,7 +214,7 @@ class Table:
         return self
 
     def _copy_over(self, target: "Table", days: list[Day] | None) -> None:
-        """Have Spark overwrite ``target`` file for file, without a shuffle. Repeating it is harmless."""
+        """Have Spark overwrite ``target`` with this table's files. Repeating it is harmless."""
         rows = self.read(days)
         if self.day:
             rows = rows.sortWithinPartitions(self.day, *self.order)

@@ -30,7 +30,7 @@ def stream_into_bronze(lake: Lake, lines: DataFrame, every: str | None = None) -
 def stream_queue_folder(
     lake: Lake, folder: str, land: Lander = land_lines, every: str | None = None
 ) -> StreamingQuery:
-    """Land the files that appear in a queue folder, as ``land_folder`` does; the two may take turns."""
+    """Land the files that appear in a queue folder; it may take turns with ``land_folder``."""
     files = stream_queue_files(lake.spark, folder)
     writer = batch_writer(files, partial(land_files, lake, land=land), lake)
     return start(writer, lake.checkpoint("queue_folder"), every)

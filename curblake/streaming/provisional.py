@@ -25,7 +25,7 @@ def track_provisional_metrics(
     limit_hours: int = LATENESS_LIMIT_HOURS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Total the earliest timely delivery of each event id, in whatever order the stream brings them."""
+    """Total the earliest timely delivery of each event id, in whatever order they come."""
     events = lake.table("live/timely_events", schemas.SILVER, "event_date", SILVER_ORDER)
     timely = blank_other_types(deliveries.where(is_timely(limit_hours)), [PAID], ["payload"])
 

@@ -80,10 +80,12 @@ def duck_rows(data_dir: str, statement: str) -> list[tuple]:
 
 
 def assert_plain_readers_agree(*tables: Table) -> None:
-    """Spark and DuckDB, given only a table's folder, find exactly the rows that the library reads."""
+    """Spark and DuckDB, given only a table's folder, find the rows that the library reads."""
     for table in tables:
         current, names = table.read().toArrow(), table.schema.names
-        assert_same_table(table.spark.read.parquet(table.root.path).select(names).toArrow(), current)
+        assert_same_table(
+            table.spark.read.parquet(table.root.path).select(names).toArrow(), current
+        )
         with duckdb.connect() as database:
             stored = database.sql(f"SELECT count(*) FROM '{table.root.path}/**/*.parquet'")
             assert stored.fetchall() == [(current.num_rows,)]

@@ -177,7 +177,7 @@ def test_an_arrival_during_compaction_survives_the_swap(spark, silver, before_th
     assert files_per_day(silver) == {DAY: 1, NEXT_DAY: 1, None: 1}
 
 
-def test_compaction_cannot_bring_back_a_row_that_was_replaced_meanwhile(spark, silver, before_the_swap):
+def test_compaction_cannot_bring_back_a_row_replaced_meanwhile(spark, silver, before_the_swap):
     earlier = bronze_of(spark, delivery("a", "2024-01-15 10:00"))
     before_the_swap(lambda: apply_deliveries(silver, earlier))
     compact(silver)
@@ -186,7 +186,8 @@ def test_compaction_cannot_bring_back_a_row_that_was_replaced_meanwhile(spark, s
 
 
 def test_a_reader_that_comes_during_a_swap_waits_for_whole_days(silver, monkeypatch):
-    copy_over, count, gap, counted_in_gap = Table._copy_over, online_compaction._per_day, Event(), []
+    copy_over, count = Table._copy_over, online_compaction._per_day
+    gap, counted_in_gap = Event(), []
 
     def copy_after_a_gap(copy, target, days):
         gap.set()

@@ -7,6 +7,8 @@ from tests.support import rows_of
 def test_every_key_of_a_filter_is_marked_and_few_others(without_broadcasts):
     key = F.hex("id").alias("key")
     summary = bloom_filter(without_broadcasts.range(0, 100_000, 100).select(key), "key", 1_000)
-    rows = mark_members(without_broadcasts.range(100_000).select("id", key), "key", summary, "marked")
+    rows = mark_members(
+        without_broadcasts.range(100_000).select("id", key), "key", summary, "marked"
+    )
     marked = {n for (n,) in rows_of(rows.where("marked"), "id")}
     assert marked >= set(range(0, 100_000, 100)) and len(marked) < 1_300

@@ -194,7 +194,7 @@ def test_known_faults_are_suspicious_and_most_trips_are_not(spark, sample_dir):
     broken = """
         SELECT trip_id, coalesce(isfinite(total_amount + trip_distance)
                                  AND year(tpep_pickup_datetime) = 2024
-                                 AND tpep_dropoff_datetime > tpep_pickup_datetime, false) AS is_sound
+                                 AND tpep_dropoff_datetime > tpep_pickup_datetime, false) is_sound
         FROM trip_records"""
     records = duck(sample_dir, broken).to_pandas().set_index("trip_id")
     assert sorted(scores.index) == sorted(records.index) and not records.is_sound.all()

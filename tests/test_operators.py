@@ -238,7 +238,9 @@ def test_an_amount_too_large_for_a_decimal_is_not_skipped(spark):
     paid = [delivery(f"p{n}", kind=PAID, total_amount=n) for n in (5.0, 1e26)]
     events = bronze_of(spark, delivery("c", kind=COMPLETED), *paid)
     totals = reconciliation.trip_totals(trips), reconciliation.event_totals(events)
-    figures = rows_of(reconciliation.reconcile(*totals), "silver_revenue", "revenue_drift", "status")
+    figures = rows_of(
+        reconciliation.reconcile(*totals), "silver_revenue", "revenue_drift", "status"
+    )
     assert figures == [(1e26, -1e26, "FAIL")]
     problems = rows_of(reconciliation.reconcile_trips(trips, events), "problem", "lake_amount")
     assert problems == [("amount_differs", 1e26)]

@@ -42,7 +42,7 @@ def test_each_gold_table_takes_one_shuffle_after_deduplication(verbose, sample_d
 )
 def test_ordered_scans_shuffle_the_deduplicated_rows_once(verbose, sample_dir, query):
     below = re.findall(r"- Exchange .*\n(.*)", plan_of(query(verbose, sample_dir)))
-    assert len([step for step in below if "partial_" not in step]) == 1
+    assert len([step for step in below if "Aggregate" not in step]) == 1
 
 
 def test_pings_outside_a_ride_are_dropped_in_the_join(verbose, sample_dir):

@@ -222,12 +222,14 @@ def test_export_files_hold_whole_trips_up_to_the_limit_and_a_rerun_doubles_nothi
     assert (line["timestamp"], line["payload"]) == ("2024-03-10T02:30:00.000001", {"a": "é\n"})
 
 
-def test_a_stuck_terminal_gets_its_own_file_and_foreign_files_are_safe(spark, tmp_path, monkeypatch):
+def test_a_stuck_terminal_gets_its_own_file_and_foreign_files_stay(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(queue, "HOT_TRIP_EVENTS", 50)
     rows = [delivery(f"e{n}", trip=f"t{min(n, 100)}") for n in range(200)]
     export_queue(frame(spark, schemas.EVENTS, rows), str(tmp_path))
     files = read_exported_queue(spark, str(tmp_path)).groupBy("source_file")
-    assert (["t100"], 100) in rows_of(files.agg(F.collect_set("trip_id"), F.count("*")).drop("source_file"))
+    assert (["t100"], 100) in rows_of(
+        files.agg(F.collect_set("trip_id"), F.count("*")).drop("source_file")
+    )
 
     (tmp_path / "thesis.txt").write_text("not the export's")
     with pytest.raises(FileExistsError):

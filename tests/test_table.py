@@ -53,7 +53,9 @@ def test_every_rewrite_leaves_only_the_current_rows_for_any_reader(spark, table)
 
 
 @pytest.mark.parametrize(("days", "left"), [(None, [11]), ([MONDAY, None], [2, 11])])
-def test_the_next_writer_finishes_a_swap_that_stopped(spark, table, stop_before_publishing, days, left):
+def test_the_next_writer_finishes_a_swap_that_stopped(
+    spark, table, stop_before_publishing, days, left
+):
     stop_before_publishing("table")
     with pytest.raises(Stop):
         table.overwrite(table.read([MONDAY]).withColumn("n", F.col("n") + 10), days)
