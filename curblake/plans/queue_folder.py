@@ -42,12 +42,15 @@ def land_files(
     """Like :func:`land_folder`, for a listing of queue files."""
     workspace = lake.bronze.workspace
     journal = Journal(workspace, "queue_files", _NUMBERED_FILES)
+    _note_new_files(journal, files, files_per_wave)
+    landed = workspace.read_note("landed").get("wave", 0) if lake.bronze.root.exists() else 0
     valid = rejected = 0
-    with lake.bronze.writing:
-        _note_new_files(journal, files, files_per_wave)
-    for wave in range(workspace.read_note("landed").get("wave", 0) + 1, journal.last() + 1):
+    for wave in range(landed + 1, journal.last() + 1):
+        # A stop may have left an entry without files; those are then in a later one.
+        if not journal.lists([wave]):
+            continue
         with temporary_scratch(lake.spark) as scratch:
-            landing = land(lake, _numbered_lines(journal.read(range(wave, wave + 1)), scratch))
+            landing = land(lake, _numbered_lines(journal.read([wave]), scratch))
         workspace.write_note("landed", wave=wave)
         valid, rejected = valid + landing.valid_lines, rejected + landing.rejected_lines
     return Landing(valid, rejected)
@@ -63,9 +66,8 @@ def _note_new_files(journal: Journal, files: DataFrame, files_per_wave: int) ->
             first = known.agg(F.coalesce(F.max("file_number"), F.lit(0))).first()[0] + 1
             numbered = new.withColumn("file_number", F.col("place").cast("long") + first)
             for start in range(0, count, files_per_wave):
-                journal.add(
-                    numbered.where(F.col("place").between(start, start + files_per_wave - 1))
-                )
+                in_wave = F.col("place").between(start, start + files_per_wave - 1)
+                journal.add(numbered.where(in_wave))
 
 
 def _numbered_lines(files: DataFrame, scratch: Scratch) -> DataFrame:

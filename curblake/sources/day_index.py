@@ -59,7 +59,7 @@ class DayIndex:
             both = files.join(
                 self._indexed.read().toDF("file_path", "known_bytes"), "file_path", "full"
             )
-            # The driver holds these paths for any scan of the table.
+            # Spark gathers these same paths to plan any scan of the table.
             new, mostly_gone = both.agg(
                 F.collect_list(F.when(known.isNull(), F.col("file_path"))),
                 sum_or_zero(F.when(size.isNull(), known)) * 2 > sum_or_zero(known),

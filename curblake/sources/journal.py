@@ -1,5 +1,7 @@
 """A list of work to be done, written down before it is begun, so that a stop cannot lose it."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -16,21 +18,28 @@ class Journal:
 
     def last(self) -> int:
         """The number of the newest entry; 0 if there is none."""
-        return max(map(int, self._folder.names()), default=0)
+        number = self._folder.read_note("_reached").get("number")
+        if number is None:
+            number = max(map(int, self._folder.names()), default=0)
+        while self._folder.exists(str(number + 1)):
+            number += 1
+        return number
 
     def add(self, rows: DataFrame) -> None:
         """Write the next entry."""
-        rows.select(self._schema.names).write.parquet(f"{self._folder.path}/{self.last() + 1}")
+        number = self.last() + 1
+        rows.select(self._schema.names).write.parquet(f"{self._folder.path}/{number}")
+        self._folder.write_note("_reached", number=number)
 
     def add_gap(self) -> None:
         """Use up a number for work that is too much to list."""
         self._folder.write_text(f"{self.last() + 1}/_unlisted", "")
 
-    def lists(self, numbers: range) -> bool:
+    def lists(self, numbers: Iterable[int]) -> bool:
         """Whether none of these entries is a gap or was removed."""
         return all(self._folder.names(str(number)) for number in numbers)
 
-    def read(self, numbers: range | None = None) -> DataFrame:
+    def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of all entries, or of some."""
         spark, root = self._folder.spark, literal_path(self._folder.path)
         if not self._folder.exists():

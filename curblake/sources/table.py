@@ -69,8 +69,8 @@ class Table:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, day: str, order: Sequence[str] = ()) -> "Table":
-        """An existing Parquet table in day folders, with all the columns that its files hold."""
-        table = cls(spark, root, schemas.schema(**{day: schemas.DATE}), day).existing()
+        """An existing Parquet table in day folders, recovered, with all columns of its files."""
+        table = cls(spark, root, schemas.schema(**{day: schemas.DATE}), day).recover().existing()
         if table.days():
             options = {"mergeSchema": True, "recursiveFileLookup": True, **table._data_files()}
             stored = spark.read.parquet(literal_path(root), **options).drop(day).schema

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from curblake import schemas
 from curblake.functions.columns import no_rows
-from curblake.sources.files import Folder
+from curblake.sources.files import Folder, literal_path
 
 
 def read_trip_sources(
@@ -51,7 +51,7 @@ def _plain(uri: str) -> str:
 
 
 def _read_source(spark: SparkSession, path: str, trip_id: Column, name: str) -> DataFrame:
-    source = spark.read.parquet(path)
+    source = spark.read.parquet(literal_path(path) if Folder(spark, path).exists() else path)
     values = {"trip_id": trip_id, "source_file": F.lit(name)}
     values |= {stored.lower(): F.col(f"`{stored}`") for stored in source.columns}
     return source.select(
