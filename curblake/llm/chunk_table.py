@@ -3,37 +3,63 @@
 Where no token crosses the boundary between two chunks, a text's ids are its chunks' ids in order.
 Words repeat so often that segmenting each distinct one once saves most of a tokenizer's work.
 
-Every task builds the table of its own partition. One table for the corpus would need a shuffle of
-every word and a second one to put the words back in order, which costs more than it saves.
+Every worker builds the table of the partitions that it reads. One table for the corpus would need a
+shuffle of all words and a second one to put them back in order, which costs more than it saves.
 """
 
 from collections.abc import Callable, Iterable
-from typing import AnyStr
 
-MAX_BYTES = 96 << 20
-_ENTRY_BYTES = 130
+import numpy as np
+import pyarrow as pa
 
+MAX_BYTES = 128 << 20
+_ENTRY_BYTES = 140
 
-class ChunkTable(dict):
-    """Maps a chunk to its packed ids, segmenting it the first time that it is looked up.
 
-    A table that reaches ``max_bytes`` starts afresh, which changes no result.
+class ChunkTable:
+    """The packed ids of the chunks seen so far. ``segment`` gives those of a list of new ones.
+
+    A table that has outgrown ``max_bytes`` starts afresh, which changes no result.
     """
 
-    def __init__(self, segment: Callable[[AnyStr], bytes], max_bytes: int = MAX_BYTES):
-        super().__init__()
+    def __init__(self, segment: Callable[[list[str]], Iterable[bytes]], max_bytes: int = MAX_BYTES):
         self._segment = segment
         self._max_bytes = max_bytes
+        self._ids: dict[str, bytes] = {}
         self._bytes = 0
 
-    def __missing__(self, chunk: AnyStr) -> bytes:
-        if self._bytes >= self._max_bytes:
-            self.clear()
-            self._bytes = 0
-        ids = self[chunk] = self._segment(chunk)
-        self._bytes += _ENTRY_BYTES + len(chunk) + len(ids)
-        return ids
-
-    def join(self, chunks: Iterable[AnyStr]) -> bytes:
-        """The packed ids of ``chunks``, position by position."""
-        return b"".join(map(self.__getitem__, chunks))
+    def encode(self, octets: np.ndarray, is_cut: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The packed ids of each text in a row of UTF-8 ``octets``.
+
+        Texts lie between consecutive ``bounds``, and chunks also begin wherever ``is_cut`` is set.
+        """
+        is_start = np.append(is_cut, True)
+        is_start[bounds] = True
+        starts = np.flatnonzero(is_start)
+        positions = _cut(pa.py_buffer(octets), starts, pa.large_string()).dictionary_encode()
+        joined = self._look_up(positions.dictionary).take(positions.indices)
+        _, offsets, ids = joined.buffers()
+        firsts = np.searchsorted(starts, bounds)
+        return _cut(ids, np.frombuffer(offsets, np.int64)[firsts], pa.large_binary())
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of distinct chunks, after segmenting those that the table lacks."""
+        if self._bytes > self._max_bytes:
+            self._ids, self._bytes = {}, 0
+        chunks = distinct.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._ids.get, chunks), object, len(chunks))
+        is_new = np.equal(ids, None)
+        if new := chunks[is_new].tolist():
+            ids[is_new] = segmented = np.fromiter(self._segment(new), object, len(new))
+            self._ids.update(zip(new, segmented))
+            self._bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, segmented))
+        return pa.array(ids, pa.large_binary())
+
+
+def in_a_row(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The octets of all texts, and the bounds between the texts from 0 to the end."""
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+
+
+def _cut(content: pa.Buffer, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds), content])

@@ -30,7 +30,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     hold. A page that is null, empty or all furniture has an empty text. Of equal sums, the first
     wins.
     """
-    extract = per_value(pages.sparkSession, lambda: main_text, "string")
+    extract = per_value(pages.sparkSession, main_text, "string")
     return pages.withColumn("text", extract(text_or_empty("html")))
 
 

@@ -96,11 +96,11 @@ def find_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
     other columns hold. A null or empty text has no spans, and a tie between an entity and none goes
     to none.
     """
-    find = per_value(docs.sparkSession, lambda: partial(spans_in, model=model), _SPANS)
+    find = per_value(docs.sparkSession, partial(spans_in, model=model), _SPANS)
     return docs.withColumn("spans", find(text_or_empty()))
 
 
 def redact_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
     """Replace the spans of ``find_personal_data`` in ``text``. Null texts stay null."""
-    redact = per_value(docs.sparkSession, lambda: partial(redacted, model=model), "string")
+    redact = per_value(docs.sparkSession, partial(redacted, model=model), "string")
     return docs.withColumn("text", redact(F.col("text").cast("string")))

@@ -114,7 +114,7 @@ def _repeated_words(words: list[bytes]) -> int:
 def measure(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and ``COUNTS``, with keys for the row, its language and its group."""
     counter = per_value(
-        docs.sparkSession, lambda: count_text, ", ".join(f"{c} long" for c in COUNTS)
+        docs.sparkSession, count_text, ", ".join(f"{c} long" for c in COUNTS)
     )
     measured = docs.select(
         "doc_id",

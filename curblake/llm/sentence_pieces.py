@@ -7,7 +7,7 @@ The result equals the library's own encoding of the whole text.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from curblake.llm.chunk_table import ChunkTable
+from curblake.llm.chunk_table import ChunkTable, in_a_row
 from curblake.llm.documents import text_or_empty
 from curblake.llm.tokens import pack_ids
-from curblake.llm.udfs import per_value
+from curblake.llm.udfs import per_batch
 
-# A run of markers stays whole with the word after it, because some pieces are such runs.
-_MARKED_WORD = re.compile("▁*+[^▁]+|▁+")
+_MARKER = "▁".encode()
 _CROSSING = re.compile("[^▁]▁")
 
 # A serialised normaliser with no character map, no dummy prefix and no removal of white space.
@@ -33,38 +32,54 @@ _NO_NORMALISING = bytes.fromhex("1a06 1200 1800 2000")
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``ids``, the piece ids of ``text`` without begin or end ids and without sampling.
 
-    Each row is encoded by itself, whatever its other columns hold. A null or empty text has no ids.
-    A model whose pieces cross white space is refused.
+    Each row's ids depend on its text alone, whatever its other columns hold. A null or empty text
+    has no ids. A model whose pieces cross white space is refused.
     """
     model = Path(model_path).read_bytes()
     processor = SentencePieceProcessor(model_proto=model)
     if any(map(_CROSSING.search, processor.id_to_piece(list(range(processor.vocab_size()))))):
         raise ValueError(f"Pieces of {model_path} cross white space, so texts cannot be cut there.")
-    encode = per_value(docs.sparkSession, partial(piece_encoder, model), "array<int>")
+    encode = per_batch(docs.sparkSession, partial(piece_encoder, model), "array<int>")
     return docs.withColumn("ids", encode(text_or_empty()))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add ``decoded``, the text of ``ids``. A null list is empty, and null ids are skipped."""
     model = Path(model_path).read_bytes()
-    decode = per_value(encoded.sparkSession, partial(piece_decoder, model), "string")
+    decode = per_batch(encoded.sparkSession, partial(piece_decoder, model), "string")
     return encoded.withColumn("decoded", decode(F.col("ids")))
 
 
-def piece_encoder(model: bytes) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids, which fills its table of chunks as it goes."""
+def piece_encoder(model: bytes) -> Callable[[Sequence[str]], list[np.ndarray]]:
+    """A function from texts to their ids, which fills its table of chunks as it goes."""
     normalise = SentencePieceProcessor(model_proto=model).normalize
     segment = SentencePieceProcessor(model_proto=model + _NO_NORMALISING).encode
-    table = ChunkTable(lambda chunk: pack_ids(segment(chunk), 4))
-    return lambda text: np.frombuffer(table.join(_MARKED_WORD.findall(normalise(text))), "<i4")
+    table = ChunkTable(lambda new: (pack_ids(ids, 4) for ids in segment(new, num_threads=1)))
 
+    def encode(texts: Sequence[str]) -> list[np.ndarray]:
+        octets, bounds = in_a_row([normalise(text).encode() for text in texts])
+        encoded = table.encode(octets, _word_starts(octets), bounds)
+        return [np.frombuffer(ids, "<i4") for ids in encoded.to_pylist()]
 
-def piece_decoder(model: bytes) -> Callable[[np.ndarray | None], str]:
-    """A function from ids to their text."""
+    return encode
+
+
+def _word_starts(octets: np.ndarray) -> np.ndarray:
+    """Where a run of markers begins. It stays whole with its word, as some pieces are such runs."""
+    markers = np.flatnonzero(octets == _MARKER[0])
+    markers = markers[(octets[markers + 1] == _MARKER[1]) & (octets[markers + 2] == _MARKER[2])]
+    is_start = np.zeros(len(octets) + 1, bool)
+    is_start[markers] = True
+    is_start[markers + len(_MARKER)] = False
+    return is_start[:-1]
+
+
+def piece_decoder(model: bytes) -> Callable[[Sequence[np.ndarray | None]], list[str]]:
+    """A function from lists of ids to their texts."""
     decode = SentencePieceProcessor(model_proto=model).decode
 
     def text_of(ids: np.ndarray | None) -> str:
         known = [] if ids is None else ids[~np.isnan(ids)].astype(int).tolist()
         return decode(known) if known else ""
 
-    return text_of
+    return lambda batch: list(map(text_of, batch))

@@ -6,7 +6,7 @@ links the near ones, and the connected components of those links are the groups.
 """
 
 from functools import partial
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import xxhash
@@ -24,6 +24,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 SEED = 42
 
+_SHINGLES_AT_ONCE = 16_384
+
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The signed fingerprint of a UTF-8 text: the bits set in over half of its shingles' XXH64.
@@ -34,11 +36,13 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     words = text.lower().split()
     if not words:
         return 0
-    shifted = (words[skip:] for skip in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    digests = b"".join(map(xxhash.xxh64_digest, shingles, repeat(SEED)))
-    bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
+    size = min(shingle_words, len(words))
+    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(size))))
+    digests, votes = map(xxhash.xxh64_digest, shingles, repeat(SEED)), 0
+    while some := b"".join(islice(digests, _SHINGLES_AT_ONCE)):
+        bits = np.unpackbits(np.frombuffer(some, np.uint8)).reshape(-1, 64)
+        votes += bits.sum(axis=0, dtype=np.uint32)
+    majority = votes > (len(words) - size + 1) // 2
     return int.from_bytes(np.packbits(majority).tobytes(), signed=True)
 
 
@@ -74,7 +78,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
     hasher = per_value(
-        docs.sparkSession, lambda: partial(simhash, shingle_words=shingle_words), "long"
+        docs.sparkSession, partial(simhash, shingle_words=shingle_words), "long"
     )
     fingerprint = hasher(text_or_empty().cast("binary")).alias("fingerprint")
     return materialize(docs.select("doc_id", document_key().alias("key"), fingerprint))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from curblake.llm.documents import text_or_empty
 from curblake.llm.seekable import SeekableReader, SeekableWriter
 from curblake.llm.tokens import Vocabulary
-from curblake.llm.udfs import BATCH_BYTES, bound_batches
+from curblake.llm.udfs import BATCH_BYTES, bound_batches, per_worker
 from curblake.session import shuffle_partitions
 from curblake.sources.files import Folder
 
@@ -58,11 +58,11 @@ def write_token_store(
     if folder.names():
         raise FileExistsError(f"{path} is not empty.")
     bound_batches(spark)
-    shards = f"{folder.uri}/shards"
+    shards, encoder = f"{folder.uri}/shards", per_worker(spark, vocabulary.encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = vocabulary.encoder()
-        rows = (zip(batch[0].to_pylist(), map(encode, batch[1].to_pylist())) for batch in batches)
+        encode = encoder()
+        rows = (zip(batch[0].to_pylist(), encode(batch[1].to_pylist())) for batch in batches)
         encoded = chain.from_iterable(rows)
         for number, first in enumerate(encoded):
             name = f"{TaskContext.get().partitionId():06d}-{number:04d}.zst"
@@ -71,7 +71,7 @@ def write_token_store(
 
     # Sorting comes before encoding, because Spark computes its input twice to choose the ranges.
     order = F.col("doc_id").asc_nulls_last()
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     ordered = texts.repartitionByRange(order).sortWithinPartitions(order, "text")
     ordered.mapInArrow(write, _CATALOG).write.parquet(f"{path}/catalog")
 

@@ -5,24 +5,26 @@ Ids take two bytes where the vocabulary allows it, which halves what is shuffled
 
 import os
 import re
+import string
 import zlib
-from collections.abc import Callable, Sequence
+from array import array
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from curblake.llm.chunk_table import ChunkTable
+from curblake.llm.chunk_table import ChunkTable, in_a_row
 from curblake.llm.documents import text_or_empty
-from curblake.llm.udfs import per_value
+from curblake.llm.udfs import per_batch, per_value
 
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = '.,:;!?)"#$%&*'
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]*+)([{_MARKS}]*+)")
+_LETTER_RUN = re.compile(f"[{_LETTERS}]+")
 
 # A shortcut is taken only with a vocabulary that gives this text the same ids either way.
 _PROBE = f" Of the  END,\nit's\t12 34\r\n\x0b\x0c(so) . McÉtre {_LETTERS} a{' word'.join(_MARKS)} "
@@ -36,9 +38,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def pack_ids(ids: Sequence[int], id_bytes: int) -> bytes:
-    """Ids as little-endian unsigned integers of two or four bytes."""
-    return pack(f"<{len(ids)}{'H' if id_bytes == 2 else 'I'}", *ids)
+def pack_ids(ids: Iterable[int], id_bytes: int) -> bytes:
+    """Ids as unsigned integers of two or four bytes."""
+    return array("H" if id_bytes == 2 else "I", ids).tobytes()
 
 
 def unpack_ids(ids: bytes, id_bytes: int) -> np.ndarray:
@@ -60,55 +62,71 @@ class Vocabulary:
         highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         return cls(definition, end_id, 2 if highest < 2**16 else 4)
 
-    def encoder(self) -> Callable[[bytes], bytes]:
-        """A function from a whole UTF-8 text to its packed ids and the end id."""
+    def encoder(self) -> Callable[[Sequence[str]], list[bytes]]:
+        """A function from whole texts to their packed ids, each followed by the end id."""
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         end = pack_ids([self.end_id], self.id_bytes)
 
-        def segment(text: bytes) -> bytes:
-            ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-            return pack_ids(ids, self.id_bytes)
+        def segment(text: str) -> bytes:
+            return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids, self.id_bytes)
 
-        probe = _PROBE.encode()
-        for segment_word in (*_plain_word_shortcut(tokenizer, segment, self.id_bytes), segment):
-            words = ChunkTable(segment_word)
-            if words.join(probe.split()) == segment(probe):
-                return lambda text: words.join(text.split()) + end
-        return lambda text: segment(text) + end
+        by_words = _word_encoder(tokenizer, segment, self.id_bytes)
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added])
+        if by_words and by_words([probe]) == [segment(probe)]:
+            return lambda texts: [ids + end for ids in by_words(texts)]
+        return lambda texts: [segment(text) + end for text in texts]
 
 
-def _plain_word_shortcut(
-    tokenizer: Tokenizer, segment: Callable[[bytes], bytes], id_bytes: int
-) -> list[Callable[[bytes], bytes]]:
-    """A quicker ``segment`` for one word, unless an added token could occur in a plain word.
+def _word_encoder(
+    tokenizer: Tokenizer, segment: Callable[[str], bytes], id_bytes: int
+) -> Callable[[Sequence[str]], list[bytes]] | None:
+    """A far quicker encoder for vocabularies that drop white space and part words from punctuation.
 
-    Normalising and splitting a word takes five times as long as merging its pieces. So the
-    tokenizer is asked once how it spells each Latin letter, and runs of those go straight to its
-    model. Any other word takes the whole way.
+    Each distinct word is segmented once. Normalising and splitting it would take five times as long
+    as merging its pieces, so the tokenizer is asked once how it spells each Latin letter, and runs
+    of those go straight to its model. Anything else takes the whole way.
     """
-    added = tokenizer.get_added_tokens_decoder().values()
-    if not tokenizer.pre_tokenizer or any(_PLAIN_WORD.fullmatch(token.content) for token in added):
-        return []
+    if not tokenizer.pre_tokenizer:
+        return None
     normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
     split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
     spelling = ["".join(part for part, _ in split(normalise(chr(code)))) for code in range(256)]
-    runs = ChunkTable(lambda run: pack_ids([token.id for token in merge(run)], id_bytes))
-    marks = ChunkTable(lambda run: segment(run.encode()))
 
-    def segment_word(word: bytes) -> bytes:
-        if plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
-            return runs[plain[1].translate(spelling)] + marks[plain[2]]
-        return segment(word)
-
-    return [segment_word]
+    def segment_all(words: list[str]) -> list[bytes]:
+        id_of = attrgetter("id")
+        return [
+            pack_ids(map(id_of, merge(word.translate(spelling))), id_bytes)
+            if plain
+            else segment(word)
+            for word, plain in zip(words, map(_LETTER_RUN.fullmatch, words))
+        ]
+
+    table = ChunkTable(segment_all)
+    return lambda texts: table.encode(*_words(texts)).to_pylist()
+
+
+def _words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts without ASCII white space, cut where it was and where a mark follows a letter."""
+    encoded = [text.encode() for text in texts]
+    octets, bounds = in_a_row(
+        [text.translate(None, string.whitespace.encode()) for text in encoded]
+    )
+    spaced = b"".join([b" ", *encoded])
+    is_space, is_letter, is_mark = (
+        np.frombuffer(spaced.translate(bytes(chr(code) in members for code in range(256))), bool)
+        for members in (string.whitespace, string.ascii_letters, _MARKS)
+    )
+    is_cut = is_space[:-1] | is_letter[:-1] & is_mark[1:]
+    return octets, is_cut[~is_space[1:]], bounds
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row's ``doc_id``, packed ``ids`` and ``n_tokens``. An empty text has only the end id."""
-    encode = per_value(docs.sparkSession, vocabulary.encoder, "binary")
-    encoded = docs.select("doc_id", encode(text_or_empty().cast("binary")).alias("ids"))
+    encode = per_batch(docs.sparkSession, vocabulary.encoder, "binary")
+    encoded = docs.select("doc_id", encode(text_or_empty()).alias("ids"))
     return encoded.withColumn("n_tokens", (F.length("ids") / vocabulary.id_bytes).cast("long"))
 
 
@@ -118,4 +136,4 @@ def ids_crc32(spark: SparkSession, ids: Column, id_bytes: int) -> Column:
     def checksum(packed: bytes) -> int:
         return zlib.crc32(unpack_ids(packed, id_bytes).astype("<u4"))
 
-    return per_value(spark, lambda: checksum, "long")(ids)
+    return per_value(spark, checksum, "long")(ids)

@@ -1,7 +1,7 @@
 """Python functions as column expressions, fed in Arrow batches of bounded size."""
 
-from collections.abc import Callable, Iterator
-from typing import Any
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+T = TypeVar("T")
+
 BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -23,24 +25,39 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
-def per_value(
-    spark: SparkSession, start: Callable[[], Callable[[Any], Any]], returns: str
+def per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that calls ``make`` once in each Python worker, not once in each task.
+
+    A worker keeps its copy of a broadcast value for as long as its tasks use it, and no longer.
+    """
+    made = spark.sparkContext.broadcast([])
+
+    def get() -> T:
+        if not made.value:
+            made.value.append(make())
+        return made.value[0]
+
+    return get
+
+
+def per_batch(
+    spark: SparkSession, start: Callable[[], Callable[[Sequence], list]], returns: str
 ) -> Callable[[Column], Column]:
-    """A column function. Each task calls ``start`` once and applies its result to every value."""
+    """A column function. Each worker calls ``start`` once and applies its result to every batch."""
     bound_batches(spark)
     result_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(result_type)
+    arrow_type, started = to_arrow_type(result_type), per_worker(spark, start)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        work = start()
+        work = started()
         for batch in batches:
-            yield pa.array([work(value) for value in _values(batch)], arrow_type)
+            yield pa.array(work(batch.to_numpy(zero_copy_only=False)), arrow_type)
 
     return F.arrow_udf(apply, result_type)
 
 
-def _values(batch: pa.Array):
-    """Python values, with lists as NumPy views so that their elements are not boxed one by one."""
-    if pa.types.is_list(batch.type):
-        return batch.to_numpy(zero_copy_only=False)
-    return batch.to_pylist()
+def per_value(
+    spark: SparkSession, work: Callable[[Any], Any], returns: str
+) -> Callable[[Column], Column]:
+    """A column function that applies ``work`` to every value."""
+    return per_batch(spark, lambda: lambda values: list(map(work, values)), returns)

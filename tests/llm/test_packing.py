@@ -15,6 +15,8 @@ from curblake.llm.packing import assemble_sequences, pack_documents
 from curblake.llm.tokens import Vocabulary, tokenizer_file, unpack_ids
 from tests.llm.corpus import ODD_TEXTS, bag, documents, odd_rows
 
+CHARACTERS = st.characters(codec="utf-8")
+
 
 @pytest.fixture(scope="module")
 def encode(vocabulary):
@@ -22,9 +24,15 @@ def encode(vocabulary):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.text(st.sampled_from("  \n\x0b\xa0́'sΣA1.") | st.characters(codec="utf-8"), max_size=40))
-def test_encoding_word_by_word_equals_the_library(encode, library_ids, text):
-    assert unpack_ids(encode(text.encode()), 2).tolist() == library_ids(text)
+@given(st.lists(st.text(st.sampled_from("  \n\x0b\xa0\u0301'sΣAé1.)<") | CHARACTERS, max_size=30)))
+def test_encoding_word_by_word_equals_the_library(encode, library_ids, texts):
+    assert [unpack_ids(ids, 2).tolist() for ids in encode(texts)] == list(map(library_ids, texts))
+
+
+def test_every_mix_of_letters_marks_and_special_tokens_equals_the_library(encode, library_ids):
+    parts = [*" \n\x1c\x85\xa0\u0301\u030c'sJÉß1.)<ª", "'re", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = list(map("".join, itertools.product(parts, repeat=3)))
+    assert [unpack_ids(ids, 2).tolist() for ids in encode(texts)] == list(map(library_ids, texts))
 
 
 def test_a_vocabulary_that_keeps_white_space_encodes_whole_texts():
@@ -32,7 +40,7 @@ def test_a_vocabulary_that_keeps_white_space_encodes_whole_texts():
     vocabulary, library = Vocabulary.load(path, end_id=70_000), Tokenizer.from_file(path)
     encode = vocabulary.encoder()
     for text in ODD_TEXTS[1:]:
-        ids = unpack_ids(encode(text.encode()), vocabulary.id_bytes).tolist()
+        ids = unpack_ids(encode([text])[0], vocabulary.id_bytes).tolist()
         assert ids == [*library.encode(text, add_special_tokens=False).ids, 70_000]
 
 

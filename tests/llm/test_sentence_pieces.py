@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from curblake.llm import queries
-from curblake.llm.chunk_table import ChunkTable
+from curblake.llm.chunk_table import ChunkTable, in_a_row
 from curblake.llm.sentence_pieces import decode_pieces, encode_pieces, piece_encoder
 from curblake.llm.tokens import tokenizer_file
 from tests.llm.corpus import assert_extras_survive, bag, documents, odd_rows
@@ -30,21 +30,26 @@ def encode(model):
 
 
 @settings(max_examples=1_000, deadline=None, database=None)
-@given(st.text(st.sampled_from("    ▁\n\tthea.é") | st.characters(codec="utf-8"), max_size=60))
-def test_any_text_encodes_as_in_the_library(library, encode, text):
-    assert encode(text).tolist() == library.encode(text)
+@given(st.lists(st.text(st.sampled_from("    ▁\n\tthea.é") | st.characters(codec="utf-8"))))
+def test_any_texts_encode_as_in_the_library(library, encode, texts):
+    assert [ids.tolist() for ids in encode(texts)] == list(map(library.encode, texts))
 
 
-def test_each_distinct_chunk_is_segmented_once_while_there_is_room():
+@pytest.mark.parametrize(("max_bytes", "segmented"), [(10_000, "abcd"), (1, "abcad")])
+def test_each_distinct_chunk_is_segmented_once_while_there_is_room(max_bytes, segmented):
     calls = []
 
-    def segment(chunk):
-        calls.append(chunk)
-        return chunk.upper().encode()
+    def segment(chunks):
+        calls.extend(chunks)
+        return [chunk.upper().encode() * 2 for chunk in chunks]
 
-    assert ChunkTable(segment).join("abcabca") == b"ABCABCA" and calls == ["a", "b", "c"]
-    tiny = ChunkTable(segment, max_bytes=1)
-    assert tiny.join("abcabca") == b"ABCABCA" and len(tiny) == 1
+    def encode(*texts):
+        octets, bounds = in_a_row(list(texts))
+        return table.encode(octets, octets > 0, bounds).to_pylist()
+
+    table = ChunkTable(segment, max_bytes)
+    assert encode(b"aba", b"", b"cb") + encode(b"ad") == [b"AABBAA", b"", b"CCBB", b"AADD"]
+    assert "".join(calls) == segmented
 
 
 def test_odd_rows_encode_and_decode_as_in_the_library(spark, model, library):
