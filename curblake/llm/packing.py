@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curblake.llm.bin_slack import fill_windows
+from curblake.llm.documents import bind
 from curblake.llm.tokens import Vocabulary, pack_ids, tokenize
 from curblake.session import shuffle_partitions
 from curblake.sources.scratch import materialize
@@ -86,16 +87,15 @@ def pack_documents(
     holds = [F.col("tail") == F.col("for_tail"), number >= F.col("first"), number < F.col("end")]
     placed = _numbered(tokens, histogram).join(table, holds, "left")
 
-    width = vocabulary.id_bytes
-    pieces = placed.select("doc_id", "n_tokens", "ids", F.inline(_pieces(capacity, shared)))
-    return pieces.where(F.col("length") > 0).select(
+    cut = bind(F.col("ids"), lambda ids: _pieces(ids, vocabulary.id_bytes, capacity, shared))
+    return placed.select("doc_id", "n_tokens", F.inline(cut)).select(
         "doc_id",
         "start",
         "length",
         F.col("n_tokens").alias("doc_tokens"),
         _div(F.col("at"), capacity).alias("sequence_id"),
         (F.col("at") % capacity).alias("offset"),
-        F.substring("ids", F.col("start") * width + 1, F.col("length") * width).alias("ids"),
+        "ids",
     )
 
 
@@ -129,11 +129,16 @@ def _numbered(tokens: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     )
 
 
-def _pieces(capacity: int, shared: int) -> Column:
+def _pieces(ids: Column, id_bytes: int, capacity: int, shared: int) -> Column:
     """A document's whole sequences, which follow the ``shared`` ones, and its tail in two parts."""
 
     def piece(start: Column, length: Column, at: Column) -> Column:
-        return F.struct(start.alias("start"), length.cast("long").alias("length"), at.alias("at"))
+        return F.struct(
+            start.alias("start"),
+            length.cast("long").alias("length"),
+            at.alias("at"),
+            F.substring(ids, start * id_bytes + 1, length * id_bytes).alias("ids"),
+        )
 
     tail, whole, count = F.col("tail"), F.col("whole"), F.col("count")
     nth = F.col("number") - F.col("first")
@@ -147,7 +152,7 @@ def _pieces(capacity: int, shared: int) -> Column:
         piece(whole * capacity, fitting, at),
         piece(whole * capacity + fitting, tail - fitting, at + fitting),
     )
-    return F.concat(full, parts)
+    return F.concat(full, F.filter(parts, lambda part: part.length > 0))
 
 
 def assemble_sequences(
