@@ -117,9 +117,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and report each one's place and checksum from there."""
-    vocabulary, path = training_vocabulary(), scratch_path(spark, "tokens")
-    write_token_store(read_table(spark, data_dir, "documents"), vocabulary, path)
-    checksum = ids_crc32(spark, F.col("ids"), vocabulary.id_bytes).alias("ids_crc32")
+    path = scratch_path(spark, "tokens")
+    write_token_store(read_table(spark, data_dir, "documents"), training_vocabulary(), path)
+    checksum = F.crc32("ids").alias("ids_crc32")
     return read_token_store(spark, path).select("doc_id", "start", "n_tokens", checksum)
 
 

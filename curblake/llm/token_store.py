@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from curblake.llm.documents import text_or_empty
 from curblake.llm.seekable import SeekableReader, SeekableWriter
-from curblake.llm.tokens import Vocabulary
+from curblake.llm.tokens import Vocabulary, unpack_ids
 from curblake.llm.udfs import BATCH_BYTES, bound_batches, per_worker
 from curblake.session import shuffle_partitions
 from curblake.sources.files import Folder
@@ -79,9 +79,10 @@ def write_token_store(
 def read_token_store(spark: SparkSession, path: str, wanted: DataFrame | None = None) -> DataFrame:
     """All stored documents, or those whose ``doc_id`` is in ``wanted``, read from the shards.
 
-    Returns ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and the packed
-    ``ids``. Only the frames that hold these documents are decompressed, and a damaged one fails the
-    job. Wanted ids that are null, repeated or unknown add nothing.
+    Returns ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and the
+    ``ids``, packed in four bytes each whatever their stored width. Only the frames that hold these
+    documents are decompressed, and a damaged one fails the job. Wanted ids that are null, repeated
+    or unknown add nothing.
     """
     shards = f"{Folder(spark, path).uri}/shards"
     catalog = spark.read.schema(_CATALOG).parquet(f"{path}/catalog")
@@ -149,10 +150,11 @@ def _read_shard(uri: str, base: int, slots: list[int] | None) -> Iterator[pa.Rec
         ends = np.cumsum(lengths)
         starts = ends - lengths
         chosen = np.arange(len(listing)) if slots is None else np.array(slots)
-        batch_of = np.cumsum(lengths[chosen]) * id_bytes // BATCH_BYTES
+        batch_of = np.cumsum(lengths[chosen]) * 4 // BATCH_BYTES
         for part in np.split(chosen, np.flatnonzero(np.diff(batch_of)) + 1):
             ranges = zip((starts[part] * id_bytes).tolist(), (ends[part] * id_bytes).tolist())
-            ids = pa.array([reader.read(start, end) for start, end in ranges], pa.binary())
+            stored = (unpack_ids(reader.read(start, end), id_bytes) for start, end in ranges)
+            ids = pa.array([values.astype("<u4").tobytes() for values in stored], pa.binary())
             columns = [_doc_ids(listing[part]), base + starts[part], lengths[part], ids]
             yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 

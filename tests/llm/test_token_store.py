@@ -35,7 +35,7 @@ def in_store_order(rows, library_ids):
     start = 0
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1] or "")):
         ids = library_ids(text)
-        yield doc_id, start, len(ids), pack_ids(ids, 2)
+        yield doc_id, start, len(ids), pack_ids(ids, 4)
         start += len(ids)
 
 
@@ -76,7 +76,8 @@ def test_odd_rows_come_back_in_order_from_many_shards(spark, tmp_path, vocabular
     assert bag(read_token_store(spark, str(path))) == bag(expected)
     shards = sorted((path / "shards").iterdir())
     assert len(shards) > 5
-    assert b"".join(plain_zstd(s.read_bytes()) for s in shards) == b"".join(r[3] for r in expected)
+    stored = np.frombuffer(b"".join(plain_zstd(shard.read_bytes()) for shard in shards), "<u2")
+    assert stored.astype("<u4").tobytes() == b"".join(row[3] for row in expected)
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, []), vocabulary, str(path))
 
@@ -101,5 +102,5 @@ def test_an_empty_table_makes_an_empty_store(spark, tmp_path, vocabulary):
 
 def test_the_sample_is_read_back_exactly(spark, sample_dir, sample_texts, library_ids):
     stored = in_store_order(sample_texts.items(), library_ids)
-    expected = [(*row, zlib.crc32(np.frombuffer(ids, "<u2").astype("<u4"))) for *row, ids in stored]
+    expected = [(*row, zlib.crc32(ids)) for *row, ids in stored]
     assert bag(queries.stored_tokens(spark, sample_dir)) == bag(expected)
