@@ -40,8 +40,9 @@ CUES = (
 )
 
 # Words that put a work under the licence that they go on to name, and words that deny it.
+_LABEL = "(?:spdx license identifier|^ ?license)"
 _UNDER = (
-    "(?:under|subject to|governed by|covered by|spdx license identifier|^ ?license)"
+    f"(?:under|subject to|governed by|covered by|{_LABEL})"
     "(?: the terms(?: and conditions)? of)?(?: the| an?| either)?"
 )
 DENIAL = (
@@ -72,7 +73,7 @@ SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice shall be included",
     "mit_as_is": "the software is provided as is without warranty of any kind",
-    "mit_name": f"{_UNDER} (?:mit|expat)(?= license| $| or | and )",
+    "mit_name": f"(?:{_LABEL} mit|{_UNDER} (?:mit|expat)(?= license| $| or | and ))",
     "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any",
     "isc_as_is": "the software is provided as is and the authors? disclaims? all warranties",
     "isc_name": f"{_UNDER} isc",

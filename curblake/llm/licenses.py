@@ -8,7 +8,7 @@ nothing. It takes one pass and no shuffle.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +20,9 @@ from curblake.llm.license_rules import CATEGORIES, CUES, DENIAL, RULES, SENTENCE
 # Other sentences, such as the numbers of clauses, that may stand between two of one rule.
 MAX_GAP = 2
 
-# A full stop before white space, except in "v. 2.0", or a blank line. Lines may be wrapped.
-_SENTENCE_END = r"\.(?<!\bv\.)\s|\n[ \t\r]*+\n"
+# A full stop before white space, except in "v. 2.0"; a blank line; or a line that begins with the
+# label "License:". Any other line break may be a wrap.
+_SENTENCE_END = r"\.(?<!\bv\.)\s|\n[ \t\r]*+\n|\n(?=[^\p{L}\n]*+licen[cs]e:)"
 _SEPARATORS = r"[^\p{L}\p{N}.]++|\.(?![0-9])|(?<![0-9])\."
 _OTHER = "-"
 
@@ -39,25 +40,19 @@ def scan_licenses(
     columns hold; a null or empty text has no licences and the category "none".
     """
 
-    def findings(identifiers: Column) -> Column:
-        return bind(
-            _matching_rules(identifiers, rules),
-            lambda matched: F.struct(
-                F.array_sort(F.array_distinct(matched.license)).alias("licenses"),
-                F.lit(list(CATEGORIES))[F.coalesce(F.array_max(matched.rank), F.lit(0))].alias(
-                    "license_category"
-                ),
-                F.array_remove(identifiers, _OTHER).alias("license_sentences"),
-            ),
+    def findings(identifiers: Column, matched: Column) -> Column:
+        strictest = F.coalesce(F.array_max(matched.rank), F.lit(0))
+        return F.struct(
+            F.array_sort(F.array_distinct(matched.license)).alias("licenses"),
+            F.lit(list(CATEGORIES))[strictest].alias("license_category"),
+            F.array_remove(identifiers, _OTHER).alias("license_sentences"),
         )
 
     identifiers = bind(F.lower(text_or_empty()), lambda text: _identifiers(text, sentences, cues))
-    scanned = docs.select(
-        F.struct("*").alias("row"), F.inline(F.array(bind(identifiers, findings)))
-    )
-    row = reduce(
-        lambda row, name: row.withField(name, F.col(name)), scanned.columns[1:], F.col("row")
-    )
+    found = bind(identifiers, lambda ids: bind(_matching_rules(ids, rules), partial(findings, ids)))
+    scanned, row = docs.select(F.struct("*").alias("row"), F.inline(F.array(found))), F.col("row")
+    for name in scanned.columns[1:]:
+        row = row.withField(name, F.col(name))
     return scanned.select(row.alias("row")).select("row.*")
 
 
@@ -122,7 +117,7 @@ def _matching_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
     none = F.slice(table, 1, 0)
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
     matched = F.aggregate(table, state(sequence, none), apply).matched
-    return F.when(F.size(identifiers) > 0, matched).otherwise(none)
+    return F.when(F.exists(identifiers, lambda name: name != _OTHER), matched).otherwise(none)
 
 
 def _pattern(rule: Rule) -> str:

@@ -79,9 +79,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def count(kind: str) -> Column:
-        return F.size(
-            F.filter(base, lambda span: span.kind == kind)
-        ).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter(base, lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     docs = read_table(spark, data_dir, "documents")
     base = F.filter("spans", lambda span: span.base)

@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -45,8 +45,9 @@ def top_inner_products(
     counts = (max(1, math.ceil(side.count() / block_rows)) for side in (queries, data))
     blocks = dict(zip(_CELL, counts))
 
-    def cells(side: DataFrame, own: str, other: str):
-        dealt = side.withColumn(own, F.pmod(F.hash("vec_id", "embedding"), F.lit(blocks[own])))
+    def cells(side: DataFrame, own: str, other: str) -> GroupedData:
+        block = F.pmod(F.hash("vec_id", "embedding"), F.lit(blocks[own]))
+        dealt = side.distinct().withColumn(own, block)
         every_other = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
         return dealt.withColumn(other, every_other).groupBy(*_CELL)
 
@@ -58,12 +59,11 @@ def top_inner_products(
     paired = cells(queries, *_CELL).cogroup(cells(data, *reversed(_CELL)))
     matches = paired.applyInArrow(search, f"query_id long, vec_id long, score {kind}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select(
-        "query_id", rank.alias("rank"), "vec_id", "score"
-    ).where(F.col("rank") <= k)
+    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
-def is_finite_vector(name: str):
+def is_finite_vector(name: str) -> Column:
     """Whether a vector is there and all its components are finite numbers."""
     return F.forall(name, lambda x: F.coalesce(F.abs(x.cast("double")) < math.inf, F.lit(False)))
 
@@ -78,7 +78,7 @@ def _usable(vectors: DataFrame, kind: str) -> DataFrame:
 def _search_cell(asking: pa.Table, offered: pa.Table, k: int, exclude_self: bool) -> tuple:
     if not len(asking) or not len(offered):
         return [], [], []
-    sides = [_distinct_vectors(table) for table in (asking, offered)]
+    sides = [_vectors(table) for table in (asking, offered)]
     # Beyond the narrower side, every product has a factor of zero.
     width = min(points.shape[1] for _, points in sides)
     kind = _exact_type(*(points[:, :width] for _, points in sides))
@@ -86,15 +86,14 @@ def _search_cell(asking: pa.Table, offered: pa.Table, k: int, exclude_self: bool
     return DualTreeSearch(*trees, k, exclude_self).matches()
 
 
-def _distinct_vectors(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and zero-padded vectors of the distinct rows, in the order of their ids."""
+def _vectors(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and zero-padded vectors of a table, in the order of their ids."""
     lists = table["embedding"].combine_chunks()
     lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
     ids, points = table["vec_id"].to_numpy(), np.zeros((len(lists), lengths.max()), values.dtype)
     points[np.arange(points.shape[1]) < lengths[:, None]] = values
-    rows = dict(zip(zip(ids.tolist(), map(np.ndarray.tobytes, points)), range(len(ids))))
-    distinct = [rows[key] for key in sorted(rows)]
-    return ids[distinct], points[distinct]
+    order = np.argsort(ids)
+    return ids[order], points[order]
 
 
 def _exact_type(queries: np.ndarray, data: np.ndarray) -> type:

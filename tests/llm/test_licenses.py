@@ -38,6 +38,9 @@ EXPECTED = {
     "// SPDX-License-Identifier: AGPL-3.0-only": (["AGPL-3.0"], "copyleft"),
     "Released under GPLv3.": (["GPL-3.0"], "copyleft"),
     "Released under MIT.": (["MIT"], "permissive"),
+    "# SPDX-License-Identifier: MIT\nimport os": (["MIT"], "permissive"),
+    "Name: tool\n# Licence: ISC\nVersion: 2": (["ISC"], "permissive"),
+    "She studied under MIT professors.": ([], "none"),
     "Subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (["MPL-2.0"], "weak-copyleft"),
     "Licensed under CC BY-NC 4.0. Released under the MIT License.": (
         ["CC-BY-NC-4.0", "MIT"],

@@ -69,6 +69,12 @@ def test_odd_vectors(spark):
     assert top_inner_products(rows.limit(0), rows.limit(0), 5).isEmpty()
 
 
+def test_vectors_without_components_all_tie(spark):
+    rows = [(n, []) for n in range(100)]
+    vectors = frame(spark, INTEGERS, rows)
+    assert rows_of(top_inner_products(vectors, vectors, 2)) == list(by_brute_force(rows, rows, 2))
+
+
 def test_large_integers_are_exact_or_refused(spark):
     rows = [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 3])]
     vectors = frame(spark, INTEGERS, rows)

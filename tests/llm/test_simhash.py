@@ -25,9 +25,8 @@ def fingerprint_by_hand(text):
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [words[at : at + 3] for at in range(max(len(words) - 2, bool(words)))]
     hashes = [xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    counts = (
-        np.array(hashes, np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1
-    ).sum(axis=0)
+    bits = np.array(hashes, np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1
+    counts = bits.sum(axis=0)
     return sum(1 << bit for bit in range(64) if 2 * counts[bit] > len(hashes))
 
 
@@ -44,7 +43,7 @@ def near(a, b, distance=2):
     return ((a ^ b) % 2**64).bit_count() <= distance
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS[1:], "a b c d", prose(1, 700)], ids=repr)
+@pytest.mark.parametrize("text", [*ODD_TEXTS[1:], "a b c d", prose(1, 20_000)], ids=len)
 def test_fingerprints_follow_their_definition(text):
     assert simhash(text.encode()) % 2**64 == fingerprint_by_hand(text)
 
