@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curblake import schemas
@@ -112,6 +112,6 @@ def _keys(rows: DataFrame, columns: Sequence[str], *days: str) -> DataFrame:
     return rows.select(key, *(F.struct(day).alias(day) for day in days)).select("*", _slot())
 
 
-def _slot():
+def _slot() -> Column:
     """The top bits of a key. There are few enough of them to name a batch's in a filter."""
     return F.shiftright("key", 64 - _SLOT_BITS).cast("int").alias("slot")

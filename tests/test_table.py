@@ -163,6 +163,15 @@ def test_a_loop_keeps_only_its_last_pass(spark):
     assert not any(Path(file.removeprefix("file:")).exists() for file in files)
 
 
+def test_one_machine_gets_a_temporary_folder_if_none_is_named(spark, monkeypatch):
+    named = [None]
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    monkeypatch.setattr(SparkContext, "getCheckpointDir", lambda _: named[-1])
+    monkeypatch.setattr(SparkContext, "setCheckpointDir", lambda _, folder: named.append(folder))
+    assert shared_folder(spark) == shared_folder(spark)
+    assert Path(named[-1].removeprefix("file:")).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(SparkContext, "getCheckpointDir", lambda _: None)
