@@ -29,7 +29,9 @@ def join_by_key(docs: DataFrame, key: Column, findings: DataFrame, how: str) ->
 
     Inside the struct their names cannot clash with any other. A hash join spares the texts a sort.
     """
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    # With a cast inside the join, Spark would not see that the result is partitioned by the key.
+    typed = key.cast(findings.schema["key"].dataType)
+    rows = docs.select(F.struct("*").alias("row"), typed.alias("key"))
     return rows.join(findings.hint("shuffle_hash"), "key", how)
 
 

@@ -18,7 +18,7 @@ from tests.llm.corpus import (
     prose,
     words_of,
 )
-from tests.support import frame
+from tests.support import frame, plan_of
 
 
 def fingerprint_by_hand(text):
@@ -97,4 +97,5 @@ def test_odd_rows_and_a_flood_of_copies_leave_one_of_each_group(without_broadcas
         {(0, None), *(r for r in odd_rows() if words_of(r[1]))}
     )
     assert_extras_survive(kept)
+    assert "Exchange" not in plan_of(drop_near_duplicates(docs)).partition("ShuffledHashJoin")[0]
     assert drop_near_duplicates(docs.limit(0)).collect() == []
