@@ -26,6 +26,8 @@ from curblake.sources.table import Day, Table
 MAX_ADDITIONS = 256
 
 _SLOT_BITS = 12
+# A lookup reads whole pages, so they are kept short.
+_PAGE_ROWS = 1_000
 _INDEXED_FILES = schemas.schema(file_path=schemas.TEXT, size_bytes=schemas.LONG)
 
 
@@ -97,6 +99,7 @@ class DayIndex:
         location = f"{self._folder}/keys".replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE {name} (key BIGINT, slot INT, {self._table.day} DATE) USING parquet "
+            f"OPTIONS ('parquet.page.row.count.limit' '{_PAGE_ROWS}') "
             f"CLUSTERED BY (key) SORTED BY (key) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         try:
