@@ -3,8 +3,7 @@
 Where no token crosses the boundary between two chunks, a text's ids are its chunks' ids in order.
 Words repeat so often that segmenting each distinct one once saves most of a tokenizer's work.
 
-Every worker builds the table of the partitions that it reads. One table for the corpus would need a
-shuffle of all words and a second one to put them back in order, which costs more than it saves.
+This is as much of a table as one task holds. ``chunk_join`` spreads that of a corpus over many.
 """
 
 from collections.abc import Callable, Iterable
@@ -12,6 +11,8 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 
+from curblake.llm.compact import content_and_bounds, strings_between
+
 MAX_BYTES = 128 << 20
 _ENTRY_BYTES = 140
 
@@ -29,20 +30,13 @@ class ChunkTable:
         self._bytes = 0
 
     def encode(self, octets: np.ndarray, is_cut: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """The packed ids of each text in a row of UTF-8 ``octets``.
-
-        Texts lie between consecutive ``bounds``, and chunks also begin wherever ``is_cut`` is set.
-        """
-        is_start = np.append(is_cut, True)
-        is_start[bounds] = True
-        starts = np.flatnonzero(is_start)
-        positions = _cut(pa.py_buffer(octets), starts, pa.large_string()).dictionary_encode()
-        joined = self._look_up(positions.dictionary).take(positions.indices)
-        _, offsets, ids = joined.buffers()
-        firsts = np.searchsorted(starts, bounds)
-        return _cut(ids, np.frombuffer(offsets, np.int64)[firsts], pa.large_binary())
-
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each text, given as for ``cut_chunks``."""
+        chunks, firsts = cut_chunks(octets, is_cut, bounds)
+        positions = chunks.dictionary_encode()
+        ids, starts = content_and_bounds(self.look_up(positions.dictionary).take(positions.indices))
+        return strings_between(ids, starts[firsts], pa.large_binary())
+
+    def look_up(self, distinct: pa.Array) -> pa.Array:
         """The ids of distinct chunks, after segmenting those that the table lacks."""
         if self._bytes > self._max_bytes:
             self._ids, self._bytes = {}, 0
@@ -61,5 +55,14 @@ def in_a_row(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
 
 
-def _cut(content: pa.Buffer, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds), content])
+def cut_chunks(
+    octets: np.ndarray, is_cut: np.ndarray, bounds: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    """The chunks in a row of UTF-8 ``octets``, and the bounds of the texts among the chunks.
+
+    Texts lie between consecutive ``bounds``, and chunks also begin wherever ``is_cut`` is set.
+    """
+    is_start = np.append(is_cut, True)
+    is_start[bounds] = True
+    starts = np.flatnonzero(is_start)
+    return strings_between(octets, starts, pa.large_string()), np.searchsorted(starts, bounds)

@@ -95,7 +95,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
     model = tokenizer_file(PIECE_MODEL)
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = encode_pieces(docs, model, keep_text=False)
     return decode_pieces(encoded, model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -12,12 +12,13 @@ from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from curblake.llm.chunk_table import ChunkTable, in_a_row
-from curblake.llm.documents import text_or_empty
+from curblake.llm.chunk_join import BLOCK_BYTES, Chunking, Segment, Split, encode_by_chunks
+from curblake.llm.chunk_table import cut_chunks, in_a_row
 from curblake.llm.tokens import pack_ids
 from curblake.llm.udfs import per_batch
 
@@ -29,18 +30,24 @@ _CROSSING = re.compile("[^▁]▁")
 _NO_NORMALISING = bytes.fromhex("1a06 1200 1800 2000")
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, keep_text: bool = True, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Add ``ids``, the piece ids of ``text`` without begin or end ids and without sampling.
 
-    Each row's ids depend on its text alone, whatever its other columns hold. A null or empty text
-    has no ids. A model whose pieces cross white space is refused.
+    Each row's ids depend on its text alone, whatever its other columns hold, and repeated rows all
+    stay. A null or empty text has no ids. A model whose pieces cross white space is refused. Kept
+    columns are stored and shuffled once, so turn ``keep_text`` off where the ids are enough.
     """
     model = Path(model_path).read_bytes()
     processor = SentencePieceProcessor(model_proto=model)
     if any(map(_CROSSING.search, processor.id_to_piece(list(range(processor.vocab_size()))))):
         raise ValueError(f"Pieces of {model_path} cross white space, so texts cannot be cut there.")
-    encode = per_batch(docs.sparkSession, partial(piece_encoder, model), "array<int>")
-    return docs.withColumn("ids", encode(text_or_empty()))
+    id_bytes = 2 if processor.vocab_size() <= 2**16 else 4
+    chunking = Chunking(
+        partial(word_splitter, model), partial(word_segmenter, model, id_bytes), id_bytes
+    )
+    return encode_by_chunks(docs, chunking, keep_text, block_bytes)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -50,18 +57,22 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     return encoded.withColumn("decoded", decode(F.col("ids")))
 
 
-def piece_encoder(model: bytes) -> Callable[[Sequence[str]], list[np.ndarray]]:
-    """A function from texts to their ids, which fills its table of chunks as it goes."""
+def word_splitter(model: bytes) -> Split:
+    """A function from texts to their normalised, marked words and the number in each text."""
     normalise = SentencePieceProcessor(model_proto=model).normalize
-    segment = SentencePieceProcessor(model_proto=model + _NO_NORMALISING).encode
-    table = ChunkTable(lambda new: (pack_ids(ids, 4) for ids in segment(new, num_threads=1)))
 
-    def encode(texts: Sequence[str]) -> list[np.ndarray]:
+    def split(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
         octets, bounds = in_a_row([normalise(text).encode() for text in texts])
-        encoded = table.encode(octets, _word_starts(octets), bounds)
-        return [np.frombuffer(ids, "<i4") for ids in encoded.to_pylist()]
+        words, firsts = cut_chunks(octets, _word_starts(octets), bounds)
+        return words, np.diff(firsts)
+
+    return split
 
-    return encode
+
+def word_segmenter(model: bytes, id_bytes: int) -> Segment:
+    """A function from marked words to the packed ids of each."""
+    segment = SentencePieceProcessor(model_proto=model + _NO_NORMALISING).encode
+    return lambda words: (pack_ids(ids, id_bytes) for ids in segment(words, num_threads=1))
 
 
 def _word_starts(octets: np.ndarray) -> np.ndarray:

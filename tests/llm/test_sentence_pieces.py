@@ -1,4 +1,5 @@
 import hashlib
+from itertools import islice
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,8 @@ from sentencepiece import SentencePieceProcessor
 
 from curblake.llm import queries
 from curblake.llm.chunk_table import ChunkTable, in_a_row
-from curblake.llm.sentence_pieces import decode_pieces, encode_pieces, piece_encoder
-from curblake.llm.tokens import tokenizer_file
+from curblake.llm.sentence_pieces import decode_pieces, encode_pieces, word_segmenter, word_splitter
+from curblake.llm.tokens import tokenizer_file, unpack_ids
 from tests.llm.corpus import assert_extras_survive, bag, documents, odd_rows
 from tests.support import frame
 
@@ -26,7 +27,15 @@ def library(model):
 
 @pytest.fixture(scope="module")
 def encode(model):
-    return piece_encoder(Path(model).read_bytes())
+    definition = Path(model).read_bytes()
+    split, segment = word_splitter(definition), word_segmenter(definition, 2)
+
+    def word_by_word(texts):
+        words, counts = split(texts)
+        ids = segment(words.to_pylist())
+        return [unpack_ids(b"".join(islice(ids, count)), 2) for count in counts]
+
+    return word_by_word
 
 
 @settings(max_examples=1_000, deadline=None, database=None)
@@ -61,6 +70,14 @@ def test_odd_rows_encode_and_decode_as_in_the_library(spark, model, library):
     assert decode_pieces(encode_pieces(documents(spark, []), model), model).collect() == []
 
 
+def test_small_blocks_give_the_ids_of_the_library(spark, model, library, sample_texts):
+    docs = documents(spark, list(sample_texts.items())).repartition(5)
+    encoded = encode_pieces(docs, model, keep_text=False, block_bytes=1)
+    assert "text" not in encoded.columns
+    expected = bag((doc_id, library.encode(text)) for doc_id, text in sample_texts.items())
+    assert bag(encoded, "doc_id", "ids") == expected
+
+
 def test_null_ids_decode_to_nothing(spark, model, library):
     rows = frame(spark, "ids array<int>", [(None,), ([None, *library.encode("a b")],)])
     assert bag(decode_pieces(rows, model), "decoded") == bag([("",), ("a b",)])
