@@ -43,6 +43,19 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def bucketed(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Like :meth:`materialize`, in buckets, so that a join on ``key`` need not shuffle them.
+
+        Only a catalog can describe buckets. The entry is withdrawn at once; the files stay.
+        """
+        name = f"scratch_{uuid.uuid4().hex}"
+        path = f"{self.folder.path}/{name}"
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+        try:
+            return self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[Scratch]:

@@ -1,9 +1,22 @@
 import pytest
 
 from curblake.session import run_together
+from curblake.sources.files import Folder
+from curblake.sources.scratch import temporary_scratch
 from tests.support import Stop
 
 
+def test_a_bucketed_scratch_table_is_grouped_without_a_shuffle_and_leaves_no_trace(spark):
+    listed = spark.catalog.listTables()
+    with temporary_scratch(spark) as scratch:
+        rows = scratch.bucketed(spark.range(100).selectExpr("id % 10 AS key"), "key", 4)
+        counts = rows.groupBy("key").count()
+        assert sorted(counts.collect()) == [(key, 10) for key in range(10)]
+        assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+        assert spark.catalog.listTables() == listed
+    assert not Folder(spark, scratch.folder.path).exists()
+
+
 def test_steps_that_run_together_keep_the_job_group_and_all_finish(spark):
     context, finished = spark.sparkContext, []
 
