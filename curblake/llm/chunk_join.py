@@ -4,7 +4,8 @@
    every position in its texts, the number of the chunk that stands there.
 2. Segment: chunks are shuffled by their hash, so all blocks' copies of a chunk meet in one shard.
    It is segmented there, once for the whole corpus.
-3. Join: the ids are shuffled back and joined to each block's positions.
+3. Join: the ids are shuffled back and joined to each block's positions. Those wait in a table that
+   is bucketed by block, so they are never shuffled.
 
 A word is shuffled once per block however often it occurs, so frequent words and copied texts make
 no hot key. Nothing is broadcast, and the plan is the same at every size.
@@ -30,7 +31,7 @@ from curblake.llm.documents import text_or_empty
 from curblake.llm.tokens import unpack_ids
 from curblake.llm.udfs import bound_batches, per_worker
 from curblake.session import shuffle_partitions
-from curblake.sources.scratch import materialize
+from curblake.sources.scratch import lasting_scratch
 
 BLOCK_BYTES = 48 << 20
 MIN_SHARDS = 256
@@ -66,7 +67,8 @@ def encode_by_chunks(
     texts = docs.select("*", text_or_empty()).toDF(*places, "text").select(*kept, "text")
 
     # Both halves of a block must come from the same cut, also when a lost task is run again.
-    blocks = materialize(_cut(texts, chunking, shards, block_bytes))
+    cut = _cut(texts, chunking, shards, block_bytes)
+    blocks = lasting_scratch(spark).bucketed(cut, "block", shuffle_partitions(spark))
     chunks = blocks.where(F.col("shard").isNotNull()).select("block", "shard", "chunks")
     positions = blocks.where(F.col("shard").isNull()).select("block", "rows", "positions")
     joined = _join(positions, _segment(chunks, chunking), shards, chunking.id_bytes)
@@ -168,6 +170,5 @@ def _join(positions: DataFrame, table: DataFrame, shards: int, id_bytes: int) ->
             joined.append(rows.append_column("ids", ids).drop_columns("n_chunks"))
         return pa.Table.from_batches(joined).cast(arrow_schema)
 
-    tasks = shuffle_partitions(positions.sparkSession)
-    texts, answers = (s.repartition(tasks, "block").groupBy("block") for s in (positions, table))
-    return texts.cogroup(answers).applyInArrow(join, schema)
+    answers = table.repartition(shuffle_partitions(table.sparkSession), "block").groupBy("block")
+    return positions.groupBy("block").cogroup(answers).applyInArrow(join, schema)

@@ -37,7 +37,7 @@ def encode_pieces(
 
     Each row's ids depend on its text alone, whatever its other columns hold, and repeated rows all
     stay. A null or empty text has no ids. A model whose pieces cross white space is refused. Kept
-    columns are stored and shuffled once, so turn ``keep_text`` off where the ids are enough.
+    columns pass through scratch space, so turn ``keep_text`` off where the ids are enough.
     """
     model = Path(model_path).read_bytes()
     processor = SentencePieceProcessor(model_proto=model)
