@@ -38,29 +38,33 @@ MIN_SHARDS = 256
 
 Split = Callable[[Sequence[str]], tuple[pa.Array, np.ndarray]]
 Segment = Callable[[list[str]], Iterable[bytes]]
+Decode = Callable[[Sequence[np.ndarray | None]], list[str]]
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """How a tokenizer works by chunks. Each worker calls the two factories once.
+    """How a tokenizer works by chunks. Each worker calls these factories once.
 
     A ``Split`` gives the chunks of some texts in order, and how many each text has. A ``Segment``
-    gives each chunk's ids, packed in ``id_bytes`` each.
+    gives each chunk's ids, packed in ``id_bytes`` each. With a ``decoder``, rows also get the text
+    that their ids stand for, as ``decoded``.
     """
 
     splitter: Callable[[], Split]
     segmenter: Callable[[], Segment]
     id_bytes: int
+    decoder: Callable[[], Decode] | None = None
 
 
 def encode_by_chunks(
     docs: DataFrame, chunking: Chunking, keep_text: bool = True, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Every row with the ``ids`` of its ``text``, which replace any column of that name."""
+    """Every row with the ``ids`` of its ``text``. Added columns replace any of the same name."""
     spark = docs.sparkSession
     bound_batches(spark)
     shards = max(MIN_SHARDS, shuffle_partitions(spark))
-    dropped = {"ids"} if keep_text else {"ids", "text"}
+    added = ["ids", "decoded"] if chunking.decoder else ["ids"]
+    dropped = added if keep_text else [*added, "text"]
     # Columns travel under their place, so that their names cannot clash with any used here.
     places = [f"c{place}" for place in range(len(docs.columns))]
     kept = {place: name for place, name in zip(places, docs.columns) if name.lower() not in dropped}
@@ -71,8 +75,8 @@ def encode_by_chunks(
     blocks = lasting_scratch(spark).bucketed(cut, "block", shuffle_partitions(spark))
     chunks = blocks.where(F.col("shard").isNotNull()).select("block", "shard", "chunks")
     positions = blocks.where(F.col("shard").isNull()).select("block", "rows", "positions")
-    joined = _join(positions, _segment(chunks, chunking), shards, chunking.id_bytes)
-    return joined.toDF(*kept.values(), "ids")
+    joined = _join(positions, _segment(chunks, chunking), chunking, shards)
+    return joined.toDF(*kept.values(), *added)
 
 
 def _cut(texts: DataFrame, chunking: Chunking, shards: int, block_bytes: int) -> DataFrame:
@@ -91,6 +95,7 @@ def _cut(texts: DataFrame, chunking: Chunking, shards: int, block_bytes: int) ->
                 given = (part[n] if n in part.schema.names else absent for n in schema.names[1:])
                 whole = pa.record_batch([pa.repeat(block, len(part)), *given], schema.names)
                 yield whole.cast(arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(cut, schema)
 
@@ -151,9 +156,13 @@ def _segment(chunks: DataFrame, chunking: Chunking) -> DataFrame:
     return dealt.mapInArrow(segment, schema)
 
 
-def _join(positions: DataFrame, table: DataFrame, shards: int, id_bytes: int) -> DataFrame:
+def _join(positions: DataFrame, table: DataFrame, chunking: Chunking, shards: int) -> DataFrame:
     """The rows of each block, with the ids of the chunk at each of their positions."""
     schema = positions.schema["rows"].dataType.elementType[:-1].add("ids", ArrayType(IntegerType()))
+    id_bytes, decoder = chunking.id_bytes, None
+    if chunking.decoder:
+        decoder = per_worker(table.sparkSession, chunking.decoder)
+        schema.add("decoded", "string")
     arrow_schema = to_arrow_schema(schema)
 
     def join(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -167,7 +176,10 @@ def _join(positions: DataFrame, table: DataFrame, shards: int, id_bytes: int) ->
             content, bounds = compact.content_and_bounds(known.take(firsts[shard] + rank))
             starts = bounds[compact.running_total(rows["n_chunks"].to_numpy())] // id_bytes
             ids = pa.ListArray.from_arrays(starts, unpack_ids(content, id_bytes).astype(np.int32))
-            joined.append(rows.append_column("ids", ids).drop_columns("n_chunks"))
+            rows = rows.append_column("ids", ids).drop_columns("n_chunks")
+            if decoder:
+                rows = rows.append_column("decoded", pa.array(decoder()(ids.to_numpy(False))))
+            joined.append(rows)
         return pa.Table.from_batches(joined).cast(arrow_schema)
 
     answers = table.repartition(shuffle_partitions(table.sparkSession), "block").groupBy("block")

@@ -15,7 +15,7 @@ from curblake.llm.pii import find_personal_data, fit_on_corpus
 from curblake.llm.pii_patterns import BASE_KINDS
 from curblake.llm.quality import judge_quality
 from curblake.llm.search import is_finite_vector, top_inner_products
-from curblake.llm.sentence_pieces import decode_pieces, encode_pieces
+from curblake.llm.sentence_pieces import encode_pieces
 from curblake.llm.simhash import near_duplicate_groups
 from curblake.llm.token_store import read_token_store, write_token_store
 from curblake.llm.tokens import Vocabulary, ids_crc32, tokenizer_file
@@ -96,8 +96,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
     model = tokenizer_file(PIECE_MODEL)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = encode_pieces(docs, model, keep_text=False)
-    return decode_pieces(encoded, model).select(
+    return encode_pieces(docs, model, keep_text=False, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from curblake.llm.chunk_join import BLOCK_BYTES, Chunking, Segment, Split, encode_by_chunks
+from curblake.llm.chunk_join import BLOCK_BYTES, Chunking, Decode, Segment, Split, encode_by_chunks
 from curblake.llm.chunk_table import cut_chunks, in_a_row
 from curblake.llm.tokens import pack_ids
 from curblake.llm.udfs import per_batch
@@ -31,21 +31,28 @@ _NO_NORMALISING = bytes.fromhex("1a06 1200 1800 2000")
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, keep_text: bool = True, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    model_path: str,
+    keep_text: bool = True,
+    round_trip: bool = False,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add ``ids``, the piece ids of ``text`` without begin or end ids and without sampling.
 
     Each row's ids depend on its text alone, whatever its other columns hold, and repeated rows all
     stay. A null or empty text has no ids. A model whose pieces cross white space is refused. Kept
     columns pass through scratch space, so turn ``keep_text`` off where the ids are enough.
+
+    ``round_trip`` also adds what ``decode_pieces`` would, without a second Python worker per task.
     """
     model = Path(model_path).read_bytes()
     processor = SentencePieceProcessor(model_proto=model)
     if any(map(_CROSSING.search, processor.id_to_piece(list(range(processor.vocab_size()))))):
         raise ValueError(f"Pieces of {model_path} cross white space, so texts cannot be cut there.")
     id_bytes = 2 if processor.vocab_size() <= 2**16 else 4
+    decoder = partial(piece_decoder, model) if round_trip else None
     chunking = Chunking(
-        partial(word_splitter, model), partial(word_segmenter, model, id_bytes), id_bytes
+        partial(word_splitter, model), partial(word_segmenter, model, id_bytes), id_bytes, decoder
     )
     return encode_by_chunks(docs, chunking, keep_text, block_bytes)
 
@@ -85,7 +92,7 @@ def _word_starts(octets: np.ndarray) -> np.ndarray:
     return is_start[:-1]
 
 
-def piece_decoder(model: bytes) -> Callable[[Sequence[np.ndarray | None]], list[str]]:
+def piece_decoder(model: bytes) -> Decode:
     """A function from lists of ids to their texts."""
     decode = SentencePieceProcessor(model_proto=model).decode
 

@@ -61,13 +61,18 @@ def test_each_distinct_chunk_is_segmented_once_while_there_is_room(max_bytes, se
     assert "".join(calls) == segmented
 
 
-def test_odd_rows_encode_and_decode_as_in_the_library(spark, model, library):
-    result = decode_pieces(encode_pieces(documents(spark, odd_rows()), model), model)
+@pytest.mark.parametrize("at_once", [False, True])
+def test_odd_rows_encode_and_decode_as_in_the_library(spark, model, library, at_once):
+    def there_and_back(rows):
+        encoded = encode_pieces(documents(spark, rows), model, round_trip=at_once)
+        return encoded if at_once else decode_pieces(encoded, model)
+
+    result = there_and_back(odd_rows())
     encoded = [(doc_id, library.encode(text or "")) for doc_id, text in odd_rows()]
     expected = [(doc_id, ids, library.decode(ids) or "") for doc_id, ids in encoded]
     assert bag(result, "doc_id", "ids", "decoded") == bag(expected)
     assert_extras_survive(result, "ids", "decoded")
-    assert decode_pieces(encode_pieces(documents(spark, []), model), model).collect() == []
+    assert there_and_back([]).collect() == []
 
 
 def test_small_blocks_give_the_ids_of_the_library(spark, model, library, sample_texts):
