@@ -12,10 +12,12 @@ from random import Random
 
 from curblake.llm.pii_features import TITLES, iban_remainder
 from curblake.llm.pii_patterns import base_spans, digits_of, passes_luhn
+from curblake.llm.pii_words import GIVEN_NAMES, STREET_ENDINGS, STREETS_AFTER, STREETS_BEFORE
 from curblake.llm.semi_crf import Span
 
 # Templates: # is a digit, % a hexadecimal digit, ^ a capital, * a letter or digit, {N} a name,
-# {n} a word, {d} a day, {m} a month, {M} a month's name, {y} a year and {b} a byte.
+# {n} a word, {d} a day, {m} a month, {M} a month's name, {y} a year and {b} a byte. {G} is a given
+# name, and {S}, {s} and {e} are kinds of street that follow, precede and end a name.
 _DATES = ("{y}-{m}-{d}", "{d}.{m}.{y}", "{m}/{d}/{y}", "{d} {M} {y}", "{M} {d}, {y}")
 _CARDS = (
     "4" + "#" * 15,
@@ -81,18 +83,14 @@ _PERSONAL = (
         "my name is |Name: |Dear |signed by |regards, |ich heiße |je m'appelle |me llamo ",
         ("{N} {N}", "{N} {N}", "{N} ^. {N}", "{N} {N}-{N}"),
     ),
+    ("name", "From: |To: |Author: |written by ", ("{N} {N}", "{N} {N}", "{G} {N}")),
+    ("name", "||||contact |and |Dr. |Dear ", ("{G} {N}", "{G} {N}", "{G} ^. {N}", "{G} {N}-{N}")),
     (
         "address",
-        "|lives at |address: ",
-        (
-            "### {N} Street",
-            "## {N} Road",
-            "#### {N} {N} Avenue",
-            "{N}straße ##",
-            "## rue {N}",
-            "Calle {N} ##",
-        ),
+        "||lives at |address: ",
+        ("# {N} {S}", "## {N} {S}", "### {N} {S}", "#### {N} {S}", "#### {N} {N} {S}"),
     ),
+    ("address", "||lives at |address: ", ("{N}{e} #", "{N}{e} ##", "## {s} {N}", "Calle {N} ##")),
 )
 _HARMLESS = (
     (None, "||order |invoice |ref. ", ("#" * 16, "#" * 13, "#" * 10, "#" * 7, "^^-#####", *_CARDS)),
@@ -107,6 +105,11 @@ _HARMLESS = (
         "|commit |checksum |id ",
         ("%" * 40, "%" * 32, "%" * 8, "978-#-###-#####-#", "{n}#", "## ## ##"),
     ),
+    (
+        None,
+        "||version |about ",
+        ("#.#", "#.##", "##.#", "###.#", "#.#.#", "v#.#", "{N} #.#", "^^^ #.#", "^^-^^ #.#"),
+    ),
     (None, "|||the |in |. |, ", ("{N} {N}", "{N} {N} {N}", "{N} ##", "## {N} {N}")),
 )
 
@@ -155,6 +158,10 @@ def _fill(template: str, random: Random) -> str:
     fields = {
         "{N}": lambda: _word(random).capitalize(),
         "{n}": lambda: _word(random),
+        "{G}": lambda: random.choice(GIVEN_NAMES),
+        "{S}": lambda: random.choice(STREETS_AFTER),
+        "{s}": lambda: random.choice(STREETS_BEFORE),
+        "{e}": lambda: random.choice(STREET_ENDINGS),
         "{d}": lambda: f"{random.randint(1, 28):0{random.choice([1, 2, 2])}d}",
         "{m}": lambda: f"{random.randint(1, 12):02d}",
         "{M}": lambda: random.choice(_MONTHS.split()),

@@ -10,6 +10,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 from curblake.llm.pii_patterns import base_spans, digits_of
+from curblake.llm.pii_words import word_class
 from curblake.llm.semi_crf import Candidate
 
 MAX_TOKENS = 8
@@ -98,9 +99,13 @@ def _span_features(text: str, tokens: list[str]) -> list[str]:
     shapes = [_shape(token) for token in tokens]
     whole = [span.kind for span in base_spans(text) if span.end - span.start == len(text)]
     forms = [name for name, form in _FORMS.items() if form.fullmatch(text)]
+    classes = [word_class(token) or shape for token, shape in zip(tokens, shapes)]
     return [
         "span",
         f"shape={' '.join(shapes)}",
+        f"classes={' '.join(classes)}",
+        f"first_class={classes[0]}",
+        f"last_class={classes[-1]}",
         f"tokens={len(tokens)}",
         f"digits={min(len(digits_of(text)), 24)}",
         f"length={min(len(text) // 4, 12)}",

@@ -112,11 +112,24 @@ def test_held_out_lines_are_labelled_with_exact_boundaries(model):
     assert len(wanted & found) > 0.97 * max(len(wanted), len(found))
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_version_numbers_stay_whichever_examples_are_drawn(seed):
+    model = pii.fit_on_lines(planted_examples([], pii.TRAINING_LINES, seed))
+    text = "Licensed under CC BY-SA 3.0.\nIt needs Python 3.13 or HTTP 1.1 and weighs 2.5 kg."
+    assert pii.spans_in(text, model) == []
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
         ("Please ask Dr. Alice Example about it.", "Please ask Dr. <NAME> about it."),
         ("Hello, my name is Jörg Muster and I write", "Hello, my name is <NAME> and I write"),
+        ("Please contact John Example at the desk.", "Please contact <NAME> at the desk."),
+        ("and then Maria Muster said so", "and then <NAME> said so"),
+        ("From: Kenzo Nobody", "From: <NAME>"),
+        ("The United Nations met in San Francisco.", None),
+        ("Send it to 1600 Sample Drive today", "Send it to <ADDRESS> today"),
+        ("Sie wohnt am Musterweg 4 in Bonn", "Sie wohnt am <ADDRESS> in Bonn"),
         ("He was born on 14 March 1985 near here.", "He was born on <BIRTH_DATE> near here."),
         ("Send it to 221 Sample Street, please", "Send it to <ADDRESS>, please"),
         ("Ring (202) 555-0143 or a.b@example.com.", "Ring <PHONE> or <EMAIL>."),
