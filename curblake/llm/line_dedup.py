@@ -1,8 +1,8 @@
 """Deleting runs of lines that stood earlier in the corpus, with built-in functions only.
 
 1. Winnowing (Schleimer et al., 2003): of every window of lines, the line with the least hash is a
-   fingerprint. A window is a shortest run that is worth deleting, so two copies of any such run
-   are sure to select the same line.
+   fingerprint. A window is a shortest run that is always worth deleting, so two copies of any
+   such run are sure to select the same line.
 2. Positions are joined on their fingerprint. Most have no match and go no further.
 3. Each match is extended both ways, and positions stay together as long as their lines agree. All
    positions of a fingerprint are extended at once, by grouping on the extended run, so a line that
@@ -10,6 +10,9 @@
 4. Every copy of a run but the first is deleted. A long run needs no long extension, because the
    extensions of its fingerprints overlap and cover it.
 
+Runs shorter than a window, as most boilerplate is, need not hold a fingerprint. So all of them are
+listed, and their copies are counted exactly.
+
 Only 64-bit hashes take part in the search. The texts are shuffled once, to receive their cuts.
 """
 
@@ -22,6 +25,8 @@ from curblake.sources.scratch import materialize, temporary_scratch
 
 MIN_LINES = 3
 MIN_CHARS = 200
+TELLING_CHARS = 20
+FREQUENT_COPIES = 5
 
 _PADDING = " \t\r\x0b\x0c"
 
@@ -31,8 +36,14 @@ def delete_repeated_runs(
     min_lines: int = MIN_LINES,
     min_chars: int = MIN_CHARS,
     count_as: str | None = None,
+    telling_chars: int = TELLING_CHARS,
+    frequent_copies: int = FREQUENT_COPIES,
 ) -> DataFrame:
-    """Delete every later copy of a run of ``min_lines`` lines or of ``min_chars`` characters.
+    """Delete every later copy of a line or a run of lines, unless it may be a coincidence.
+
+    Runs of ``min_lines`` lines or ``min_chars`` characters are found by winnowing and always go.
+    A shorter one, down to a single line, goes if it has ``telling_chars`` characters or stands in
+    ``frequent_copies`` places. What is both tiny and rare, such as "Yes." in two texts, stays.
 
     Returns all rows and columns, and the number of deleted lines as ``count_as`` if that is given.
     Earlier means a smaller ``doc_id``, or further up in the same document, so the first copy of a
@@ -50,9 +61,12 @@ def delete_repeated_runs(
         min_lines, min_chars = 2, 1
     with temporary_scratch(docs.sparkSession) as scratch:
         hashed = docs.select(document_key().alias("key"), _hashed_lines().alias("lines"))
-        positions = scratch.materialize(_winnow(scratch.materialize(hashed), min_lines, min_chars))
-        runs = scratch.materialize(_extend(_matched(positions), min_lines, min_chars))
-        cuts = materialize(_later_copies(runs))
+        hashed = scratch.materialize(hashed)
+        positions = scratch.materialize(_winnow(hashed, min_lines, min_chars))
+        long = _extend(_matched(positions), min_lines, min_chars)
+        short = _short_runs(hashed, min_lines, min_chars, telling_chars)
+        runs = scratch.materialize(long.unionByName(short))
+        cuts = materialize(_later_copies(runs, frequent_copies))
     return _apply(docs, cuts, count_as)
 
 
@@ -78,6 +92,15 @@ def _worth_deleting(run: Column, min_lines: int, min_chars: int) -> Column:
     return (F.size(run) >= min_lines) | (_chars(run) >= min_chars)
 
 
+def _described(run: Column, tiny: Column) -> Column:
+    return F.struct(
+        F.xxhash64(run.hash).alias("run"),
+        F.array_min(run.number).alias("first"),
+        F.array_max(run.number).alias("last"),
+        tiny.alias("tiny"),
+    )
+
+
 def _winnow(hashed: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Per selected line, its ``fingerprint``, the lines ``around`` it and its place ``at``."""
 
@@ -123,19 +146,35 @@ def _extend(matches: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     )
     runs = F.transform(
         F.filter(extensions, lambda run: _worth_deleting(run, min_lines, min_chars)),
-        lambda run: F.struct(
-            F.xxhash64(run.hash).alias("run"),
-            F.array_min(run.number).alias("first"),
-            F.array_max(run.number).alias("last"),
-        ),
+        lambda run: _described(run, F.lit(False)),
     )
     return matches.select("key", F.inline(runs))
 
 
-def _later_copies(runs: DataFrame) -> DataFrame:
-    """Per document, the numbers of the lines in runs that began earlier somewhere."""
-    place = F.struct("key", "first")
-    origins = runs.groupBy("run").agg(F.min(place).alias("origin"))
+def _short_runs(hashed: DataFrame, min_lines: int, min_chars: int, telling_chars: int) -> DataFrame:
+    """Every run that is shorter than a window of the winnowing."""
+
+    def of_size(size: int) -> Column:
+        runs = F.transform("lines", lambda _, index: F.slice("lines", index + 1, size))
+        return F.filter(runs, lambda run: (F.size(run) == size) & (_chars(run) < min_chars))
+
+    runs = F.transform(
+        F.concat(*map(of_size, range(1, min_lines))),
+        lambda run: _described(run, _chars(run) < telling_chars),
+    )
+    return hashed.select("key", F.inline(runs))
+
+
+def _later_copies(runs: DataFrame, frequent_copies: int) -> DataFrame:
+    """Per document, the numbers of the lines in runs that began earlier, unless tiny and rare."""
+    place, tiny = F.struct("key", "first"), F.col("tiny")
+    counted = runs.groupBy("run", "tiny").agg(
+        F.min(place).alias("origin"),
+        F.count("*").alias("rows"),
+        F.count_distinct(F.when(tiny, place)).alias("places"),
+    )
+    repeated = F.when(tiny, F.col("places") >= frequent_copies).otherwise(F.col("rows") > 1)
+    origins = counted.where(repeated).select("run", "origin")
     later = salted_lookup(runs, origins, "run", "key").where(place > F.col("origin"))
     numbers = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
     return later.groupBy("key").agg(numbers.alias("cut"))

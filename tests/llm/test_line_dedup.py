@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -8,25 +9,33 @@ from tests.llm.corpus import assert_extras_survive, bag, documents, odd_rows, pr
 from tests.support import plan_of
 
 
-def by_brute_force(rows, min_lines=3, min_chars=200):
+def all_runs(text):
+    lines = (text or "").split("\n")
+    filled = [(at, line.strip(" \t\r")) for at, line in enumerate(lines) if line.strip(" \t\r")]
+    for first in range(len(filled)):
+        for last in range(first, len(filled)):
+            run = tuple(line for _, line in filled[first : last + 1])
+            yield run, range(filled[first][0], filled[last][0] + 1)
+
+
+def by_brute_force(rows, min_lines=3, min_chars=200, telling_chars=20, frequent_copies=5):
     """Try every run of every length against all that began before it."""
-    seen = set()
+    seen, copies = set(), Counter(run for _, text in rows for run, _ in all_runs(text))
     for doc_id, text in sorted(rows):
         lines = (text or "").split("\n")
-        filled = [(at, line.strip(" \t\r")) for at, line in enumerate(lines) if line.strip(" \t\r")]
         cut = set()
-        for first in range(len(filled)):
-            for last in range(first, len(filled)):
-                run = tuple(line for _, line in filled[first : last + 1])
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
-                    cut.update(range(filled[first][0], filled[last][0] + 1))
-                seen.add(run)
+        for run, numbers in all_runs(text):
+            long = len(run) >= min_lines or sum(map(len, run)) >= min(min_chars, telling_chars)
+            if run in seen and (long or copies[run] >= frequent_copies):
+                cut.update(numbers)
+            seen.add(run)
         kept = "\n".join(line for at, line in enumerate(lines) if at not in cut)
         yield doc_id, kept if cut else text, len(cut)
 
 
-def deduplicated(spark, rows, *limits):
-    result = delete_repeated_runs(documents(spark, rows), *limits, count_as="n_deleted_lines")
+def deduplicated(spark, rows, *limits, **short_limits):
+    docs = documents(spark, rows)
+    result = delete_repeated_runs(docs, *limits, count_as="n_deleted_lines", **short_limits)
     return bag(result, "doc_id", "text", "n_deleted_lines")
 
 
@@ -35,6 +44,22 @@ def test_random_lines_lose_what_brute_force_deletes(without_broadcasts, limits):
     draw, lines = random.Random(7), ["a", " a\r", "b", "cc", "d", "", "a long line", "x" * 150]
     rows = [(n, "\n".join(draw.choices(lines, k=draw.randrange(14)))) for n in range(150)]
     assert deduplicated(without_broadcasts, rows, *limits) == bag(by_brute_force(rows, *limits))
+    # All these lines are frequent, which would hide a run that winnowing misses.
+    long_only = {"telling_chars": 10**6, "frequent_copies": 10**6}
+    expected = bag(by_brute_force(rows, *limits, **long_only))
+    assert deduplicated(without_broadcasts, rows, *limits, **long_only) == expected
+
+
+def test_short_boilerplate_among_unique_lines_stays_only_where_it_first_stood(spark):
+    rows = [(n, f"a{n}\nSign up for our weekly letter.\nb{n}\nShare\nc{n}") for n in range(30)]
+    expected = [(*rows[0], 0), *((n, f"a{n}\nb{n}\nc{n}", 2) for n in range(1, 30))]
+    assert deduplicated(spark, rows) == bag(expected)
+
+
+def test_a_short_repeat_stays_only_if_it_is_both_tiny_and_rare(spark):
+    line, pair = "This line stands here twice.", "Kind regards,\n\nthe editors"
+    rows = [(1, f"{line}\n1\n{pair}\n2\nYes."), *[(2, f"Yes.\n3\n{pair}\n4\n{line}")] * 5]
+    assert deduplicated(spark, rows) == bag([(*rows[0], 0), *[(2, "Yes.\n3\n4", 4)] * 5])
 
 
 def test_the_sample_loses_what_brute_force_deletes(spark, sample_dir, sample_texts):
