@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from curblake.llm import semi_crf
 from curblake.llm.documents import text_or_empty
+from curblake.llm.pii_bounds import bounds_of
 from curblake.llm.pii_examples import planted_examples
-from curblake.llm.pii_features import anchored_lines, candidates
+from curblake.llm.pii_features import candidates
 from curblake.llm.pii_patterns import BASE_KINDS, base_spans
 from curblake.llm.semi_crf import SemiCrf, Span
 from curblake.llm.udfs import per_value
@@ -63,16 +64,14 @@ def spans_in(text: str, model: SemiCrf) -> list[tuple[str, int, int, bool]]:
 
     A pattern's spans always stay. The model's are added unless they lie within one of those.
     """
-    found = []
-    for offset, line in anchored_lines(text):
-        certain, covered = base_spans(line), bytearray(len(line))
-        for _, start, end in certain:
-            covered[start:end] = b"\1" * (end - start)
-        added = [
-            span for span in model.decode(candidates(line)) if 0 in covered[span.start : span.end]
-        ]
-        for base, spans in ((True, certain), (False, added)):
-            found += ((kind, offset + start, offset + end, base) for kind, start, end in spans)
+    found, covered = [], bytearray(len(text))
+    for kind, start, end in base_spans(text):
+        covered[start:end] = b"\1" * (end - start)
+        found.append((kind, start, end, True))
+    for offset, spans in bounds_of(model).lines(text):
+        for kind, start, end in model.decode(spans):
+            if 0 in covered[offset + start : offset + end]:
+                found.append((kind, offset + start, offset + end, False))
     kinds = [*BASE_KINDS, *model.kinds]
     return sorted(found, key=lambda span: (span[1], kinds.index(span[0]), span[2]))
 

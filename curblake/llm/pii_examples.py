@@ -17,7 +17,8 @@ from curblake.llm.semi_crf import Span
 
 # Templates: # is a digit, % a hexadecimal digit, ^ a capital, * a letter or digit, {N} a name,
 # {n} a word, {d} a day, {m} a month, {M} a month's name, {y} a year and {b} a byte. {G} is a given
-# name, and {S}, {s} and {e} are kinds of street that follow, precede and end a name.
+# name, and {S}, {s} and {e} are kinds of street that follow, precede and end a name. {U} and {V}
+# are a name and a given name in capitals, and ! is any sign.
 _DATES = ("{y}-{m}-{d}", "{d}.{m}.{y}", "{m}/{d}/{y}", "{d} {M} {y}", "{M} {d}, {y}")
 _CARDS = (
     "4" + "#" * 15,
@@ -26,6 +27,7 @@ _CARDS = (
     "5###-####-####-####",
     "3" + "#" * 14,
 )
+_INTRODUCTIONS = "my name is |Name: |Dear |signed by |regards, |ich heiße |je m'appelle |me llamo "
 
 # Each row has a kind, the words that may announce a value, and the forms of the value.
 _PERSONAL = (
@@ -77,12 +79,19 @@ _PERSONAL = (
         "token = \"|token: |api_key=|secret = '|password: |Bearer |key = \"",
         ("%" * 40, "%" * 32, "*" * 24, "*" * 16 + "#", "{n}_" + "*" * 30),
     ),
-    ("name", "|".join(f"{title}. " for title in TITLES) + "|Herr |Frau ", ("{N}", "{N} {N}")),
+    (
+        "secret",
+        "password: |password: |password = \"|password=|my password is |passphrase: |Passwort: ",
+        ("{n}", "{n}{n}", "{n}{n}{n}", "{N}{N}", "{n}-{n}-{n}", "{n}##"),
+    ),
     (
         "name",
-        "my name is |Name: |Dear |signed by |regards, |ich heiße |je m'appelle |me llamo ",
-        ("{N} {N}", "{N} {N}", "{N} ^. {N}", "{N} {N}-{N}"),
+        "|".join(f"{title}. " for title in TITLES) + "|Herr |Frau ",
+        ("{N}", "{N}", "{N} {N}", "{N} {N}", "{U} {U}"),
     ),
+    ("name", _INTRODUCTIONS, ("{N}", "{G}")),
+    ("name", _INTRODUCTIONS, ("{U} {U}", "{V} {U}", "{N} {U}", "{V}", "{U}", "^^^")),
+    ("name", _INTRODUCTIONS, ("{N} {N}", "{N} {N}", "{N} ^. {N}", "{N} {N}-{N}")),
     ("name", "From: |To: |Author: |written by ", ("{N} {N}", "{N} {N}", "{G} {N}")),
     ("name", "||||contact |and |Dr. |Dear ", ("{G} {N}", "{G} {N}", "{G} ^. {N}", "{G} {N}-{N}")),
     (
@@ -110,7 +119,13 @@ _HARMLESS = (
         "||version |about ",
         ("#.#", "#.##", "##.#", "###.#", "#.#.#", "v#.#", "{N} #.#", "^^^ #.#", "^^-^^ #.#"),
     ),
-    (None, "|||the |in |. |, ", ("{N} {N}", "{N} {N} {N}", "{N} ##", "## {N} {N}")),
+    (None, "|||the |in |. |, ", ("{N} {N}", "{N} {N} {N}", "{N} ##", "## {N} {N}", "{N} {G}")),
+    (
+        None,
+        "|the |it is |made by |Note: |status: |type = \"|. |, ",
+        ("{N}", "{U}", "{U} {U}", "{n}{n}"),
+    ),
+    (None, "the password is |the name is |password |name |key ", ("wrong", "not", "used", "in")),
 )
 
 _MONTHS = "January February March April May June July August September October November December"
@@ -118,8 +133,13 @@ _ALPHABETS = {
     "#": string.digits,
     "%": "0123456789abcdef",
     "^": string.ascii_uppercase,
+    "!": string.punctuation,
     "*": string.ascii_letters + string.digits,
 }
+_MARKUP = """
+    ! !! !!! !{n}! {n}! !#! ##### = {n}={n} {n}: "{n}" <{n}> {n}({n}) {n}_{n} {n}.{n} {n}-{n}
+    {n}/{n} {n}!{n}!{n} {n}_{n}.{n}_{n} {N}{N} {N}.{n} {n}.{N}{N} {U}_{U} https://{n}.org/{n}/{n}
+""".split()
 _SIDE_WORDS = 6
 
 
@@ -135,8 +155,7 @@ def planted_examples(
         left = " ".join([*words[max(0, cut - random.randint(0, _SIDE_WORDS)) : cut], ""])
         right = words[cut : cut + random.randint(0, _SIDE_WORDS)]
         if random.random() < 0.2:
-            titled = random.randint(2, 3)
-            yield left + " ".join([*map(str.capitalize, right[:titled]), *right[titled:]]), []
+            yield _restyled(left, right, random), []
             continue
         kind, cues, forms = random.choice(_PERSONAL if random.random() < 0.65 else _HARMLESS)
         cue = random.choice(cues.split("|"))
@@ -149,6 +168,20 @@ def planted_examples(
         yield " ".join([left + cue + value + closing, *right]), spans
 
 
+def _restyled(left: str, words: list[str], random: Random) -> str:
+    """Harmless text that stands out: a title, shouting, a stuttered word, or markup and code."""
+    style = random.choice(["title", "title", "shouting", "stutter", "markup", "markup"])
+    if style == "title":
+        titled = random.choice([2, 2, 3, 3, _SIDE_WORDS])
+        return left + " ".join([*map(str.capitalize, words[:titled]), *words[titled:]])
+    if style == "shouting":
+        return (left + " ".join(words)).upper()
+    if style == "stutter":
+        return " ".join([_word(random).capitalize()] * random.randint(3, 12))
+    parts = (_fill(random.choice(_MARKUP), random) for _ in range(random.randint(1, 5)))
+    return left + " ".join([*parts, *words[:2]])
+
+
 def _word(random: Random) -> str:
     syllables = range(random.randint(2, 4))
     return "".join(random.choice("bcdfghklmnprstvwz") + random.choice("aeiou") for _ in syllables)
@@ -157,6 +190,8 @@ def _word(random: Random) -> str:
 def _fill(template: str, random: Random) -> str:
     fields = {
         "{N}": lambda: _word(random).capitalize(),
+        "{U}": lambda: _word(random).upper(),
+        "{V}": lambda: random.choice(GIVEN_NAMES).upper(),
         "{n}": lambda: _word(random),
         "{G}": lambda: random.choice(GIVEN_NAMES),
         "{S}": lambda: random.choice(STREETS_AFTER),
@@ -172,7 +207,7 @@ def _fill(template: str, random: Random) -> str:
     def draw(match: re.Match) -> str:
         return fields[match[0]]() if match[0] in fields else random.choice(_ALPHABETS[match[0]])
 
-    return re.sub(r"\{.\}|[#%^*]", draw, template)
+    return re.sub(r"\{.\}|[#%^*!]", draw, template)
 
 
 def _with_check_digits(value: str, kind: str | None) -> str:

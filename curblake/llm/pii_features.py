@@ -1,34 +1,27 @@
 """The spans of a line that may be personal data, and the features by which they are scored.
 
-An entity has at most ``MAX_TOKENS`` tokens. It begins and ends with a token that has a capital, a
-digit or an at sign, and it holds an anchor: a digit, an at sign, or a capitalised word that follows
-a different one or a title. Plain prose has few such spans, which makes scanning a corpus cheap.
+Every span of up to ``MAX_TOKENS`` tokens is a candidate, whatever its case or script. Only the
+model decides which of them are entities. ``pii_bounds`` must allow for every feature that does not
+come from a method of ``Token``.
 """
 
 import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import groupby
+from typing import NamedTuple
 
-from curblake.llm.pii_patterns import base_spans, digits_of
+from curblake.llm.pii_patterns import BASE_KINDS, base_spans, digits_of
 from curblake.llm.pii_words import word_class
 from curblake.llm.semi_crf import Candidate
 
 MAX_TOKENS = 8
 CONTEXT_TOKENS = 4
+# Parts the tokens in a feature of several. No token holds it.
+JOINT = "\t"
 
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Mme", "Sr", "Sra")
 
-_CAPITAL = "A-ZÀ-ÖØ-Þ"
-# Each anchor begins with a character of the first set, which lets the search skip other text.
-_ANCHOR = re.compile(
-    rf"""([{_CAPITAL}0-9@\[(])
-         (?: (?<=[0-9@])[0-9]*+
-           | (?<=[\[(])at[\])]
-           | (?<=[{_CAPITAL}])([a-zß-ÿ]++)
-             (?:\.(?:{"|".join(rf"(?<=\b{title}\.)" for title in TITLES)}))?
-             [ ](?=[{_CAPITAL}])(?!\1\2\b) )""",
-    re.X,
-)
 # A title or initial, an area code, word characters with the joints between them, or any other sign.
 _TOKEN = re.compile(
     rf"""(?=[A-Z])(?:{"|".join(TITLES)}|[A-Z])\.(?=[ ])
@@ -37,8 +30,9 @@ _TOKEN = re.compile(
        | \S""",
     re.X,
 )
-_SALIENT = re.compile(rf"[{_CAPITAL}0-9@]|[\[(]at[\])]")
-_RUNS = re.compile(rf"([{_CAPITAL}]+)|([0-9]+)|[^\W\d_{_CAPITAL}]+")
+_RUNS = re.compile(r"(AA)A*|(a)a*|0+")
+# A token that may be part of a number, an address or a key.
+_CODED = re.compile(r"[\d@]|[\[(]at[\])]|\w:|[a-f]{20}")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 
 # Forms that a whole span may have.
@@ -50,80 +44,125 @@ _FORMS = {
     "spelled_at": re.compile(r"[\w.+-]++ ?[\[(]at[\])].+"),
     "digits": re.compile(r"[0-9 -]+"),
 }
+FORM_NAMES = (*BASE_KINDS, *_FORMS, "iban")
+
+
+class Token(NamedTuple):
+    """What the model sees of a token, and the features that it gives a span by where it stands."""
+
+    word: str
+    ending: str
+    shape: str
+    group: str
+    size: int
+    coded: bool
+
+    def as_near(self) -> list[str]:
+        return [f"near={self.word}"] * (len(self.word) > 1)
+
+    def as_previous(self) -> list[str]:
+        return [f"previous={self.word}", f"previous_shape={self.shape}"]
+
+    def as_first(self) -> list[str]:
+        return [f"first={self.shape}", f"first_class={self.group}"]
+
+    def as_inside(self) -> list[str]:
+        return [f"has={self.shape}", *[f"ending={self.ending}"] * bool(self.ending)]
+
+    def as_last(self) -> list[str]:
+        return [f"last={self.shape}", f"last_class={self.group}"]
+
+    def as_next(self) -> list[str]:
+        return [f"next={self.shape}"]
+
+
+def token_texts(line: str) -> list[str]:
+    """A line cut into tokens."""
+    return _TOKEN.findall(line)
+
+
+def describe(text: str) -> Token:
+    """The token with this text. An empty text stands for what lies beyond the ends of a line."""
+    word, shape = text.lower(), _shape(text)
+    ending, group = word[-6:] if text.isalpha() else "", word_class(text) or shape
+    return Token(word, ending, shape, group, _size(text), bool(_CODED.search(text)))
+
 
+def candidates(line: str, places: Iterable[tuple[int, int]] | None = None) -> Iterator[Candidate]:
+    """All spans of a line in the order of their starts, or those at ``places``.
 
-def anchored_lines(text: str) -> Iterator[tuple[int, str]]:
-    """The lines that hold an anchor, with their offsets. No other line can hold an entity."""
-    end = 0
-    while anchor := _ANCHOR.search(text, end):
-        start, end = text.rfind("\n", 0, anchor.start()) + 1, text.find("\n", anchor.end())
-        end = len(text) if end < 0 else end
-        yield start, text[start:end]
-
-
-def candidates(line: str) -> Iterator[Candidate]:
-    """All spans of a line that may be an entity, in the order of their starts."""
-    bounds = [match.span() for match in _TOKEN.finditer(line)]
-    ends = [end for _, end in bounds]
-    anchors = sorted({bisect_right(ends, anchor.end() - 1) for anchor in _ANCHOR.finditer(line)})
-    near = {at + step for at in anchors for step in range(1 - MAX_TOKENS, MAX_TOKENS)}
-    edges = sorted(
-        at for at in near if 0 <= at < len(bounds) and _SALIENT.search(line, *bounds[at])
-    )
-
-    def tokens(first: int, end: int) -> list[str]:
-        return [line[start:stop] for start, stop in bounds[max(first, 0) : end]]
-
-    for number, first in enumerate(edges):
-        following = bisect_left(anchors, first)
-        if following == len(anchors):
-            return
-        before = _context_features(tokens(first - CONTEXT_TOKENS, first))
-        for last in edges[number : number + MAX_TOKENS]:
-            if anchors[following] <= last < first + MAX_TOKENS:
-                start, end = bounds[first][0], ends[last]
-                inside = _span_features(line[start:end], tokens(first, last + 1))
-                after = f"next={_shape(''.join(tokens(last + 1, last + 2)))}"
-                yield Candidate(start, end, [*inside, *before, after])
+    A place gives the numbers of a span's first and last token.
+    """
+    matches = list(_TOKEN.finditer(line))
+    count = len(matches)
+    if places is None:
+        places = ((a, b) for a in range(count) for b in range(a, min(a + MAX_TOKENS, count)))
+
+    @lru_cache(maxsize=4 * MAX_TOKENS)
+    def token(at: int) -> Token:
+        return describe(matches[at][0] if 0 <= at < count else "")
+
+    for first, spans in groupby(places, lambda place: place[0]):
+        before = _context_features([*map(token, range(first - CONTEXT_TOKENS, first))])
+        for _, last in spans:
+            start, end = matches[first].start(), matches[last].end()
+            inside = _span_features(line[start:end], [*map(token, range(first, last + 1))])
+            echo = token(first).word in (token(first - 1).word, token(first + 1).word)
+            names = (*inside, *before, *token(last + 1).as_next(), *["echo"] * echo)
+            # Fitting holds all candidates of all its lines, which share most of these names.
+            yield Candidate(start, end, [*map(_shared, names)])
+
+
+_shared = lru_cache(maxsize=1 << 16)(str)
+
+
+@lru_cache(maxsize=None)
+def _sort_of(char: str) -> str:
+    return "0" if char.isdecimal() else "a" if char.islower() else "A" if char.isalpha() else char
 
 
 def _shape(text: str) -> str:
-    """Runs of capitals as A and of small letters as a, and runs of digits as their length."""
-    if len(text) > 40:
-        return "long"
-    shape = _RUNS.sub(lambda run: "A" if run[1] else str(len(run[2])) if run[2] else "a", text)
+    """Runs of small letters as a, of any other letters as A or AA, of digits as their length."""
+    return "long" if len(text) > 40 else _shortened("".join(map(_sort_of, text)))
+
+
+@lru_cache(maxsize=1 << 12)
+def _shortened(sorts: str) -> str:
+    shape = _RUNS.sub(lambda run: run[1] or run[2] or str(len(run[0])), sorts)
     return shape if len(shape) <= 14 else "mixed"
 
 
-def _span_features(text: str, tokens: list[str]) -> list[str]:
-    shapes = [_shape(token) for token in tokens]
-    whole = [span.kind for span in base_spans(text) if span.end - span.start == len(text)]
-    forms = [name for name, form in _FORMS.items() if form.fullmatch(text)]
-    classes = [word_class(token) or shape for token, shape in zip(tokens, shapes)]
+def _size(text: str) -> int:
+    return min(len(text) // 4, 12)
+
+
+def _span_features(text: str, tokens: list[Token]) -> list[str]:
+    coded = any(token.coded for token in tokens)
     return [
         "span",
-        f"shape={' '.join(shapes)}",
-        f"classes={' '.join(classes)}",
-        f"first_class={classes[0]}",
-        f"last_class={classes[-1]}",
+        f"shape={JOINT.join(token.shape for token in tokens)}",
+        f"classes={JOINT.join(token.group for token in tokens)}",
         f"tokens={len(tokens)}",
         f"digits={min(len(digits_of(text)), 24)}",
-        f"length={min(len(text) // 4, 12)}",
-        f"first={shapes[0]}",
-        f"last={shapes[-1]}",
-        *(f"has={shape}" for shape in dict.fromkeys(shapes)),
-        *(f"ending={token[-6:].lower()}" for token in tokens if token.isalpha()),
-        *(f"is={form}" for form in whole + forms + ["iban"] * is_iban(text)),
+        f"length={_size(text)}",
+        *tokens[0].as_first(),
+        *tokens[-1].as_last(),
+        *(name for token in tokens for name in token.as_inside()),
+        *(f"is={form}" for form in (_forms_of(text) if coded else [])),
     ]
 
 
-def _context_features(tokens: list[str]) -> list[str]:
-    words = ["", "", *(token.lower() for token in tokens)]
+def _forms_of(text: str) -> list[str]:
+    whole = [span.kind for span in base_spans(text) if span.end - span.start == len(text)]
+    forms = [name for name, form in _FORMS.items() if form.fullmatch(text)]
+    return whole + forms + ["iban"] * is_iban(text)
+
+
+def _context_features(tokens: list[Token]) -> list[str]:
     return [
-        f"previous={words[-1]}",
-        f"previous_two={words[-2]} {words[-1]}",
-        f"previous_shape={_shape(''.join(tokens[-1:]))}",
-        *(f"near={word}" for word in dict.fromkeys(words) if len(word) > 1),
+        f"previous_two={tokens[-2].word}{JOINT}{tokens[-1].word}",
+        *tokens[-1].as_previous(),
+        *(name for token in tokens for name in token.as_near()),
     ]
 
 

@@ -37,7 +37,7 @@ class Span(NamedTuple):
     end: int
 
 
-@dataclass
+@dataclass(eq=False)
 class SemiCrf:
     """``weights[feature, label]`` and ``transitions[label, next]``. Unknown features are 0."""
 
@@ -118,6 +118,8 @@ def train(
                 slope -= decay * values
                 seen += slope**2
                 values += rate * slope / np.sqrt(seen)
+            # Else every unfamiliar word near a span would count against it.
+            model.weights[0] = 0
     return model
 
 

@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 
 from curblake.llm import pii, queries, semi_crf
+from curblake.llm.pii_bounds import bounds_of
 from curblake.llm.pii_examples import planted_examples
 from curblake.llm.pii_features import candidates
 from curblake.llm.pii_patterns import BASE_KINDS
 from curblake.llm.semi_crf import Candidate, SemiCrf, Span
-from tests.llm.corpus import assert_extras_survive, bag, documents, odd_rows, prose
+from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, bag, documents, odd_rows, prose
 from tests.support import frame
 
 PLAIN_PATTERNS = {
@@ -127,6 +128,17 @@ def test_version_numbers_stay_whichever_examples_are_drawn(seed):
         ("Please contact John Example at the desk.", "Please contact <NAME> at the desk."),
         ("and then Maria Muster said so", "and then <NAME> said so"),
         ("From: Kenzo Nobody", "From: <NAME>"),
+        ("Hello, my name is Alice.", "Hello, my name is <NAME>."),
+        ("Dear Maria,", "Dear <NAME>,"),
+        ("Name: JOHN SMITH", "Name: <NAME>"),
+        ("Dr. Łukasz Nowak", "Dr. <NAME>"),
+        ("my name is Иван Примеров", "my name is <NAME>"),
+        ("Dear Νίκος Παράδειγμα,", "Dear <NAME>,"),
+        ("Name: 王小明", "Name: <NAME>"),
+        ("Than Than Than Than Than Than", None),
+        # The password is made up for the test.
+        ("password: correcthorsebattery", "password: <SECRET>"),
+        ("THE SOFTWARE IS PROVIDED AS IS. Note: nothing else is promised.", None),
         ("The United Nations met in San Francisco.", None),
         ("Send it to 1600 Sample Drive today", "Send it to <ADDRESS> today"),
         ("Sie wohnt am Musterweg 4 in Bonn", "Sie wohnt am <ADDRESS> in Bonn"),
@@ -169,6 +181,28 @@ def test_a_new_kind_is_learnt_from_a_bounded_sample_of_labels(spark):
     assert pii.redacted("badge 999 and room 998", learnt) == "badge <BADGE> and room 998"
 
 
+def test_a_kind_without_capitals_or_digits_is_learnt():
+    words = prose(5, 200).lower().replace(".", "").split()
+    lines = [(f"alias {word} was here", [Span("alias", 6, 6 + len(word))]) for word in words]
+    assert pii.redacted("alias zyx was here", pii.fit_on_lines(lines)) == "alias <ALIAS> was here"
+
+
+@pytest.mark.parametrize("noise", [0, 0.3, 1])
+def test_bounds_lose_nothing_that_decoding_every_span_finds(model, noise):
+    draw = np.random.default_rng(4)
+    shaken = (draw.normal(values, noise) for values in (model.weights, model.transitions))
+    model = SemiCrf(model.kinds, model.feature_ids, *shaken)
+    model.transitions[0, 0] = 0
+    lines = [line for line, _ in planted_examples([prose(7, 12)], 600, seed=3)]
+    text = "\n".join([*lines[:300], " ".join(lines[300:]), *filter(None, ODD_TEXTS)])
+    every = ((line.start(), candidates(line[0])) for line in re.finditer(".+", text))
+
+    def decoded(scanned):
+        return [(offset, span) for offset, spans in scanned for span in model.decode(spans)]
+
+    assert decoded(bounds_of(model).lines(text)) == decoded(every) != []
+
+
 def test_the_sample_keeps_its_certain_spans_and_gains_few_others(spark, sample_dir, sample_texts):
     for row in queries.personal_data_spans(spark, sample_dir).collect():
         text = sample_texts[row.doc_id]
