@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from curblake.event_types import COMPLETED
 from curblake.functions.numbers import money_total, rounded_ratio
 from curblake.functions.times import HOUR, day_of, hour_boundaries_between, seconds_between
-from curblake.operators.dedup import repeated_ids
+from curblake.operators.dedup import screen_retries
 from curblake.operators.ordered import Ordered
 from curblake.operators.payloads import with_amounts
-from curblake.sources.scratch import materialize
+from curblake.sources.scratch import lasting_scratch
 
 
 class DelayBucket(NamedTuple):
@@ -63,16 +63,15 @@ def delay_histogram(silver: DataFrame) -> DataFrame:
 def retry_report(bronze: DataFrame) -> DataFrame:
     """The events delivered more than once, with their distinct arrivals, files and versions.
 
-    Only ids are shuffled to find the repeated events. While those are few enough to broadcast,
-    Spark picks their rows out first; beyond that, exact copies are counted off before the join, so
-    an event that is repeated without end burdens no task.
+    Only hashes of the ids are shuffled to find the repeated events, and then only their rows. Exact
+    copies are counted off first, so an event that is repeated without end burdens no task.
     """
     file = ["ingest_date", "source_file"]
     version = ["trip_id", "event_type", "event_timestamp", "payload"]
+    suspects = screen_retries(bronze, lasting_scratch(bronze.sparkSession)).suspects
     return (
-        bronze.groupBy("event_id", "ingest_timestamp", *file, *version)
+        suspects.groupBy("event_id", "ingest_timestamp", *file, *version)
         .count()
-        .join(materialize(repeated_ids(bronze)), "event_id", "left_semi")
         .groupBy("event_id")
         .agg(
             F.sum("count").alias("delivery_count"),
@@ -82,6 +81,7 @@ def retry_report(bronze: DataFrame) -> DataFrame:
             F.count_distinct(F.struct(*file)).alias("file_count"),
             F.count_distinct(F.struct(*version)).alias("version_count"),
         )
+        .where(F.col("delivery_count") > 1)
     )
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curblake.functions.times import day_of
+from curblake.operators.membership import Screen, Screened
+from curblake.sources.scratch import Scratch
 
 # Equal arrival times go to the row without a queue offset, then to the lowest offset.
 ARRIVAL_ORDER = ("ingest_timestamp", "line_id")
@@ -58,6 +60,15 @@ def repeated_ids(rows: DataFrame) -> DataFrame:
     return counts.where(F.col("row_count") > 1)
 
 
+def screen_retries(deliveries: DataFrame, scratch: Scratch) -> Screened:
+    """Clear the deliveries that are certainly the only one of their event.
+
+    Only hashes of the ids are shuffled. ``deliveries`` must give the same rows on every read.
+    """
+    hashes = deliveries.select(F.xxhash64("event_id").alias("event_id"))
+    return Screen(repeated_ids(hashes).select("event_id"), scratch).split(deliveries, "event_id")
+
+
 def refile_fragments(fragments: DataFrame) -> DataFrame:
     """One row per event of a badly kept silver table, under the day on which it happened.
 

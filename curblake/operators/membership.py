@@ -8,15 +8,20 @@ key sets two bits in every word of one row, or *block*. At 16 bits per key, abou
 import math
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curblake.schemas import LONG, schema
+from curblake.sources.scratch import Scratch
 
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _KEYS_PER_BLOCK = 16
 
+# A screen is broadcast, so it stops growing at 16 MB of bits. More keys only make it less sharp.
+MAX_SCREEN_KEYS = 8_000_000
+
 BLOOM_FILTER = schema(block_count=LONG, block=LONG, **dict.fromkeys(_WORDS, LONG))
 
 
@@ -40,15 +45,50 @@ def mark_members(rows: DataFrame, key: str, summary: DataFrame, name: str) -> Da
     )
 
 
+class Screened(NamedTuple):
+    """Rows whose key is certainly not in a set, and all the others."""
+
+    cleared: DataFrame
+    suspects: DataFrame
+
+
+class Screen:
+    """Sets apart the few rows that a join or a window concerns, so that only they are shuffled.
+
+    ``hashes`` has one column, the ``xxhash64`` of the keys. The suspects include some rows of other
+    keys, so an exact step must follow. The screen can be used as long as ``scratch`` lasts.
+    """
+
+    def __init__(self, hashes: DataFrame, scratch: Scratch):
+        stored = scratch.materialize(hashes.toDF("hash"))
+        self._keys = min(stored.count(), MAX_SCREEN_KEYS)
+        if self._keys:
+            summary = bloom_filter(stored, "hash", self._keys)
+            self._summary = scratch.materialize(summary.drop("block_count"))
+
+    def split(self, rows: DataFrame, key: str) -> Screened:
+        """Divide ``rows`` without a shuffle. Each part reads them anew."""
+        if not self._keys:
+            return Screened(rows, rows.limit(0))
+        hashed = F.xxhash64(key)
+        in_block = _block(hashed, _block_count(self._keys)) == F.col("block")
+        probed = rows.join(F.broadcast(self._summary), in_block, "left")
+        is_suspect = F.coalesce(_bits_are_set(hashed), F.lit(False))
+        return Screened(
+            cleared=probed.where(~is_suspect).select(rows.columns),
+            suspects=probed.where(is_suspect).select(rows.columns),
+        )
+
+
 def _block_count(distinct_keys: int) -> int:
     return max(1, math.ceil(distinct_keys / _KEYS_PER_BLOCK))
 
 
-def _block(key: str, blocks: int) -> Column:
+def _block(key: Column | str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(blocks))
 
 
-def _bits(key: str) -> dict[str, Column]:
+def _bits(key: Column | str) -> dict[str, Column]:
     """The bits of a key in each word, chosen by successive six-bit pieces of a second hash."""
     second_hash = F.xxhash64(F.lit("bits"), key)
 
@@ -59,5 +99,5 @@ def _bits(key: str) -> dict[str, Column]:
     return {word: bit(2 * i).bitwiseOR(bit(2 * i + 1)) for i, word in enumerate(_WORDS)}
 
 
-def _bits_are_set(key: str) -> Column:
+def _bits_are_set(key: Column | str) -> Column:
     return reduce(and_, (F.col(word).bitwiseAND(bits) == bits for word, bits in _bits(key).items()))
