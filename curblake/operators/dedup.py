@@ -45,6 +45,20 @@ def to_silver(
     events = first_per_key(deliveries, "event_id", order)
     if types is not None:
         events = events.where(F.col("event_type").isNotNull())
+    return _dated(events)
+
+
+def screened_to_silver(deliveries: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of :func:`to_silver`, without shuffling the events that were delivered only once.
+
+    ``deliveries`` is read three times and must give the same rows each time. The result can be read
+    as long as ``scratch`` lasts.
+    """
+    single, suspects = screen_retries(deliveries, scratch)
+    return _dated(single).unionByName(scratch.materialize(to_silver(suspects)))
+
+
+def _dated(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", day_of("event_timestamp"))
 
 

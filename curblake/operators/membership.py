@@ -8,7 +8,7 @@ key sets two bits in every word of one row, or *block*. At 16 bits per key, abou
 import math
 from functools import reduce
 from operator import and_
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +80,14 @@ class Screen:
         )
 
 
+def screened_join(
+    rows: DataFrame, few: DataFrame, key: str, how: Literal["left", "left_anti"], scratch: Scratch
+) -> DataFrame:
+    """A join that shuffles hardly any of the ``rows`` whose key ``few`` lacks."""
+    cleared, suspects = Screen(few.select(F.xxhash64(key)), scratch).split(rows, key)
+    return suspects.join(few, key, how).unionByName(cleared, allowMissingColumns=True)
+
+
 def _block_count(distinct_keys: int) -> int:
     return max(1, math.ceil(distinct_keys / _KEYS_PER_BLOCK))
 

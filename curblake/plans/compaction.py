@@ -177,6 +177,7 @@ def _write_copy(
             if every_day or stocks[day].is_fragmented(target_bytes, count)
         }
         files = {day: stocks[day].files_wanted(target_bytes, expected[day][0]) for day in expected}
+        copy.first_codec = table.codec()
         copy.append(_one_partition_per_file(table, rows, minutes, files))
     return expected
 

@@ -11,7 +11,7 @@ from curblake.functions.columns import no_rows
 from curblake.functions.numbers import sum_or_zero
 from curblake.functions.times import is_one_of
 from curblake.operators.audits import is_misfiled
-from curblake.operators.dedup import ARRIVAL_ORDER, refile_fragments, to_silver
+from curblake.operators.dedup import ARRIVAL_ORDER, refile_fragments, screened_to_silver, to_silver
 from curblake.plans.lake import SILVER_ORDER
 from curblake.plans.views import View, change_journal, id_index, note_change, refresh_views
 from curblake.sources.scratch import Scratch, temporary_scratch
@@ -32,10 +32,10 @@ class SilverChange(NamedTuple):
 
 
 def build_silver(silver: Table, bronze: DataFrame) -> None:
-    """Replace silver by the events of ``bronze``."""
-    with silver.writing:
+    """Replace silver by the events of ``bronze``, which must give the same rows on every read."""
+    with silver.writing, temporary_scratch(silver.spark) as scratch:
         change_journal(silver).add_gap()
-        silver.overwrite(to_silver(bronze))
+        silver.overwrite(screened_to_silver(bronze, scratch))
 
 
 def merge_deliveries(

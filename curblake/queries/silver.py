@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curblake import schemas
 from curblake.functions.numbers import sum_or_zero
+from curblake.operators.membership import screened_join
 from curblake.operators.payloads import typed_payloads
 from curblake.operators.storage import TEST_DATE
 from curblake.plans.compaction import compact
@@ -41,12 +42,12 @@ def typed_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting queue into stored silver, and tell what became of each event."""
-    silver = lake_with_silver(spark, data_dir).silver
-    change = merge_deliveries(silver, waiting(spark, data_dir), lasting_scratch(spark))
-    merged = silver.read()
-    for outcome, rows in (("replaced", change.beaten), ("inserted", change.winners)):
-        marks = rows.select("event_id", F.lit(outcome).alias(outcome))
-        merged = merged.join(marks, "event_id", "left")
+    silver, scratch = lake_with_silver(spark, data_dir).silver, lasting_scratch(spark)
+    change = merge_deliveries(silver, waiting(spark, data_dir), scratch)
+    inserted = change.winners.select("event_id", F.lit("inserted").alias("inserted"))
+    replaced = change.beaten.select("event_id", F.lit("replaced").alias("replaced"))
+    marks = inserted.join(replaced, "event_id", "left")
+    merged = screened_join(silver.read(), marks, "event_id", "left", scratch)
     outcome = F.coalesce("replaced", "inserted", F.lit("unchanged")).alias("outcome")
     return merged.select(*_EVENT, "ingest_timestamp", "event_date", outcome)
 

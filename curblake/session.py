@@ -57,6 +57,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def table_codec(spark: SparkSession) -> str:
+    """The session's Parquet codec if one was chosen, else zstd: snappy hardly shrinks hex ids."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that each uses the executors that the others leave idle.
 

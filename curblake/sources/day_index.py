@@ -85,12 +85,12 @@ class DayIndex:
         self._table.workspace.write_note("index/state", buckets=buckets, additions=additions)
 
     def _write_keys(self, rows: DataFrame, buckets: int, overwrite: bool) -> None:
-        # Days are gathered per key, so that a key with many rows is reduced before the shuffle.
+        # A key with many rows is reduced before the shuffle, without sorting a task's whole input.
         day = self._table.day
-        days = _keys(rows, self._columns, day).groupBy("key").agg(F.collect_set(day).alias("days"))
-        entries = days.repartition(buckets, "key").select("key", _slot(), F.explode("days"))
+        pairs = _keys(rows, self._columns, day).select("key", day).distinct()
+        entries = pairs.repartition(buckets, "key").select("key", _slot(), day)
         with self._attached(buckets) as name:
-            entries.select("key", "slot", f"col.{day}").write.insertInto(name, overwrite)
+            entries.write.insertInto(name, overwrite)
 
     @contextmanager
     def _attached(self, buckets: int) -> Iterator[str]:
@@ -110,9 +110,9 @@ class DayIndex:
 
 
 def _keys(rows: DataFrame, columns: Sequence[str], *days: str) -> DataFrame:
-    """A ``key`` and ``slot`` per row and column. A day is kept in a struct, which is never null."""
+    """A ``key`` and ``slot`` per row and column, with the row's ``days``."""
     key = F.explode(F.array(*map(F.xxhash64, columns))).alias("key")
-    return rows.select(key, *(F.struct(day).alias(day) for day in days)).select("*", _slot())
+    return rows.select(key, *days).select("*", _slot())
 
 
 def _slot() -> Column:

@@ -1,8 +1,9 @@
 """Laying rows out for a write to day folders: one task for a small day, many for a large one."""
 
 import math
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curblake.functions.times import calendar_day
@@ -13,10 +14,20 @@ ROWS_PER_TASK = 500_000
 # Enough that days seldom share a partition: splitting one gives each of its days several files.
 _LEAST_PARTITIONS = 1_000
 
+# Up to so many partitions, a task writes its shuffle output as it goes. Beyond that it first holds
+# its rows back, and a whole input split of them spills.
+_STREAMED_PARTITIONS = 200
+
 
 def gather_days(rows: DataFrame, day: str) -> DataFrame:
     """Bring each day's rows together. Adaptive execution splits days that are large in bytes."""
-    return rows.hint("rebalance", _partitions(rows), day)
+    if shuffle_partitions(rows.sparkSession) > _STREAMED_PARTITIONS:
+        return rows.hint("rebalance", _partitions(rows), day)
+    # Among so few partitions hashed days would often meet, so they take the partitions in turn.
+    keys = F.expr(f"array{_key_of_each_partition(rows.sparkSession)}")
+    turn = F.pmod(F.unix_date(day), F.lit(_STREAMED_PARTITIONS))
+    keyed = rows.withColumn("_turn", F.get(keys, turn))
+    return keyed.hint("rebalance", _STREAMED_PARTITIONS, "_turn").drop("_turn")
 
 
 def gather_days_by_count(rows: DataFrame, day: str) -> DataFrame:
@@ -40,3 +51,11 @@ def gather_days_by_count(rows: DataFrame, day: str) -> DataFrame:
 
 def _partitions(rows: DataFrame) -> int:
     return max(shuffle_partitions(rows.sparkSession), _LEAST_PARTITIONS)
+
+
+@lru_cache(maxsize=1)
+def _key_of_each_partition(spark: SparkSession) -> tuple[int, ...]:
+    """Numbers that hashing sends to different partitions, one to each."""
+    numbers = spark.range(50 * _STREAMED_PARTITIONS).coalesce(1).select(F.col("id").cast("int"))
+    lowest = numbers.groupBy(F.pmod(F.hash("id"), F.lit(_STREAMED_PARTITIONS))).min("id")
+    return tuple(key for _, key in sorted(lowest.collect()))

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from curblake import schemas
 from curblake.functions.columns import no_rows
-from curblake.session import with_settings
+from curblake.session import table_codec, with_settings
 from curblake.sources.files import Folder, literal_path
 from curblake.sources.layout import gather_days
 
@@ -64,6 +64,7 @@ class Table:
         self.day = day
         self.order = order
         self.file_format = file_format
+        self.first_codec: str | None = None
         self.writing = RLock()
         self.steady = RLock()
 
@@ -152,13 +153,27 @@ class Table:
             return gather(rows, self.day).sortWithinPartitions(self.day, *order)
         return rows.orderBy(*order) if order else rows
 
+    def codec(self) -> str | None:
+        """The codec for further files, going by one folder's; None leaves it to the session.
+
+        A table without files gets ``first_codec``. Only one that is written whole changes its
+        codec, because compaction plans by stored bytes.
+        """
+        with self.steady:
+            folder = [f"{self.day}={_day_text(day)}" for day in self.days()[-1:]]
+            names = self.root.names(*folder)
+        if not names:
+            return self.first_codec
+        return table_codec(self.spark) if any(".zstd." in name for name in names) else None
+
     def append(self, arranged: DataFrame) -> None:
         """Add rows as they are laid out. A stop may leave some of them, in whole files."""
         # Under the usual attempt id, the commit would also take in what a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(30)}
         with self.writing, self.steady:
             self.recover()
-            self._writer(arranged).options(**attempt).save(self.root.path, mode="append")
+            writer = self._writer(arranged, self.codec())
+            writer.options(**attempt).save(self.root.path, mode="append")
 
     def overwrite(self, rows: DataFrame, days: Collection[Day] | None = None) -> None:
         """Arrange ``rows`` and put them in place of all rows, or of ``days``, in which they lie."""
@@ -168,10 +183,13 @@ class Table:
         """Like :meth:`overwrite`, for rows that are already laid out."""
         with self.writing:
             self.recover()
+            codec = table_codec(self.spark) if days is None else self.codec()
             if not self.root.names():
+                self.first_codec = codec
                 self.append(arranged)
                 return
             with self.staging() as copy:
+                copy.first_codec = codec
                 copy.append(arranged)
                 if days is not None and (others := set(copy.days()).difference(days)):
                     raise ValueError(f"Rows lie outside the days to be replaced: {others}")
@@ -221,14 +239,18 @@ class Table:
         elif self.order:
             rows = self.arrange(rows)
         scope = "static" if days is None else "dynamic"
-        self._writer(rows).save(target.root.path, mode="overwrite", partitionOverwriteMode=scope)
+        writer = self._writer(rows, self.codec())
+        writer.save(target.root.path, mode="overwrite", partitionOverwriteMode=scope)
         # Spark leaves alone the days for which it gets no rows, so these are overwritten with none.
         for day in set(days or ()).difference(self.days()).intersection(target.days()):
             folder = f"{target.root.path}/{self.day}={_day_text(day)}"
-            no_rows(self.spark, self.schema).drop(self.day).write.parquet(folder, "overwrite")
+            nothing = no_rows(self.spark, self.schema).drop(self.day)
+            nothing.write.parquet(folder, "overwrite", compression=target.codec())
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, codec: str | None) -> DataFrameWriter:
         writer = rows.select(self.schema.names).write.format(self.file_format)
+        if codec and self.file_format == "parquet":
+            writer = writer.option("compression", codec)
         return writer.partitionBy(self.day) if self.day else writer
 
     def _folder(self, day: Day) -> str:

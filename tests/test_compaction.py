@@ -109,6 +109,15 @@ def test_tiny_files_beside_large_ones_become_files_that_follow_one_another_in_ti
     assert_compacting_again_changes_nothing(lake.silver, target_bytes=450_000)
 
 
+def test_a_built_table_keeps_its_codec_through_additions_and_compaction(spark, lake):
+    apply_deliveries(lake.silver, bronze_of(spark, delivery("a")))
+    lake.silver.append(lake.silver.read())
+    assert [file.split(".")[-2] for file in lake.silver.read().inputFiles()] == ["zstd"] * 2
+    compact(lake.silver)
+    (file,) = lake.silver.read().inputFiles()
+    assert file.endswith(".zstd.parquet")
+
+
 def test_streams_compact_only_the_days_that_many_batches_wrote_to(lake, silver, monkeypatch):
     monkeypatch.setattr(runner, "FILES_PER_COMPACTION", 3)
     runner.tidy(lake)

@@ -11,7 +11,10 @@ from curblake.event_types import PING
 from curblake.functions.times import day_of, plus_seconds, wall_time
 from curblake.operators import membership
 from curblake.operators.arrivals import retry_report
-from curblake.sources.scratch import materialize
+from curblake.operators.dedup import to_silver
+from curblake.plans.lake import Lake
+from curblake.plans.silver import build_silver
+from curblake.sources.scratch import materialize, temporary_scratch
 from tests.support import rows_of
 
 EVENTS = 40_000
@@ -48,6 +51,11 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     return so_far() - before
 
 
+@pytest.fixture
+def lake(without_broadcasts, tmp_path) -> Lake:
+    return Lake(without_broadcasts, str(tmp_path / "lake"))
+
+
 @pytest.fixture
 def bronze(without_broadcasts) -> DataFrame:
     retries = pings(without_broadcasts, 0, RETRIED, delay=90)
@@ -72,3 +80,18 @@ def test_an_overfull_screen_reports_no_other_retries(bronze, monkeypatch):
     expected = rows_of(retry_report(bronze))
     monkeypatch.setattr(membership, "MAX_SCREEN_KEYS", 50)
     assert rows_of(retry_report(bronze)) == expected
+
+
+def test_building_silver_shuffles_the_rows_once(lake, bronze, shuffles):
+    assert shuffles(lambda: build_silver(lake.silver, bronze)) < 1.3
+    assert rows_of(lake.silver.read()) == rows_of(to_silver(bronze))
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_screened_join_equals_a_plain_one_and_shuffles_little(bronze, shuffles, how):
+    few = pings(bronze.sparkSession, 0, 1_000).select("event_id", F.lit(1).alias("mark"))
+    found = []
+    with temporary_scratch(bronze.sparkSession) as scratch:
+        joined = membership.screened_join(bronze, few, "event_id", how, scratch)
+        assert shuffles(lambda: found.extend(rows_of(joined))) < 0.1
+    assert found == rows_of(bronze.join(few, "event_id", how))
