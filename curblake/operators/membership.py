@@ -81,11 +81,16 @@ class Screen:
 
 
 def screened_join(
-    rows: DataFrame, few: DataFrame, key: str, how: Literal["left", "left_anti"], scratch: Scratch
+    rows: DataFrame,
+    few: DataFrame,
+    key: str,
+    how: Literal["left", "left_anti", "left_semi"],
+    scratch: Scratch,
 ) -> DataFrame:
     """A join that shuffles hardly any of the ``rows`` whose key ``few`` lacks."""
     cleared, suspects = Screen(few.select(F.xxhash64(key)), scratch).split(rows, key)
-    return suspects.join(few, key, how).unionByName(cleared, allowMissingColumns=True)
+    joined = suspects.join(few, key, how)
+    return joined if how == "left_semi" else joined.unionByName(cleared, allowMissingColumns=True)
 
 
 def _block_count(distinct_keys: int) -> int:

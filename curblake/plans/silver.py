@@ -11,9 +11,11 @@ from curblake.functions.columns import no_rows
 from curblake.functions.numbers import sum_or_zero
 from curblake.functions.times import is_one_of
 from curblake.operators.audits import is_misfiled
-from curblake.operators.dedup import ARRIVAL_ORDER, refile_fragments, screened_to_silver, to_silver
+from curblake.operators.dedup import ARRIVAL_ORDER, refile_fragments, screened_to_silver
+from curblake.operators.membership import Screen, screened_join
 from curblake.plans.lake import SILVER_ORDER
 from curblake.plans.views import View, change_journal, id_index, note_change, refresh_views
+from curblake.session import table_codec
 from curblake.sources.scratch import Scratch, temporary_scratch
 from curblake.sources.table import Table, VerificationFailed
 
@@ -50,7 +52,7 @@ def merge_deliveries(
     """
     with silver.writing:
         if silver.recover().days():
-            change = _merge(silver, to_silver(deliveries), scratch)
+            change = _merge(silver, deliveries, scratch)
         else:
             build_silver(silver, deliveries)
             nothing = no_rows(silver.spark, silver.schema)
@@ -103,12 +105,8 @@ def repair_silver(fragments: DataFrame, root: str) -> Table:
     return table
 
 
-def _merge(silver: Table, events: DataFrame, scratch: Scratch) -> SilverChange:
-    candidates = scratch.materialize(events.select(silver.schema.names))
-    nearby = silver.read(id_index(silver).days_with(candidates, "event_id"))
-    rivals = scratch.materialize(_rivals(nearby, candidates))
-    winners = candidates.join(rivals.where(~F.col("is_beaten")), "event_id", "left_anti")
-    beaten = rivals.where("is_beaten")
+def _merge(silver: Table, deliveries: DataFrame, scratch: Scratch) -> SilverChange:
+    winners, beaten = _contest(silver, deliveries, scratch)
     if winners.isEmpty():
         return SilverChange(winners, beaten)
 
@@ -119,12 +117,31 @@ def _merge(silver: Table, events: DataFrame, scratch: Scratch) -> SilverChange:
     in_rewritten = is_one_of("event_date", rewritten)
     with silver.steady:
         if rewritten:
-            kept = silver.read(rewritten).join(beaten, "event_id", "left_anti")
+            kept = screened_join(silver.read(rewritten), beaten, "event_id", "left_anti", scratch)
             silver.overwrite(kept.unionByName(winners.where(in_rewritten)), rewritten)
         silver.append(silver.arrange(winners.where(~in_rewritten)))
     return SilverChange(winners, beaten)
 
 
+def _contest(silver: Table, deliveries: DataFrame, scratch: Scratch) -> SilverChange:
+    """What a batch would change. Only the rows whose id may occur twice are shuffled for that."""
+    batch = deliveries.select([name for name in silver.schema.names if name != "event_date"])
+    candidates = screened_to_silver(scratch.materialize(batch, table_codec(silver.spark)), scratch)
+    with id_index(silver).entries(candidates, "event_id") as found:
+        nearby, known = silver.read(silver.days_of(found)), Screen(found.select("key"), scratch)
+    new, contested = known.split(candidates, "event_id")
+    stored = known.split(nearby, "event_id").suspects
+    rivals = scratch.materialize(_rivals(stored, contested), table_codec(silver.spark))
+
+    # In an overlapping load nearly all contested rows lose, so their values are not moved.
+    lost = rivals.where(~F.col("is_beaten"))
+    won = scratch.materialize(contested.select("event_id").join(lost, "event_id", "left_anti"))
+    successors = screened_join(contested, won, "event_id", "left_semi", scratch)
+    nameless = contested.where(F.isnull("event_id"))
+    winners = new.unionByName(scratch.materialize(successors.unionByName(nameless)))
+    return SilverChange(winners.select(silver.schema.names), rivals.where("is_beaten"))
+
+
 def _rivals(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """Where the candidates' ids are stored; ``is_beaten`` if the candidate arrived before all."""
     arrival = F.struct(*ARRIVAL_ORDER)

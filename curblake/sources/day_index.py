@@ -42,15 +42,23 @@ class DayIndex:
 
     def days_with(self, rows: DataFrame, column: str) -> list[Day]:
         """The days on which the table may hold a value of ``column``; ``rows`` is read twice."""
+        with self.entries(rows, column) as found:
+            return self._table.days_of(found)
+
+    @contextmanager
+    def entries(self, rows: DataFrame, column: str) -> Iterator[DataFrame]:
+        """The ``key``, its ``xxhash64``, and the days of each value that the table may hold."""
         wanted = _keys(rows, [column])
         slots = [str(row.slot) for row in wanted.select("slot").distinct().collect()]
         if not slots:
-            return []
+            columns = schemas.schema(wanted.schema, **{self._table.day: schemas.DATE})
+            yield no_rows(self._table.spark, columns)
+            return
         with self._updating:
             buckets = self._update()
         with self._attached(buckets) as name:
             pages = self._table.spark.table(name).where(f"slot IN ({', '.join(slots)})")
-            return self._table.days_of(pages.join(wanted.hint("shuffle_hash"), "key", "left_semi"))
+            yield pages.join(wanted.hint("shuffle_hash"), "key", "left_semi")
 
     def _update(self) -> int:
         """Take in the files that are new, and return the number of buckets."""

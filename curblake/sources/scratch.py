@@ -37,10 +37,10 @@ class Scratch:
         self.spark = spark
         self.folder: OwnFolder = Folder(spark, shared_folder(spark)).new_subfolder("curblake-")
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, codec: str | None = None) -> DataFrame:
         """Compute ``rows`` now and return them as read back from storage."""
         path = f"{self.folder.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=codec)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def bucketed(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:

@@ -13,9 +13,9 @@ from curblake.operators import membership
 from curblake.operators.arrivals import retry_report
 from curblake.operators.dedup import to_silver
 from curblake.plans.lake import Lake
-from curblake.plans.silver import build_silver
+from curblake.plans.silver import apply_deliveries, build_silver
 from curblake.sources.scratch import materialize, temporary_scratch
-from tests.support import rows_of
+from tests.support import bronze_of, delivery, rows_of
 
 EVENTS = 40_000
 RETRIED = 400
@@ -87,7 +87,7 @@ def test_building_silver_shuffles_the_rows_once(lake, bronze, shuffles):
     assert rows_of(lake.silver.read()) == rows_of(to_silver(bronze))
 
 
-@pytest.mark.parametrize("how", ["left", "left_anti"])
+@pytest.mark.parametrize("how", ["left", "left_anti", "left_semi"])
 def test_a_screened_join_equals_a_plain_one_and_shuffles_little(bronze, shuffles, how):
     few = pings(bronze.sparkSession, 0, 1_000).select("event_id", F.lit(1).alias("mark"))
     found = []
@@ -95,3 +95,24 @@ def test_a_screened_join_equals_a_plain_one_and_shuffles_little(bronze, shuffles
         joined = membership.screened_join(bronze, few, "event_id", how, scratch)
         assert shuffles(lambda: found.extend(rows_of(joined))) < 0.1
     assert found == rows_of(bronze.join(few, "event_id", how))
+
+
+def test_an_overlapping_load_shuffles_little_more_than_its_new_rows(lake, bronze, shuffles):
+    build_silver(lake.silver, pings(lake.spark, EVENTS // 2, EVENTS))
+    assert shuffles(lambda: apply_deliveries(lake.silver, bronze)) < 1.3
+    assert rows_of(lake.silver.read()) == rows_of(to_silver(bronze))
+
+
+def test_a_merge_through_overfull_screens_equals_a_rebuild(lake, monkeypatch):
+    monkeypatch.setattr(membership, "MAX_SCREEN_KEYS", 1)
+    stored = pings(lake.spark, 0, 300)
+    batch = pings(lake.spark, 100, 400, delay=90).union(pings(lake.spark, 240, 360, delay=30))
+    build_silver(lake.silver, stored)
+    apply_deliveries(lake.silver, batch)
+    assert rows_of(lake.silver.read()) == rows_of(to_silver(stored.union(batch)))
+
+
+def test_a_delivery_without_an_id_has_no_stored_rival(lake):
+    for trip in ("first", "second"):
+        apply_deliveries(lake.silver, bronze_of(lake.spark, delivery(None, trip=trip)))
+    assert rows_of(lake.silver.read(), "trip_id") == [("first",), ("second",)]
