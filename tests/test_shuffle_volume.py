@@ -13,6 +13,7 @@ from curblake.operators import membership
 from curblake.operators.arrivals import retry_report
 from curblake.operators.dedup import to_silver
 from curblake.plans.lake import Lake
+from curblake.plans.online_compaction import compact_while_landing
 from curblake.plans.silver import apply_deliveries, build_silver
 from curblake.sources.scratch import materialize, temporary_scratch
 from tests.support import bronze_of, delivery, rows_of
@@ -116,3 +117,13 @@ def test_a_delivery_without_an_id_has_no_stored_rival(lake):
     for trip in ("first", "second"):
         apply_deliveries(lake.silver, bronze_of(lake.spark, delivery(None, trip=trip)))
     assert rows_of(lake.silver.read(), "trip_id") == [("first",), ("second",)]
+
+
+def test_batches_that_land_during_compaction_are_shuffled_once(lake, bronze, shuffles):
+    for first in (-20, -10):
+        lake.silver.append(to_silver(pings(lake.spark, first, first + 10)))
+    report = []
+    moved = shuffles(lambda: report.extend(compact_while_landing(lake.silver, [bronze]).collect()))
+    assert moved < 1.5
+    assert {row.status for row in report} == {"PASS"}
+    assert sum(row.rows_landed for row in report) == EVENTS
