@@ -1,12 +1,13 @@
 """Laying rows out for a write to day folders: one task for a small day, many for a large one."""
 
 import math
+from datetime import date
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curblake.functions.times import calendar_day
+from curblake.functions.times import calendar_day, is_one_of
 from curblake.session import shuffle_partitions
 
 ROWS_PER_TASK = 500_000
@@ -34,10 +35,12 @@ def gather_days_by_count(rows: DataFrame, day: str) -> DataFrame:
     """Like :func:`gather_days`, for rows that may repeat without end and are cheap to read twice.
 
     Copies compress to almost nothing, so a day full of them does not look large. Its rows are
-    therefore counted, and it is dealt over as many tasks as their number calls for.
+    therefore counted, and it is dealt over as many tasks as their number calls for. A crowded day
+    whose rows differ in their texts does look large, and is left to adaptive execution.
     """
     crowded = rows.groupBy(day).count().where(F.col("count") > ROWS_PER_TASK).dropna()
-    tasks = {value: math.ceil(count / ROWS_PER_TASK) for value, count in crowded.collect()}
+    counts = _days_of_copies(rows, day, [value for value, _ in crowded.collect()])
+    tasks = {value: math.ceil(count / ROWS_PER_TASK) for value, count in counts.items()}
     if not tasks:
         return gather_days(rows, day)
     days = F.array(*map(calendar_day, tasks))
@@ -49,6 +52,16 @@ def gather_days_by_count(rows: DataFrame, day: str) -> DataFrame:
     )
 
 
+def _days_of_copies(rows: DataFrame, day: str, days: list[date]) -> dict[date, int]:
+    """The row counts of those ``days`` on which more than one task's rows repeat others' texts."""
+    if not days:
+        return {}
+    texts = F.xxhash64(day, *(name for name, kind in rows.dtypes if kind == "string"))
+    figures = F.count("*"), F.approx_count_distinct(texts)
+    counted = rows.where(is_one_of(day, days)).groupBy(day).agg(*figures).collect()
+    return {value: count for value, count, distinct in counted if count - distinct > ROWS_PER_TASK}
+
+
 def _partitions(rows: DataFrame) -> int:
     return max(shuffle_partitions(rows.sparkSession), _LEAST_PARTITIONS)
 

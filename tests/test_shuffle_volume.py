@@ -1,5 +1,6 @@
 """Jobs move the rows that they concern, and few others, when no table fits a broadcast."""
 
+import re
 from collections.abc import Callable
 
 import pytest
@@ -12,11 +13,13 @@ from curblake.functions.times import day_of, plus_seconds, wall_time
 from curblake.operators import membership
 from curblake.operators.arrivals import retry_report
 from curblake.operators.dedup import to_silver
+from curblake.plans.bronze import load_bronze
 from curblake.plans.lake import Lake
 from curblake.plans.online_compaction import compact_while_landing
 from curblake.plans.silver import apply_deliveries, build_silver
+from curblake.sources import layout
 from curblake.sources.scratch import materialize, temporary_scratch
-from tests.support import bronze_of, delivery, rows_of
+from tests.support import bronze_of, delivery, plan_of, rows_of
 
 EVENTS = 40_000
 RETRIED = 400
@@ -127,3 +130,12 @@ def test_batches_that_land_during_compaction_are_shuffled_once(lake, bronze, shu
     assert moved < 1.5
     assert {row.status for row in report} == {"PASS"}
     assert sum(row.rows_landed for row in report) == EVENTS
+
+
+def test_crowded_days_of_distinct_rows_are_shuffled_without_a_buffer(lake, bronze, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 4_000)
+    plan = plan_of(layout.gather_days_by_count(bronze, "ingest_date"))
+    (partitions,) = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)
+    assert int(partitions) <= 200
+    load_bronze(lake, bronze)
+    assert rows_of(lake.bronze.read()) == rows_of(bronze)
