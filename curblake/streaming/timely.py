@@ -1,8 +1,10 @@
 """Dropping retries from a live stream with bounded memory, by setting a limit on lateness."""
 
 import logging
+from collections.abc import Iterator
 from threading import Thread
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curblake import schemas
 from curblake.functions.times import HOUR, as_instant, plus_seconds
 from curblake.plans.lake import Lake
-from curblake.session import shuffle_partitions
+from curblake.session import table_codec
 from curblake.sources.files import Folder
 from curblake.streaming.runner import start
 
@@ -38,15 +40,12 @@ def route_deliveries(deliveries: DataFrame, limit_hours: int = LATENESS_LIMIT_HO
     so the rows that are set aside carry a second one on arrival time, and Spark follows the lower.
     """
     delay = f"{limit_hours} hours 1 second"
-    clock, pair = F.col("_clock"), ["event_id", "event_timestamp", "_clock"]
-    # Copies are first thinned out in separate shards, so no task receives all copies of one event.
-    shard = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(deliveries.sparkSession)))
+    clock, pair = F.col("_clock"), ["event_id", "event_timestamp"]
     timely = (
-        deliveries.where(is_timely(limit_hours))
-        .withColumns({"_clock": as_instant("event_timestamp"), "_shard": shard})
+        _thin_out(deliveries.where(is_timely(limit_hours)), pair)
+        .withColumn("_clock", as_instant("event_timestamp"))
         .withWatermark("_clock", delay)
-        .dropDuplicates([*pair, "_shard"])
-        .dropDuplicates(pair)
+        .dropDuplicates([*pair, "_clock"])
         .select(*deliveries.columns, F.lit("timely").alias("route"))
     )
     # The condition names the clock, which keeps it above the watermark: that must see every row.
@@ -59,6 +58,22 @@ def route_deliveries(deliveries: DataFrame, limit_hours: int = LATENESS_LIMIT_HO
     return timely.unionByName(set_aside)
 
 
+def _thin_out(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key of each Arrow batch, so that no task receives all copies of one event.
+
+    A stream's ``dropDuplicates`` drops nothing before its shuffle.
+    """
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.array(range(batch.num_rows), pa.int32())
+            keys = pa.Table.from_batches([batch]).select(key).append_column("place", places)
+            found = keys.group_by(key, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(found["place_min"].combine_chunks().sort())
+
+    return rows.mapInArrow(firsts, rows.schema)
+
+
 def deduplicate_stream(
     lake: Lake,
     deliveries: DataFrame,
@@ -73,7 +88,8 @@ def deduplicate_stream(
     """
     set_aside = F.count_if(F.col("route") == "set_aside").alias("set_aside")
     routed = route_deliveries(deliveries, limit_hours).observe("routes", set_aside)
-    writer = routed.writeStream.format("parquet").partitionBy("route").option("path", _output(lake))
+    writer = routed.writeStream.format("parquet").partitionBy("route")
+    writer = writer.options(path=_output(lake), compression=table_codec(lake.spark))
     query = start(writer, lake.checkpoint("timely"), every)
     if every:
         Thread(target=_stop_at_first_drop, args=[query], daemon=True).start()

@@ -149,6 +149,17 @@ def test_timely_pairs_pass_once_and_other_rows_are_set_aside(spark, lake, tmp_pa
     assert progress[-1].stateOperators[0].numRowsTotal < passed.count() / 2
 
 
+def test_copies_are_thinned_out_before_the_one_shuffle_of_a_stream(spark, lake, tmp_path):
+    feed = Feed(spark, tmp_path)
+    pairs = [("a", "2024-01-01 00:00"), ("a", "2024-01-01 00:01"), ("b", "2024-01-01 00:00")]
+    feed.add(bronze_of(spark, *[delivery(*pair) for pair in pairs] * 5_000).toArrow())
+    progress = deduplicate_stream(lake, feed.stream()).recentProgress
+    (state,) = progress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] == len(pairs)
+    passed = rows_of(read_route(lake, "timely"), "event_id", "event_timestamp")
+    assert passed == [(name, at(time)) for name, time in pairs]
+
+
 def test_provisional_days_are_exact_in_any_batches_and_partitions(
     spark, lake, tmp_path, awkward_dir, run_with_stop, assert_equals_sql
 ):
