@@ -13,11 +13,14 @@ from curblake.functions.times import day_of, plus_seconds, wall_time
 from curblake.operators import membership
 from curblake.operators.arrivals import retry_report
 from curblake.operators.dedup import to_silver
+from curblake.operators.reconciliation import event_totals
 from curblake.plans.bronze import load_bronze
+from curblake.plans.builds import refine
 from curblake.plans.lake import Lake
 from curblake.plans.online_compaction import compact_while_landing
 from curblake.plans.silver import apply_deliveries, build_silver
 from curblake.sources import layout
+from curblake.sources.manifest import write_manifest
 from curblake.sources.scratch import materialize, temporary_scratch
 from tests.support import bronze_of, delivery, plan_of, rows_of
 
@@ -139,3 +142,11 @@ def test_crowded_days_of_distinct_rows_are_shuffled_without_a_buffer(lake, bronz
     assert int(partitions) <= 200
     load_bronze(lake, bronze)
     assert rows_of(lake.bronze.read()) == rows_of(bronze)
+
+
+def test_refining_a_whole_lake_shuffles_bronze_once(lake, bronze, shuffles):
+    write_manifest(event_totals(bronze), lake.manifest)
+    load_bronze(lake, bronze)
+    verdicts = []
+    assert shuffles(lambda: verdicts.append(refine(lake).first().status)) < 1.3
+    assert verdicts == ["PASS"] and lake.silver.read().count() == EVENTS
