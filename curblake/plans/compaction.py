@@ -7,7 +7,8 @@ on any Parquet table in day folders, whoever wrote it.
 
 import math
 from collections.abc import Collection
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,13 +20,22 @@ from curblake.functions.columns import join_null_safe
 from curblake.functions.numbers import sum_or_zero
 from curblake.functions.times import is_one_of
 from curblake.operators.storage import TARGET_FILE_BYTES
-from curblake.session import with_settings
+from curblake.session import table_codec, with_settings
 from curblake.sources.scratch import materialize, temporary_scratch
 from curblake.sources.table import Day, Table, VerificationFailed
 
 # Repeated rows compress to almost nothing, so bytes alone do not bound the work of one task.
 MAX_FILE_ROWS = 10_000_000
 
+# A day gets a scan of its own only if that saves more than it costs to plan, and if one task can
+# open all of its files. One job runs a limited number of such scans.
+_LEAST_SCAN_BYTES = 256 * 1024
+_MOST_SCAN_FILES = 1_000
+DAYS_PER_JOB = 128
+
+# Otherwise Spark runs a union of single partitions as a single task.
+_ONE_TASK_PER_SCAN = {"spark.sql.unionOutputPartitioning": "false"}
+
 # Per day, the row count and a sum of row hashes, which ignores order but not repeats.
 Fingerprints = dict[Day, tuple[int, int]]
 
@@ -36,6 +46,7 @@ class _Stock(NamedTuple):
     files: int
     small: int
     size: int
+    zstd_size: int
     names: int
 
     def files_wanted(self, target_bytes: int, rows: int = 0) -> int:
@@ -44,6 +55,9 @@ class _Stock(NamedTuple):
     def is_fragmented(self, target_bytes: int, rows: int = 0) -> bool:
         return 2 * self.small >= self.files > self.files_wanted(target_bytes, rows)
 
+    def suits_one_scan(self) -> bool:
+        return self.size >= _LEAST_SCAN_BYTES and self.files <= _MOST_SCAN_FILES
+
 
 def compact(
     table: Table,
@@ -143,8 +157,9 @@ def _take_stock(table: Table, days: Collection[Day] | None, target_bytes: int) -
     with table.steady:
         size = F.col("size_bytes")
         figures = F.count("*"), F.count_if(size * 2 < target_bytes), F.sum(size)
+        zstd_size = sum_or_zero(F.when(F.col("file_path").endswith(".zstd.parquet"), size))
         names = F.bit_xor(F.xxhash64("file_path"))
-        counted = table.files(days).groupBy(table.day).agg(*figures, names)
+        counted = table.files(days).groupBy(table.day).agg(*figures, zstd_size, names)
         return {day: _Stock(*stock) for day, *stock in counted.collect()}
 
 
@@ -164,8 +179,9 @@ def _write_copy(
 ) -> Fingerprints:
     """Write the days of ``stocks`` that are still fragmented once their rows are counted."""
     place = F.hash("_metadata.file_name", "_metadata.row_index")
+    source = table.at(table.root.path, with_settings(table.spark, _ONE_TASK_PER_SCAN))
     with table.steady:
-        rows = table.read(stocks, _place=place).withColumn("_minute", _minute_of_day(table))
+        rows = source.read(stocks, _place=place).withColumn("_minute", _minute_of_day(table))
     with temporary_scratch(table.spark) as scratch:
         hashes = _checksum(rows.select(table.schema.names))
         totals = F.count("*").alias("_rows"), hashes.alias("_sum")
@@ -177,8 +193,13 @@ def _write_copy(
             if every_day or stocks[day].is_fragmented(target_bytes, count)
         }
         files = {day: stocks[day].files_wanted(target_bytes, expected[day][0]) for day in expected}
-        copy.first_codec = table.codec()
-        copy.append(_one_partition_per_file(table, rows, minutes, files))
+        whole = {day for day in files if files[day] == 1 and stocks[day].suits_one_scan()}
+        # Days are cut by their stored bytes, so a tighter codec would leave their pieces too small.
+        cut = [stocks[day] for day in files if files[day] > 1]
+        if 2 * sum(stock.zstd_size for stock in cut) >= sum(stock.size for stock in cut):
+            copy.chosen_codec = table_codec(table.spark)
+        for days in list(batched(files.items(), DAYS_PER_JOB)) or [()]:
+            copy.append(_one_partition_per_file(table, rows, minutes, dict(days), whole))
     return expected
 
 
@@ -189,6 +210,16 @@ def _minute_of_day(table: Table) -> Column:
 
 
 def _one_partition_per_file(
+    table: Table, rows: DataFrame, minutes: DataFrame, files: dict[Day, int], whole: set[Day]
+) -> DataFrame:
+    """The sorted rows of each new file. A ``whole`` day is read by the task that writes it."""
+    dealt = _cut_by_time(table, rows, minutes, {d: n for d, n in files.items() if d not in whole})
+    values = rows.select(table.schema.names)
+    scans = (values.where(is_one_of(table.day, [day])).coalesce(1) for day in files if day in whole)
+    return reduce(DataFrame.union, scans, dealt).sortWithinPartitions(table.day, *table.order)
+
+
+def _cut_by_time(
     table: Table, rows: DataFrame, minutes: DataFrame, files: dict[Day, int]
 ) -> DataFrame:
     """Cut each day into even files that follow one another in time, so time filters skip most.
@@ -220,5 +251,4 @@ def _one_partition_per_file(
         join_null_safe(chosen, F.broadcast(plan), [table.day, "_minute"], "inner")
         .repartitionById(max(total, 1), file.cast("int"))
         .select(table.schema.names)
-        .sortWithinPartitions(table.day, *table.order)
     )

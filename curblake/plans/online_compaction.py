@@ -19,7 +19,10 @@ SECONDS_BETWEEN_READS = 0.5
 
 
 def compact_while_landing(
-    silver: Table, batches: Iterable[DataFrame], read_every: float = SECONDS_BETWEEN_READS
+    silver: Table,
+    batches: Iterable[DataFrame],
+    read_every: float = SECONDS_BETWEEN_READS,
+    are_stored: bool = False,
 ) -> DataFrame:
     """Compact silver in one thread while a second merges ``batches`` and a third keeps reading.
 
@@ -27,7 +30,7 @@ def compact_while_landing(
     A count is right if the day had it at the start or after some batch. The result has one row per
     day: its rows and files before and after, the rows that landed (net of beaten retries), the
     number of ``reads`` and of ``wrong_reads``, and a ``status``, PASS if none was wrong and the
-    last one saw every batch.
+    last one saw every batch. Batches that ``are_stored`` in unchanging files are not copied first.
     """
     states, reads = [_per_day(silver.recover().read())], []
     files_before, finished = _per_day(silver.files()), Event()
@@ -35,7 +38,7 @@ def compact_while_landing(
     def land() -> None:
         for batch in batches:
             with silver.writing, temporary_scratch(silver.spark) as scratch:
-                change = merge_deliveries(silver, batch, scratch)
+                change = merge_deliveries(silver, batch, scratch, is_stored=are_stored)
                 beaten = change.beaten.groupBy("event_date").sum("copies").collect()
                 states.append(states[-1] + _per_day(change.winners) - Counter(dict(beaten)))
 

@@ -41,7 +41,11 @@ def build_silver(silver: Table, bronze: DataFrame) -> None:
 
 
 def merge_deliveries(
-    silver: Table, deliveries: DataFrame, scratch: Scratch, views: Sequence[View] = ()
+    silver: Table,
+    deliveries: DataFrame,
+    scratch: Scratch,
+    views: Sequence[View] = (),
+    is_stored: bool = False,
 ) -> SilverChange:
     """Merge new, late and retried deliveries into silver; the rows equal those of a rebuild.
 
@@ -49,10 +53,16 @@ def merge_deliveries(
     new files, and a day is rewritten only where an earlier arrival takes the place of a stored row.
     ``views`` are then brought up to date. A merge that stopped is finished by running it again.
     The change can be read as long as ``scratch`` lasts and silver is not rewritten.
+
+    The batch is read several times, so it is first copied to ``scratch``. ``is_stored`` spares that
+    copy for one that comes straight from files which do not change, such as days of bronze.
     """
     with silver.writing:
         if silver.recover().days():
-            change = _merge(silver, deliveries, scratch)
+            batch = deliveries.select([n for n in silver.schema.names if n != "event_date"])
+            if not is_stored:
+                batch = scratch.materialize(batch, table_codec(silver.spark))
+            change = _merge(silver, batch, scratch)
         else:
             build_silver(silver, deliveries)
             nothing = no_rows(silver.spark, silver.schema)
@@ -61,10 +71,12 @@ def merge_deliveries(
     return change
 
 
-def apply_deliveries(silver: Table, deliveries: DataFrame, views: Sequence[View] = ()) -> None:
+def apply_deliveries(
+    silver: Table, deliveries: DataFrame, views: Sequence[View] = (), is_stored: bool = False
+) -> None:
     """Like :func:`merge_deliveries`, but keep nothing about the change afterwards."""
     with temporary_scratch(silver.spark) as scratch:
-        merge_deliveries(silver, deliveries, scratch, views)
+        merge_deliveries(silver, deliveries, scratch, views, is_stored)
 
 
 def load_ingest_days(
@@ -74,12 +86,15 @@ def load_ingest_days(
     last: date | None = None,
     views: Sequence[View] = (),
 ) -> None:
-    """Merge the arrival days ``first`` to ``last`` of bronze. Loading a day twice is harmless."""
+    """Merge the arrival days ``first`` to ``last`` of bronze. Loading a day twice is harmless.
+
+    ``bronze`` must give the same rows on every read.
+    """
     if first:
         bronze = bronze.where(F.col("ingest_date") >= first)
     if last:
         bronze = bronze.where(F.col("ingest_date") <= last)
-    apply_deliveries(silver, bronze, views)
+    apply_deliveries(silver, bronze, views, is_stored=True)
 
 
 def repair_silver(fragments: DataFrame, root: str) -> Table:
@@ -115,6 +130,7 @@ def _merge(silver: Table, deliveries: DataFrame, scratch: Scratch) -> SilverChan
     both_days = beaten.select(F.explode(F.array("event_date", "new_date")).alias("event_date"))
     rewritten = silver.days_of(both_days)
     in_rewritten = is_one_of("event_date", rewritten)
+    silver.chosen_codec = table_codec(silver.spark)
     with silver.steady:
         if rewritten:
             kept = screened_join(silver.read(rewritten), beaten, "event_id", "left_anti", scratch)
@@ -125,8 +141,7 @@ def _merge(silver: Table, deliveries: DataFrame, scratch: Scratch) -> SilverChan
 
 def _contest(silver: Table, deliveries: DataFrame, scratch: Scratch) -> SilverChange:
     """What a batch would change. Only the rows whose id may occur twice are shuffled for that."""
-    batch = deliveries.select([name for name in silver.schema.names if name != "event_date"])
-    candidates = screened_to_silver(scratch.materialize(batch, table_codec(silver.spark)), scratch)
+    candidates = screened_to_silver(deliveries, scratch)
     with id_index(silver).entries(candidates, "event_id") as found:
         nearby, known = silver.read(silver.days_of(found)), Screen(found.select("key"), scratch)
     new, contested = known.split(candidates, "event_id")

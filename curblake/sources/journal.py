@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from curblake.functions.columns import no_rows
+from curblake.session import table_codec
 from curblake.sources.files import Folder, literal_path
 
 
@@ -28,7 +29,8 @@ class Journal:
     def add(self, rows: DataFrame) -> None:
         """Write the next entry."""
         number = self.last() + 1
-        rows.select(self._schema.names).write.parquet(f"{self._folder.path}/{number}")
+        path, codec = f"{self._folder.path}/{number}", table_codec(self._folder.spark)
+        rows.select(self._schema.names).write.parquet(path, compression=codec)
         self._folder.write_note("_reached", number=number)
 
     def add_gap(self) -> None:

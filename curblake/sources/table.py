@@ -64,7 +64,7 @@ class Table:
         self.day = day
         self.order = order
         self.file_format = file_format
-        self.first_codec: str | None = None
+        self.chosen_codec: str | None = None
         self.writing = RLock()
         self.steady = RLock()
 
@@ -154,16 +154,15 @@ class Table:
         return rows.orderBy(*order) if order else rows
 
     def codec(self) -> str | None:
-        """The codec for further files, going by one folder's; None leaves it to the session.
+        """The codec for further files; None leaves it to the session.
 
-        A table without files gets ``first_codec``. Only one that is written whole changes its
-        codec, because compaction plans by stored bytes.
+        It is ``chosen_codec`` if a job has set that, and otherwise goes by one folder's files.
         """
+        if self.chosen_codec:
+            return self.chosen_codec
         with self.steady:
             folder = [f"{self.day}={_day_text(day)}" for day in self.days()[-1:]]
             names = self.root.names(*folder)
-        if not names:
-            return self.first_codec
         return table_codec(self.spark) if any(".zstd." in name for name in names) else None
 
     def append(self, arranged: DataFrame) -> None:
@@ -185,11 +184,11 @@ class Table:
             self.recover()
             codec = table_codec(self.spark) if days is None else self.codec()
             if not self.root.names():
-                self.first_codec = codec
+                self.chosen_codec = codec
                 self.append(arranged)
                 return
             with self.staging() as copy:
-                copy.first_codec = codec
+                copy.chosen_codec = codec
                 copy.append(arranged)
                 if days is not None and (others := set(copy.days()).difference(days)):
                     raise ValueError(f"Rows lie outside the days to be replaced: {others}")
