@@ -105,7 +105,8 @@ def withdraw(spark: SparkSession, args: Namespace) -> None:
 
 def rehearse(spark: SparkSession, args: Namespace) -> None:
     """Replace bronze by the events of JSON-lines files, made late, repeated and unordered."""
-    land_disturbed(Lake(spark, args.lake), require_events(scan_queue_files(spark, args.queue)))
+    lines = scan_queue_files(spark, args.queue, gzipped_too=True)
+    land_disturbed(Lake(spark, args.lake), require_events(lines))
 
 
 def adopt(spark: SparkSession, args: Namespace) -> None:

@@ -32,20 +32,21 @@ def build_from_trips(lake: Lake, trips: DataFrame) -> DataFrame:
     """Build the whole lake from trip records, and return its reconciliation.
 
     The trips become a queue of events, which reaches bronze late, repeated and out of order. The
-    verdict shows that silver made up for all of that.
+    verdict shows that silver made up for all of that. The queue is gzipped, because as plain text
+    it is several times as large as all the tables together.
     """
-    enqueue_trips(lake, trips)
+    enqueue_trips(lake, trips, gzipped=True)
     land_disturbed(lake, read_exported_queue(lake.spark, lake.queue))
     return refine(lake)
 
 
-def enqueue_trips(lake: Lake, trips: DataFrame) -> None:
+def enqueue_trips(lake: Lake, trips: DataFrame, gzipped: bool = False) -> None:
     """Replace the lake's manifest and queue by those of the trips that have both times."""
     trips = trips.dropna(subset=[PICKUP, DROPOFF])
     run_together(
         lake.spark,
         lambda: write_manifest(trip_totals(trips), lake.manifest),
-        lambda: export_queue(event_log(trips), lake.queue, trip_ids=trips),
+        lambda: export_queue(event_log(trips), lake.queue, trip_ids=trips, gzipped=gzipped),
     )
 
 

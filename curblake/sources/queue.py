@@ -28,6 +28,7 @@ QUEUE_FILES = schemas.schema(
 )
 
 _ANY_DEPTH = {"recursiveFileLookup": True, "pathGlobFilter": "*.jsonl"}
+_GZIPPED_TOO = {**_ANY_DEPTH, "pathGlobFilter": "*.{jsonl,jsonl.gz}"}
 _LISTED = "path string, modificationTime timestamp, length bigint, content binary"
 _ENVELOPES = schemas.schema(
     event_id=schemas.TEXT,
@@ -62,12 +63,13 @@ def _described(
     return files.select(*columns).toDF(*QUEUE_FILES.names)
 
 
-def scan_queue_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every line, as ``raw_line`` with its ``source_file``, of ``.jsonl`` files at any depth."""
-    lines = spark.read.text(literal_path(root), **_ANY_DEPTH)
-    return lines.select(
-        F.col("value").alias("raw_line"), F.col("_metadata.file_name").alias("source_file")
-    )
+def scan_queue_files(spark: SparkSession, root: str, gzipped_too: bool = False) -> DataFrame:
+    """Every line, as ``raw_line`` with its ``source_file``, of ``.jsonl`` files at any depth.
+
+    ``gzipped_too`` also takes ``.jsonl.gz`` files.
+    """
+    lines = spark.read.text(literal_path(root), **(_GZIPPED_TOO if gzipped_too else _ANY_DEPTH))
+    return lines.select(F.col("value").alias("raw_line"), _source_file())
 
 
 def export_queue(
@@ -75,6 +77,7 @@ def export_queue(
     root: str,
     trips_per_file: int = TRIPS_PER_FILE,
     trip_ids: DataFrame | None = None,
+    gzipped: bool = False,
 ) -> None:
     """Write events as ``events_00000.jsonl`` and so on, replacing an earlier export.
 
@@ -82,10 +85,12 @@ def export_queue(
     more than ``trips_per_file`` trips. A stuck terminal gets a file to itself. ``trip_ids`` is any
     table that names at least the trips of ``events``; give it if it is cheaper to read than they
     are. An export that stopped is incomplete until it is run again.
+
+    ``gzipped`` files hold the same lines and end in ``.jsonl.gz``. Each is read by a single task.
     """
     spark = events.sparkSession
     folder = Folder(spark, root)
-    folder.require_only(r"events_\d+\.jsonl|part-.*\.txt")
+    folder.require_only(r"(events_\d+\.jsonl|part-.*\.txt)(\.gz)?")
     with temporary_scratch(spark) as scratch:
         named = events if trip_ids is None else trip_ids
         trips = scratch.materialize(named.groupBy("trip_id").count())
@@ -98,20 +103,29 @@ def export_queue(
     file = F.when(place > 0, shared + place - 1).otherwise(_file_number(shared))
     # Lines are made before the shuffle, so the file of a huge trip only has to copy them.
     lines = events.select(file.alias("file"), _line().alias("value"))
-    lines.repartitionById(shared + len(hot), "file").drop("file").write.mode("overwrite").text(root)
+    codec, ending = ("gzip", "jsonl.gz") if gzipped else (None, "jsonl")
+    dealt = lines.repartitionById(shared + len(hot), "file").drop("file")
+    dealt.write.mode("overwrite").text(root, compression=codec)
     # Spark has no option for the names of its files.
-    folder.rename_files(lambda name: f"events_{name.split('-')[1]}.jsonl")
+    folder.rename_files(lambda name: f"events_{name.split('-')[1]}.{ending}")
 
 
 def read_exported_queue(spark: SparkSession, root: str) -> DataFrame:
     """The events of an export, each with its ``source_file``; fails on a damaged line."""
     return (
-        spark.read.json(literal_path(root), _ENVELOPES, mode="FAILFAST", **_ANY_DEPTH)
+        spark.read.json(literal_path(root), _ENVELOPES, mode="FAILFAST", **_GZIPPED_TOO)
         .withColumn("event_timestamp", F.col("timestamp").cast("timestamp_ntz"))
-        .select(*schemas.EVENTS.names, F.col("_metadata.file_name").alias("source_file"))
+        .select(*schemas.EVENTS.names, _source_file())
     )
 
 
+def _source_file() -> Column:
+    """The name of a line's file, which is the same whether or not the file is gzipped."""
+    name = F.col("_metadata.file_name")
+    unzipped = F.when(name.endswith(".gz"), name.substr(F.lit(1), F.length(name) - len(".gz")))
+    return F.coalesce(unzipped, name).alias("source_file")
+
+
 def _file_number(files: int) -> Column:
     return F.pmod(F.xxhash64("trip_id"), F.lit(files)).cast("int")
 
