@@ -11,13 +11,18 @@ from curblake.functions.columns import no_rows
 from curblake.functions.numbers import sum_or_zero
 from curblake.functions.times import is_one_of
 from curblake.operators.audits import is_misfiled
-from curblake.operators.dedup import ARRIVAL_ORDER, refile_fragments, screened_to_silver
+from curblake.operators.dedup import (
+    ARRIVAL_ORDER,
+    first_per_key,
+    refile_fragments,
+    screened_to_silver,
+)
 from curblake.operators.membership import Screen, screened_join
 from curblake.plans.lake import SILVER_ORDER
 from curblake.plans.views import View, change_journal, id_index, note_change, refresh_views
 from curblake.session import table_codec
-from curblake.sources.scratch import Scratch, temporary_scratch
-from curblake.sources.table import Table, VerificationFailed
+from curblake.sources.scratch import Scratch, kept_on_disk, temporary_scratch
+from curblake.sources.table import Day, Table, VerificationFailed
 
 _PLACE = ("event_id", "event_date", "trip_id", "event_type")
 
@@ -122,13 +127,11 @@ def repair_silver(fragments: DataFrame, root: str) -> Table:
 
 def _merge(silver: Table, deliveries: DataFrame, scratch: Scratch) -> SilverChange:
     winners, beaten = _contest(silver, deliveries, scratch)
-    if winners.isEmpty():
+    rewritten = _rewritten_days(silver, beaten)
+    if not rewritten and winners.isEmpty():
         return SilverChange(winners, beaten)
 
     note_change(silver, winners, beaten)
-    # A row leaves in the same step in which its successor comes, even if that has another day.
-    both_days = beaten.select(F.explode(F.array("event_date", "new_date")).alias("event_date"))
-    rewritten = silver.days_of(both_days)
     in_rewritten = is_one_of("event_date", rewritten)
     silver.chosen_codec = table_codec(silver.spark)
     with silver.steady:
@@ -139,32 +142,39 @@ def _merge(silver: Table, deliveries: DataFrame, scratch: Scratch) -> SilverChan
     return SilverChange(winners, beaten)
 
 
+def _rewritten_days(silver: Table, beaten: DataFrame) -> list[Day]:
+    """A row leaves in the same step in which its successor comes, even if that has another day."""
+    both_days = F.explode(F.array("event_date", "new_date")).alias("event_date")
+    return silver.days_of(beaten.select(both_days))
+
+
 def _contest(silver: Table, deliveries: DataFrame, scratch: Scratch) -> SilverChange:
     """What a batch would change. Only the rows whose id may occur twice are shuffled for that."""
     candidates = screened_to_silver(deliveries, scratch)
-    with id_index(silver).entries(candidates, "event_id") as found:
+    with id_index(silver).entries(candidates, "event_id") as found, kept_on_disk(found):
         nearby, known = silver.read(silver.days_of(found)), Screen(found.select("key"), scratch)
     new, contested = known.split(candidates, "event_id")
     stored = known.split(nearby, "event_id").suspects
-    rivals = scratch.materialize(_rivals(stored, contested), table_codec(silver.spark))
 
     # In an overlapping load nearly all contested rows lose, so their values are not moved.
-    lost = rivals.where(~F.col("is_beaten"))
-    won = scratch.materialize(contested.select("event_id").join(lost, "event_id", "left_anti"))
-    successors = screened_join(contested, won, "event_id", "left_semi", scratch)
+    won = scratch.materialize(_winning_ids(stored, contested))
+    named = screened_join(candidates, won, "event_id", "left_semi", scratch)
     nameless = contested.where(F.isnull("event_id"))
-    winners = new.unionByName(scratch.materialize(successors.unionByName(nameless)))
-    return SilverChange(winners.select(silver.schema.names), rivals.where("is_beaten"))
-
-
-def _rivals(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Where the candidates' ids are stored; ``is_beaten`` if the candidate arrived before all."""
-    arrival = F.struct(*ARRIVAL_ORDER)
-    new_date = F.col("event_date").alias("new_date")
-    offers = candidates.select("event_id", arrival.alias("offered"), new_date)
-    return (
-        stored.join(offers, "event_id")
-        .groupBy(*_PLACE, "new_date")
-        .agg(F.count("*").alias("copies"), F.every(F.col("offered") < arrival).alias("is_beaten"))
-        .withColumn("is_beaten", F.every("is_beaten").over(Window.partitionBy("event_id")))
-    )
+    successors = scratch.materialize(named.unionByName(nameless))
+    beaten = scratch.materialize(_rivals(stored, successors), table_codec(silver.spark))
+    return SilverChange(new.unionByName(successors).select(silver.schema.names), beaten)
+
+
+def _winning_ids(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ids of the candidates that arrived before every stored row with that id, if any."""
+    held = stored.select("event_id", *ARRIVAL_ORDER, F.lit(False).alias("is_offer"))
+    offers = candidates.select("event_id", *ARRIVAL_ORDER, F.lit(True).alias("is_offer"))
+    first = first_per_key(held.unionByName(offers), "event_id", [*ARRIVAL_ORDER, "is_offer"])
+    return first.where("is_offer").select("event_id")
+
+
+def _rivals(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """Where the winners' ids are stored, in how many ``copies``, and each one's ``new_date``."""
+    moves = winners.select("event_id", F.col("event_date").alias("new_date"))
+    places = stored.join(moves, "event_id").groupBy(*_PLACE, "new_date")
+    return places.agg(F.count("*").alias("copies"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curblake import schemas
+from curblake.functions.columns import no_rows
 from curblake.functions.numbers import sum_or_zero
 from curblake.session import shuffle_partitions
 from curblake.sources.table import Day, Table
@@ -26,6 +27,8 @@ from curblake.sources.table import Day, Table
 MAX_ADDITIONS = 256
 
 _SLOT_BITS = 12
+# So many ids fall into nearly every slot, so listing a larger batch's slots would skip no page.
+_MANY_IDS = 4 * 2**_SLOT_BITS
 # A lookup reads whole pages, so they are kept short.
 _PAGE_ROWS = 1_000
 _INDEXED_FILES = schemas.schema(file_path=schemas.TEXT, size_bytes=schemas.LONG)
@@ -49,7 +52,7 @@ class DayIndex:
     def entries(self, rows: DataFrame, column: str) -> Iterator[DataFrame]:
         """The ``key``, its ``xxhash64``, and the days of each value that the table may hold."""
         wanted = _keys(rows, [column])
-        slots = [str(row.slot) for row in wanted.select("slot").distinct().collect()]
+        slots = [str(row.slot) for row in wanted.select("slot").take(_MANY_IDS)]
         if not slots:
             columns = schemas.schema(wanted.schema, **{self._table.day: schemas.DATE})
             yield no_rows(self._table.spark, columns)
@@ -57,7 +60,9 @@ class DayIndex:
         with self._updating:
             buckets = self._update()
         with self._attached(buckets) as name:
-            pages = self._table.spark.table(name).where(f"slot IN ({', '.join(slots)})")
+            pages = self._table.spark.table(name)
+            if len(slots) < _MANY_IDS:
+                pages = pages.where(f"slot IN ({', '.join(sorted(set(slots)))})")
             yield pages.join(wanted.hint("shuffle_hash"), "key", "left_semi")
 
     def _update(self) -> int:

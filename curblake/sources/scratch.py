@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from curblake.sources.files import Folder, OwnFolder
@@ -74,6 +75,16 @@ def lasting_scratch(spark: SparkSession) -> Scratch:
     return scratch
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[None]:
+    """Compute ``rows`` once for all jobs of the block; they wait on the executors' own disks."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 class Passes:
     """The state of a loop in scratch space. Storing a pass removes the one before it."""
 
