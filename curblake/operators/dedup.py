@@ -48,14 +48,23 @@ def to_silver(
     return _dated(events)
 
 
-def screened_to_silver(deliveries: DataFrame, scratch: Scratch) -> DataFrame:
+def screened_to_silver(
+    deliveries: DataFrame, scratch: Scratch, wanted: DataFrame | None = None
+) -> DataFrame:
     """The rows of :func:`to_silver`, without shuffling the events that were delivered only once.
 
     ``deliveries`` is read three times and must give the same rows each time. The result can be read
     as long as ``scratch`` lasts.
+
+    Retried events are copied to ``scratch``. Those with an id in ``wanted`` are copied in the same
+    pass, and the result then has a column ``is_copied``. A filter on it reads only the copy.
     """
-    single, suspects = screen_retries(deliveries, scratch)
-    return _dated(single).unionByName(scratch.materialize(to_silver(suspects)))
+    single, suspects = screen_retries(deliveries, scratch, wanted)
+    copied = scratch.materialize(to_silver(suspects))
+    if wanted is not None:
+        single = single.withColumn("is_copied", F.lit(False))
+        copied = copied.withColumn("is_copied", F.lit(True))
+    return _dated(single).unionByName(copied)
 
 
 def _dated(events: DataFrame) -> DataFrame:
@@ -70,17 +79,30 @@ def blank_other_types(rows: DataFrame, types: Collection[str], names: Sequence[s
 
 def repeated_ids(rows: DataFrame) -> DataFrame:
     """The event ids with more than one row, and their ``row_count``."""
-    counts = rows.groupBy("event_id").agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1)
+    return id_counts(rows).where(F.col("row_count") > 1)
+
+
+def id_counts(rows: DataFrame) -> DataFrame:
+    """Each event id once, with its ``row_count``."""
+    return rows.groupBy("event_id").agg(F.count("*").alias("row_count"))
+
+
+def hashed_ids(rows: DataFrame) -> DataFrame:
+    """The ``xxhash64`` of each row's ``event_id``, under that name."""
+    return rows.select(F.xxhash64("event_id").alias("event_id"))
 
 
-def screen_retries(deliveries: DataFrame, scratch: Scratch) -> Screened:
-    """Clear the deliveries that are certainly the only one of their event.
+def screen_retries(
+    deliveries: DataFrame, scratch: Scratch, wanted: DataFrame | None = None
+) -> Screened:
+    """Clear the deliveries that are certainly the only one of their event, and not in ``wanted``.
 
     Only hashes of the ids are shuffled. ``deliveries`` must give the same rows on every read.
     """
-    hashes = deliveries.select(F.xxhash64("event_id").alias("event_id"))
-    return Screen(repeated_ids(hashes).select("event_id"), scratch).split(deliveries, "event_id")
+    hashes = repeated_ids(hashed_ids(deliveries)).select("event_id")
+    if wanted is not None:
+        hashes = hashes.unionByName(hashed_ids(wanted))
+    return Screen(hashes, scratch).split(deliveries, "event_id")
 
 
 def refile_fragments(fragments: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curblake.functions.columns import join_null_safe
 from curblake.schemas import LONG, schema
 from curblake.sources.scratch import Scratch
 
@@ -86,10 +87,17 @@ def screened_join(
     key: str,
     how: Literal["left", "left_anti", "left_semi"],
     scratch: Scratch,
+    null_safe: bool = False,
 ) -> DataFrame:
-    """A join that shuffles hardly any of the ``rows`` whose key ``few`` lacks."""
+    """A join that shuffles hardly any of the ``rows`` whose key ``few`` lacks.
+
+    Null keys match each other only if it is ``null_safe``.
+    """
     cleared, suspects = Screen(few.select(F.xxhash64(key)), scratch).split(rows, key)
-    joined = suspects.join(few, key, how)
+    if null_safe:
+        joined = join_null_safe(suspects, few, [key], how)
+    else:
+        joined = suspects.join(few, key, how)
     return joined if how == "left_semi" else joined.unionByName(cleared, allowMissingColumns=True)
 
 

@@ -14,6 +14,8 @@ from curblake.operators.audits import is_misfiled
 from curblake.operators.dedup import (
     ARRIVAL_ORDER,
     first_per_key,
+    hashed_ids,
+    id_counts,
     refile_fragments,
     screened_to_silver,
 )
@@ -150,19 +152,31 @@ def _rewritten_days(silver: Table, beaten: DataFrame) -> list[Day]:
 
 def _contest(silver: Table, deliveries: DataFrame, scratch: Scratch) -> SilverChange:
     """What a batch would change. Only the rows whose id may occur twice are shuffled for that."""
-    candidates = screened_to_silver(deliveries, scratch)
-    with id_index(silver).entries(candidates, "event_id") as found, kept_on_disk(found):
-        nearby, known = silver.read(silver.days_of(found)), Screen(found.select("key"), scratch)
-    new, contested = known.split(candidates, "event_id")
-    stored = known.split(nearby, "event_id").suspects
-
-    # In an overlapping load nearly all contested rows lose, so their values are not moved.
-    won = scratch.materialize(_winning_ids(stored, contested))
-    named = screened_join(candidates, won, "event_id", "left_semi", scratch)
-    nameless = contested.where(F.isnull("event_id"))
-    successors = scratch.materialize(named.unionByName(nameless))
+    # The screen for retries starts from these counts too, so one pass serves it and the lookup.
+    hashes = id_counts(hashed_ids(deliveries))
+    with kept_on_disk(hashes):
+        known, stored = _look_up(silver, hashes, scratch)
+        # In an overlapping load nearly all contested rows lose, so their values are not moved.
+        contested = known.split(deliveries, "event_id").suspects
+        won = scratch.materialize(_winning_ids(stored, contested))
+        candidates = screened_to_silver(deliveries, scratch, wanted=won)
+
+    new = known.split(candidates.select(silver.schema.names), "event_id").cleared
+    copied = candidates.where("is_copied").select(silver.schema.names)
+    named = screened_join(copied, won, "event_id", "left_semi", scratch, null_safe=True)
+    successors = scratch.materialize(named)
     beaten = scratch.materialize(_rivals(stored, successors), table_codec(silver.spark))
-    return SilverChange(new.unionByName(successors).select(silver.schema.names), beaten)
+    return SilverChange(new.unionByName(successors), beaten)
+
+
+def _look_up(silver: Table, hashes: DataFrame, scratch: Scratch) -> tuple[Screen, DataFrame]:
+    """A screen of the hashed ids that silver may hold, and the stored rows that it picks out.
+
+    A row without an id is nobody's rival, and is left out.
+    """
+    with id_index(silver).entries(hashes, "event_id", is_hashed=True) as found, kept_on_disk(found):
+        nearby, known = silver.read(silver.days_of(found)), Screen(found.select("key"), scratch)
+    return known, known.split(nearby.where(F.isnotnull("event_id")), "event_id").suspects
 
 
 def _winning_ids(stored: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -49,9 +49,12 @@ class DayIndex:
             return self._table.days_of(found)
 
     @contextmanager
-    def entries(self, rows: DataFrame, column: str) -> Iterator[DataFrame]:
-        """The ``key``, its ``xxhash64``, and the days of each value that the table may hold."""
-        wanted = _keys(rows, [column])
+    def entries(self, rows: DataFrame, column: str, is_hashed: bool = False) -> Iterator[DataFrame]:
+        """The ``key``, its ``xxhash64``, and the days of each value that the table may hold.
+
+        ``is_hashed`` says that ``rows`` already has those hashes in place of the values.
+        """
+        wanted = _keys(rows, [F.col(column) if is_hashed else F.xxhash64(column)])
         slots = [str(row.slot) for row in wanted.select("slot").take(_MANY_IDS)]
         if not slots:
             columns = schemas.schema(wanted.schema, **{self._table.day: schemas.DATE})
@@ -99,8 +102,8 @@ class DayIndex:
 
     def _write_keys(self, rows: DataFrame, buckets: int, overwrite: bool) -> None:
         # A key with many rows is reduced before the shuffle, without sorting a task's whole input.
-        day = self._table.day
-        pairs = _keys(rows, self._columns, day).select("key", day).distinct()
+        day, keys = self._table.day, [F.xxhash64(column) for column in self._columns]
+        pairs = _keys(rows, keys, day).select("key", day).distinct()
         entries = pairs.repartition(buckets, "key").select("key", _slot(), day)
         with self._attached(buckets) as name:
             entries.write.insertInto(name, overwrite)
@@ -122,9 +125,9 @@ class DayIndex:
             spark.sql(f"DROP TABLE {name}")
 
 
-def _keys(rows: DataFrame, columns: Sequence[str], *days: str) -> DataFrame:
-    """A ``key`` and ``slot`` per row and column, with the row's ``days``."""
-    key = F.explode(F.array(*map(F.xxhash64, columns))).alias("key")
+def _keys(rows: DataFrame, keys: Sequence[Column], *days: str) -> DataFrame:
+    """A ``key`` and ``slot`` for each of a row's ``keys``, with the row's ``days``."""
+    key = F.explode(F.array(*keys)).alias("key")
     return rows.select(key, *days).select("*", _slot())
 
 

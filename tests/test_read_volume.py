@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from curblake.operators.dedup import to_silver
 from curblake.plans.silver import build_silver, load_ingest_days
 from curblake.sources.scratch import materialize
-from tests.support import rows_of
+from tests.support import bronze_of, delivery, rows_of
 from tests.test_shuffle_volume import EVENTS, RETRIED, pings
 
 
@@ -30,3 +30,23 @@ def test_an_overlapping_load_looks_up_and_judges_its_ids_once(spark, lake):
     assert rows_read(spark, lambda: load_ingest_days(lake.silver, bronze)) < 12 * EVENTS
     assert rows_of(lake.silver.read()) == rows_of(to_silver(bronze))
     assert set(spark._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_load_that_adds_and_replaces_events_reads_its_batch_six_times(spark, lake):
+    build_silver(lake.silver, pings(spark, 0, RETRIED, delay=90))
+    bronze = materialize(pings(spark, 0, EVENTS).union(pings(spark, 200, 600, delay=120)))
+    assert rows_read(spark, lambda: load_ingest_days(lake.silver, bronze)) < 7 * EVENTS
+    assert rows_of(lake.silver.read()) == rows_of(to_silver(bronze))
+
+
+def test_repeats_in_a_load_count_once_and_rows_without_an_id_replace_nothing(spark, lake):
+    def sent(event_id, *arrivals):
+        return [delivery(event_id, arrived=f"2024-02-0{day}") for day in arrivals]
+
+    staying, leaving = [*sent(None, 1), *sent("lost", 2)], sent("won", 5)
+    entering = [*sent(None, 3), *sent("won", 3), *sent("new", 3), *sent("", 3)]
+    losing = [*sent(None, 4), *sent("won", 3, 4, 6), *sent("new", 3, 4), *sent("lost", 2, 2, 3)]
+    build_silver(lake.silver, bronze_of(spark, *staying, *leaving))
+    load_ingest_days(lake.silver, bronze_of(spark, *losing, *entering))
+    expected = rows_of(bronze_of(spark, *staying, *entering))
+    assert rows_of(lake.silver.read().drop("event_date")) == expected
