@@ -31,11 +31,17 @@ _SLOT_BITS = 12
 _MANY_IDS = 4 * 2**_SLOT_BITS
 # A lookup reads whole pages, so they are kept short.
 _PAGE_ROWS = 1_000
+# Hashes of all columns but the first are shortened by so many bits. That gathers their entries in a
+# sixteenth of the slots, and a lookup of any number of them skips the pages of all other slots.
+_GROUP_SHIFT = 4
 _INDEXED_FILES = schemas.schema(file_path=schemas.TEXT, size_bytes=schemas.LONG)
 
 
 class DayIndex:
-    """The index of the text ``columns`` of a table in day folders."""
+    """The index of the text ``columns`` of a table in day folders.
+
+    The first column should be the id of a row, and the others ids of groups of rows.
+    """
 
     def __init__(self, table: Table, columns: Sequence[str]):
         self._table, self._columns = table, columns
@@ -50,11 +56,12 @@ class DayIndex:
 
     @contextmanager
     def entries(self, rows: DataFrame, column: str, is_hashed: bool = False) -> Iterator[DataFrame]:
-        """The ``key``, its ``xxhash64``, and the days of each value that the table may hold.
+        """The ``key`` and the days of each value that the table may hold.
 
-        ``is_hashed`` says that ``rows`` already has those hashes in place of the values.
+        A key is the value's ``xxhash64``, in full for the first column. ``is_hashed`` says that
+        ``rows`` already has the full hashes in place of the values.
         """
-        wanted = _keys(rows, [F.col(column) if is_hashed else F.xxhash64(column)])
+        wanted = _keys(rows, [self._key(column, is_hashed)])
         slots = [str(row.slot) for row in wanted.select("slot").take(_MANY_IDS)]
         if not slots:
             columns = schemas.schema(wanted.schema, **{self._table.day: schemas.DATE})
@@ -66,13 +73,22 @@ class DayIndex:
             pages = self._table.spark.table(name)
             if len(slots) < _MANY_IDS:
                 pages = pages.where(f"slot IN ({', '.join(sorted(set(slots)))})")
+            elif shift := self._shift(column):
+                end = 2 ** (_SLOT_BITS - shift - 1)
+                pages = pages.where(F.col("slot").between(-end, end - 1))
             yield pages.join(wanted.hint("shuffle_hash"), "key", "left_semi")
 
+    def _shift(self, column: str) -> int:
+        return 0 if column == self._columns[0] else _GROUP_SHIFT
+
+    def _key(self, column: str, is_hashed: bool = False) -> Column:
+        return F.shiftright(column if is_hashed else F.xxhash64(column), self._shift(column))
+
     def _update(self) -> int:
         """Take in the files that are new, and return the number of buckets."""
         table, state = self._table, self._table.workspace.read_note("index/state")
         files = table.files().select(_INDEXED_FILES.names)
-        if state and state["additions"] < MAX_ADDITIONS:
+        if state.get("shift") == _GROUP_SHIFT and state["additions"] < MAX_ADDITIONS:
             known, size = F.col("known_bytes"), F.col("size_bytes")
             both = files.join(
                 self._indexed.read().toDF("file_path", "known_bytes"), "file_path", "full"
@@ -98,11 +114,13 @@ class DayIndex:
         return buckets
 
     def _note(self, buckets: int, additions: int) -> None:
-        self._table.workspace.write_note("index/state", buckets=buckets, additions=additions)
+        self._table.workspace.write_note(
+            "index/state", buckets=buckets, additions=additions, shift=_GROUP_SHIFT
+        )
 
     def _write_keys(self, rows: DataFrame, buckets: int, overwrite: bool) -> None:
         # A key with many rows is reduced before the shuffle, without sorting a task's whole input.
-        day, keys = self._table.day, [F.xxhash64(column) for column in self._columns]
+        day, keys = self._table.day, [self._key(column) for column in self._columns]
         pairs = _keys(rows, keys, day).select("key", day).distinct()
         entries = pairs.repartition(buckets, "key").select("key", _slot(), day)
         with self._attached(buckets) as name:
