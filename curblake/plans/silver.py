silver_late_merge: report outcomes from one read of silver

Symptom: Telling what became of each event read all of silver twice and worked out the batch's winners twice.
Evidence: At sf0.1 the last job read 508,485 rows to return 235,213. The query read 2,058,870 rows in 97 stages and shuffled 35.3 MB.
Fix: Join the winners only to the rewritten days. Every other day is read once, and its rows count as inserted if they lie in a file that the merge added.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1453 -> 1149 s, shuffle 4.22 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 5.25 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5512 -> 4097 s, shuffle 26.11 -> 22.35 GB, spill 0.00 -> 0.00 GB, read 39.37 -> 32.02 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1373 -> 1123 s, shuffle 4.14 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 5.24 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -129,7 +129,7 @@ def repair_silver(fragments: DataFrame, root: str) -> Table:
 
 def _merge(silver: Table, deliveries: DataFrame, scratch: Scratch) -> SilverChange:
     winners, beaten = _contest(silver, deliveries, scratch)
-    rewritten = _rewritten_days(silver, beaten)
+    rewritten = rewritten_days(silver, beaten)
     if not rewritten and winners.isEmpty():
         return SilverChange(winners, beaten)
 
@@ -144,8 +144,11 @@ def _merge(silver: Table, deliveries: DataFrame, scratch: Scratch) -> SilverChan
     return SilverChange(winners, beaten)
 
 
-def _rewritten_days(silver: Table, beaten: DataFrame) -> list[Day]:
-    """A row leaves in the same step in which its successor comes, even if that has another day."""
+def rewritten_days(silver: Table, beaten: DataFrame) -> list[Day]:
+    """The days that a merge rewrites; to all others it only adds files of new events.
+
+    A row leaves in the same step in which its successor comes, even if that has another day.
+    """
     both_days = F.explode(F.array("event_date", "new_date")).alias("event_date")
     return silver.days_of(beaten.select(both_days))
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from curblake import schemas
 from curblake.functions.numbers import sum_or_zero
+from curblake.functions.times import is_one_of
 from curblake.operators.membership import screened_join
 from curblake.operators.payloads import typed_payloads
 from curblake.operators.storage import TEST_DATE
 from curblake.plans.compaction import compact
 from curblake.plans.lake import Lake
-from curblake.plans.silver import load_ingest_days, merge_deliveries, repair_silver
+from curblake.plans.silver import load_ingest_days, merge_deliveries, repair_silver, rewritten_days
 from curblake.queries.common import bronze, events, lake_with_silver, waiting
 from curblake.sources.inputs import read_input
 from curblake.sources.scratch import lasting_scratch, materialize, scratch_path
@@ -43,15 +44,30 @@ def typed_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting queue into stored silver, and tell what became of each event."""
     silver, scratch = lake_with_silver(spark, data_dir).silver, lasting_scratch(spark)
+    earlier_files = _file_names(silver.read())
     change = merge_deliveries(silver, waiting(spark, data_dir), scratch)
-    inserted = change.winners.select("event_id", F.lit("inserted").alias("inserted"))
+    stored = silver.read(file_name=F.col("_metadata.file_name"))
+    in_rewritten = is_one_of("event_date", rewritten_days(silver, change.beaten))
+
+    # Only a rewritten day mixes winners with earlier rows. On any other, a row's file tells which.
+    is_new = F.col("file_name").isin(sorted(_file_names(stored) - earlier_files))
+    others = stored.where(~in_rewritten).withColumn("inserted", F.when(is_new, "inserted"))
+
+    winners = change.winners.where(in_rewritten)
+    inserted = winners.select("event_id", F.lit("inserted").alias("inserted"))
     replaced = change.beaten.select("event_id", F.lit("replaced").alias("replaced"))
-    marks = inserted.join(replaced, "event_id", "left")
-    merged = screened_join(silver.read(), marks, "event_id", "left", scratch)
+    marks = scratch.materialize(inserted.join(replaced, "event_id", "left"))
+    marked = screened_join(stored.where(in_rewritten), marks, "event_id", "left", scratch)
+
+    merged = marked.unionByName(others, allowMissingColumns=True)
     outcome = F.coalesce("replaced", "inserted", F.lit("unchanged")).alias("outcome")
     return merged.select(*_EVENT, "ingest_timestamp", "event_date", outcome)
 
 
+def _file_names(rows: DataFrame) -> set[str]:
+    return {path.rpartition("/")[2] for path in rows.inputFiles()}
+
+
 def silver_backfill_after_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill old arrival days into compacted silver; count each day's rows before and after."""
     silver, deliveries = Lake.in_scratch(spark).silver, bronze(spark, data_dir)
